@@ -128,7 +128,7 @@ def _mentioning(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _typed(variant: str, data_type: str) -> str:
     """The variant's value if it has the JSON type that ``data_type`` stands for, else null."""
-    found, value = f"schema_of_variant({variant})", f"CAST({variant} AS {data_type})"
+    found, value = f"schema_of_variant({variant})", f"try_cast({variant} AS {data_type})"
     accepted = {
         "string": f"{found} = 'STRING'",
         "bigint": f"{found} = 'BIGINT'",
