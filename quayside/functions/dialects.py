@@ -8,6 +8,9 @@ The expressions read the columns ``text``, ``dialect`` and ``delimiter`` of ``Dr
 quotes or escapes takes a plain split; only the others meet a regular expression.
 """
 
+from dataclasses import asdict
+
+from quayside.feeds import Format
 from quayside.functions.sql import choose, first_true, literal
 from quayside.functions.text import latin1, lossy_utf8, occurrences
 
@@ -20,6 +23,11 @@ _QUOTED_STRETCH = '"[^"]*+"'
 _ESCAPES = {"0": "\0", "b": "\b", "r": "\r", "t": "\t", "Z": "\x1a"}
 
 
+def format_columns(file_format: Format) -> list[str]:
+    """The columns delimiter, dialect and encoding as constants, which lets Spark drop the other dialects' code."""
+    return [f"{literal(value)} AS {name}" for name, value in asdict(file_format).items()]
+
+
 def record_text(data: str, dialect: str = "dialect", encoding: str = "encoding") -> str:
     """A record's bytes, decoded and without their line end. The backslash dialect keeps the CR of a CRLF."""
     line_end = first_true(
@@ -69,13 +77,6 @@ def field_count() -> str:
     return first_true({"unclosed": "0"} | guarded, f"{occurrences('text', 'delimiter')} + 1")
 
 
-def quoted_field(value: str, delimiter: str) -> str:
-    """A text value written as a token of the quoted dialect."""
-    special = " OR ".join(f"contains({value}, {literal(mark)})" for mark in (delimiter, '"', "\n", "\r"))
-    enclosed = f"concat({QUOTE}, replace({value}, {QUOTE}, {literal('""')}), {QUOTE})"
-    return first_true({f"{value} IS NULL": "''", f"{value} = '' OR {special}": enclosed}, value)
-
-
 def _guarded_splits() -> dict[str, str]:
     """When a record may hide delimiters, and how to split it then."""
 

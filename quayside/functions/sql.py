@@ -13,7 +13,7 @@ _UNSAFE = re.compile(r"[\x00-\x1f\x7f-\x9f]|\$(?=\{)")
 
 
 def literal(value: object) -> str:
-    """The SQL literal for a scalar, or for a list of scalars."""
+    """The SQL literal for a scalar, a list or a dict, which becomes a struct."""
     match value:
         case None:
             return "NULL"
@@ -32,6 +32,8 @@ def literal(value: object) -> str:
         case str():
             escaped = value.replace("\\", "\\\\").replace("'", "\\'")
             return "'" + _UNSAFE.sub(lambda found: f"\\u{ord(found[0]):04x}", escaped) + "'"
+        case dict():
+            return f"named_struct({', '.join(literal(part) for member in value.items() for part in member)})"
         case list() | tuple():
             return f"array({', '.join(map(literal, value))})"
     raise TypeError(f"no SQL literal for {type(value).__name__}")

@@ -8,6 +8,7 @@ from quayside.functions.paths import is_delimited
 from quayside.functions.sql import aggregate, first_label, first_true, literal, zero_filled
 from quayside.functions.text import UTF8_MARK, is_utf8, latin1, lossy_utf8, occurrences
 from quayside.runtime.joins import lookup
+from quayside.runtime.staging import stage_with_total
 from quayside.sources.drop import Drop
 
 SAMPLE_BYTES = 256_000
@@ -77,28 +78,33 @@ def detect_encodings(drop: Drop, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     The sample is never put together. It is enough to know how far into the file the first offending byte lies.
     """
     lines = drop.where(is_delimited()).lines(first_bytes=sample_bytes)
-    traits = byte_traits(lines).where("size_bytes > 0")
+    undecided = f"size_bytes >= {sample_bytes} AND first_not_ascii IS NOT NULL"
+    traits, undecided_files = stage_with_total(byte_traits(lines).where("size_bytes > 0"), f"int({undecided})")
+    is_ascii, is_valid = "first_not_ascii IS NULL", "first_not_utf8 IS NULL"
+    if undecided_files:
+        traits = traits.join(_clean_prefixes(lines, traits.where(undecided)), "file_id", "left")
+        is_ascii += f" OR ascii_bytes >= {sample_bytes}"
+        is_valid += f" OR utf8_bytes >= {sample_bytes}"
+    label = first_label({"utf_16": "mark != 'utf8'", "ascii": is_ascii, "utf8": is_valid}, "other")
+    return traits.selectExpr(
+        "file_id",
+        f"least(size_bytes, {sample_bytes}) AS sample_bytes",
+        "mark IS NOT NULL AS has_bom",
+        f"{label} AS encoding",
+    )
+
+
+def _clean_prefixes(lines: DataFrame, traits: DataFrame) -> DataFrame:
+    """How many leading bytes of each file are ASCII, and how many could still be the start of UTF-8 text."""
 
-    def reaches_limit(first_line: str, prefix: str) -> str:
+    def length(first_line: str, prefix: str) -> str:
         within = f"length(regexp_extract({latin1('line_bytes')}, {literal(prefix)}, 0))"
-        counted = first_true({f"line_no < {first_line}": "octet_length(line_bytes)", f"line_no = {first_line}": within})
-        return f"sum({counted}) >= {sample_bytes}"
+        counted = {f"line_no < {first_line}": "octet_length(line_bytes)", f"line_no = {first_line}": within}
+        return f"sum({first_true(counted)})"
 
-    undecided = traits.where(f"size_bytes >= {sample_bytes} AND first_not_ascii IS NOT NULL")
-    prefixes = aggregate(
-        lookup(lines, undecided, "file_id"),
+    return aggregate(
+        lookup(lines, traits, "file_id"),
         ["file_id"],
-        f"{reaches_limit('first_not_ascii', _ASCII_PREFIX)} AS ascii_sample",
-        f"{reaches_limit('first_not_utf8', _UTF8_PREFIX)} AS utf8_sample",
-    )
-    label = first_label(
-        {
-            "utf_16": "mark != 'utf8'",
-            "ascii": "first_not_ascii IS NULL OR ascii_sample",
-            "utf8": "first_not_utf8 IS NULL OR utf8_sample",
-        },
-        "other",
-    )
-    return traits.join(prefixes, "file_id", "left").selectExpr(
-        "file_id", f"least(size_bytes, {sample_bytes}) AS sample_bytes", "mark IS NOT NULL AS has_bom", f"{label} AS encoding"
+        f"{length('first_not_ascii', _ASCII_PREFIX)} AS ascii_bytes",
+        f"{length('first_not_utf8', _UTF8_PREFIX)} AS utf8_bytes",
     )

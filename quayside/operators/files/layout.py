@@ -9,7 +9,6 @@ from quayside.functions import dialects, paths
 from quayside.functions.sql import aggregate, literal, zero_filled
 from quayside.functions.text import occurrences
 from quayside.operators.loading.validation import feed_readings, of_feeds
-from quayside.runtime.staging import stage
 from quayside.runtime.windows import last_before, running
 from quayside.sources.drop import Drop
 
@@ -85,7 +84,7 @@ def header_changes(drop: Drop, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     drop = of_feeds(drop, feeds).where(paths.is_delimited())
     files = drop.files.selectExpr("file_id", "feed", f"{paths.folder('file_path')} AS folder", "modified_at")
     followed = running(
-        drop.headers(feed_readings(files, feeds)),
+        drop.with_headers(feed_readings(files, feeds)).where("header IS NOT NULL"),
         ["feed", "folder"],
         ["modified_at", "file_id"],
         previous=last_before("struct(file_id, header)"),
@@ -103,8 +102,8 @@ def header_changes(drop: Drop, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def profile_columns(drop: Drop, feeds: Sequence[Feed] = FEEDS, width: int = TEXT_WIDTH) -> DataFrame:
     """Per file and header field: nulls, distinct values and lengths, over the records as wide as the header."""
     drop = of_feeds(drop, feeds).where(paths.is_delimited())
-    headers = stage(drop.headers(feed_readings(drop.files.select("file_id", "feed"), feeds)))
-    records = drop.records(headers.selectExpr("* EXCEPT (header)", "size(header) AS header_fields"))
+    headers = drop.with_headers(feed_readings(drop.files.select("file_id", "feed"), feeds))
+    records = drop.records(headers.selectExpr("* EXCEPT (header)", "array_size(header) AS header_fields"))
     split = records.where("NOT is_header").selectExpr("file_id", "header_fields", f"{dialects.fields()} AS fields")
     cells = split.selectExpr("file_id", "posexplode(IF(size(fields) = header_fields, fields, NULL)) AS (place, value)")
     profiles = aggregate(

@@ -28,8 +28,8 @@ class NamedDelivery:
     @cached_property
     def verdicts(self) -> DataFrame:
         """Per file: the reason to reject it, rows_inserted, missing and unknown columns, and each column's place."""
-        headers = self.drop.headers(self.drop.files.select("file_id"), self.feed.format)
-        named = stage(headers.selectExpr("file_id", f"{comparable_names('header')} AS names"))
+        headers = self.drop.with_headers(self.drop.files.select("file_id", "file_path"), self.feed.format)
+        named = headers.selectExpr("file_id", "file_path", f"{comparable_names('header')} AS names")
         readings = named.selectExpr("file_id", f"array_repeat('{text_type()}', size(names)) AS types")
         found = validation.verdicts(validation.judged_records(self.drop, readings, self.feed.format), ["file_id"])
         expected = literal(self.feed.names)
@@ -37,9 +37,8 @@ class NamedDelivery:
             {"names IS NULL": "'no_header'", f"NOT array_contains(names, {literal(self.required)})": "'no_key_column'"},
             "first_fault",
         )
-        files = self.drop.files.join(named, "file_id", "left").join(found, "file_id", "left")
         return stage(
-            files.selectExpr(
+            named.join(found, "file_id", "left").selectExpr(
                 "file_id",
                 "file_path",
                 f"{reason} AS reason",

@@ -9,7 +9,7 @@ from quayside.feeds import Column, Feed
 from quayside.functions.paths import is_delimited
 from quayside.functions.sql import first_true, literal
 from quayside.operators.loading import validation
-from quayside.runtime.staging import stage
+from quayside.runtime.staging import stage_with_total
 from quayside.sources.drop import Drop
 
 
@@ -25,41 +25,21 @@ class Delivery:
         self.columns = tuple(columns or feed.columns)
         self.drop = validation.of_feeds(drop, [feed])
 
-    @cached_property
+    @property
     def verdicts(self) -> DataFrame:
         """Per file: file_id, file_path, modified_at, the reason to reject it, first_bad_line and loadable_rows."""
-        declared = literal([column.data_type for column in self.columns])
-        readings = self.drop.files.where(is_delimited()).selectExpr("file_id", f"{declared} AS types")
-        found = validation.verdicts(validation.judged_records(self.drop, readings, self.feed.format), ["file_id"])
-        reason = first_true(
-            {
-                f"NOT {is_delimited()}": "'bad_extension'",
-                "header_fields IS NULL": "'no_header'",
-                f"header_fields != {len(self.columns)}": "'column_count'",
-                "data_records = 0": "'no_rows'",
-            },
-            "first_fault",
-        )
-        return stage(
-            self.drop.files.join(found, "file_id", "left").selectExpr(
-                "file_id",
-                "file_path",
-                "modified_at",
-                f"{reason} AS reason",
-                "first_bad_line",
-                "IF(reason IS NULL, data_records, 0) AS loadable_rows",
-            )
-        )
+        return self._validated[0]
+
+    @property
+    def row_count(self) -> int:
+        """The number of data records in the loadable files."""
+        return self._validated[1]
 
     @property
     def loadable(self) -> DataFrame:
         """The verdicts of the loadable files."""
         return self.verdicts.where("reason IS NULL")
 
-    def row_count(self) -> int:
-        """The number of data records in the loadable files."""
-        return self.verdicts.selectExpr("coalesce(sum(loadable_rows), 0)").first()[0]
-
     def rows(self, files: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The rows of the loadable files, or of some of them. ``keep`` may name line_no and the files' columns."""
         chosen = self.loadable if files is None else files
@@ -71,3 +51,27 @@ class Delivery:
         return self.verdicts.selectExpr(
             "file_id", "file_path", f"IF({loaded}, loadable_rows, 0) AS rows_inserted", "reason", "first_bad_line"
         )
+
+    @cached_property
+    def _validated(self) -> tuple[DataFrame, int]:
+        declared = literal([column.data_type for column in self.columns])
+        readings = self.drop.files.where(is_delimited()).selectExpr("file_id", f"{declared} AS types")
+        found = validation.verdicts(validation.judged_records(self.drop, readings, self.feed.format), ["file_id"])
+        reason = first_true(
+            {
+                f"NOT {is_delimited()}": "'bad_extension'",
+                "header_fields IS NULL": "'no_header'",
+                f"header_fields != {len(self.columns)}": "'column_count'",
+                "data_records = 0": "'no_rows'",
+            },
+            "first_fault",
+        )
+        verdicts = self.drop.files.join(found, "file_id", "left").selectExpr(
+            "file_id",
+            "file_path",
+            "modified_at",
+            f"{reason} AS reason",
+            "first_bad_line",
+            "IF(reason IS NULL, data_records, 0) AS loadable_rows",
+        )
+        return stage_with_total(verdicts, "loadable_rows")

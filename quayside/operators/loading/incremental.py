@@ -53,7 +53,7 @@ def load_changes(drop: Drop, tables: Mapping[Feed, StoredTable], log: StoredTabl
         earlier = lookup(logged, loads.select(*_FILE, "file_id"), _FILE).select("load_id", "file_id")
         outdated = earlier.select("load_id").union(abandoned.where(own).select("load_id"))
         landed = table.read().groupBy("load_id").count()
-        if delivery.row_count() or not abandoned.where(own).isEmpty():
+        if delivery.row_count or not abandoned.where(own).isEmpty():
             table.replace_keys(outdated, delivery.rows(loads.select("file_id", "load_id"), keep=["load_id"]))
         deleted = aggregate(landed.join(earlier, "load_id"), ["file_id"], "sum(count) AS rows_deleted")
         return loads.select("file_id", "rows_inserted").join(deleted, "file_id", "left")

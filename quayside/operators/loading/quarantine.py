@@ -1,7 +1,6 @@
 """Load the good records of a file and set the bad ones aside, instead of rejecting the file."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -25,8 +24,7 @@ class Triage:
 
     def good_rows(self, feed: Feed) -> DataFrame:
         """A feed's good records, as rows of its table."""
-        settings = (f"{literal(value)} AS {name}" for name, value in asdict(feed.format).items())
-        good = self._records.where(f"lane = {literal(feed.name)}").selectExpr("text", *settings)
+        good = self._records.where(f"lane = {literal(feed.name)}").selectExpr("text", *dialects.format_columns(feed.format))
         return validation.bind(good, feed.columns)
 
     def quarantine(self) -> DataFrame:

@@ -41,7 +41,7 @@ def land_source(
         return LoadResult(fault)
 
     source = drop.files.select("file_id")
-    (names,) = drop.headers(source, file_format).selectExpr(table_column_names("header")).first() or (None,)
+    (names,) = drop.with_headers(source, file_format).selectExpr(table_column_names("header")).first()
     if names is None:
         return LoadResult("no_header")
     target.create([Column(name, text_type(text_width)) for name in names])

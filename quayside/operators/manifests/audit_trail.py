@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import paths
-from quayside.functions.sql import aggregate, literal, zero_filled
-from quayside.operators.manifests.tasks import file_lists
+from quayside.functions.sql import aggregate, literal
+from quayside.operators.manifests.tasks import FILE_NAMES
 from quayside.runtime.frames import local_frame
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import numbered
@@ -16,10 +16,10 @@ from quayside.sources.audit_log import parse_events
 RUN_STATUS = "IF(failed_tasks = 0, 'COMPLETED', 'PARTIAL')"
 
 _TASK_TOTALS = (
-    "count(*) AS total_tasks",
+    "count(task_id) AS total_tasks",
     "count_if(outcome = 'ok') AS successful_tasks",
     "count_if(outcome != 'ok') AS failed_tasks",
-    "sum(rows_inserted) AS total_rows",
+    "coalesce(sum(rows_inserted), 0) AS total_rows",
 )
 
 # The parts of a run's log, in order.
@@ -123,10 +123,8 @@ def _task_events(tasks: DataFrame) -> DataFrame:
 
 
 def _run_events(manifests: DataFrame, tasks: DataFrame, seconds: float) -> DataFrame:
-    totals = _per_manifest(
-        manifests, tasks, *_TASK_TOTALS, "count_if(valid_csv) AS files_ok", "sum(rows_count) AS cataloged_rows"
-    )
-    runs = totals.join(file_lists(manifests, tasks).select("manifest_id", "archivos"), "manifest_id")
+    cataloged = ("count_if(valid_csv) AS files_ok", "coalesce(sum(rows_count), 0) AS cataloged_rows")
+    runs = _per_manifest(manifests, tasks, *_TASK_TOTALS, *cataloged, f"{FILE_NAMES} AS archivos")
     duration = literal(round(seconds, 2))
     return _emit(
         runs,
@@ -155,11 +153,10 @@ def _run_events(manifests: DataFrame, tasks: DataFrame, seconds: float) -> DataF
     )
 
 
-def _per_manifest(manifests: DataFrame, tasks: DataFrame, *counts: str) -> DataFrame:
-    totals = aggregate(tasks, ["manifest_id"], *counts)
-    return manifests.join(totals, "manifest_id", "left").selectExpr(
-        "manifest_id", "execution_id", "started_at", *zero_filled(*totals.columns[1:])
-    )
+def _per_manifest(manifests: DataFrame, tasks: DataFrame, *totals: str) -> DataFrame:
+    """Aggregate each manifest's tasks. A row without a task stands in for the manifest, which may have none."""
+    run = ["manifest_id", "execution_id", "started_at"]
+    return aggregate(tasks.unionByName(manifests.select(*run), allowMissingColumns=True), run, *totals)
 
 
 def _event(part: int, name: str, condition: str = "TRUE", /, **details: str) -> str:

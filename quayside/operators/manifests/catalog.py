@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, first_label, literal, zero_filled
 from quayside.operators.files.encodings import detect_encodings
-from quayside.operators.manifests.sources import locate, with_headers
 from quayside.runtime.joins import lookup
 from quayside.sources.drop import IS_FILE, Drop
 
@@ -31,11 +30,9 @@ _ANALYSIS_ERRORS = {
 
 
 def count_files(tasks: DataFrame, drop: Drop) -> DataFrame:
-    """Tasks with their file's size, errors, valid_csv and rows_count. No field is split for this."""
-    located = locate(tasks.select("task_id", "manifest_id", "execution_id", "file_path", "delimiter"), drop)
-    measures = drop.sizes().join(drop.outlines().drop("size_bytes"), "file_id", "left")
-    return lookup(located, measures, "file_id", "left").selectExpr(
-        *located.columns,
+    """Located tasks with their file's size, errors, valid_csv and rows_count. No field is split for this."""
+    return lookup(tasks, drop.outlines(), "file_id", "left").selectExpr(
+        *tasks.columns,
         "IF(file_id IS NULL, NULL, coalesce(size_bytes, 0)) AS file_size_bytes",
         f"{first_label(ERRORS)} AS error",
         f"{first_label(_ANALYSIS_ERRORS)} AS analysis_error",
@@ -46,16 +43,11 @@ def count_files(tasks: DataFrame, drop: Drop) -> DataFrame:
 
 def describe_files(tasks: DataFrame, drop: Drop) -> DataFrame:
     """``count_files`` with the file_name, and the header of a valid file as columns_name."""
-    plain = tasks.selectExpr("task_id", "file_path", "delimiter", "'quoted' AS dialect", "'utf8' AS encoding")
-    headers = with_headers(locate(plain, drop), drop).select("task_id", "header")
-    return (
-        count_files(tasks, drop)
-        .join(headers, "task_id")
-        .selectExpr(
-            "* EXCEPT (header)",
-            f"{paths.base_name('file_path')} AS file_name",
-            "IF(valid_csv AND header IS NOT NULL, header, array()) AS columns_name",
-        )
+    plain = tasks.selectExpr("* EXCEPT (dialect, encoding)", "'quoted' AS dialect", "'utf8' AS encoding")
+    return count_files(drop.with_headers(plain), drop).selectExpr(
+        "* EXCEPT (header, dialect, encoding)",
+        f"{paths.base_name('file_path')} AS file_name",
+        "IF(valid_csv AND header IS NOT NULL, header, array()) AS columns_name",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from quayside.feeds import Column
 from quayside.functions import dialects
-from quayside.functions.sql import aggregate
+from quayside.functions.sql import aggregate, literal
 from quayside.operators.loading.validation import bind, unnamed
 from quayside.operators.manifests.preflight import definitions
 from quayside.operators.manifests.sources import READING
@@ -22,10 +22,12 @@ from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import is_small, stage
-from quayside.runtime.windows import min_before, running, sum_after, sum_before
+from quayside.runtime.windows import min_before, next_after, running, sum_before
 from quayside.sinks.target import Mark, Warehouse
 from quayside.sources.drop import Drop
 
+TASK_PLACE = f"struct({', '.join(TASK_ORDER)}, task_id)"
+
 _log = logging.getLogger(__name__)
 _WRITES = "schema_name string, table_name string, write_seconds double, write_error string"
 
@@ -45,11 +47,16 @@ def create_tables(target_columns: DataFrame, warehouse: Warehouse) -> None:
 
 
 def sequenced(outcomes: DataFrame) -> DataFrame:
-    """Tasks with a ``target_id`` and their ``target_seq``, which is their place among their target's tasks."""
-    identity = f"struct({', '.join(TASK_ORDER)}, task_id)"
-    return running(outcomes, TARGET, TASK_ORDER, target_seq=sum_before("1"), first=min_before(identity)).selectExpr(
-        "* EXCEPT (first)", "coalesce(first.task_id, task_id) AS target_id"
+    """Tasks with a target_id, their place ``target_seq`` among its tasks, and the place that they are truncated_by."""
+    placed = running(
+        outcomes,
+        TARGET,
+        TASK_ORDER,
+        target_seq=sum_before("1"),
+        first=min_before(TASK_PLACE),
+        truncated_by=next_after(f"IF(outcome = 'ok' AND truncate_before_load, {TASK_PLACE}, NULL)"),
     )
+    return placed.selectExpr("* EXCEPT (first)", "coalesce(first.task_id, task_id) AS target_id")
 
 
 def raise_on_write_error(results: DataFrame) -> None:
@@ -59,11 +66,18 @@ def raise_on_write_error(results: DataFrame) -> None:
 
 
 class Landing:
-    """The writes that a set of ``sequenced`` tasks comes down to."""
+    """The writes that a set of ``sequenced`` tasks comes down to.
+
+    If the tasks stop at the ``TASK_PLACE`` given as ``last_place``, later truncations haven't happened yet.
+    """
 
-    def __init__(self, tasks: DataFrame, drop: Drop):
+    def __init__(self, tasks: DataFrame, drop: Drop, last_place: Row | None = None):
         self.tasks = tasks
         self.drop = drop
+        survives = "truncated_by IS NULL"
+        if last_place:
+            survives += f" OR truncated_by > {literal(last_place.asDict())}"
+        self._surviving = tasks.where(f"outcome = 'ok' AND ({survives})")
 
     def write(self, warehouse: Warehouse, writer: str | None = None) -> DataFrame:
         """Write every target, and return the tasks with their write_seconds.
@@ -72,16 +86,18 @@ class Landing:
         Given a ``writer`` name, targets remember their last task and never take a task of that writer twice.
         """
         spark = self.tasks.sparkSession
-        targets = aggregate(
+        summary = aggregate(
             self._surviving,
             ["target_id", *TARGET, "types"],
             "min(target_seq) AS first_seq",
             "max(target_seq) AS last_seq",
             "bool_or(truncate_before_load) AS truncates",
             "sum(rows_inserted) AS row_count",
-        ).collect()
-        steps = [partial(self._write_target, target, self._records(target.target_id), warehouse, writer) for target in targets]
-        writes = local_frame(spark, together(spark, steps), _WRITES)
+        )
+        targets, _ = together(spark, (summary.collect, self._records))
+        largest_first = sorted(targets, key=lambda target: -target.row_count)
+        written = together(spark, (partial(self._write_target, target, warehouse, writer) for target in largest_first))
+        writes = local_frame(spark, written, _WRITES)
         failed = "outcome = 'ok' AND write_error IS NOT NULL"
         return lookup(self.tasks, writes, TARGET, "left").selectExpr(
             "* EXCEPT (outcome, rows_inserted, error, write_error)",
@@ -94,14 +110,6 @@ class Landing:
         """Every row that the targets get: its target, task and line, and its fields before any conversion."""
         return self._records().selectExpr(*TARGET, "task_id", "line_no", f"{dialects.fields()} AS fields")
 
-    @cached_property
-    def _surviving(self) -> DataFrame:
-        successful = self.tasks.where("outcome = 'ok'").select(
-            "target_id", "target_seq", *TARGET, "task_id", *READING, "types", "truncate_before_load", "rows_inserted"
-        )
-        counted = running(successful, ["target_id"], ["target_seq"], truncations=sum_after("int(truncate_before_load)"))
-        return stage(counted.where("truncations = 0"))
-
     def _records(self, target_id: int | None = None) -> DataFrame:
         own = "TRUE" if target_id is None else f"target_id = {target_id}"
         if self.drop.reads_files_separately:
@@ -119,10 +127,11 @@ class Landing:
         records = self.drop.records(tasks.select(*carried)).where("NOT is_header")
         return records.select(*carried, "line_no", "text", "unclosed", "oversized")
 
-    def _write_target(self, target: Row, records: DataFrame, warehouse: Warehouse, writer: str | None) -> dict:
+    def _write_target(self, target: Row, warehouse: Warehouse, writer: str | None) -> dict:
         started, error = time.monotonic(), None
         try:
             table = warehouse.table(target.schema_name, target.table_name)
+            records = self._records(target.target_id)
             write, expected = table.replace if target.truncates else table.append, target.row_count
             reached = table.position(writer) if writer else None
             if reached is not None and reached >= target.first_seq:
@@ -131,7 +140,8 @@ class Landing:
             write(rows, Mark(writer, target.last_seq) if writer else None, expected)
         except Exception as failure:
             _log.exception("could not write %s.%s", target.schema_name, target.table_name)
-            error = f"{type(failure).__name__}: {str(failure).strip().partition(chr(10) + chr(9))[0]}"
+            message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
+            error = f"{type(failure).__name__}: {message}"
         return {
             "schema_name": target.schema_name,
             "table_name": target.table_name,

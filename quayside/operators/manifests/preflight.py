@@ -6,7 +6,7 @@ from quayside.feeds import ENGINES_WITHOUT_SCHEMAS, TEXT_WIDTH, text_type
 from quayside.functions.headers import comparable_names, table_column_names
 from quayside.functions.sql import aggregate, choose, first_label, first_true, literal, one_of
 from quayside.operators.loading import validation
-from quayside.operators.manifests.sources import PATH_FAULTS, READING, locate, with_headers
+from quayside.operators.manifests.sources import PATH_FAULTS, READING
 from quayside.operators.manifests.tasks import TARGET, TASK_ORDER
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import stage
@@ -33,15 +33,11 @@ def definitions(target_columns: DataFrame) -> DataFrame:
     return aggregate(target_columns, TARGET, entries)
 
 
-def compare_headers(tasks: DataFrame, drop: Drop, target_columns: DataFrame) -> DataFrame:
-    """How each task's header differs from its existing table. Only the column count decides whether it passes."""
-    targeted = lookup(tasks, definitions(target_columns), TARGET)
-    names = (
-        with_headers(locate(targeted, drop), drop.named_by(tasks))
-        .where("header IS NOT NULL")
-        .selectExpr(
-            "task_id", f"{comparable_names('header')} AS found", f"{comparable_names('defined.column_name')} AS wanted"
-        )
+def compare_headers(drop: Drop, tasks: DataFrame, target_columns: DataFrame) -> DataFrame:
+    """How each readable task's header differs from its existing table. Only the column count decides if it passes."""
+    targeted = lookup(drop.with_headers(tasks).where("header IS NOT NULL"), definitions(target_columns), TARGET)
+    names = targeted.selectExpr(
+        "task_id", f"{comparable_names('header')} AS found", f"{comparable_names('defined.column_name')} AS wanted"
     )
     verdict = first_label(
         {
@@ -69,12 +65,12 @@ def check(
     target_columns: DataFrame,
     text_width: int | None = TEXT_WIDTH,
 ) -> DataFrame:
-    """Active tasks with their file_id, ``status``, ``creates_table``, and their target's column ``types``.
+    """Located tasks with their ``status``, ``creates_table``, and their target's column ``types``.
 
     A missing table is created by its first task, in task order, that may do so and has a usable header. That task
     also carries the table's ``new_columns``.
     """
-    checked = with_headers(locate(tasks, drop), drop)
+    checked = drop.with_headers(tasks)
     checked = lookup(checked, target_schemas.selectExpr("schema_name", "TRUE AS has_schema"), "schema_name", "left")
     checked = lookup(checked, definitions(target_columns), TARGET, "left")
     obstacle = first_label(
@@ -88,7 +84,6 @@ def check(
     may_create = "obstacle IS NULL AND defined IS NULL AND crear_tabla_si_no_existe"
     offers = checked.selectExpr(
         *tasks.columns,
-        "file_id",
         "header",
         "defined.data_type AS defined_types",
         f"{obstacle} AS obstacle",
@@ -98,7 +93,6 @@ def check(
     status = first_label({"no_table": "types IS NULL", "column_count": "size(types) != size(header)"}, "ready")
     return running(offers, TARGET, TASK_ORDER, first_offer=min_before("offer")).selectExpr(
         *tasks.columns,
-        "file_id",
         f"coalesce(defined_types, {created_types}) AS types",
         f"coalesce(obstacle, {status}) AS status",
         "offer IS NOT NULL AND first_offer IS NULL AS creates_table",

@@ -1,21 +1,23 @@
 """A multi-table load that can stop at any moment and go on from its saved progress."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import aggregate, literal, zero_filled
-from quayside.operators.manifests.landing import Landing, raise_on_write_error
+from quayside.operators.manifests.landing import TASK_PLACE, Landing, raise_on_write_error
 from quayside.operators.manifests.tasks import TARGET, TASK_ORDER
 from quayside.runtime.frames import local_frame
 from quayside.runtime.parallel import together
 from quayside.runtime.storage import Folder
-from quayside.runtime.windows import numbered, running, sum_after
+from quayside.runtime.windows import numbered
 from quayside.sinks.tables import StoredTable
 from quayside.sinks.target import Mark, Warehouse
 from quayside.sources.drop import Drop
 
 _PROGRESS = "progress"
+_RECORDED = ("task_no", "task_id", *TARGET, "outcome", "rows_inserted", "error", "truncated_by")
 _HOLDINGS = "schema_name string, table_name string, created boolean, columns_count bigint, rows_count bigint"
 
 
@@ -36,34 +38,30 @@ class Journal:
     def save_plan(self, outcomes: DataFrame) -> int:
         """Fix the tasks, their outcomes and their order for all later starts, and return their number."""
         ordered = numbered(outcomes.selectExpr("*", f"'{uuid.uuid4()}' AS writer"), ["writer"], TASK_ORDER, "task_no")
+        self.committed.create_like(ordered.select(*_RECORDED))
         return self.plan.append(ordered)
 
     def advance(self, drop: Drop, warehouse: Warehouse, stop_after: int | None = None) -> int:
         """Commit the open tasks among the first ``stop_after``, or all of them, and return how many there were."""
         done = self.committed.position(_PROGRESS) or 0
         due = self.plan.read().where(f"task_no > {done} AND task_no <= coalesce({literal(stop_after)}, task_no)")
-        writer, through = due.selectExpr("max(writer)", "max(task_no)").first()
+        writer, through, last = due.selectExpr("max(writer)", "max(task_no)", f"max({TASK_PLACE})").first()
         if through is None:
             return 0
-        results = Landing(due, drop).write(warehouse, writer)
+        results = Landing(due, drop, last_place=last).write(warehouse, writer)
         raise_on_write_error(results)
-        self.committed.append(
-            results.select("task_no", "task_id", *TARGET, "truncate_before_load", "outcome", "rows_inserted", "error"),
-            Mark(_PROGRESS, through),
-        )
+        self.committed.append(results.select(*_RECORDED), Mark(_PROGRESS, through))
         return through - done
 
     def holdings(self, tables: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """For each (schema_name, table_name, created): its stored columns and rows, and the tasks they came from."""
+        """After the load, for each (schema_name, table_name, created): its stored columns, rows and tasks."""
         spark = tables.sparkSession
 
         def measure(found: dict) -> dict:
             table = warehouse.table(found["schema_name"], found["table_name"])
             return found | {"columns_count": len(table.columns()), "rows_count": table.read().count()}
 
-        counted = together(spark, (lambda row=row: measure(row.asDict()) for row in tables.collect()))
-        successful = self.committed.read().where("outcome = 'ok'")
-        followed = running(successful, TARGET, ["task_no"], truncations=sum_after("int(truncate_before_load)"))
-        kept = aggregate(followed, TARGET, "count_if(truncations = 0) AS tasks_kept")
+        counted = together(spark, (partial(measure, row.asDict()) for row in tables.collect()))
+        kept = aggregate(self.committed.read(), TARGET, "count_if(outcome = 'ok' AND truncated_by IS NULL) AS tasks_kept")
         stored = local_frame(spark, counted, _HOLDINGS)
         return stored.join(kept, list(TARGET), "left").selectExpr(*stored.columns, *zero_filled("tasks_kept"))

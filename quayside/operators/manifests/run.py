@@ -3,13 +3,15 @@
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import TEXT_WIDTH
 from quayside.operators.manifests import audit_trail, catalog, landing, preflight
+from quayside.operators.manifests.sources import locate
 from quayside.operators.manifests.tasks import TARGET, active_tasks
 from quayside.runtime.frames import local_frame
 from quayside.runtime.parallel import together
@@ -35,22 +37,28 @@ class RunFolder:
         self.column_catalog = StoredTable(folder / "column_catalog", "csv")
         self.logs = folder / "logs"
 
+    def add_results(self, results: DataFrame) -> None:
+        """Record each task's outcome, with its rows or its error."""
+        outcome = ("outcome", "rows_inserted", "first_bad_line", "error")
+        self.task_results.append(results.select("execution_id", "task_id", "file_path", *TARGET, *outcome))
+
 
 class Run:
-    """Any number of manifests, run together. Each step is computed when first needed, and only once."""
+    """The active tasks of any number of manifests, run together. Each step is computed once, when first needed."""
 
     def __init__(
         self,
         manifests: DataFrame,
-        load_tasks: DataFrame,
+        located_tasks: DataFrame,
         drop: Drop,
         target_schemas: DataFrame,
         target_columns: DataFrame,
         text_width: int | None = TEXT_WIDTH,
     ):
+        self.spark = manifests.sparkSession
         self.manifests = manifests
-        self.tasks = active_tasks(manifests, load_tasks)
-        self.drop = drop.named_by(self.tasks)
+        self.tasks = located_tasks
+        self.drop = drop
         self.target_schemas = target_schemas
         self.target_columns = target_columns
         self.text_width = text_width
@@ -58,12 +66,12 @@ class Run:
 
     @cached_property
     def checked(self) -> DataFrame:
-        """The active tasks after the checks of target, path and header."""
+        """The tasks after the checks of target, path and header."""
         return preflight.check(self.tasks, self.drop, self.target_schemas, self.target_columns, self.text_width)
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """The active tasks after every record of their files has been validated."""
+        """The tasks after every record of their files has been validated."""
         return stage(landing.sequenced(preflight.validate(self.checked, self.drop)))
 
     @cached_property
@@ -72,7 +80,7 @@ class Run:
         return stage(catalog.file_catalog(self.tasks, self.drop))
 
     @cached_property
-    def landing(self) -> landing.Landing:
+    def writes(self) -> landing.Landing:
         """The writes that the tasks come down to."""
         return landing.Landing(self.outcomes, self.drop)
 
@@ -81,17 +89,10 @@ class Run:
         created = preflight.new_table_columns(self.outcomes).drop("task_id")
         landing.create_tables(self.target_columns.unionByName(created), warehouse)
 
-    def load(self, records: RunFolder, warehouse: Warehouse | None = None) -> DataFrame:
-        """Land the rows of the successful tasks, and record and return every task's result."""
-        warehouse = warehouse or records.warehouse
+    def load(self, warehouse: Warehouse) -> DataFrame:
+        """Land the rows of the successful tasks, and return every task's result."""
         self.create_tables(warehouse)
-        results = self.landing.write(warehouse)
-        records.task_results.append(
-            results.select(
-                "execution_id", "task_id", "file_path", *TARGET, "outcome", "rows_inserted", "first_bad_line", "error"
-            )
-        )
-        return results
+        return self.writes.write(warehouse)
 
     def export_catalogs(self, records: RunFolder) -> None:
         """Replace the CSV exports of the file catalog and the column catalog."""
@@ -103,13 +104,15 @@ class Run:
         lines = audit_trail.log_lines(self.manifests, results, self.catalog, time.monotonic() - self._started)
         return audit_trail.append_to_log(lines, records.logs)
 
-    def execute(self, records: RunFolder, warehouse: Warehouse | None = None) -> DataFrame:
+    def side_by_side(self, *steps: Callable) -> list:
+        """Run steps that each read the drop at the same time."""
+        self.drop.index()
+        return together(self.spark, steps)
+
+    def execute(self, records: RunFolder, warehouse: Warehouse) -> DataFrame:
         """Load, catalog and log, and return each manifest's status and totals."""
-        # Load and catalog both need to know where records end, so that is worked out before they part.
-        self.drop.outlines()
-        steps = (lambda: self.load(records, warehouse), lambda: self.export_catalogs(records))
-        results, _ = together(self.manifests.sparkSession, steps)
-        self.log(results, records)
+        results, _ = self.side_by_side(partial(self.load, warehouse), partial(self.export_catalogs, records))
+        self.side_by_side(partial(self.log, results, records), partial(records.add_results, results))
         return audit_trail.run_totals(self.manifests, results)
 
 
@@ -138,9 +141,8 @@ def run_manifest(
             spark, manifest_path, db_engine or warehouse.engine, default_schema, base_dir, execution_id
         )
         tasks = active_tasks(manifests, load_tasks)
-        target_schemas, target_columns = describe_targets(tasks, warehouse)
-        run = Run(manifests, load_tasks, FolderDrop.of_paths(tasks), target_schemas, target_columns, text_width)
-        return run.execute(records, warehouse)
+        targets, drop = together(spark, (partial(describe_targets, tasks, warehouse), partial(FolderDrop.of_paths, tasks)))
+        return Run(manifests, locate(tasks, drop), drop, *targets, text_width).execute(records, warehouse)
     except Exception as error:
         _log.error("run %s failed: %s", execution_id, error)
         audit_trail.append_to_log(audit_trail.failure_lines(spark, execution_id, started_at, error), records.logs)

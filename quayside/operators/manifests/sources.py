@@ -25,11 +25,6 @@ def locate(tasks: DataFrame, drop: Drop) -> DataFrame:
     return lookup(tasks, drop.entries.drop("feed"), "file_path", "left")
 
 
-def with_headers(located: DataFrame, drop: Drop) -> DataFrame:
-    """Located tasks with their file's ``header``; null if there is no file or no closed header."""
-    return lookup(located, drop.headers(_readings(located)), READING, "left")
-
-
 def check_paths(tasks: DataFrame, drop: Drop) -> DataFrame:
     """Each task's file attributes, and the first fault of its path."""
     return lookup(locate(tasks, drop), drop.sizes(), "file_id", "left").selectExpr(
@@ -42,33 +37,20 @@ def check_paths(tasks: DataFrame, drop: Drop) -> DataFrame:
     )
 
 
-def scan(tasks: DataFrame, drop: Drop) -> DataFrame:
-    """Per task and data record: line_no, its fields, and whether their number differs from the header's."""
-    located = locate(tasks, drop).where(IS_FILE)
-    records = scan_readings(drop.named_by(tasks), _readings(located))
-    return lookup(records, located.select(*READING, "task_id"), READING).select("task_id", "line_no", "fields", "ragged")
+def readable(tasks: DataFrame, drop: Drop) -> DataFrame:
+    """The located tasks whose path names a file."""
+    return locate(tasks, drop).where(IS_FILE)
 
 
-def scan_readings(drop: Drop, readings: DataFrame) -> DataFrame:
-    """Per reading and data record: line_no, its fields, and whether their number differs from the header's."""
-    widths = drop.headers(readings).selectExpr(*READING, "size(header) AS header_fields")
-    records = drop.records(readings.join(widths, list(READING), "left")).where("NOT is_header")
-    return records.selectExpr(
-        *readings.columns,
-        "line_no",
-        f"{dialects.fields()} AS fields",
-        "size(fields) != coalesce(header_fields, 0) AS ragged",
-    )
+def scan(drop: Drop, readings: DataFrame, key: str) -> DataFrame:
+    """Per reading and data record: the reading's key, line_no, fields, and whether they differ in number from the header."""
+    widths = drop.with_headers(readings.select(key, *READING)).selectExpr(key, *READING, "array_size(header) AS width")
+    records = drop.records(widths).where("NOT is_header")
+    return records.selectExpr(key, "line_no", f"{dialects.fields()} AS fields", "NOT size(fields) <=> width AS ragged")
 
 
-def header_columns(tasks: DataFrame, drop: Drop) -> DataFrame:
-    """Per task and header field: its position, its name as written, and its name in a table."""
-    located = locate(tasks, drop)
-    headers = drop.named_by(tasks).headers(_readings(located))
-    named = headers.selectExpr("*", f"{table_column_names('header')} AS names")
-    columns = lookup(located, named, READING).selectExpr("task_id", "posexplode(arrays_zip(header, names))")
+def header_columns(drop: Drop, tasks: DataFrame) -> DataFrame:
+    """Per readable task and header field: its position, its name as written, and its name in a table."""
+    named = drop.with_headers(tasks).selectExpr("task_id", "header", f"{table_column_names('header')} AS names")
+    columns = named.selectExpr("task_id", "posexplode(arrays_zip(header, names))")
     return columns.selectExpr("task_id", "pos + 1 AS column_no", "col.header AS raw_name", "col.names AS column_name")
-
-
-def _readings(located: DataFrame) -> DataFrame:
-    return located.where(IS_FILE).select(*READING).distinct()

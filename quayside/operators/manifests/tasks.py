@@ -14,6 +14,10 @@ from quayside.sources.manifests import BUILT_IN_OPTIONS
 TARGET = ("schema_name", "table_name")
 TASK_ORDER = ("started_at", "manifest_id", "task_seq")
 
+# Aggregate: the base names of a manifest's active tasks, in order.
+_NAME = f"coalesce({paths.base_name('file_path')}, '')"
+FILE_NAMES = f"sort_array(collect_list(IF(active, struct(task_seq, {_NAME} AS name), NULL))).name"
+
 
 def resolve(manifests: DataFrame, load_tasks: DataFrame) -> DataFrame:
     """The settings that each task of a known manifest is loaded with.
@@ -54,12 +58,11 @@ def active_tasks(manifests: DataFrame, load_tasks: DataFrame) -> DataFrame:
 
 def file_lists(manifests: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per manifest, the number and ordered base names of its active tasks' files, and its number of other tasks."""
-    entry = f"struct(task_seq, coalesce({paths.base_name('file_path')}, '') AS name)"
     lists = aggregate(
         tasks,
         ["manifest_id"],
         "count_if(active) AS cantidad",
-        f"sort_array(collect_list(IF(active, {entry}, NULL))).name AS archivos",
+        f"{FILE_NAMES} AS archivos",
         "count_if(NOT active) AS inactive_tasks",
     )
     return manifests.join(lists, "manifest_id", "left").selectExpr(

@@ -1,11 +1,9 @@
 """Review the waiting manifests, read their files, and run them."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import Format
-from quayside.functions.sql import literal
+from quayside.functions.dialects import format_columns
 from quayside.operators.manifests import audit_trail, catalog, landing, preflight, sources, tasks
 from quayside.operators.manifests.resume import Journal
 from quayside.operators.manifests.run import Run, RunFolder
@@ -13,6 +11,7 @@ from quayside.operators.manifests.tasks import TARGET
 from quayside.runtime.staging import stage
 from quayside.runtime.storage import output_folder
 from quayside.sinks.target import Warehouse
+from quayside.sources.drop import Drop
 from quayside.sources.folder_drop import FolderDrop
 from quayside.sources.inputs import Inputs
 from quayside.sources.manifests import parse_drafts
@@ -52,14 +51,13 @@ def source_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the column names of each active task's file, as written and as a table would have them."""
-    inputs = Inputs(spark, data_dir)
-    return sources.header_columns(_active(inputs), inputs.drop)
+    return sources.header_columns(*_files_of_tasks(Inputs(spark, data_dir)))
 
 
 def header_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare headers with their existing tables, since renamed or reordered columns would load silently."""
     inputs = Inputs(spark, data_dir)
-    return preflight.compare_headers(_active(inputs), inputs.drop, inputs["target_columns"])
+    return preflight.compare_headers(*_files_of_tasks(inputs), inputs["target_columns"])
 
 
 def scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +78,7 @@ def scan_backslash(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_folder(spark: SparkSession, folder: str, file_format: Format = Format()) -> DataFrame:
     """Read the real files below a folder in any dialect: file_path, line_no, fields and ragged."""
     drop = FolderDrop.under(spark, folder)
-    settings = (f"{literal(value)} AS {name}" for name, value in asdict(file_format).items())
-    readings = drop.files.selectExpr("file_id", "file_path", *settings)
-    return sources.scan_readings(drop, readings).select("file_path", "line_no", "fields", "ragged")
+    return sources.scan(drop, drop.files.selectExpr("*", *format_columns(file_format)), "file_path")
 
 
 def preflight_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +99,9 @@ def manifest_load_tasks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load each active task's file into its table, wholly or not at all, and report how each task went."""
-    results = _run(Inputs(spark, data_dir)).load(_records(spark, out_dir), warehouse)
+    records = _records(spark, out_dir)
+    results = _run(Inputs(spark, data_dir)).load(warehouse or records.warehouse)
+    records.add_results(results)
     return results.select("task_id", "execution_id", *TARGET, "outcome", "rows_inserted", "first_bad_line")
 
 
@@ -112,8 +110,8 @@ def manifest_load_rows(
 ) -> DataFrame:
     """Load all active tasks, and trace every row that the tables end up with to its task and line."""
     run = _run(Inputs(spark, data_dir))
-    landing.raise_on_write_error(run.load(_records(spark, out_dir), warehouse))
-    return run.landing.final_rows()
+    landing.raise_on_write_error(run.load(warehouse or _records(spark, out_dir).warehouse))
+    return run.writes.final_rows()
 
 
 def manifest_run(
@@ -123,7 +121,8 @@ def manifest_run(
 
     ``quayside.run_manifest`` does the same for one YAML file and files in folders.
     """
-    return _run(Inputs(spark, data_dir)).execute(_records(spark, out_dir), warehouse)
+    records = _records(spark, out_dir)
+    return _run(Inputs(spark, data_dir)).execute(records, warehouse or records.warehouse)
 
 
 def manifest_run_resume(
@@ -177,7 +176,8 @@ def load_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_trail_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the audit events of every manifest's run to the log folder, and return them as read back."""
     run = _run(Inputs(spark, data_dir))
-    return audit_trail.read_back(spark, run.log(run.outcomes, _records(spark, out_dir)))
+    outcomes, _ = run.side_by_side(lambda: run.outcomes, lambda: run.catalog)
+    return audit_trail.read_back(spark, run.log(outcomes, _records(spark, out_dir)))
 
 
 def _resolved(inputs: Inputs) -> DataFrame:
@@ -188,12 +188,25 @@ def _active(inputs: Inputs) -> DataFrame:
     return tasks.active_tasks(inputs["manifests"], inputs["load_tasks"])
 
 
+def _files_of_tasks(inputs: Inputs, condition: str = "TRUE") -> tuple[Drop, DataFrame]:
+    """The files that the active tasks name, and those of the tasks whose file can be read."""
+    active = _active(inputs).where(condition)
+    return inputs.drop.named_by(active), sources.readable(active, inputs.drop)
+
+
 def _scan(inputs: Inputs, dialect: str) -> DataFrame:
-    return sources.scan(_active(inputs).where(f"dialect = '{dialect}'"), inputs.drop)
+    return sources.scan(*_files_of_tasks(inputs, f"dialect = '{dialect}'"), "task_id")
 
 
 def _run(inputs: Inputs) -> Run:
-    return Run(inputs["manifests"], inputs["load_tasks"], inputs.drop, inputs["target_schemas"], inputs["target_columns"])
+    active = _active(inputs)
+    return Run(
+        inputs["manifests"],
+        sources.locate(active, inputs.drop),
+        inputs.drop.named_by(active),
+        inputs["target_schemas"],
+        inputs["target_columns"],
+    )
 
 
 def _records(spark: SparkSession, out_dir: str | None) -> RunFolder:

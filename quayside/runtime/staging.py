@@ -8,7 +8,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.runtime.storage import ScratchFolder
 
@@ -29,6 +30,23 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSessio
     return staged.select(*rows.columns) if partition_by else staged
 
 
+def stage_with_total(rows: DataFrame, value: str = "1") -> tuple[DataFrame, int]:
+    """``stage`` the rows, and sum an expression over them on the way."""
+    tally = Tally(rows, value)
+    return stage(tally.rows), tally.total()
+
+
+class Tally:
+    """Sums an expression while ``rows`` are being written, so that they aren't computed twice."""
+
+    def __init__(self, rows: DataFrame, value: str = "1"):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.expr(f"coalesce(sum({value}), 0) AS total"))
+
+    def total(self) -> int:
+        return self._observation.get["total"]
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Discard whatever is staged inside the block when it ends. Otherwise it lasts as long as the application."""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.feeds import Column
 from quayside.functions.sql import identifier, literal
 from quayside.functions.types import spark_type, width_of
-from quayside.runtime.staging import stage
-from quayside.sinks.target import Mark, RowCounter, Target, Warehouse
+from quayside.runtime.staging import stage_with_total
+from quayside.sinks.target import Mark, Target, Warehouse, check_row_count
 
 _MARK_PROPERTY = "quayside.mark."
 _DECLARED_TYPES = {"timestamp_ntz": "timestamp"}
@@ -66,9 +66,8 @@ class CatalogTable(Target):
             f"CAST({identifier(name)} AS {column.dataType.simpleString()}) AS c{place}"
             for place, (name, column) in enumerate(zip(rows.columns, self.read().schema, strict=True))
         )
-        counter = RowCounter(rows.selectExpr(*typed))
-        staged = stage(counter.rows)
-        written = counter.verified(expected)
+        staged, written = stage_with_total(rows.selectExpr(*typed))
+        check_row_count(written, expected)
         staged.write.insertInto(self.name, overwrite=replace)
         if mark:
             saved = f"{literal(_MARK_PROPERTY + mark.writer)} = '{mark.position}'"

@@ -21,9 +21,10 @@ from quayside.functions.sql import identifiers, one_of
 from quayside.functions.types import spark_type
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
+from quayside.runtime.staging import Tally, stage
 from quayside.runtime.storage import Folder
 from quayside.sinks.delimited import CSV_OPTIONS
-from quayside.sinks.target import Mark, RowCounter, Target, Warehouse
+from quayside.sinks.target import Mark, Target, Warehouse, check_row_count
 
 _FORMAT_OPTIONS = {
     "csv": CSV_OPTIONS | {"multiLine": "true"},
@@ -58,6 +59,11 @@ class StoredTable(Target):
         if self._latest() is None:
             self._publish(_definition(columns, [spark_type(column.data_type) for column in columns]))
 
+    def create_like(self, rows: DataFrame) -> None:
+        """Create the table, empty and with the columns of a frame, unless it exists."""
+        if self._latest() is None:
+            self._publish(_definition_of(rows))
+
     def seed(self, rows: DataFrame, columns: Sequence[Column] | None = None) -> "StoredTable":
         """Create the table with these starting rows, unless it exists."""
         if self._latest() is None:
@@ -134,9 +140,9 @@ class StoredTable(Target):
         if given != defined:
             raise ValueError(f"{self.folder.path} has columns of {defined}, not {given}")
         folder = (self.folder / "data").fresh("batch")
-        counter = RowCounter(rows.toDF(*schema.names))
-        counter.rows.write.save(folder.path, self._format, **self._options)
-        if written := counter.verified(expected):
+        tally = Tally(rows.toDF(*schema.names))
+        tally.rows.write.save(folder.path, self._format, **self._options)
+        if written := check_row_count(tally.total(), expected):
             commit.folders.append(folder.name)
         return written
 

@@ -4,8 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quayside.feeds import Column
 
@@ -69,15 +68,8 @@ class Warehouse(ABC):
     def table(self, schema_name: str, table_name: str) -> Target: ...
 
 
-class RowCounter:
-    """Counts the rows of a write while it runs, so that they aren't computed twice."""
-
-    def __init__(self, rows: DataFrame):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr("count(*) AS rows"))
-
-    def verified(self, expected: int | None) -> int:
-        written = self._observation.get["rows"]
-        if expected is not None and written != expected:
-            raise RowCountError(f"{expected} rows were validated, but {written} were read for the load")
-        return written
+def check_row_count(found: int, expected: int | None) -> int:
+    """The number of rows found, if it is the expected one."""
+    if expected is not None and found != expected:
+        raise RowCountError(f"expected to write {expected} rows, but there are {found}")
+    return found

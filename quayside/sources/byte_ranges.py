@@ -1,9 +1,11 @@
-"""What one Spark task does with one byte range of a real file.
+"""What one Spark task does with one path, or with one byte range of a real file.
 
-These functions run on executors and import nothing from the package, so they travel with the job.
+Each public function takes a row and yields batches of columns. They run on executors and import nothing from the
+package, so they travel with the job.
 """
 
 import codecs
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,115 +17,129 @@ _LOOK_BEHIND = len(codecs.BOM_UTF8) + 2
 _BATCH_ROWS = 50_000
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI as Hadoop writes it, that is without percent-encoding, and the path within it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.lstrip("/").partition("/")
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, f"{root.rstrip('/')}/{path}"
+def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
+    """The numbered parts of a source: a folder's delimited files, else whatever lies at the path."""
 
+    def is_part(entry: dict) -> bool:
+        name = entry["uri"].rpartition("/")[2].lower()
+        return not entry["is_directory"] and name.endswith(extensions) and not name.startswith(".")
 
-def look_at(uri: str) -> list[dict]:
-    """What lies at a URI: nothing, a file, or a folder followed by its children."""
-    system, path = locate(uri)
-    try:
-        own = system.get_file_info(path)
-        children = system.get_file_info(fs.FileSelector(path)) if own.type == fs.FileType.Directory else []
-    except PermissionError:
-        return [{"uri": uri, "is_child": False, "is_directory": False, "size": 0, "modified_at": None}]
-    except (FileNotFoundError, pa.ArrowInvalid):
-        return []
-    return [
-        {
-            "uri": uri if found is own else f"{uri.rstrip('/')}/{found.base_name}",
-            "is_child": found is not own,
-            "is_directory": found.type == fs.FileType.Directory,
-            "size": found.size or 0,
-            "modified_at": found.mtime and found.mtime.replace(tzinfo=None),
-        }
-        for found in (own, *children)
-        if found.type != fs.FileType.NotFound
-    ]
-
-
-def can_open(uri: str) -> bool:
-    system, path = locate(uri)
-    try:
-        system.open_input_file(path).close()
-    except (PermissionError, FileNotFoundError):
-        return False
-    return True
+    system, path = _locate(source["uri"])
+    own = _described(system, path, source["uri"])
+    inside = _listing(source["uri"]) if own and own[0]["is_directory"] and own[0]["readable"] else []
+    parts = sorted(filter(is_part, inside), key=lambda entry: (entry["size"] == 0, entry["uri"])) or own
+    yield from _columns([entry | {"file_path": source["file_path"], "part": n} for n, entry in enumerate(parts)])
 
 
-def read(uri: str, start: int, end: int) -> np.ndarray:
-    system, path = locate(uri)
-    with system.open_input_file(path) as source:
-        source.seek(start)
-        data = np.frombuffer(source.read_buffer(end - start), np.uint8)
-    if len(data) != end - start:
-        raise OSError(f"{uri} changed while it was being read")
-    return data
+def children(folder: dict) -> Iterator[dict]:
+    """The entries of a folder, each a source of one part."""
+    prefix = folder["file_path"].rstrip("/")
+    found = _listing(folder["uri"])
+    yield from _columns([entry | {"file_path": f"{prefix}/{entry['uri'].rpartition('/')[2]}", "part": 0} for entry in found])
 
 
-def count_range(uri: str, start: int, end: int, size: int) -> dict:
+def count_range(found: dict, length: int) -> Iterator[dict]:
     """Count a range's quotes and line ends, and find where its records end.
 
     The last depends on what came before, so there are three answers: for a dialect without quoting, and for a
     range that starts outside or inside quotes. The end of the file counts as a line end.
     """
+    start, end = found["start"], min(found["start"] + length, found["size"])
     behind = min(start, _LOOK_BEHIND)
-    window = read(uri, start - behind, end)
+    window = _read(found["uri"], start - behind, end)
     data = window[behind:]
     quotes = np.flatnonzero(data == _QUOTE)
-    ends = _line_ends(data, closes=end == size)
+    ends = _line_ends(data, closes=end == found["size"])
     earlier = np.flatnonzero(window[:behind] == _LF)
     first_start = earlier[-1] + 1 if len(earlier) else _mark_length(window, start - behind)
     filled = _filled(window, np.append(first_start, ends + behind))
     odd = np.searchsorted(quotes, ends) % 2 == 1
 
+    def boundary(lines: np.ndarray) -> dict | None:
+        return {"byte": start + int(ends[lines[0]]), "line": int(lines[0]) + 1} if len(lines) else None
+
     def record_ends(closing: np.ndarray) -> dict:
         closed, records = np.flatnonzero(closing), np.flatnonzero(closing & filled)
         return {"records": len(records), "first": boundary(records[:1]), "last": boundary(closed[-1:])}
 
-    def boundary(lines: np.ndarray) -> dict | None:
-        return {"byte": start + int(ends[lines[0]]), "line": int(lines[0]) + 1} if len(lines) else None
-
-    return {
-        "quotes": len(quotes),
-        "lines": len(ends),
-        "plain": record_ends(np.ones(len(ends), bool)),
-        "outside": record_ends(~odd),
-        "inside": record_ends(odd),
-    }
+    answers = {"plain": record_ends(np.ones(len(ends), bool)), "outside": record_ends(~odd), "inside": record_ends(odd)}
+    yield from _columns([found | {"end": end, "quotes": len(quotes), "lines": len(ends)} | answers])
 
 
-def cut_lines(uri: str, start: int, end: int, first_line: int) -> Iterator[dict]:
-    """The lines of a stretch that starts and ends on line boundaries, as batches of columns."""
-    data = read(uri, start, end)
+def cut_lines(stretch: dict) -> Iterator[dict]:
+    """The lines of a stretch that starts and ends on line boundaries."""
+    if stretch["oversized"]:
+        raise ValueError(f"line {stretch['last_line']} of {stretch['uri']} is too long to read")
+    data = _read(stretch["uri"], stretch["start"], stretch["end"])
     bounds = np.append(0, _line_ends(data, closes=True))
-    columns = {"line_no": first_line + np.arange(len(bounds) - 1), "line_bytes": _slices(data, bounds)}
-    yield from _batches(columns)
+    lines = {"line_no": stretch["first_line"] + np.arange(len(bounds) - 1), "line_bytes": _slices(data, bounds)}
+    yield from _batches(lines, {"file_id": stretch["file_id"]})
+
 
+def cut_records(stretch: dict) -> Iterator[dict]:
+    """The non-empty records of a stretch that starts and ends on record boundaries."""
+    first_line = stretch["first_line"]
+    shared = {name: stretch[name] for name in ("file_id", "in_open_quote", "oversized")}
+    shared |= {"with_quoting": stretch["quoted"], "invalid_bytes": False}
+    if stretch["in_open_quote"] or stretch["oversized"]:
+        place = {"line_no": first_line, "last_line_no": stretch["last_line"], "is_header": stretch["has_header"]}
+        yield from _columns([shared | place | {"record_bytes": None}])
+        return
 
-def cut_records(uri: str, start: int, end: int, first_line: int, quoted: bool, has_header: bool) -> Iterator[dict]:
-    """The non-empty records of a stretch that starts and ends on record boundaries, as batches of columns."""
-    data = read(uri, start, end)
+    data = _read(stretch["uri"], stretch["start"], stretch["end"])
     ends = _line_ends(data, closes=True)
     last_lines = np.arange(len(ends))
-    if quoted:
+    if stretch["quoted"]:
         last_lines = np.flatnonzero(np.searchsorted(np.flatnonzero(data == _QUOTE), ends) % 2 == 0)
-    bounds = np.append(_mark_length(data, start), ends[last_lines])
+    bounds = np.append(_mark_length(data, stretch["start"]), ends[last_lines])
     kept = _filled(data, bounds)
-    records = _slices(data, bounds)
-    columns = {
+    contents = _slices(data, bounds)
+    records = {
         "line_no": first_line + np.append(0, last_lines + 1)[:-1][kept],
         "last_line_no": first_line + last_lines[kept],
-        "is_header": (np.arange(kept.sum()) == 0) & has_header,
-        "record_bytes": records if kept.all() else records.filter(kept),
+        "is_header": (np.arange(kept.sum()) == 0) & stretch["has_header"],
+        "record_bytes": contents if kept.all() else contents.filter(kept),
     }
-    yield from _batches(columns)
+    yield from _batches(records, shared)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI as Hadoop writes it, that is without percent-encoding, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, _, path = rest.lstrip("/").partition("/")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, f"{root.rstrip('/')}/{path}"
+
+
+def _listing(uri: str) -> list[dict]:
+    system, path = _locate(uri)
+    found = system.get_file_info(fs.FileSelector(path))
+    return [entry for info in found for entry in _described(system, info.path, f"{uri.rstrip('/')}/{info.base_name}", info)]
+
+
+def _described(system: fs.FileSystem, path: str, uri: str, info: fs.FileInfo | None = None) -> list[dict]:
+    """The entry at a path, if there is one. Only a mounted file system tells in advance what may be read."""
+    try:
+        info = info or system.get_file_info(path)
+    except PermissionError:
+        return [{"uri": uri, "is_directory": False, "readable": False, "size": 0, "modified_at": None}]
+    if info.type == fs.FileType.NotFound:
+        return []
+    denied = isinstance(system, fs.LocalFileSystem) and not os.access(path, os.R_OK)
+    attributes = {"size": info.size or 0, "modified_at": info.mtime and info.mtime.replace(tzinfo=None)}
+    return [{"uri": uri, "is_directory": info.type == fs.FileType.Directory, "readable": not denied} | attributes]
+
+
+def _read(uri: str, start: int, end: int) -> np.ndarray:
+    system, path = _locate(uri)
+    with system.open_input_file(path) as source:
+        source.seek(start)
+        data = np.frombuffer(source.read_buffer(end - start), np.uint8)
+    if len(data) != end - start:
+        raise OSError(f"{uri} changed while it was being read")
+    return data
 
 
 def _line_ends(data: np.ndarray, closes: bool) -> np.ndarray:
@@ -150,6 +166,12 @@ def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _batches(columns: dict) -> Iterator[dict]:
+def _columns(rows: list[dict]) -> Iterator[dict]:
+    if rows:
+        yield {name: [row[name] for row in rows] for name in rows[0]}
+
+
+def _batches(columns: dict, shared: dict) -> Iterator[dict]:
     for start in range(0, len(columns["line_no"]), _BATCH_ROWS):
-        yield {name: values[start : start + _BATCH_ROWS] for name, values in columns.items()}
+        batch = {name: values[start : start + _BATCH_ROWS] for name, values in columns.items()}
+        yield batch | {name: np.full(len(batch["line_no"]), value) for name, value in shared.items()}

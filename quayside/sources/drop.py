@@ -1,7 +1,6 @@
 """A drop is a set of delivered files. It gives their lines and records as DataFrames, wherever the bytes lie."""
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -56,7 +55,11 @@ class Drop(ABC):
 
     @abstractmethod
     def outlines(self) -> DataFrame:
-        """Per file with content: size_bytes, its quoted_records with the header, and whether it ends_unclosed."""
+        """``sizes`` with each file's quoted_records, the header included, and whether it ends_unclosed."""
+
+    def index(self) -> None:
+        """Find where records end now, rather than on first use. Call this before sharing a drop between threads."""
+        self._headers()
 
     def records(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
         """One row per reading and record, the header included.
@@ -64,20 +67,23 @@ class Drop(ABC):
         Adds line_no and last_line_no, is_header, record_bytes, the decoded ``text``, and the flags undecodable,
         unclosed and oversized. ``functions.dialects`` turns these into fields.
         """
-        cut = self._read(readings, file_format, headers_only=False)
-        return _decoded(spread(cut, "file_id", "line_no"), file_format)
-
-    def headers(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
-        """The readings whose file has a closed header, with its names as ``header``; an empty name is ''."""
-        found = _decoded(self._read(readings, file_format, headers_only=True), file_format)
-        names = f"transform({dialects.fields()}, name -> coalesce(name, '')) AS header"
-        return found.where("NOT unclosed AND NOT oversized").selectExpr(*readings.columns, names)
+        quoted = _is_quoted(file_format)
+        cut = lookup(self._cut(readings, quoted), readings, "file_id")
+        own = cut.where(f"with_quoting IS NULL OR with_quoting = {quoted}")
+        return _decoded(spread(own, "file_id", "line_no"), file_format)
+
+    def with_headers(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
+        """The readings with their ``header``, in which an empty name is ''. It is null if missing or unclosed."""
+        keyed = readings.selectExpr("*", f"{_is_quoted(file_format)} AS with_quoting")
+        found = _decoded(lookup(keyed, self._headers(), ["file_id", "with_quoting"], "left"), file_format)
+        names = f"transform({dialects.fields()}, name -> coalesce(name, ''))"
+        return found.selectExpr(*readings.columns, f"IF(NOT unclosed AND NOT oversized, {names}, NULL) AS header")
 
     @abstractmethod
     def _with_entries(self, entries: DataFrame) -> "Drop": ...
 
     @abstractmethod
-    def _cut(self, readings: DataFrame, quoted: str, headers_only: bool) -> DataFrame:
+    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
         """The undecoded records of at least the files in ``readings``; ``quoted`` tells which of these need quoting.
 
         Columns: file_id, line_no, last_line_no, is_header, record_bytes, in_open_quote, oversized, invalid_bytes
@@ -85,18 +91,20 @@ class Drop(ABC):
         null otherwise. Where record_bytes is withheld, invalid_bytes tells whether they are not UTF-8.
         """
 
-    def _read(self, readings: DataFrame, file_format: Format | None, headers_only: bool) -> DataFrame:
-        quoted = literal(file_format.dialect == "quoted") if file_format else "(dialect = 'quoted')"
-        cut = lookup(self._cut(readings, quoted, headers_only), readings, "file_id")
-        return cut.where(f"with_quoting IS NULL OR with_quoting = {quoted}")
+    @abstractmethod
+    def _headers(self) -> DataFrame:
+        """Every file's first record as ``_cut`` has it, once with quoting and once without."""
+
+
+def _is_quoted(file_format: Format | None) -> str:
+    return literal(file_format.dialect == "quoted") if file_format else "(dialect = 'quoted')"
 
 
 def _decoded(cut: DataFrame, file_format: Format | None) -> DataFrame:
-    settings = [f"{literal(value)} AS {name}" for name, value in asdict(file_format).items()] if file_format else []
     open_escape = f"dialect = 'backslash' AND NOT oversized AND {dialects.ends_in_open_escape('text')}"
     return cut.selectExpr(
         "* EXCEPT (with_quoting, in_open_quote, invalid_bytes)",
-        *settings,
+        *(dialects.format_columns(file_format) if file_format else ()),
         f"{dialects.record_text('record_bytes')} AS text",
         f"encoding = 'utf8' AND coalesce(NOT {is_utf8('record_bytes')}, invalid_bytes, FALSE) AS undecodable",
         f"in_open_quote OR ({open_escape}) AS unclosed",

@@ -8,9 +8,9 @@ second pass cuts them out. No file content is shuffled, and a single huge file k
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.functions import paths
-from quayside.functions.sql import aggregate, literal
+from quayside.functions.sql import aggregate, first_true, literal
+from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import stage
+from quayside.runtime.staging import spread, stage, stage_with_total
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import last_before, running, sum_before
 from quayside.sources import byte_ranges
@@ -31,7 +32,8 @@ cloudpickle.register_pickle_by_value(byte_ranges)
 # In a source made of several parts, line n of part p has the number p * LINES_PER_PART + n.
 LINES_PER_PART = 10**12
 _RANGE_BYTES = (1 << 20, 32 << 20)
-_BYTES_PER_TASK = 256 << 20
+_RANGES_PER_TASK = 8
+_LISTED_BYTES_PER_TASK = 16 << 10
 
 _LISTING = (
     "file_path string, uri string, part bigint, is_directory boolean, readable boolean, size bigint,"
@@ -46,20 +48,27 @@ _COUNTS = (
 _LINES = "file_id bigint, line_no bigint, line_bytes binary"
 _RECORDS = (
     "file_id bigint, line_no bigint, last_line_no bigint, is_header boolean, record_bytes binary,"
-    " in_open_quote boolean, oversized boolean, with_quoting boolean"
+    " in_open_quote boolean, oversized boolean, invalid_bytes boolean, with_quoting boolean"
 )
 
 
+class _Layout(NamedTuple):
+    """How the bytes of a drop are shared among tasks."""
+
+    range_bytes: int
+    tasks: int
+    max_record_bytes: int
+
+
 class FolderDrop(Drop):
     """A drop of files on a shared file system. Make one with ``of_paths`` or ``under``."""
 
     reads_files_separately = True
 
-    def __init__(self, entries: DataFrame, parts: DataFrame, range_bytes: int | None, max_record_bytes: int):
+    def __init__(self, entries: DataFrame, parts: DataFrame, layout: _Layout):
         self.entries = entries
         self._parts = parts
-        self._range_bytes = range_bytes
-        self._max_record_bytes = max_record_bytes
+        self._layout = layout
 
     @classmethod
     def of_paths(
@@ -70,94 +79,89 @@ class FolderDrop(Drop):
         A folder that holds .csv or .txt files is one source made of these parts, each with its own header.
         """
         wanted = rows.where("file_path IS NOT NULL").select("file_path")
-        parts = _with_ids(_listed(wanted, _source_parts(paths.DELIMITED_EXTENSIONS)))
-        return cls(_entries(parts, "string(NULL)"), parts, range_bytes, max_record_bytes)
+        look = partial(byte_ranges.source_parts, extensions=paths.DELIMITED_EXTENSIONS)
+        return cls._of_listing(_listed(wanted, look), "string(NULL)", range_bytes, max_record_bytes)
 
     @classmethod
     def under(
         cls, spark: SparkSession, root: str, range_bytes: int | None = None, max_record_bytes: int = MAX_RECORD_BYTES
     ) -> "FolderDrop":
         """Everything below a folder, listed level by level. An entry's feed is the name of the folder it lies in."""
-        found = level = stage(_listed(spark.range(1).selectExpr(f"{literal(str(root))} AS file_path"), _children()))
-        while not (folders := level.where("is_directory").select("file_path")).isEmpty():
-            level = stage(_listed(folders, _children()))
-            found = found.unionByName(level)
-        parts = _with_ids(found)
-        return cls(_entries(parts, paths.base_name(paths.folder("file_path"))), parts, range_bytes, max_record_bytes)
+        levels, folders, pending = [], local_frame(spark, [{"file_path": str(root)}], "file_path string"), 1
+        while pending:
+            level, pending = stage_with_total(_listed(folders, byte_ranges.children), "int(is_directory AND readable)")
+            levels.append(level)
+            folders = level.where("is_directory AND readable").select("file_path")
+        feed = paths.base_name(paths.folder("file_path"))
+        return cls._of_listing(union_all(levels), feed, range_bytes, max_record_bytes)
+
+    @classmethod
+    def _of_listing(cls, listing: DataFrame, feed: str, range_bytes: int | None, max_record_bytes: int) -> "FolderDrop":
+        # A source's parts follow each other in the listing, so they all arrive at the same id.
+        parts, size = stage_with_total(listing.selectExpr("monotonically_increasing_id() - part AS file_id", "*"), "size")
+        entries = parts.where("part = 0").selectExpr(
+            "file_id",
+            "file_path",
+            f"{feed} AS feed",
+            "is_directory",
+            "readable",
+            "modified_at",
+            f"{paths.extension('uri')} AS extension",
+        )
+        cores = listing.sparkSession.sparkContext.defaultParallelism
+        smallest, largest = _RANGE_BYTES
+        range_bytes = range_bytes or min(max(size // (_RANGES_PER_TASK * cores), smallest), largest)
+        tasks = max(min(cores, size // range_bytes + 1), size // (_RANGES_PER_TASK * largest))
+        return cls(entries, parts, _Layout(range_bytes, tasks, max_record_bytes))
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
         if first_bytes is None:
             stretches = self._stretches.where("NOT quoted")
         else:
-            stretches = self._own_parts.where("part = 0").selectExpr(
-                "file_id", "uri", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line"
+            stretches = self._parts.where("readable AND part = 0 AND size > 0").selectExpr(
+                "file_id", "uri", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line", "FALSE AS oversized"
             )
-        limit = self._max_record_bytes + self._layout[0]
-
-        def read(stretch: dict) -> Iterator[dict]:
-            if stretch["end"] - stretch["start"] > limit:
-                raise ValueError(f"line {stretch['first_line']} of {stretch['uri']} is too long to read")
-            for columns in byte_ranges.cut_lines(*(stretch[key] for key in ("uri", "start", "end", "first_line"))):
-                yield columns | {"file_id": np.full(len(columns["line_no"]), stretch["file_id"])}
-
-        return _expand(self._shared_out(stretches), read, _LINES)
+        return _expand(self._shared_out(stretches), byte_ranges.cut_lines, _LINES)
 
     def sizes(self) -> DataFrame:
         return aggregate(self._parts, ["file_id"], "sum(size) AS size_bytes")
 
     def outlines(self) -> DataFrame:
+        counts = self._stretches.where("quoted").selectExpr(
+            "file_id", f"records - int(has_header AND first_line > {LINES_PER_PART}) AS records", "in_open_quote"
+        )
         return aggregate(
-            self._stretches.where("quoted"),
+            self._parts.select("file_id", "size").unionByName(counts, allowMissingColumns=True),
             ["file_id"],
-            "sum(end - start) AS size_bytes",
-            f"sum(records - int(has_header AND first_line > {LINES_PER_PART})) AS quoted_records",
+            "sum(size) AS size_bytes",
+            "sum(records) AS quoted_records",
             "bool_or(in_open_quote) AS ends_unclosed",
         )
 
     def _with_entries(self, entries: DataFrame) -> "FolderDrop":
-        return FolderDrop(entries, self._parts, self._range_bytes, self._max_record_bytes)
+        return FolderDrop(entries, lookup(self._parts, entries.select("file_id"), "file_id", "left_semi"), self._layout)
 
-    def _cut(self, readings: DataFrame, quoted: str, headers_only: bool) -> DataFrame:
+    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
         wanted = readings.selectExpr("file_id", f"{quoted} AS quoted")
         stretches = lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"], "left_semi")
-        if headers_only:
-            stretches = stretches.where(f"has_header AND first_line < {LINES_PER_PART}")
-
-        def read(stretch: dict) -> Iterator[dict]:
-            unclosed, oversized = stretch["in_open_quote"], stretch["oversized"]
-            if unclosed or oversized:
-                named = {"line_no": "first_line", "last_line_no": "last_line", "is_header": "has_header"}
-                batches = [{name: [stretch[key]] for name, key in named.items()} | {"record_bytes": [None]}]
-            else:
-                keys = ("uri", "start", "first_end" if headers_only else "end", "first_line", "quoted", "has_header")
-                batches = byte_ranges.cut_records(*(stretch[key] for key in keys))
-            flags = {"in_open_quote": unclosed, "oversized": oversized, "with_quoting": stretch["quoted"]}
-            for columns in batches:
-                shared = flags | {"file_id": stretch["file_id"]}
-                yield columns | {name: np.full(len(columns["line_no"]), value) for name, value in shared.items()}
-
+        records = _expand(self._shared_out(stretches), byte_ranges.cut_records, _RECORDS)
         # Later parts repeat the header. One that can't be read stays, as a bad data record.
         later = f"line_no > {LINES_PER_PART}"
-        records = _expand(self._shared_out(stretches), read, _RECORDS)
         return records.where(f"NOT (is_header AND {later} AND record_bytes IS NOT NULL)").selectExpr(
-            "* EXCEPT (is_header)", f"is_header AND NOT {later} AS is_header", "boolean(NULL) AS invalid_bytes"
+            "* EXCEPT (is_header)", f"is_header AND NOT {later} AS is_header"
         )
 
-    def _shared_out(self, ranges: DataFrame) -> DataFrame:
-        return ranges.repartition(self._layout[1])
+    def _headers(self) -> DataFrame:
+        return self._first_records
 
-    @cached_property
-    def _own_parts(self) -> DataFrame:
-        return lookup(self._parts.where("size > 0"), self.files.select("file_id"), "file_id", "left_semi")
+    def _shared_out(self, ranges: DataFrame) -> DataFrame:
+        return ranges.repartition(self._layout.tasks)
 
     @cached_property
-    def _layout(self) -> tuple[int, int]:
-        """The size of a range and the number of tasks, chosen to fill the cluster."""
-        total = self._own_parts.selectExpr("coalesce(sum(size), 0)").first()[0]
-        cores = self._parts.sparkSession.sparkContext.defaultParallelism
-        smallest, largest = _RANGE_BYTES
-        range_bytes = self._range_bytes or min(max(total // (4 * cores), smallest), largest)
-        return range_bytes, max(min(cores, total // range_bytes + 1), total // _BYTES_PER_TASK)
+    def _first_records(self) -> DataFrame:
+        openings = self._stretches.where(f"has_header AND first_line < {LINES_PER_PART}")
+        headers = openings.selectExpr("* EXCEPT (end)", "first_end AS end")
+        return stage(_expand(spread(headers, bytes_per_task=_LISTED_BYTES_PER_TASK), byte_ranges.cut_records, _RECORDS))
 
     @cached_property
     def _stretches(self) -> DataFrame:
@@ -166,18 +170,12 @@ class FolderDrop(Drop):
         A stretch runs from the last record end before a range to the last one inside it. An oversized record
         is a stretch of its own, and so is what is left at the end of a file: a record in an open quote.
         """
-        step = self._layout[0]
-        ranges = self._own_parts.selectExpr(
+        step, _, max_record_bytes = self._layout
+        ranges = self._parts.where("readable AND size > 0").selectExpr(
             "file_id", "part", "uri", "size", f"explode(sequence(0L, size - 1, {step}L)) AS start"
         )
-
-        def count(found: dict) -> Iterator[dict]:
-            end = min(found["start"] + step, found["size"])
-            counts = byte_ranges.count_range(found["uri"], found["start"], end, found["size"])
-            yield {name: [value] for name, value in (found | counts | {"end": end}).items()}
-
         counted = running(
-            _expand(self._shared_out(ranges), count, _COUNTS),
+            _expand(self._shared_out(ranges), partial(byte_ranges.count_range, length=step), _COUNTS),
             ["file_id", "part"],
             ["start"],
             quotes_before=sum_before("quotes"),
@@ -200,7 +198,7 @@ class FolderDrop(Drop):
         ).selectExpr(
             "*",
             "coalesce(previous, struct(0L AS byte, 0L AS line)) AS opening",
-            f"bigint(coalesce(ends.first.byte - opening.byte > {self._max_record_bytes}, FALSE)) AS long_ones",
+            f"bigint(coalesce(ends.first.byte - opening.byte > {max_record_bytes}, FALSE)) AS long_ones",
             f"IF(long_ones = 1, {boundary('first')}, opening) AS resuming",
             f"coalesce({boundary('last')}, opening) AS closing",
             "IF(end = size, struct(size AS byte, lines_before + lines AS line), closing) AS ending",
@@ -245,61 +243,15 @@ def _expand(rows: DataFrame, produce: Callable[[dict], Iterator[dict]], schema:
     return rows.mapInArrow(expand, struct)
 
 
-def _listed(wanted: DataFrame, select: Callable[[str, list[dict]], list[dict]]) -> DataFrame:
+def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]]) -> DataFrame:
     """Look at each distinct path on the executors. One without a scheme lies on Hadoop's default file system."""
     spark = wanted.sparkSession
-    default_root, working_folder = Folder(spark, "/").uri.rstrip("/"), Folder(spark, ".").uri
-    names = StructType.fromDDL(_LISTING).names
-
-    def look(row: dict) -> Iterator[dict]:
-        path = uri = row["file_path"]
-        if not path.partition("/")[0].endswith(":"):
-            uri = default_root + path if path.startswith("/") else f"{working_folder}/{path}"
-        found = [
-            entry | {"readable": entry["is_directory"] or entry["part"] > 0 or byte_ranges.can_open(entry["uri"])}
-            for entry in select(path, byte_ranges.look_at(uri))
-        ]
-        yield {name: [entry[name] for entry in found] for name in names}
-
-    return _expand(wanted.repartition(spark.sparkContext.defaultParallelism, "file_path").distinct(), look, _LISTING)
-
-
-def _source_parts(extensions: tuple[str, ...]) -> Callable[[str, list[dict]], list[dict]]:
-    def select(path: str, found: list[dict]) -> list[dict]:
-        def is_part(entry: dict) -> bool:
-            name = entry["uri"].rpartition("/")[2].lower()
-            return entry["is_child"] and not entry["is_directory"] and name.endswith(extensions) and name[0] != "."
-
-        parts = sorted(filter(is_part, found), key=lambda entry: (entry["size"] == 0, entry["uri"]))
-        return [entry | {"file_path": path, "part": number} for number, entry in enumerate(parts or found[:1])]
-
-    return select
-
-
-def _children() -> Callable[[str, list[dict]], list[dict]]:
-    def select(path: str, found: list[dict]) -> list[dict]:
-        if not found:
-            raise FileNotFoundError(path)
-        return [
-            entry | {"file_path": f"{path.rstrip('/')}/{entry['uri'].rpartition('/')[2]}", "part": 0}
-            for entry in found[1:]
-        ]
-
-    return select
-
-
-def _with_ids(listing: DataFrame) -> DataFrame:
-    """Number the sources. A source's parts follow each other in the listing, so they arrive at the same number."""
-    return stage(listing.selectExpr("monotonically_increasing_id() - part AS file_id", "*"))
-
-
-def _entries(parts: DataFrame, feed: str) -> DataFrame:
-    return parts.where("part = 0").selectExpr(
-        "file_id",
-        "file_path",
-        f"{feed} AS feed",
-        "is_directory",
-        "readable",
-        "modified_at",
-        f"{paths.extension('uri')} AS extension",
+    prefix = first_true(
+        {
+            "file_path RLIKE '^[^/]+:/'": "''",
+            "startswith(file_path, '/')": literal(Folder(spark, "/").uri.rstrip("/")),
+        },
+        literal(f"{Folder(spark, '.').uri}/"),
     )
+    distinct = wanted.repartition(spark.sparkContext.defaultParallelism, "file_path").distinct()
+    return _expand(distinct.selectExpr("file_path", f"concat({prefix}, file_path) AS uri"), look, _LISTING)

@@ -38,7 +38,7 @@ class LineDrop(Drop):
         self._max_record_bytes = max_record_bytes
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
-        return self._lines
+        return lookup(self._all_lines, self.files.select("file_id"), "file_id", "left_semi")
 
     def sizes(self) -> DataFrame:
         return aggregate(self._all_lines, ["file_id"], "sum(octet_length(line_bytes)) AS size_bytes")
@@ -52,13 +52,18 @@ class LineDrop(Drop):
     def _with_entries(self, entries: DataFrame) -> "LineDrop":
         return LineDrop(entries, self._all_lines, self._max_record_bytes)
 
-    def _cut(self, readings: DataFrame, quoted: str, headers_only: bool) -> DataFrame:
-        records = self._single_lines if quoted == "FALSE" else self._all_records
-        return records.where("is_header") if headers_only else records
+    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
+        return self._all_records
+
+    def _headers(self) -> DataFrame:
+        return self._set_apart.where("is_header")
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return lookup(self._all_lines, self.files.select("file_id"), "file_id", "left_semi")
+        """The lines to index. If there are few, it is cheaper to index all than to work out which are needed."""
+        if is_small(self._all_lines):
+            return self._all_lines
+        return lookup(self._all_lines, stage(self.entries.select("file_id")), "file_id", "left_semi")
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -146,32 +151,46 @@ class LineDrop(Drop):
         return placed if is_small(self._blocks) else stage(placed)
 
     @cached_property
-    def _single_lines(self) -> DataFrame:
-        return self._placed_lines.where(f"NOT {one_of('content', _EMPTY_LINES)}").selectExpr(
+    def _set_apart(self) -> DataFrame:
+        """The headers, and the records of several lines, put together once for all readings."""
+        is_apart = "record_line IS NOT NULL OR line_no = header_line"
+        pieces = self._placed_lines.where(is_apart).selectExpr(
+            "*", "explode(IF(line_no = header_line, array(TRUE, FALSE), array(TRUE))) AS with_quoting"
+        )
+        withheld = "with_quoting AND (in_open_quote OR oversized)"
+        records = aggregate(
+            pieces,
+            ["file_id", "coalesce(record_line, line_no) AS first_line_no", "header_line", "with_quoting"],
+            "max(line_no) AS last_line_no",
+            f"binary({joined_in_order('string(content)', 'line_no', f'NOT ({withheld})')}) AS joined",
+            "bool_or(with_quoting AND in_open_quote) AS in_open_quote",
+            "bool_or(with_quoting AND oversized) AS oversized",
+            f"NOT every({is_utf8('content')}) AS invalid_bytes",
+        )
+        return stage(
+            records.selectExpr(
+                "* EXCEPT (first_line_no, header_line, joined)",
+                "first_line_no AS line_no",
+                "first_line_no = header_line AS is_header",
+                "IF(in_open_quote OR oversized, NULL, joined) AS record_bytes",
+            )
+        )
+
+    @cached_property
+    def _all_records(self) -> DataFrame:
+        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', _EMPTY_LINES)}"
+        single_lines = self._placed_lines.where(is_data).selectExpr(
             "file_id",
             "line_no",
             "line_no AS last_line_no",
-            "line_no <=> header_line AS is_header",
+            "FALSE AS is_header",
             "content AS record_bytes",
             "FALSE AS in_open_quote",
             "FALSE AS oversized",
             "boolean(NULL) AS invalid_bytes",
             "IF(record_line IS NULL, NULL, FALSE) AS with_quoting",
         )
-
-    @cached_property
-    def _all_records(self) -> DataFrame:
-        withheld = "in_open_quote OR oversized"
-        joined = joined_in_order("string(content)", "line_no", f"NOT ({withheld})")
-        spanning = aggregate(
-            self._placed_lines.where("record_line IS NOT NULL"),
-            ["file_id", "record_line", "record_line <=> header_line AS is_header", "in_open_quote", "oversized"],
-            "max(line_no) AS last_line_no",
-            f"IF({withheld}, NULL, binary({joined})) AS record_bytes",
-            f"NOT bool_and({is_utf8('content')}) AS invalid_bytes",
-            "TRUE AS with_quoting",
-        )
-        return self._single_lines.unionByName(spanning.withColumnRenamed("record_line", "line_no"))
+        return single_lines.unionByName(self._set_apart)
 
 
 def _highest_line(bits: str) -> str:
