@@ -11,13 +11,16 @@ quotes or escapes takes a plain split; only the others meet a regular expression
 from dataclasses import asdict
 
 from quayside.feeds import Format
-from quayside.functions.sql import choose, first_true, literal
+from quayside.functions.sql import first_true, literal
 from quayside.functions.text import latin1, lossy_utf8, occurrences
 
 QUOTE = literal('"')
 BACKSLASH = literal("\\")
 _NULL_MARKER = literal(r"\N")
 _QUOTED_STRETCH = '"[^"]*+"'
+_HAS_QUOTES = f"dialect = 'quoted' AND contains(text, {QUOTE})"
+_HAS_ESCAPES = f"dialect = 'backslash' AND contains(text, {BACKSLASH})"
+_PLAIN_SPLIT = f"split(text, concat({BACKSLASH}, delimiter))"
 
 # The letters that stand for a control character after a backslash. ``n`` is handled in ``_unescaped``.
 _ESCAPES = {"0": "\0", "b": "\b", "r": "\r", "t": "\t", "Z": "\x1a"}
@@ -48,48 +51,61 @@ def outside_quotes() -> str:
     return f"IF(contains(text, {QUOTE}), regexp_replace(text, {literal(_QUOTED_STRETCH)}, ''), text)"
 
 
-def tokens() -> str:
-    """A closed record's fields as written, with their quotes and escapes."""
-    return first_true(_guarded_splits(), f"split(text, concat({BACKSLASH}, delimiter))")
+def fields() -> str:
+    """All values of a record; none if it is unclosed."""
+    too_long = "raise_error(concat('the record at line ', line_no, ' of file ', file_id, ' is too long to read'))"
+    plain = f"IF(dialect = 'backslash', {_PLAIN_SPLIT}, transform({_PLAIN_SPLIT}, token -> IF(token = '', NULL, token)))"
+    return first_true({"unclosed": "array()", "oversized": too_long} | _protected_fields(), plain)
 
 
-def field(token: str) -> str:
-    """The value that a token stands for."""
-    # Each quoted stretch gives its content, plus one quote if the next stretch follows at once.
-    stretch = literal('"([^"]*+)"(?=("?))')
-    unquoted = f"regexp_replace({token}, {stretch}, '$1$2')"
-    quoted = first_true({f"{token} = ''": "NULL", f"contains({token}, {QUOTE})": unquoted}, token)
-    escaped = first_true(
-        {f"NOT contains({token}, {BACKSLASH})": token, f"{token} = {_NULL_MARKER}": "NULL"}, _unescaped(token)
-    )
-    return choose("dialect", {"quoted": quoted, "backslash": escaped}, f"IF({token} = '', NULL, {token})")
+def split_record() -> list[str]:
+    """The columns from which ``field_at`` picks the values of a sound record. Cheaper than ``fields``."""
+    protected = _protected_fields()
+    return [
+        f"{first_true(protected, _PLAIN_SPLIT)} AS _fields",
+        f"dialect != 'backslash' AND NOT ({' OR '.join(protected)}) AS _empty_is_null",
+    ]
 
 
-def fields() -> str:
-    """All values of a record; none if it is unclosed."""
-    too_long = "raise_error(concat('the record at line ', line_no, ' of file ', file_id, ' is too long to read'))"
-    return first_true({"unclosed": "array()", "oversized": too_long}, f"transform({tokens()}, t -> {field('t')})")
+def field_at(place: int | str) -> str:
+    """The value at a position, counted from 0, of a ``split_record``; null if there is no such position."""
+    return f"IF(_empty_is_null AND get(_fields, {place}) = '', NULL, get(_fields, {place}))"
 
 
 def field_count() -> str:
     """The number of a record's fields, found without building them where that is possible."""
-    guarded = {condition: f"size({split})" for condition, split in _guarded_splits().items()}
+    guarded = {_HAS_QUOTES: f"size({_quoted_tokens()})", _HAS_ESCAPES: f"size({_escaped_tokens()})"}
     return first_true({"unclosed": "0"} | guarded, f"{occurrences('text', 'delimiter')} + 1")
 
 
-def _guarded_splits() -> dict[str, str]:
-    """When a record may hide delimiters, and how to split it then."""
-
-    def split(special: str, protected: str) -> str:
-        token = f"{literal(f'(?s)((?:[^{special}')}, delimiter, {literal(f']++|{protected})*+)')}"
-        return f"regexp_extract_all(concat(text, delimiter), concat({token}, {BACKSLASH}, delimiter))"
-
+def _protected_fields() -> dict[str, str]:
+    """When a record may hide delimiters, and its values then."""
+    # Each quoted stretch gives its content, plus one quote if the next stretch follows at once.
+    stretch = literal('"([^"]*+)"(?=("?))')
+    unquoted = f"IF(contains(token, {QUOTE}), regexp_replace(token, {stretch}, '$1$2'), IF(token = '', NULL, token))"
+    unescaped = first_true(
+        {f"NOT contains(token, {BACKSLASH})": "token", f"token = {_NULL_MARKER}": "NULL"}, _unescaped("token")
+    )
     return {
-        f"dialect = 'quoted' AND contains(text, {QUOTE})": split('"', _QUOTED_STRETCH),
-        f"dialect = 'backslash' AND contains(text, {BACKSLASH})": split(r"\\", r"\\."),
+        _HAS_QUOTES: f"transform({_quoted_tokens()}, token -> {unquoted})",
+        _HAS_ESCAPES: f"transform({_escaped_tokens()}, token -> {unescaped})",
     }
 
 
+def _quoted_tokens() -> str:
+    return _tokens(special='"', protected=_QUOTED_STRETCH)
+
+
+def _escaped_tokens() -> str:
+    return _tokens(special=r"\\", protected=r"\\.")
+
+
+def _tokens(special: str, protected: str) -> str:
+    """The fields as written: runs of ordinary characters and ``protected`` stretches, each up to a delimiter."""
+    before, after = literal(f"(?s)((?:[^{special}"), literal(f"]++|{protected})*+)\\")
+    return f"regexp_extract_all(concat(text, delimiter), concat({before}, delimiter, {after}, delimiter))"
+
+
 def _unescaped(token: str) -> str:
     """Resolve escapes by plain replacements. A record holds no LF, so LF can mark what must wait until last."""
     steps = [("\\\\", "\nb"), ("\\n", "\nn")]

@@ -70,6 +70,11 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return first_true({condition: literal(label) for label, condition in conditions.items()}, literal(otherwise))
 
 
+def computed_once(**columns: str) -> str:
+    """Select costly columns so that a later filter on them isn't pushed down, computing them all over again."""
+    return f"inline(array(struct({', '.join(f'{value} AS {identifier(name)}' for name, value in columns.items())})))"
+
+
 def zero_filled(*names: str) -> list[str]:
     """Counts that an outer join left null, as 0 under the same names."""
     return [f"coalesce({name}, 0) AS {name}" for name in names]

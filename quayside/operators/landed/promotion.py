@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import identifier, literal
-from quayside.functions.types import convert, fits
+from quayside.functions.sql import computed_once, identifier, literal
+from quayside.functions.types import convert
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
@@ -21,15 +21,15 @@ def with_lineage(landed: DataFrame, load_log: DataFrame, table_name: str) -> Dat
 
 def to_types(landed: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose values all fit, converted; and the others, as text, with their ``failed_columns``."""
-    rows = spread(landed)
-    fitting = {name: fits(identifier(name), data_type) for name, data_type in types.items()}
-    all_fit = f"({' AND '.join(fitting.values()) or 'TRUE'})"
-    converted = (f"{convert(identifier(name), types.get(name, 'text'))} AS {identifier(name)}" for name in landed.columns)
-    failed = ", ".join(f"IF({fit}, NULL, {literal(name)})" for name, fit in fitting.items())
-    return (
-        rows.where(all_fit).selectExpr(*converted),
-        rows.where(f"NOT {all_fit}").selectExpr("*", f"array_compact(array({failed})) AS failed_columns"),
-    )
+    typed = {name: f"_typed_{place}" for place, name in enumerate(types)}
+    conversions = {typed[name]: convert(identifier(name), data_type) for name, data_type in types.items()}
+    rows = spread(landed).selectExpr("*", computed_once(**conversions))
+    fails = {name: f"{identifier(name)} IS NOT NULL AND {typed[name]} IS NULL" for name in types}
+    any_fails = f"({' OR '.join(fails.values())})"
+    converted = (f"{identifier(typed.get(name, name))} AS {identifier(name)}" for name in landed.columns)
+    failed = ", ".join(f"IF({failure}, {literal(name)}, NULL)" for name, failure in fails.items())
+    rejected = [*map(identifier, landed.columns), f"array_compact(array({failed})) AS failed_columns"]
+    return rows.where(f"NOT {any_fails}").selectExpr(*converted), rows.where(any_fails).selectExpr(*rejected)
 
 
 def unfinished_loads(load_log: DataFrame, completions: DataFrame, table_name: str) -> DataFrame:

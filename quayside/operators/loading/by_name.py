@@ -55,8 +55,8 @@ class NamedDelivery:
         accepted = self.verdicts.where("reason IS NULL").select("file_id", "places")
         records = self.drop.records(accepted, self.feed.format).where("NOT is_header")
         values = (
-            f"{dialects.field(f'get(tokens, places[{index}])')} AS {identifier(name)}"
+            f"{dialects.field_at(f'places[{index}]')} AS {identifier(name)}"
             for index, name in enumerate(self.feed.names)
         )
-        split = records.selectExpr("file_id", "line_no", "dialect", "places", f"{dialects.tokens()} AS tokens")
+        split = records.selectExpr("file_id", "line_no", "places", *dialects.split_record())
         return split.selectExpr("file_id", "line_no", *values)

@@ -73,10 +73,10 @@ def verdicts(judged: DataFrame, reading: Sequence[str]) -> DataFrame:
 def bind(records: DataFrame, columns: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
     """Sound records as rows of a table: the columns to ``keep``, then one converted value per table column."""
     values = (
-        f"{types.convert(dialects.field(f'tokens[{place}]'), column.data_type)} AS {identifier(column.name)}"
+        f"{types.convert(dialects.field_at(place), column.data_type)} AS {identifier(column.name)}"
         for place, column in enumerate(columns)
     )
-    return records.selectExpr(*keep, "dialect", f"{dialects.tokens()} AS tokens").selectExpr(*keep, *values)
+    return records.selectExpr(*keep, *dialects.split_record()).selectExpr(*keep, *values)
 
 
 def unnamed(data_types: Sequence[str]) -> list[Column]:

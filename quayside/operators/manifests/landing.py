@@ -7,6 +7,7 @@ however many tasks it has, and rows that would only be truncated again are never
 
 import logging
 import time
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
@@ -33,17 +34,21 @@ _WRITES = "schema_name string, table_name string, write_seconds double, write_er
 
 
 def create_tables(target_columns: DataFrame, warehouse: Warehouse) -> None:
-    """Create each of the described tables that the warehouse lacks."""
-    together(
-        target_columns.sparkSession,
-        (
-            partial(
-                warehouse.table(table.schema_name, table.table_name).create,
-                [Column(column.column_name, column.data_type) for column in table.defined],
-            )
-            for table in definitions(target_columns).collect()
-        ),
-    )
+    """Create each of the described tables that the warehouse lacks, and raise if any could not be created."""
+    if errors := try_creating_tables(target_columns, warehouse):
+        raise RuntimeError(f"could not create all tables: {errors}")
+
+
+def try_creating_tables(target_columns: DataFrame, warehouse: Warehouse) -> dict[tuple[str, str], str]:
+    """Create each of the described tables that the warehouse lacks. Returns the errors by schema and table."""
+
+    def create(table: Row) -> str | None:
+        columns = [Column(column.column_name, column.data_type) for column in table.defined]
+        return _error_of(lambda: warehouse.table(table.schema_name, table.table_name).create(columns), table)
+
+    tables = definitions(target_columns).collect()
+    errors = together(target_columns.sparkSession, (partial(create, table) for table in tables))
+    return {(table.schema_name, table.table_name): error for table, error in zip(tables, errors) if error}
 
 
 def sequenced(outcomes: DataFrame) -> DataFrame:
@@ -79,12 +84,21 @@ class Landing:
             survives += f" OR truncated_by > {literal(last_place.asDict())}"
         self._surviving = tasks.where(f"outcome = 'ok' AND ({survives})")
 
-    def write(self, warehouse: Warehouse, writer: str | None = None) -> DataFrame:
+    def write(
+        self, warehouse: Warehouse, uncreated: Mapping[tuple[str, str], str] | None = None, writer: str | None = None
+    ) -> DataFrame:
         """Write every target, and return the tasks with their write_seconds.
 
-        A target whose write fails stays as it was; its tasks get the outcome 'write_error', and the others go on.
-        Given a ``writer`` name, targets remember their last task and never take a task of that writer twice.
+        If a target's write fails, or it is among the ``uncreated``, it stays as it was. Its tasks get the outcome
+        'write_error', and the others go on. Given a ``writer`` name, targets remember their last task and never
+        take a task of that writer twice.
         """
+
+        def attempt(target: Row) -> dict:
+            name, started = (target.schema_name, target.table_name), time.monotonic()
+            error = (uncreated or {}).get(name) or _error_of(partial(self._write, target, warehouse, writer), target)
+            return dict(zip(TARGET, name), write_seconds=time.monotonic() - started, write_error=error)
+
         spark = self.tasks.sparkSession
         summary = aggregate(
             self._surviving,
@@ -96,8 +110,7 @@ class Landing:
         )
         targets, _ = together(spark, (summary.collect, self._records))
         largest_first = sorted(targets, key=lambda target: -target.row_count)
-        written = together(spark, (partial(self._write_target, target, warehouse, writer) for target in largest_first))
-        writes = local_frame(spark, written, _WRITES)
+        writes = local_frame(spark, together(spark, (partial(attempt, target) for target in largest_first)), _WRITES)
         failed = "outcome = 'ok' AND write_error IS NOT NULL"
         return lookup(self.tasks, writes, TARGET, "left").selectExpr(
             "* EXCEPT (outcome, rows_inserted, error, write_error)",
@@ -127,24 +140,21 @@ class Landing:
         records = self.drop.records(tasks.select(*carried)).where("NOT is_header")
         return records.select(*carried, "line_no", "text", "unclosed", "oversized")
 
-    def _write_target(self, target: Row, warehouse: Warehouse, writer: str | None) -> dict:
-        started, error = time.monotonic(), None
-        try:
-            table = warehouse.table(target.schema_name, target.table_name)
-            records = self._records(target.target_id)
-            write, expected = table.replace if target.truncates else table.append, target.row_count
-            reached = table.position(writer) if writer else None
-            if reached is not None and reached >= target.first_seq:
-                records, write, expected = records.where(f"target_seq > {reached}"), table.append, None
-            rows = bind(records, unnamed(target.types))
-            write(rows, Mark(writer, target.last_seq) if writer else None, expected)
-        except Exception as failure:
-            _log.exception("could not write %s.%s", target.schema_name, target.table_name)
-            message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
-            error = f"{type(failure).__name__}: {message}"
-        return {
-            "schema_name": target.schema_name,
-            "table_name": target.table_name,
-            "write_seconds": time.monotonic() - started,
-            "write_error": error,
-        }
+    def _write(self, target: Row, warehouse: Warehouse, writer: str | None) -> None:
+        table, records = warehouse.table(target.schema_name, target.table_name), self._records(target.target_id)
+        write, expected = table.replace if target.truncates else table.append, target.row_count
+        reached = table.position(writer) if writer else None
+        if reached is not None and reached >= target.first_seq:
+            records, write, expected = records.where(f"target_seq > {reached}"), table.append, None
+        write(bind(records, unnamed(target.types)), Mark(writer, target.last_seq) if writer else None, expected)
+
+
+def _error_of(change: Callable[[], object], target: Row) -> str | None:
+    """Try to change a table. Whatever goes wrong concerns that table alone, so it is logged and returned."""
+    try:
+        change()
+    except Exception as failure:
+        _log.exception("could not change %s.%s", target.schema_name, target.table_name)
+        message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
+        return f"{type(failure).__name__}: {message}"
+    return None

@@ -84,15 +84,14 @@ class Run:
         """The writes that the tasks come down to."""
         return landing.Landing(self.outcomes, self.drop)
 
-    def create_tables(self, warehouse: Warehouse) -> None:
-        """Give the warehouse the declared tables and those that tasks create from their headers."""
-        created = preflight.new_table_columns(self.outcomes).drop("task_id")
-        landing.create_tables(self.target_columns.unionByName(created), warehouse)
+    @property
+    def table_columns(self) -> DataFrame:
+        """The columns of the declared tables, and of those that tasks create from their headers."""
+        return self.target_columns.unionByName(preflight.new_table_columns(self.outcomes).drop("task_id"))
 
     def load(self, warehouse: Warehouse) -> DataFrame:
-        """Land the rows of the successful tasks, and return every task's result."""
-        self.create_tables(warehouse)
-        return self.writes.write(warehouse)
+        """Create the missing tables, land the rows of the successful tasks, and return every task's result."""
+        return self.writes.write(warehouse, landing.try_creating_tables(self.table_columns, warehouse))
 
     def export_catalogs(self, records: RunFolder) -> None:
         """Replace the CSV exports of the file catalog and the column catalog."""

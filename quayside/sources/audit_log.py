@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import dialects, paths
-from quayside.functions.sql import identifier, literal, one_of
+from quayside.functions.sql import computed_once, identifier, literal, one_of
 from quayside.functions.types import CONVERSIONS
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
@@ -54,6 +54,7 @@ DETAILS = {
 _TYPES = DETAILS | {"event_no": "bigint", "task_seq": "bigint"}
 _KEYS = {"schema_name": ("schema",), "table_name": ("destination_table", "table", "tabla")}
 _TIME_FORM = rf"\A{CONVERSIONS['timestamp'].form.replace(' ', 'T')}(?:\.[0-9]{{1,6}})?\z"
+_JSON_SPACE = literal(" \t\r\n")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw')"
 
 
@@ -74,23 +75,24 @@ def parse_events(lines: DataFrame, details: Sequence[str], named: Sequence[str]
     schema = f"timestamp variant, evento variant, detalles struct<{members}>, _seal bigint, _flaw string"
 
     # Spark ignores what follows the first JSON value. A key put before the last brace shows that it got that far.
-    body = f"trim(TRAILING {literal(' \t\r\n')} FROM line_text)"
-    sealed = f"""concat(left({body}, length({body}) - 1), ',"_seal":', xxhash64(line_text), '}}')"""
-
-    # The generator keeps the filters below from being pushed down, each with a parse of its own.
-    parsed = lines.where(f"endswith({body}, '}}')").selectExpr(
-        *kept, "line_text", f"inline(array(from_json({sealed}, {literal(schema)}, {_STRICT})))"
+    body = f"binary(IF(endswith(line_text, '}}'), line_text, trim(TRAILING {_JSON_SPACE} FROM line_text)))"
+    sealed = """concat(string(substring(_body, 1, length(_body) - 1)), ',"_seal":', _hash, '}')"""
+    parsed = lines.selectExpr(
+        *kept,
+        f"{body} AS _body",
+        "xxhash64(line_text) AS _hash",
+        f"IF(endswith(_body, binary('}}')), {sealed}, NULL) AS _sealed",
+        f"from_json(_sealed, {literal(schema)}, {_STRICT}) AS _json",
     )
     # A flaw is either bad syntax or just a detalles that is no object.
-    whole = f"_seal = xxhash64(line_text) AND (_flaw IS NULL OR try_parse_json({sealed}) IS NOT NULL)"
-    time = f"IF(string(timestamp) RLIKE {literal(_TIME_FORM)}, try_cast(string(timestamp) AS timestamp_ntz), NULL)"
+    whole = "_json._seal = _hash AND (_json._flaw IS NULL OR try_parse_json(_sealed) IS NOT NULL)"
+    stamp = "string(_json.timestamp)"
+    time = f"IF({whole} AND {stamp} RLIKE {literal(_TIME_FORM)}, try_cast({stamp} AS timestamp_ntz), NULL)"
     values = [
-        f"coalesce({', '.join(_typed(f'detalles.{identifier(key)}', _TYPES[name]) for key in names)}) AS `{name}`"
+        f"coalesce({', '.join(_typed(f'_json.detalles.`{key}`', _TYPES[name]) for key in names)}) AS `{name}`"
         for name, names in keys.items()
     ]
-    typed = parsed.where(whole).selectExpr(
-        *kept, f"inline(array(struct({time} AS event_time, {_typed('evento', 'string')} AS evento)))", *values
-    )
+    typed = parsed.selectExpr(*kept, computed_once(event_time=time, evento=_typed("_json.evento", "string")), *values)
     return typed.where(f"event_time IS NOT NULL AND {one_of('evento', named) if named else 'evento IS NOT NULL'}")
 
 

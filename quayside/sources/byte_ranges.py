@@ -14,7 +14,7 @@ from pyarrow import fs
 
 _LF, _CR, _QUOTE = b'\n\r"'
 _LOOK_BEHIND = len(codecs.BOM_UTF8) + 2
-_BATCH_ROWS = 50_000
+_BATCH_ROWS = 10_000
 
 
 def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
@@ -63,7 +63,7 @@ def count_range(found: dict, length: int) -> Iterator[dict]:
         return {"records": len(records), "first": boundary(records[:1]), "last": boundary(closed[-1:])}
 
     answers = {"plain": record_ends(np.ones(len(ends), bool)), "outside": record_ends(~odd), "inside": record_ends(odd)}
-    yield from _columns([found | {"end": end, "quotes": len(quotes), "lines": len(ends)} | answers])
+    yield from _columns([{"end": end, "quotes": len(quotes), "lines": len(ends)} | answers])
 
 
 def cut_lines(stretch: dict) -> Iterator[dict]:
@@ -73,13 +73,13 @@ def cut_lines(stretch: dict) -> Iterator[dict]:
     data = _read(stretch["uri"], stretch["start"], stretch["end"])
     bounds = np.append(0, _line_ends(data, closes=True))
     lines = {"line_no": stretch["first_line"] + np.arange(len(bounds) - 1), "line_bytes": _slices(data, bounds)}
-    yield from _batches(lines, {"file_id": stretch["file_id"]})
+    yield from _batches(lines, {})
 
 
 def cut_records(stretch: dict) -> Iterator[dict]:
     """The non-empty records of a stretch that starts and ends on record boundaries."""
     first_line = stretch["first_line"]
-    shared = {name: stretch[name] for name in ("file_id", "in_open_quote", "oversized")}
+    shared = {name: stretch[name] for name in ("in_open_quote", "oversized")}
     shared |= {"with_quoting": stretch["quoted"], "invalid_bytes": False}
     if stretch["in_open_quote"] or stretch["oversized"]:
         place = {"line_no": first_line, "last_line_no": stretch["last_line"], "is_header": stretch["has_header"]}

@@ -9,7 +9,6 @@ from quayside.functions import dialects
 from quayside.functions.sql import literal
 from quayside.functions.text import is_utf8
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
 
 IS_FILE = "readable AND NOT is_directory"
 
@@ -67,10 +66,7 @@ class Drop(ABC):
         Adds line_no and last_line_no, is_header, record_bytes, the decoded ``text``, and the flags undecodable,
         unclosed and oversized. ``functions.dialects`` turns these into fields.
         """
-        quoted = _is_quoted(file_format)
-        cut = lookup(self._cut(readings, quoted), readings, "file_id")
-        own = cut.where(f"with_quoting IS NULL OR with_quoting = {quoted}")
-        return _decoded(spread(own, "file_id", "line_no"), file_format)
+        return _decoded(self._cut(readings, _is_quoted(file_format)), file_format)
 
     def with_headers(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
         """The readings with their ``header``, in which an empty name is ''. It is null if missing or unclosed."""
@@ -84,16 +80,15 @@ class Drop(ABC):
 
     @abstractmethod
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        """The undecoded records of at least the files in ``readings``; ``quoted`` tells which of these need quoting.
+        """The readings with their undecoded records. The expression ``quoted`` tells which readings use quoting.
 
-        Columns: file_id, line_no, last_line_no, is_header, record_bytes, in_open_quote, oversized, invalid_bytes
-        and ``with_quoting``, which is true or false for a record that exists only with or without quoting, and
-        null otherwise. Where record_bytes is withheld, invalid_bytes tells whether they are not UTF-8.
+        Adds line_no, last_line_no, is_header, record_bytes, in_open_quote, oversized, invalid_bytes and
+        with_quoting. Where record_bytes is withheld, invalid_bytes tells whether they are known not to be UTF-8.
         """
 
     @abstractmethod
     def _headers(self) -> DataFrame:
-        """Every file's first record as ``_cut`` has it, once with quoting and once without."""
+        """Every file's first record with the columns of ``_cut``, once ``with_quoting`` and once without."""
 
 
 def _is_quoted(file_format: Format | None) -> str:

@@ -7,7 +7,7 @@ quotes and line ends per range. Running sums of these counts tell every range wh
 second pass cuts them out. No file content is shuffled, and a single huge file keeps every core busy.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, first_true, literal
@@ -33,22 +33,20 @@ cloudpickle.register_pickle_by_value(byte_ranges)
 LINES_PER_PART = 10**12
 _RANGE_BYTES = (1 << 20, 32 << 20)
 _RANGES_PER_TASK = 8
-_LISTED_BYTES_PER_TASK = 16 << 10
+# Every listed file costs a request to the file system, so a short list is enough for a task.
+_LISTED_BYTES = 16 << 10
 
 _LISTING = (
     "file_path string, uri string, part bigint, is_directory boolean, readable boolean, size bigint,"
     " modified_at timestamp_ntz"
 )
 _BOUNDARY = "struct<byte: bigint, line: bigint>"
-_RECORD_ENDS = f"struct<records: bigint, first: {_BOUNDARY}, last: {_BOUNDARY}>"
-_COUNTS = (
-    "file_id bigint, part bigint, uri string, start bigint, end bigint, size bigint, quotes bigint, lines bigint,"
-    f" plain {_RECORD_ENDS}, outside {_RECORD_ENDS}, inside {_RECORD_ENDS}"
-)
-_LINES = "file_id bigint, line_no bigint, line_bytes binary"
+_ENDS = f"struct<records: bigint, first: {_BOUNDARY}, last: {_BOUNDARY}>"
+_COUNTS = f"end bigint, quotes bigint, lines bigint, plain {_ENDS}, outside {_ENDS}, inside {_ENDS}"
+_LINES = "line_no bigint, line_bytes binary"
 _RECORDS = (
-    "file_id bigint, line_no bigint, last_line_no bigint, is_header boolean, record_bytes binary,"
-    " in_open_quote boolean, oversized boolean, invalid_bytes boolean, with_quoting boolean"
+    "line_no bigint, last_line_no bigint, is_header boolean, record_bytes binary, in_open_quote boolean,"
+    " oversized boolean, invalid_bytes boolean, with_quoting boolean"
 )
 
 
@@ -121,7 +119,7 @@ class FolderDrop(Drop):
             stretches = self._parts.where("readable AND part = 0 AND size > 0").selectExpr(
                 "file_id", "uri", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line", "FALSE AS oversized"
             )
-        return _expand(self._shared_out(stretches), byte_ranges.cut_lines, _LINES)
+        return _expand(self._shared_out(stretches), byte_ranges.cut_lines, _LINES, keep=["file_id"])
 
     def sizes(self) -> DataFrame:
         return aggregate(self._parts, ["file_id"], "sum(size) AS size_bytes")
@@ -142,13 +140,13 @@ class FolderDrop(Drop):
         return FolderDrop(entries, lookup(self._parts, entries.select("file_id"), "file_id", "left_semi"), self._layout)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        wanted = readings.selectExpr("file_id", f"{quoted} AS quoted")
-        stretches = lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"], "left_semi")
-        records = _expand(self._shared_out(stretches), byte_ranges.cut_records, _RECORDS)
+        wanted = readings.selectExpr("file_id", f"{quoted} AS quoted", "struct(*) AS reading")
+        stretches = lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"])
+        records = _expand(self._shared_out(stretches), byte_ranges.cut_records, _RECORDS, keep=["reading"])
         # Later parts repeat the header. One that can't be read stays, as a bad data record.
         later = f"line_no > {LINES_PER_PART}"
         return records.where(f"NOT (is_header AND {later} AND record_bytes IS NOT NULL)").selectExpr(
-            "* EXCEPT (is_header)", f"is_header AND NOT {later} AS is_header"
+            "reading.*", "* EXCEPT (reading, is_header)", f"is_header AND NOT {later} AS is_header"
         )
 
     def _headers(self) -> DataFrame:
@@ -160,8 +158,8 @@ class FolderDrop(Drop):
     @cached_property
     def _first_records(self) -> DataFrame:
         openings = self._stretches.where(f"has_header AND first_line < {LINES_PER_PART}")
-        headers = openings.selectExpr("* EXCEPT (end)", "first_end AS end")
-        return stage(_expand(spread(headers, bytes_per_task=_LISTED_BYTES_PER_TASK), byte_ranges.cut_records, _RECORDS))
+        headers = spread(openings.selectExpr("* EXCEPT (end)", "first_end AS end"), bytes_per_task=_LISTED_BYTES)
+        return stage(_expand(headers, byte_ranges.cut_records, _RECORDS, keep=["file_id"]))
 
     @cached_property
     def _stretches(self) -> DataFrame:
@@ -175,7 +173,7 @@ class FolderDrop(Drop):
             "file_id", "part", "uri", "size", f"explode(sequence(0L, size - 1, {step}L)) AS start"
         )
         counted = running(
-            _expand(self._shared_out(ranges), partial(byte_ranges.count_range, length=step), _COUNTS),
+            _expand(self._shared_out(ranges), partial(byte_ranges.count_range, length=step), _COUNTS, ranges.columns),
             ["file_id", "part"],
             ["start"],
             quotes_before=sum_before("quotes"),
@@ -229,18 +227,26 @@ class FolderDrop(Drop):
         )
 
 
-def _expand(rows: DataFrame, produce: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """Replace each row, on the executors, by the batches of columns that ``produce`` makes of it."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+def _expand(
+    rows: DataFrame, produce: Callable[[dict], Iterator[dict]], schema: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Replace each row, on the executors, by the batches of columns that ``produce`` makes of it.
+
+    A batch crosses to the JVM as one list, so the columns to ``keep`` cross once per batch rather than once per row.
+    """
+    produced = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(produced)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for index, row in enumerate(batch.to_pylist()):
+                kept = batch.take([index]).select(keep)
                 for columns in produce(row):
-                    yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+                    items = pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
+                    yield kept.append_column("items", pa.ListArray.from_arrays([0, len(items)], items))
 
-    return rows.mapInArrow(expand, struct)
+    nested = StructType([*(rows.schema[name] for name in keep), StructField("items", ArrayType(produced))])
+    return rows.mapInArrow(expand, nested).selectExpr(*keep, "inline(items)")
 
 
 def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]]) -> DataFrame:

@@ -16,7 +16,7 @@ from quayside.functions.dialects import QUOTE
 from quayside.functions.sql import aggregate, first_true, one_of
 from quayside.functions.text import UTF8_MARK, is_utf8, joined_in_order, occurrences
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import is_small, stage
+from quayside.runtime.staging import is_small, spread, stage
 from quayside.runtime.windows import last_before, min_before, next_after, running, sum_before
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
 
@@ -53,7 +53,8 @@ class LineDrop(Drop):
         return LineDrop(entries, self._all_lines, self._max_record_bytes)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        return self._all_records
+        records = lookup(self._all_records, readings, "file_id")
+        return spread(records.where(f"with_quoting IS NULL OR with_quoting = {quoted}"), "file_id", "line_no")
 
     def _headers(self) -> DataFrame:
         return self._set_apart.where("is_header")
@@ -178,6 +179,7 @@ class LineDrop(Drop):
 
     @cached_property
     def _all_records(self) -> DataFrame:
+        """The records of all dialects. with_quoting is null for one that is the same with and without."""
         is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', _EMPTY_LINES)}"
         single_lines = self._placed_lines.where(is_data).selectExpr(
             "file_id",

@@ -39,7 +39,7 @@ MANIFESTS_SCHEMA = (
 )
 
 # YAML takes far longer per byte than anything else here, so little of it is enough for a task.
-_DRAFT_BYTES_PER_TASK = 8 << 10
+_DRAFT_BYTES_PER_TASK = 32 << 10
 
 
 def parse_drafts(drafts: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ import pytest
 from quayside import Folder, build_session
 from tests.support import awkward
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +39,11 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward.write_installation(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def either_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def out(spark, tmp_path):
     return Folder(spark, tmp_path / "out")
@@ -43,7 +51,9 @@ def out(spark, tmp_path):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make every size check fail, so that small inputs take the paths meant for large ones."""
-    spark.conf.set(BROADCAST_LIMIT, "-1")
+    """Make small inputs take the paths meant for large ones: size checks fail, and partitions aren't merged."""
+    for name, value in LARGE_INPUT_SETTINGS.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(BROADCAST_LIMIT)
+    for name in LARGE_INPUT_SETTINGS:
+        spark.conf.unset(name)

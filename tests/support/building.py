@@ -1,5 +1,6 @@
 """Build small installations, drops and frames."""
 
+import json
 import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -62,3 +63,9 @@ def delimited(feed: Feed, *rows: Iterable[str], header: Iterable[str] | None = N
     names = list(header or feed.names)
     lines = [names, *([*row, *[""] * (len(names) - len(row))] for row in map(list, rows))]
     return "".join(feed.format.delimiter.join(line) + line_end for line in lines)
+
+
+def log_line(line_no: int, name: str, time: datetime = NOON, **details) -> dict:
+    """An audit_lines row that holds an event."""
+    text = json.dumps({"timestamp": time.isoformat(), "evento": name, "detalles": details}, ensure_ascii=False)
+    return {"log_path": "/logs/log_1.json", "line_no": line_no, "line_text": text, "received_at": NOON}
