@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from quayside.feeds import TEXT_WIDTH, Column, Format, text_type
+from quayside.functions.dialects import format_columns
 from quayside.functions.headers import table_column_names
 from quayside.functions.sql import first_label, literal
 from quayside.operators.loading import validation
 from quayside.operators.manifests.sources import PATH_FAULTS
 from quayside.runtime.frames import local_frame
+from quayside.runtime.joins import lookup
 from quayside.sinks.target import Target
 from quayside.sources.folder_drop import FolderDrop
 
@@ -31,31 +33,34 @@ def land_source(
     truncate: bool = False,
     text_width: int | None = TEXT_WIDTH,
 ) -> LoadResult:
-    """Check the path, create the table from the header if it is missing, validate every record, and load.
+    """Check the path, create the table from the header if it is missing, and load if every record is sound.
 
     New columns hold ``text_width`` characters, or any number if that is None. A failed load changes no row.
     """
     drop = FolderDrop.of_paths(local_frame(spark, [{"file_path": str(path)}], "file_path string"))
-    (fault,) = drop.entries.selectExpr(first_label(PATH_FAULTS)).first() or ("missing",)
-    if fault:
-        return LoadResult(fault)
-
-    source = drop.files.select("file_id")
-    (names,) = drop.with_headers(source, file_format).selectExpr(table_column_names("header")).first()
-    if names is None:
-        return LoadResult("no_header")
-    target.create([Column(name, text_type(text_width)) for name in names])
+    records = "quoted_records" if file_format.dialect == "quoted" else "unquoted_records"
+    described = lookup(drop.with_headers(drop.entries, file_format), drop.outlines(), "file_id", "left").selectExpr(
+        f"{first_label(PATH_FAULTS | {'no_header': 'header IS NULL'})} AS fault",
+        f"{table_column_names('header')} AS names",
+        f"{records} - 1 AS row_count",
+    )
+    source = described.first()
+    if source is None or source.fault:
+        return LoadResult(source.fault if source else "missing")
+
+    target.create([Column(name, text_type(text_width)) for name in source.names])
     types = [column.data_type for column in target.columns()]
-    if len(types) != len(names):
+    if len(types) != len(source.names):
         return LoadResult("column_count")
-
-    judged = validation.judged_records(drop, source.selectExpr("*", f"{literal(types)} AS types"), file_format)
-    verdict = validation.verdicts(judged, ["file_id"]).first()
-    if verdict.first_bad_line is not None:
-        return LoadResult("bad_data", first_bad_line=verdict.first_bad_line)
-    if not verdict.data_records:
+    if not source.row_count:
         return LoadResult("no_rows")
 
-    rows = validation.bind(drop.records(source, file_format).where("NOT is_header"), validation.unnamed(types))
-    write = target.replace if truncate else target.append
-    return LoadResult("ok", write(rows, expected=verdict.data_records))
+    reading = drop.files.selectExpr("file_id", *format_columns(file_format), f"{literal(types)} AS types")
+    rows = validation.sound_rows(drop, reading, types)
+    try:
+        return LoadResult("ok", (target.replace if truncate else target.append)(rows, expected=source.row_count))
+    except Exception as failure:
+        if not validation.met_bad_record(failure):
+            raise
+    verdict = validation.verdicts(validation.judged_records(drop, reading), ["file_id"]).first()
+    return LoadResult("bad_data", first_bad_line=verdict.first_bad_line)

@@ -8,6 +8,7 @@ from quayside.feeds import FEEDS, Column, Feed, Format
 from quayside.functions import dialects, types
 from quayside.functions.sql import aggregate, choose, first_label, identifier, literal, one_of
 from quayside.sources.drop import Drop
+from quayside.sources.folder_drop import BAD_RECORD, FolderDrop
 
 # Why a data record can be bad, in the order in which the reasons are tried.
 FAULTS = {
@@ -49,6 +50,24 @@ def judged_records(drop: Drop, readings: DataFrame, file_format: Format | None =
     return drop.records(limited, file_format).selectExpr("*", f"IF(is_header, NULL, {fault}) AS fault")
 
 
+def sound_rows(drop: FolderDrop, readings: DataFrame, data_types: Sequence[str]) -> DataFrame:
+    """The data records as rows of these types, if all are sound. Otherwise the job fails, see ``met_bad_record``."""
+
+    def value(text: str, data_type: str) -> str:
+        if data_type not in types.CONVERSIONS:
+            return text
+        refusal = f"IF({text} IS NULL, NULL, raise_error('{BAD_RECORD}'))"
+        return f"coalesce({types.convert(text, data_type)}, {refusal}) AS {text}"
+
+    texts = drop.text_rows(readings, [types.width_of(data_type) for data_type in data_types])
+    return texts.selectExpr(*map(value, texts.columns, data_types))
+
+
+def met_bad_record(error: BaseException) -> bool:
+    """Whether a job over ``sound_rows`` failed because of a bad record."""
+    return BAD_RECORD in str(error)
+
+
 def first_misfit() -> str:
     """The position, from 1, of a record's first field that doesn't fit its type; 0 if all fit."""
     fitting = f"zip_with({dialects.fields()}, types, (value, kind) -> {types.fits_named_type('value', 'kind')})"

@@ -1,4 +1,4 @@
-"""Write the rows of validated tasks to their targets.
+"""Write the rows of tasks to their targets.
 
 Tasks are defined to run one after the other, but what a table holds in the end can be told in advance: the rows
 of its last successful truncating task and of all successful tasks after it. So each table gets a single write,
@@ -7,7 +7,7 @@ however many tasks it has, and rows that would only be truncated again are never
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from quayside.feeds import Column
 from quayside.functions import dialects
 from quayside.functions.sql import aggregate, literal
-from quayside.operators.loading.validation import bind, unnamed
+from quayside.operators.loading import validation
 from quayside.operators.manifests.preflight import definitions
 from quayside.operators.manifests.sources import READING
 from quayside.operators.manifests.tasks import TARGET, TASK_ORDER
@@ -24,13 +24,15 @@ from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import is_small, stage
 from quayside.runtime.windows import min_before, next_after, running, sum_before
-from quayside.sinks.target import Mark, Warehouse
+from quayside.sinks.target import Mark, Target, Warehouse
 from quayside.sources.drop import Drop
+from quayside.sources.folder_drop import FolderDrop
 
 TASK_PLACE = f"struct({', '.join(TASK_ORDER)}, task_id)"
 
+type Errors = Mapping[tuple[str, str], str]
+
 _log = logging.getLogger(__name__)
-_WRITES = "schema_name string, table_name string, write_seconds double, write_error string"
 
 
 def create_tables(target_columns: DataFrame, warehouse: Warehouse) -> None:
@@ -39,16 +41,19 @@ def create_tables(target_columns: DataFrame, warehouse: Warehouse) -> None:
         raise RuntimeError(f"could not create all tables: {errors}")
 
 
-def try_creating_tables(target_columns: DataFrame, warehouse: Warehouse) -> dict[tuple[str, str], str]:
+def try_creating_tables(target_columns: DataFrame, warehouse: Warehouse) -> Errors:
     """Create each of the described tables that the warehouse lacks. Returns the errors by schema and table."""
+    errors = {}
 
-    def create(table: Row) -> str | None:
-        columns = [Column(column.column_name, column.data_type) for column in table.defined]
-        return _error_of(lambda: warehouse.table(table.schema_name, table.table_name).create(columns), table)
+    def create(table: Row) -> None:
+        try:
+            columns = [Column(column.column_name, column.data_type) for column in table.defined]
+            warehouse.table(*_name(table)).create(columns)
+        except Exception as failure:
+            errors[_name(table)] = _logged(failure, table)
 
-    tables = definitions(target_columns).collect()
-    errors = together(target_columns.sparkSession, (partial(create, table) for table in tables))
-    return {(table.schema_name, table.table_name): error for table, error in zip(tables, errors) if error}
+    together(target_columns.sparkSession, (partial(create, table) for table in definitions(target_columns).collect()))
+    return errors
 
 
 def sequenced(outcomes: DataFrame) -> DataFrame:
@@ -71,48 +76,42 @@ def raise_on_write_error(results: DataFrame) -> None:
 
 
 class Landing:
-    """The writes that a set of ``sequenced`` tasks comes down to.
+    """The writes that validated and ``sequenced`` tasks come down to.
 
-    If the tasks stop at the ``TASK_PLACE`` given as ``last_place``, later truncations haven't happened yet.
+    If the tasks stop at the ``TASK_PLACE`` given as ``last_place``, later truncations haven't happened yet. Given
+    a ``writer`` name, targets remember their last task and never take a task of that writer twice.
     """
 
-    def __init__(self, tasks: DataFrame, drop: Drop, last_place: Row | None = None):
+    def __init__(self, tasks: DataFrame, drop: Drop, last_place: Row | None = None, writer: str | None = None):
         self.tasks = tasks
         self.drop = drop
-        survives = "truncated_by IS NULL"
-        if last_place:
-            survives += f" OR truncated_by > {literal(last_place.asDict())}"
-        self._surviving = tasks.where(f"outcome = 'ok' AND ({survives})")
-
-    def write(
-        self, warehouse: Warehouse, uncreated: Mapping[tuple[str, str], str] | None = None, writer: str | None = None
-    ) -> DataFrame:
+        self._writer = writer
+        not_yet = f" OR truncated_by > {literal(last_place.asDict())}" if last_place else ""
+        self._survives = f"(outcome = 'ok' AND (truncated_by IS NULL{not_yet}))"
+
+    def write(self, warehouse: Warehouse, uncreated: Errors | None = None) -> DataFrame:
         """Write every target, and return the tasks with their write_seconds.
 
         If a target's write fails, or it is among the ``uncreated``, it stays as it was. Its tasks get the outcome
-        'write_error', and the others go on. Given a ``writer`` name, targets remember their last task and never
-        take a task of that writer twice.
+        'write_error', and the others go on.
         """
 
         def attempt(target: Row) -> dict:
-            name, started = (target.schema_name, target.table_name), time.monotonic()
-            error = (uncreated or {}).get(name) or _error_of(partial(self._write, target, warehouse, writer), target)
-            return dict(zip(TARGET, name), write_seconds=time.monotonic() - started, write_error=error)
+            started, error = time.monotonic(), (uncreated or {}).get(_name(target))
+            try:
+                if not error:
+                    self._write(target, warehouse.table(*_name(target)))
+            except Exception as failure:
+                error = _logged(failure, target)
+            return {"target_id": target.target_id, "write_seconds": time.monotonic() - started, "write_error": error}
 
         spark = self.tasks.sparkSession
-        summary = aggregate(
-            self._surviving,
-            ["target_id", *TARGET, "types"],
-            "min(target_seq) AS first_seq",
-            "max(target_seq) AS last_seq",
-            "bool_or(truncate_before_load) AS truncates",
-            "sum(rows_inserted) AS row_count",
-        )
-        targets, _ = together(spark, (summary.collect, self._records))
-        largest_first = sorted(targets, key=lambda target: -target.row_count)
-        writes = local_frame(spark, together(spark, (partial(attempt, target) for target in largest_first)), _WRITES)
+        preparations = [] if isinstance(self.drop, FolderDrop) else [lambda: self._records]
+        targets, *_ = together(spark, [self._targets, *preparations])
+        attempts = together(spark, (partial(attempt, target) for target in targets))
+        writes = local_frame(spark, attempts, "target_id bigint, write_seconds double, write_error string")
         failed = "outcome = 'ok' AND write_error IS NOT NULL"
-        return lookup(self.tasks, writes, TARGET, "left").selectExpr(
+        return lookup(self.tasks, writes, "target_id", "left").selectExpr(
             "* EXCEPT (outcome, rows_inserted, error, write_error)",
             f"IF({failed}, 'write_error', outcome) AS outcome",
             f"IF({failed}, 0, rows_inserted) AS rows_inserted",
@@ -121,40 +120,75 @@ class Landing:
 
     def final_rows(self) -> DataFrame:
         """Every row that the targets get: its target, task and line, and its fields before any conversion."""
-        return self._records().selectExpr(*TARGET, "task_id", "line_no", f"{dialects.fields()} AS fields")
+        return self._records.selectExpr(*TARGET, "task_id", "line_no", f"{dialects.fields()} AS fields")
+
+    def _targets(self) -> list[Row]:
+        """One summary per table to write, the largest first."""
+        summaries = aggregate(
+            self.tasks.where("outcome = 'ok'"),
+            ["target_id", *TARGET, "types"],
+            f"min(IF({self._survives}, target_seq, NULL)) AS first_seq",
+            "max(target_seq) AS last_seq",
+            "bool_or(truncate_before_load) AS truncates",
+            f"every({self._survives}) AS all_survive",
+            f"sum(IF({self._survives}, rows_inserted, 0)) AS row_count",
+        )
+        return sorted(summaries.collect(), key=lambda target: -target.row_count)
+
+    def _write(self, target: Row, table: Target) -> None:
+        due, expected = f"target_id = {target.target_id}", target.row_count
+        write = table.replace if target.truncates else table.append
+        reached = table.position(self._writer) if self._writer else None
+        if reached is not None and reached >= target.first_seq:
+            due, write, expected = f"{due} AND target_seq > {reached}", table.append, None
+        write(self._rows(due, target.types), Mark(self._writer, target.last_seq) if self._writer else None, expected)
+
+    def _rows(self, due: str, data_types: list[str]) -> DataFrame:
+        if isinstance(self.drop, FolderDrop):
+            return validation.sound_rows(self.drop, self._surviving.where(due).select(*READING), data_types)
+        columns = [Column(f"c{place}", data_type) for place, data_type in enumerate(data_types)]
+        return validation.bind(self._records.where(due), columns)
 
-    def _records(self, target_id: int | None = None) -> DataFrame:
-        own = "TRUE" if target_id is None else f"target_id = {target_id}"
-        if self.drop.reads_files_separately:
-            return self._read(self._surviving.where(own))
-        return self._records_by_target.where(own)
+    @cached_property
+    def _surviving(self) -> DataFrame:
+        return self.tasks.where(self._survives).select("target_id", "target_seq", *TARGET, "task_id", *READING)
 
     @cached_property
-    def _records_by_target(self) -> DataFrame:
-        """One scan of the drop for all targets, after which each write reads only its own folder."""
-        records = self._read(self._surviving)
+    def _records(self) -> DataFrame:
+        """A table of lines is scanned once for all targets, after which each write reads only its own folder."""
+        read = self.drop.records(self._surviving).where("NOT is_header")
+        records = read.select(*self._surviving.columns, "line_no", "text", "unclosed", "oversized")
         return stage(records.repartition("target_id") if is_small(records) else records, partition_by=["target_id"])
 
-    def _read(self, tasks: DataFrame) -> DataFrame:
-        carried = ["target_id", "target_seq", *TARGET, "task_id", *READING]
-        records = self.drop.records(tasks.select(*carried)).where("NOT is_header")
-        return records.select(*carried, "line_no", "text", "unclosed", "oversized")
 
-    def _write(self, target: Row, warehouse: Warehouse, writer: str | None) -> None:
-        table, records = warehouse.table(target.schema_name, target.table_name), self._records(target.target_id)
-        write, expected = table.replace if target.truncates else table.append, target.row_count
-        reached = table.position(writer) if writer else None
-        if reached is not None and reached >= target.first_seq:
-            records, write, expected = records.where(f"target_seq > {reached}"), table.append, None
-        write(bind(records, unnamed(target.types)), Mark(writer, target.last_seq) if writer else None, expected)
-
-
-def _error_of(change: Callable[[], object], target: Row) -> str | None:
-    """Try to change a table. Whatever goes wrong concerns that table alone, so it is logged and returned."""
-    try:
-        change()
-    except Exception as failure:
-        _log.exception("could not change %s.%s", target.schema_name, target.table_name)
-        message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
-        return f"{type(failure).__name__}: {message}"
-    return None
+class OnePassLanding(Landing):
+    """For tasks that are only presumed sound: records are validated while they are written, which saves a read.
+
+    The first bad record abandons its target's write. That target is left unchanged and listed as ``undecided``,
+    as is one that would truncate a task's rows unread. Their tasks' results are void.
+    """
+
+    def __init__(self, tasks: DataFrame, drop: FolderDrop):
+        super().__init__(tasks, drop)
+        self.undecided: list[int] = []
+
+    def _write(self, target: Row, table: Target) -> None:
+        try:
+            if target.all_survive:
+                super()._write(target, table)
+                return
+        except Exception as failure:
+            if not validation.met_bad_record(failure):
+                raise
+        self.undecided.append(target.target_id)
+
+
+def _name(target: Row) -> tuple[str, str]:
+    return target.schema_name, target.table_name
+
+
+def _logged(failure: Exception, target: Row) -> str:
+    """Whatever goes wrong with a table concerns that table alone, so it becomes its tasks' error text."""
+    _log.error("could not change %s.%s", *_name(target), exc_info=failure)
+    message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
+    return f"{type(failure).__name__}: {message}"

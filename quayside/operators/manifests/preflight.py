@@ -9,7 +9,6 @@ from quayside.operators.loading import validation
 from quayside.operators.manifests.sources import PATH_FAULTS, READING
 from quayside.operators.manifests.tasks import TARGET, TASK_ORDER
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import stage
 from quayside.runtime.windows import min_before, running
 from quayside.sources.drop import Drop
 
@@ -109,11 +108,28 @@ def new_table_columns(checked: DataFrame) -> DataFrame:
 
 
 def validate(checked: DataFrame, drop: Drop) -> DataFrame:
-    """Checked tasks with the outcome that their load will have, its rows_inserted, first_bad_line and error."""
-    checked = stage(checked)
+    """Checked tasks with the outcome that their load will have, its rows_inserted, first_bad_line and error.
+
+    A file is read once per format and column types, however many tasks name it.
+    """
     reading = [*READING, "types"]
     readings = checked.where("status = 'ready'").select(*reading).distinct()
     found = validation.verdicts(validation.judged_records(drop, readings), reading)
+    return _with_outcomes(lookup(checked, found, reading, "left"), checked.columns)
+
+
+def presume_sound(checked: DataFrame, drop: Drop) -> DataFrame:
+    """What ``validate`` would return if no record were bad. This reads no file."""
+    counted = lookup(checked, drop.outlines(), "file_id", "left").selectExpr(
+        *checked.columns,
+        "IF(dialect = 'quoted', quoted_records, unquoted_records) - 1 AS data_records",
+        "bigint(NULL) AS first_bad_line",
+        "string(NULL) AS first_fault",
+    )
+    return _with_outcomes(counted, checked.columns)
+
+
+def _with_outcomes(tasks: DataFrame, kept: list[str]) -> DataFrame:
     outcome = first_true(
         {"status != 'ready'": "status", "first_bad_line IS NOT NULL": "'bad_data'", "data_records = 0": "'no_rows'"},
         "'ok'",
@@ -121,8 +137,8 @@ def validate(checked: DataFrame, drop: Drop) -> DataFrame:
     fault = choose("first_fault", {name: literal(text) for name, text in validation.FAULTS.items()})
     errors = {name: literal(text) for name, text in ERRORS.items()}
     errors["bad_data"] = f"concat('Line ', first_bad_line, ' has ', {fault})"
-    return lookup(checked, found, reading, "left").selectExpr(
-        *checked.columns,
+    return tasks.selectExpr(
+        *kept,
         f"{outcome} AS outcome",
         "IF(outcome = 'ok', data_records, 0) AS rows_inserted",
         "IF(outcome = 'bad_data', first_bad_line, NULL) AS first_bad_line",

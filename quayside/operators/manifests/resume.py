@@ -48,7 +48,7 @@ class Journal:
         writer, through, last = due.selectExpr("max(writer)", "max(task_no)", f"max({TASK_PLACE})").first()
         if through is None:
             return 0
-        results = Landing(due, drop, last_place=last).write(warehouse, writer=writer)
+        results = Landing(due, drop, last, writer).write(warehouse)
         raise_on_write_error(results)
         self.committed.append(results.select(*_RECORDED), Mark(_PROGRESS, through))
         return through - done

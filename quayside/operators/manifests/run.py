@@ -10,6 +10,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import TEXT_WIDTH
+from quayside.functions.sql import one_of
 from quayside.operators.manifests import audit_trail, catalog, landing, preflight
 from quayside.operators.manifests.sources import locate
 from quayside.operators.manifests.tasks import TARGET, active_tasks
@@ -64,15 +65,14 @@ class Run:
         self.text_width = text_width
         self._started = time.monotonic()
 
-    @cached_property
-    def checked(self) -> DataFrame:
+    def check(self) -> DataFrame:
         """The tasks after the checks of target, path and header."""
         return preflight.check(self.tasks, self.drop, self.target_schemas, self.target_columns, self.text_width)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """The tasks after every record of their files has been validated."""
-        return stage(landing.sequenced(preflight.validate(self.checked, self.drop)))
+        return self._validated(self._checked)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -81,17 +81,32 @@ class Run:
 
     @cached_property
     def writes(self) -> landing.Landing:
-        """The writes that the tasks come down to."""
+        """The writes that the validated tasks come down to."""
         return landing.Landing(self.outcomes, self.drop)
 
     @property
     def table_columns(self) -> DataFrame:
         """The columns of the declared tables, and of those that tasks create from their headers."""
-        return self.target_columns.unionByName(preflight.new_table_columns(self.outcomes).drop("task_id"))
+        return self.target_columns.unionByName(preflight.new_table_columns(self._checked).drop("task_id"))
 
     def load(self, warehouse: Warehouse) -> DataFrame:
         """Create the missing tables, land the rows of the successful tasks, and return every task's result."""
-        return self.writes.write(warehouse, landing.try_creating_tables(self.table_columns, warehouse))
+        create_tables = partial(landing.try_creating_tables, self.table_columns, warehouse)
+        if not isinstance(self.drop, FolderDrop):
+            uncreated, writes = together(self.spark, (create_tables, lambda: self.writes))
+            return writes.write(warehouse, uncreated)
+
+        # Real files can be read table by table, so each table first tries to do without a validating pass.
+        presumed = landing.sequenced(preflight.presume_sound(self._checked, self.drop))
+        uncreated, presumed = together(self.spark, (create_tables, partial(stage, presumed)))
+        first_try = landing.OnePassLanding(presumed, self.drop)
+        results = first_try.write(warehouse, uncreated)
+        if not first_try.undecided:
+            return results
+        undecided = one_of("target_id", first_try.undecided)
+        validated = self._validated(presumed.where(undecided).select(*self._checked.columns))
+        second_try = landing.Landing(validated, self.drop).write(warehouse, uncreated)
+        return results.where(f"NOT {undecided}").unionByName(second_try)
 
     def export_catalogs(self, records: RunFolder) -> None:
         """Replace the CSV exports of the file catalog and the column catalog."""
@@ -114,6 +129,13 @@ class Run:
         self.side_by_side(partial(self.log, results, records), partial(records.add_results, results))
         return audit_trail.run_totals(self.manifests, results)
 
+    @cached_property
+    def _checked(self) -> DataFrame:
+        return stage(self.check())
+
+    def _validated(self, checked: DataFrame) -> DataFrame:
+        return stage(landing.sequenced(preflight.validate(checked, self.drop)))
+
 
 def run_manifest(
     spark: SparkSession,

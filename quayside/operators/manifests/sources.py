@@ -1,4 +1,4 @@
-"""Find and read the files that tasks name. A file is read once per format, however many tasks name it."""
+"""Find and read the files that tasks name."""
 
 from pyspark.sql import DataFrame
 

@@ -83,14 +83,14 @@ def scan_folder(spark: SparkSession, folder: str, file_format: Format = Format()
 
 def preflight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each active task's target, path and header without writing, and tell which tasks create a table."""
-    return _run(Inputs(spark, data_dir)).checked.select("task_id", *TARGET, "status", "creates_table")
+    return _run(Inputs(spark, data_dir)).check().select("task_id", *TARGET, "status", "creates_table")
 
 
 def create_missing_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create an empty all-text table from the header for each target that doesn't exist, and list its columns."""
-    columns = stage(preflight.new_table_columns(_run(Inputs(spark, data_dir)).checked))
+    columns = stage(preflight.new_table_columns(_run(Inputs(spark, data_dir)).check()))
     landing.create_tables(columns, warehouse or _records(spark, out_dir).warehouse)
     return columns
 
@@ -170,7 +170,7 @@ def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rows that each task loads with the rows that its file has, to show what would not arrive."""
     run = _run(Inputs(spark, data_dir))
-    return catalog.reconcile(preflight.validate(run.checked, run.drop), catalog.count_files(run.tasks, run.drop))
+    return catalog.reconcile(run.outcomes, catalog.count_files(run.tasks, run.drop))
 
 
 def audit_trail_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

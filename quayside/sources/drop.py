@@ -28,9 +28,6 @@ class Drop(ABC):
 
     entries: DataFrame
 
-    # Whether reading a few files costs only their own bytes, rather than a scan of the whole drop.
-    reads_files_separately: bool
-
     @property
     def files(self) -> DataFrame:
         """The entries that can be read."""
@@ -54,7 +51,7 @@ class Drop(ABC):
 
     @abstractmethod
     def outlines(self) -> DataFrame:
-        """``sizes`` with each file's quoted_records, the header included, and whether it ends_unclosed."""
+        """``sizes`` with each file's quoted_records and unquoted_records, headers included, and if it ends_unclosed."""
 
     def index(self) -> None:
         """Find where records end now, rather than on first use. Call this before sharing a drop between threads."""

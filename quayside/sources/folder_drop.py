@@ -24,11 +24,14 @@ from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread, stage, stage_with_total
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import last_before, running, sum_before
-from quayside.sources import byte_ranges
+from quayside.sources import byte_columns, byte_ranges
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
 
+cloudpickle.register_pickle_by_value(byte_columns)
 cloudpickle.register_pickle_by_value(byte_ranges)
 
+BAD_RECORD = "A load met a bad record"
+
 # In a source made of several parts, line n of part p has the number p * LINES_PER_PART + n.
 LINES_PER_PART = 10**12
 _RANGE_BYTES = (1 << 20, 32 << 20)
@@ -61,8 +64,6 @@ class _Layout(NamedTuple):
 class FolderDrop(Drop):
     """A drop of files on a shared file system. Make one with ``of_paths`` or ``under``."""
 
-    reads_files_separately = True
-
     def __init__(self, entries: DataFrame, parts: DataFrame, layout: _Layout):
         self.entries = entries
         self._parts = parts
@@ -125,24 +126,44 @@ class FolderDrop(Drop):
         return aggregate(self._parts, ["file_id"], "sum(size) AS size_bytes")
 
     def outlines(self) -> DataFrame:
-        counts = self._stretches.where("quoted").selectExpr(
-            "file_id", f"records - int(has_header AND first_line > {LINES_PER_PART}) AS records", "in_open_quote"
-        )
+        repeated_header = f"int(has_header AND first_line > {LINES_PER_PART} AND NOT (in_open_quote OR oversized))"
+        counts = self._stretches.selectExpr("file_id", "quoted", f"records - {repeated_header} AS own", "in_open_quote")
         return aggregate(
             self._parts.select("file_id", "size").unionByName(counts, allowMissingColumns=True),
             ["file_id"],
             "sum(size) AS size_bytes",
-            "sum(records) AS quoted_records",
+            "sum(IF(quoted, own, 0)) AS quoted_records",
+            "sum(IF(NOT quoted, own, 0)) AS unquoted_records",
             "bool_or(in_open_quote) AS ends_unclosed",
         )
 
+    def text_rows(self, readings: DataFrame, widths: Sequence[int | None]) -> DataFrame:
+        """The readings' data records as text columns c0, c1 and so on, each of at most its width.
+
+        This is the fast way to read files that are expected to be sound. A bad record stops the job with BAD_RECORD.
+        """
+        names, widths = [f"c{place}" for place in range(len(widths))], list(widths)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+                settings = [stretch["reading"][name] for name in ("delimiter", "dialect", "encoding")]
+                for cut in byte_ranges.cut_records(stretch):
+                    if stretch["in_open_quote"] or stretch["oversized"]:
+                        raise ValueError(f"{BAD_RECORD} in {stretch['uri']}")
+                    if not len(records := cut["record_bytes"][int(cut["is_header"][0]) :]):
+                        continue
+                    if not (columns := byte_columns.text_columns(records, *settings, widths)):
+                        raise ValueError(f"{BAD_RECORD} in {stretch['uri']}")
+                    yield pa.record_batch(columns, names)
+
+        schema = ", ".join(f"{name} string" for name in names)
+        return self._stretches_of(readings, "dialect = 'quoted'").mapInArrow(read, schema)
+
     def _with_entries(self, entries: DataFrame) -> "FolderDrop":
         return FolderDrop(entries, lookup(self._parts, entries.select("file_id"), "file_id", "left_semi"), self._layout)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        wanted = readings.selectExpr("file_id", f"{quoted} AS quoted", "struct(*) AS reading")
-        stretches = lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"])
-        records = _expand(self._shared_out(stretches), byte_ranges.cut_records, _RECORDS, keep=["reading"])
+        records = _expand(self._stretches_of(readings, quoted), byte_ranges.cut_records, _RECORDS, keep=["reading"])
         # Later parts repeat the header. One that can't be read stays, as a bad data record.
         later = f"line_no > {LINES_PER_PART}"
         return records.where(f"NOT (is_header AND {later} AND record_bytes IS NOT NULL)").selectExpr(
@@ -152,6 +173,11 @@ class FolderDrop(Drop):
     def _headers(self) -> DataFrame:
         return self._first_records
 
+    def _stretches_of(self, readings: DataFrame, quoted: str) -> DataFrame:
+        """Readings meet their stretches before these are read, so that no record has to be joined to anything."""
+        wanted = readings.selectExpr("file_id", f"{quoted} AS quoted", "struct(*) AS reading")
+        return self._shared_out(lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"]))
+
     def _shared_out(self, ranges: DataFrame) -> DataFrame:
         return ranges.repartition(self._layout.tasks)
 

@@ -28,8 +28,6 @@ _PLACE = "int(line_no & 63)"
 class LineDrop(Drop):
     """A drop made of a table of entries and a table of (file_id, line_no, line_bytes)."""
 
-    reads_files_separately = False
-
     def __init__(self, entries: DataFrame, lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES):
         if "extension" not in entries.columns:
             entries = entries.selectExpr("*", f"{paths.extension('file_path')} AS extension")
@@ -46,7 +44,7 @@ class LineDrop(Drop):
     def outlines(self) -> DataFrame:
         last_blocks = self._blocks.where("size_bytes IS NOT NULL")
         return last_blocks.selectExpr(
-            "file_id", "size_bytes", "quoted_records", "unclosed_from IS NOT NULL AS ends_unclosed"
+            "file_id", "size_bytes", "quoted_records", "unquoted_records", "unclosed_from IS NOT NULL AS ends_unclosed"
         )
 
     def _with_entries(self, entries: DataFrame) -> "LineDrop":
@@ -104,14 +102,15 @@ class LineDrop(Drop):
             blocks,
             ["file_id"],
             ["block"],
-            text_before=min_before("first_text"),
+            earlier_text=min_before("first_text"),
             records_before=sum_before("records"),
+            texts_before=sum_before("bit_count(texts)"),
             opened_at=last_before("IF(flips != 0, bytes_through, NULL)"),
             closes_at=next_after("IF(flips != 0, bytes_before, NULL)"),
             next_block=next_after("block"),
         )
         limit = self._max_record_bytes
-        notable = "blocks_before = 0 OR next_block IS NULL OR text_before IS NULL OR starts_open OR flips != 0"
+        notable = "blocks_before = 0 OR next_block IS NULL OR earlier_text IS NULL OR starts_open OR flips != 0"
         return stage(
             blocks.where(notable).selectExpr(
                 "file_id",
@@ -120,13 +119,14 @@ class LineDrop(Drop):
                 "starts_open",
                 "flip_before",
                 "IF(blocks_before = 0, line_no, NULL) AS first_line",
-                "coalesce(text_before, first_text) AS header_line",
+                "coalesce(earlier_text, first_text) AS header_line",
                 "IF(ends_open AND closes_at IS NULL, last_flip, NULL) AS unclosed_from",
                 f"IF(starts_open AND bytes_before - opened_at > {limit}, flip_before, NULL) AS oversized_entering",
                 f"IF(ends_open AND closes_at - IF(flips != 0, bytes_through, opened_at) > {limit}, last_flip, NULL)"
                 " AS oversized_leaving",
                 "IF(next_block IS NULL, bytes_through, NULL) AS size_bytes",
                 "IF(next_block IS NULL, records_before + records, NULL) AS quoted_records",
+                "IF(next_block IS NULL, texts_before + bit_count(texts), NULL) AS unquoted_records",
             )
         )
 

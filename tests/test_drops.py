@@ -74,11 +74,12 @@ def assert_reads_plainly(drop, contents, step=1):
     stored = drop.lines().join(named(drop), "file_id").select("name", "line_no", "line_bytes")
     assert_rows(stored, [(name, *line) for name in contents for line in lines[name]])
 
-    quoted = {name: expected[name, "quoted", "utf8"] for name, content in contents.items() if content}
-    assert_rows(
-        named(drop).join(drop.outlines(), "file_id").where("size_bytes > 0").drop("file_id"),
-        [(name, len(contents[name]), len(found), any(each.unclosed for each in found)) for name, found in quoted.items()],
-    )
+    def outline(name):
+        quoted, unquoted = expected[name, "quoted", "utf8"], expected[name, "raw", "utf8"]
+        return name, len(contents[name]), len(quoted), len(unquoted), any(record.unclosed for record in quoted)
+
+    outlines = named(drop).join(drop.outlines(), "file_id").where("size_bytes > 0").drop("file_id")
+    assert_rows(outlines, [outline(name) for name, content in contents.items() if content])
 
 
 @pytest.mark.parametrize("step", [1, 23])
@@ -119,7 +120,7 @@ def test_a_folder_of_parts_is_one_source(spark, tmp_path):
     drop = FolderDrop.of_paths(frame(spark, "file_path string", [(str(source),), (str(tmp_path),), ("/no/such",), (None,)]))
 
     assert_rows(drop.entries.select("file_path", "is_directory"), [(str(source), False), (str(tmp_path), True)])
-    assert_rows(drop.outlines().where("size_bytes > 0").drop("file_id"), [(19, 4, False)])
+    assert_rows(drop.outlines().where("size_bytes > 0").drop("file_id"), [(19, 4, 4, False)])
     assert_rows(
         drop.records(drop.files, Format()).select("line_no", "is_header", "text"),
         [(1, True, "x;y"), (2, False, "1;2"), (LINES_PER_PART + 2, False, "3;4"), (LINES_PER_PART + 3, False, "5;6")],
