@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--default-schema", help="a schema that overrides those of the tasks")
     run.add_argument("--text-width", type=int, default=TEXT_WIDTH, help="width of new columns; 0 for no limit")
     target = run.add_mutually_exclusive_group()
-    target.add_argument("--jdbc-url", help=f"load into this database, logging in with {', '.join(_CREDENTIALS.values())}")
+    target.add_argument("--jdbc-url", help=f"load into this database; see {', '.join(_CREDENTIALS.values())}")
     target.add_argument("--catalog", action="store_true", help="load into tables of Spark's catalog")
 
     job = commands.add_parser("job", help="run one job over a folder of tables")

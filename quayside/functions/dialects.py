@@ -21,6 +21,7 @@ _QUOTED_STRETCH = '"[^"]*+"'
 _HAS_QUOTES = f"dialect = 'quoted' AND contains(text, {QUOTE})"
 _HAS_ESCAPES = f"dialect = 'backslash' AND contains(text, {BACKSLASH})"
 _PLAIN_SPLIT = f"split(text, concat({BACKSLASH}, delimiter))"
+_NULL_IF_EMPTY = "IF(token = '', NULL, token)"
 
 # The letters that stand for a control character after a backslash. ``n`` is handled in ``_unescaped``.
 _ESCAPES = {"0": "\0", "b": "\b", "r": "\r", "t": "\t", "Z": "\x1a"}
@@ -54,7 +55,7 @@ def outside_quotes() -> str:
 def fields() -> str:
     """All values of a record; none if it is unclosed."""
     too_long = "raise_error(concat('the record at line ', line_no, ' of file ', file_id, ' is too long to read'))"
-    plain = f"IF(dialect = 'backslash', {_PLAIN_SPLIT}, transform({_PLAIN_SPLIT}, token -> IF(token = '', NULL, token)))"
+    plain = f"IF(dialect = 'backslash', {_PLAIN_SPLIT}, transform({_PLAIN_SPLIT}, token -> {_NULL_IF_EMPTY}))"
     return first_true({"unclosed": "array()", "oversized": too_long} | _protected_fields(), plain)
 
 
@@ -82,7 +83,7 @@ def _protected_fields() -> dict[str, str]:
     """When a record may hide delimiters, and its values then."""
     # Each quoted stretch gives its content, plus one quote if the next stretch follows at once.
     stretch = literal('"([^"]*+)"(?=("?))')
-    unquoted = f"IF(contains(token, {QUOTE}), regexp_replace(token, {stretch}, '$1$2'), IF(token = '', NULL, token))"
+    unquoted = f"IF(contains(token, {QUOTE}), regexp_replace(token, {stretch}, '$1$2'), {_NULL_IF_EMPTY})"
     unescaped = first_true(
         {f"NOT contains(token, {BACKSLASH})": "token", f"token = {_NULL_MARKER}": "NULL"}, _unescaped("token")
     )

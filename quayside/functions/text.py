@@ -33,6 +33,12 @@ def lossy_utf8(data: str) -> str:
     return f"make_valid_utf8(string({data}))"
 
 
+def damaged_sequences(data: str) -> str:
+    """How many U+FFFD lossy decoding adds to those that the bytes already hold."""
+    mark = literal("\N{REPLACEMENT CHARACTER}")
+    return f"IF({is_utf8(data)}, 0, {occurrences(lossy_utf8(data), mark)} - {occurrences(f'string({data})', mark)})"
+
+
 def latin1(data: str) -> str:
     """Bytes as text, one character per byte, which also lets a regular expression look at bytes."""
     return f"decode({data}, 'ISO-8859-1')"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import aggregate, choose, first_true, literal, one_of
+from quayside.functions.sql import aggregate, first_true, literal, one_of
 from quayside.functions.times import seconds_between
 from quayside.runtime.windows import last_before, min_before, running, sum_before
 from quayside.sources.audit_log import CLOSINGS, EVENT_ORDER, IS_FAILURE, IS_SUCCESS
@@ -22,7 +22,8 @@ CLOSING = last_event(one_of("evento", CLOSINGS), "evento", "status")
 
 def run_status(closing: str) -> str:
     """A run's status, from its ``CLOSING`` event."""
-    return first_true({f"{closing} IS NULL": "'OPEN'"}, choose(f"{closing}.evento", {"process_failed": "'FAILED'"}, f"{closing}.status"))
+    unlogged = {f"{closing} IS NULL": "'OPEN'", f"{closing}.evento = 'process_failed'": "'FAILED'"}
+    return first_true(unlogged, f"{closing}.status")
 
 
 def timelines(events: DataFrame, execution_id: str | None = None) -> DataFrame:

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _solved_in_one_task(edges)
     for merged in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = lookup(merged, later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(merged, later, "component", "left")
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

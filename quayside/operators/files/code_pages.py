@@ -7,12 +7,13 @@ letters among ASCII ones, other scripts fill whole words, and a capital seldom f
 
 import math
 from functools import cache
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.paths import is_delimited
 from quayside.functions.sql import aggregate, first_label, literal
-from quayside.functions.text import latin1
+from quayside.functions.text import damaged_sequences, latin1
 from quayside.operators.files.encodings import byte_traits
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
@@ -41,67 +42,92 @@ _SIGNS = "€£°ºª«»¿¡“”‘’–—…·§©®±×½\xa0"
 # Windows code pages are far more common than their ISO, DOS and Mac counterparts, and 1252 is the most common.
 _CODE_PAGES = sorted({page for _, pages in LANGUAGES.values() for page in pages})
 _PRIORS = {page: 5.0 if page.startswith("windows") else 1.0 for page in _CODE_PAGES} | {"windows-1252": 25.0}
-_CONTEXTS = {"small": "before RLIKE '[a-z]'", "capital": "before RLIKE '[A-Z]'", "high": "ascii(before) > 127"}
+_CANDIDATES = [(language, page) for language, (_, pages) in LANGUAGES.items() for page in pages]
+_CONTEXTS = {"small": "pair RLIKE '^[a-z]'", "capital": "pair RLIKE '^[A-Z]'", "high": "ascii(pair) > 127"}
+_MODEL = "byte int, context string, scores array<double>, characters array<string>"
+
+# Text has at most this share of control bytes, and damaged UTF-8 at most so many broken sequences per high byte.
 _MOST_CONTROL_BYTES = 0.02
+_MOST_DAMAGE = 0.3
 
 
 def guess_code_pages(drop: Drop) -> DataFrame:
-    """Per delimited file that is neither UTF-8 nor marked as UTF-16: its code_page and the confidence, from 0 to 1.
+    """Per delimited file that is neither valid UTF-8 nor marked as UTF-16: what its ``content`` is.
 
-    Also gives the runner_up and the evidence_bytes. Binary content has no code page and confidence 0.
+    'binary' and 'damaged_utf8' have no code page. For 'legacy' text, ``confidence`` is the chance that ``code_page``
+    reads the file right, and ``runner_up`` is the best code page that would read it differently.
     """
-    lines = drop.where(is_delimited()).lines()
-    legacy = byte_traits(lines).where("first_not_utf8 IS NOT NULL AND coalesce(mark = 'utf8', TRUE)")
-    texts = lookup(lines, legacy.select("file_id", "size_bytes"), "file_id").selectExpr(
-        "file_id", "size_bytes", f"concat(' ', {latin1('line_bytes')}) AS text"
-    )
-    telling = literal(r"(?s)(?=(.[\x00-\x08\x0E-\x1F\x80-\xFF]))")
-    pairs = texts.selectExpr("file_id", "size_bytes", f"explode(regexp_extract_all(text, {telling})) AS pair")
-    evidence = aggregate(
-        pairs.selectExpr("*", "left(pair, 1) AS before"),
-        ["file_id", "size_bytes", "ascii(substring(pair, 2)) AS byte", f"{first_label(_CONTEXTS, 'other')} AS context"],
-        "count(*) AS copies",
-    )
-    model = local_frame(drop.entries.sparkSession, _model(), "byte int, context string, scores array<double>")
-    totals = ", ".join(f"coalesce(sum(copies * scores[{index}]), 0)" for index in range(len(_candidates())))
+    model = local_frame(drop.entries.sparkSession, _model(), _MODEL)
+    # The root damps a word that stands in every row, which is no new evidence each time.
+    scores = (f"coalesce(sum(sqrt(copies) * scores[{place}]), 0)" for place in range(len(_CANDIDATES) + 1))
+    readings = (f"bit_xor(xxhash64(byte, context, characters[{place}]))" for place in range(len(_CODE_PAGES)))
+    content = {
+        "binary": f"sum(IF(byte < 32, copies, 0)) > size_bytes * {_MOST_CONTROL_BYTES}",
+        "damaged_utf8": f"sum(broken) < sum(IF(byte > 127, copies, 0)) * {_MOST_DAMAGE}",
+    }
     scored = aggregate(
-        lookup(evidence, model, ["byte", "context"], "left"),
+        lookup(_evidence(drop), model, ["byte", "context"], "left"),
         ["file_id", "size_bytes"],
-        f"array({totals}) AS scores",
+        f"array({', '.join(scores)}) AS scores",
+        f"array({', '.join(readings)}) AS readings",
+        f"{first_label(content, 'legacy')} AS content",
         "sum(IF(byte > 127, copies, 0)) AS evidence_bytes",
-        f"sum(IF(byte < 32, copies, 0)) <= size_bytes * {_MOST_CONTROL_BYTES} AS is_text",
-    )
-
-    def weight(page: str) -> str:
-        own = [f"exp(scores[{index}] - best)" for index, (_, name) in enumerate(_candidates()) if name == page]
-        return f"struct(({' + '.join(own)}) * {_PRIORS[page] / len(own)}D AS weight, '{page}' AS page)"
-
-    ranked = scored.selectExpr(
-        "*", "array_max(scores) AS best", f"sort_array(array({', '.join(map(weight, _CODE_PAGES))}), FALSE) AS ranking"
     )
+    ranking = f"sort_array(array({', '.join(map(_chance, _CODE_PAGES))}), FALSE)"
+    ranked = scored.selectExpr("*", "array_max(scores) AS best", f"IF(content = 'legacy', {ranking}, NULL) AS ranking")
+    agreeing = "aggregate(ranking, 0D, (sum, each) -> sum + IF(each.reading = ranking[0].reading, each.weight, 0))"
+    total = "aggregate(ranking, exp(element_at(scores, -1) - best), (sum, each) -> sum + each.weight)"
     return ranked.selectExpr(
         "file_id",
-        "IF(is_text, ranking[0].page, NULL) AS code_page",
-        "IF(is_text, round(ranking[0].weight / aggregate(ranking.weight, 0D, (a, b) -> a + b), 4), 0) AS confidence",
-        "IF(is_text, ranking[1].page, NULL) AS runner_up",
+        "content",
+        "ranking[0].page AS code_page",
+        f"round({agreeing} / {total}, 4) AS confidence",
+        "get(filter(ranking, each -> each.reading != ranking[0].reading), 0).page AS runner_up",
         "evidence_bytes",
     )
 
 
-def _candidates() -> list[tuple[str, str]]:
-    return [(language, page) for language, (_, pages) in LANGUAGES.items() for page in pages]
+def _evidence(drop: Drop) -> DataFrame:
+    """How often each control or high byte occurs in each context, and how many sequences are ``broken`` as UTF-8."""
+    lines = drop.where(is_delimited()).lines()
+    suspects = byte_traits(lines).where("first_not_utf8 IS NOT NULL AND (mark = 'utf8') IS NOT FALSE")
+    pair = literal(r"(?s)(?=(.[\x00-\x08\x0E-\x1F\x80-\xFF]))")
+    texts = lookup(lines, suspects.select("file_id", "size_bytes"), "file_id").selectExpr(
+        "file_id",
+        "size_bytes",
+        f"{damaged_sequences('line_bytes')} AS broken",
+        f"regexp_extract_all(concat(' ', {latin1('line_bytes')}), {pair}) AS pairs",
+    )
+    return aggregate(
+        texts.selectExpr("*", "posexplode(pairs) AS (place, pair)"),
+        ["file_id", "size_bytes", "ascii(substring(pair, 2)) AS byte", f"{first_label(_CONTEXTS, 'other')} AS context"],
+        "count(*) AS copies",
+        "sum(IF(place = 0, broken, 0)) AS broken",
+    )
+
+
+def _chance(page: str) -> str:
+    """A code page's weight over all its languages, and a digest of how it reads the file."""
+    own = [f"exp(scores[{place}] - best)" for place, (_, name) in enumerate(_CANDIDATES) if name == page]
+    weight = f"({' + '.join(own)}) * {_PRIORS[page] / len(own)}D"
+    return f"struct({weight} AS weight, '{page}' AS page, readings[{_CODE_PAGES.index(page)}] AS reading)"
 
 
 @cache
 def _model() -> list[dict]:
-    """The log-probability of each byte and context, under each language and code page."""
-    cases = [(byte, context) for byte in range(128, 256) for context in (*_CONTEXTS, "other")]
-    columns = []
-    for language, page in _candidates():
-        weights = [_plausibility(bytes([byte]).decode(page, "replace"), context, language) for byte, context in cases]
-        total = sum(weights)
-        columns.append([math.log(weight / total) for weight in weights])
-    return [{"byte": byte, "context": context, "scores": scores} for (byte, context), *scores in zip(cases, *columns)]
+    """Per byte and context: its log-probability under each candidate and, last, under none; and its characters."""
+    contexts = (*_CONTEXTS, "other")
+    totals = {}
+    for language, (letters, _) in LANGUAGES.items():
+        expected = product(letters + letters.upper() + _SIGNS, contexts)
+        totals[language] = sum(_plausibility(character, context, language) for character, context in expected)
+    rows = []
+    for byte, context in product(range(128, 256), contexts):
+        characters = {page: bytes([byte]).decode(page, "replace") for page in _CODE_PAGES}
+        chances = [_plausibility(characters[page], context, name) / totals[name] for name, page in _CANDIDATES]
+        scores = [math.log(chance) for chance in (*chances, 1 / 128 / len(contexts))]
+        rows.append({"byte": byte, "context": context, "scores": scores, "characters": list(characters.values())})
+    return rows
 
 
 def _plausibility(character: str, context: str, language: str) -> float:

@@ -60,13 +60,9 @@ def overlapping_groups(delivery: Delivery) -> DataFrame:
     edges = links.where("first_holder IS NOT NULL").selectExpr("file_id AS a", "first_holder AS b")
     components = connected_components(edges).withColumnRenamed("node", "file_id")
     originals = links.where("first_holder IS NULL").selectExpr("file_id", "count AS original_rows")
-    files = stage(
-        delivery.loadable.join(components, "file_id", "left")
-        .join(originals, "file_id", "left")
-        .selectExpr(
-            "file_id", "coalesce(component, file_id) AS component", "loadable_rows - coalesce(original_rows, 0) AS surplus"
-        )
-    )
+    placed = delivery.loadable.join(components, "file_id", "left").join(originals, "file_id", "left")
+    surplus = "loadable_rows - coalesce(original_rows, 0) AS surplus"
+    files = stage(placed.selectExpr("file_id", "coalesce(component, file_id) AS component", surplus))
     groups = aggregate(
         files, ["component"], "min(file_id) AS group_id", "count(*) AS group_files", "sum(surplus) AS surplus_rows"
     )

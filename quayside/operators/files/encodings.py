@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.paths import is_delimited
 from quayside.functions.sql import aggregate, first_label, first_true, literal, zero_filled
-from quayside.functions.text import UTF8_MARK, is_utf8, latin1, lossy_utf8, occurrences
+from quayside.functions.text import UTF8_MARK, damaged_sequences, is_utf8, latin1, lossy_utf8
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import stage_with_total
 from quayside.sources.drop import Drop
@@ -33,15 +33,13 @@ _UTF8_PREFIX = rf"\A(?:[\x00-\x7F]++|{_WHOLE})*+(?:{_BEGUN})?"
 
 def check_decoding(drop: Drop) -> DataFrame:
     """Per file: its lines that are not UTF-8, how many U+FFFD lossy decoding adds, and the first damaged line."""
-    mark = literal("�")
-    added = f"{occurrences('lossy', mark)} - {occurrences('string(line_bytes)', mark)}"
     lines = drop.lines().selectExpr("*", f"IF({is_utf8('line_bytes')}, NULL, {lossy_utf8('line_bytes')}) AS lossy")
     found = aggregate(
         lines,
         ["file_id"],
         "count(*) AS lines_count",
         "count(lossy) AS invalid_lines",
-        f"sum(IF(lossy IS NULL, 0, {added})) AS replaced",
+        f"sum({damaged_sequences('line_bytes')}) AS replaced",
         "min(IF(lossy IS NULL, NULL, struct(line_no, lossy))) AS first",
     )
     return drop.files.join(found, "file_id", "left").selectExpr(
@@ -60,8 +58,8 @@ def byte_traits(lines: DataFrame) -> DataFrame:
     def first_line(condition: str) -> str:
         return f"min(IF({condition}, line_no, NULL))"
 
-    marks = {"utf8": UTF8_MARK} | UTF16_MARKS
-    opens_with = {name: f"{first_line(f'startswith(line_bytes, {mark})')} = min(line_no)" for name, mark in marks.items()}
+    marks = [("utf8", UTF8_MARK), *UTF16_MARKS.items()]
+    opens_with = {name: first_line(f"startswith(line_bytes, {mark})") + " = min(line_no)" for name, mark in marks}
     return aggregate(
         lines.selectExpr("*", f"{is_utf8('line_bytes')} AS valid"),
         ["file_id"],

@@ -25,13 +25,19 @@ _SHAPING = (
     (r"[A-Za-z\x80-\xFF][A-Za-z\x80-\xFF ]*+", "a"),
     (r"[0-9]++", "9"),
 )
+_ANY_DELIMITER = f"[{''.join(DELIMITERS)}]"
+_FEATURES = (
+    "transform(fields, field -> xxhash64(field))",
+    "transform(fields, (field, place) -> xxhash64(field, place))",
+    "array(xxhash64(size(fields)))",
+)
 
 
 def candidate_files(drop: Drop) -> DataFrame:
     """The delimited files with content after their first_line, and their number of lines."""
     delimited = drop.where(is_delimited())
     spans = aggregate(delimited.lines(), ["file_id"], "min(line_no) AS first_line", "count(*) AS lines")
-    return delimited.files.join(spans.where("lines >= 2"), "file_id").select("file_id", "feed", "modified_at", "first_line", "lines")
+    return delimited.files.select("file_id", "feed", "modified_at").join(spans.where("lines >= 2"), "file_id")
 
 
 def file_features(drop: Drop, files: DataFrame) -> DataFrame:
@@ -41,12 +47,10 @@ def file_features(drop: Drop, files: DataFrame) -> DataFrame:
         shape = f"regexp_replace({shape}, {literal(pattern)}, '{sign}')"
     body = lookup(drop.lines(), files.select("file_id", "first_line"), "file_id").where("line_no > first_line")
     shapes = aggregate(spread(body, "file_id", "line_no"), ["file_id", f"{shape} AS shape"], "count(*) AS lines")
-    fields = shapes.selectExpr("*", f"split(shape, {literal(f'[{"".join(DELIMITERS)}]')}) AS fields")
-    described = (
-        "concat(transform(fields, field -> xxhash64(field)), transform(fields, (field, place) -> xxhash64(field, place)),"
-        " array(xxhash64(size(fields))))"
+    fields = shapes.selectExpr("*", f"split(shape, {literal(_ANY_DELIMITER)}) AS fields")
+    features = fields.selectExpr(
+        "file_id", "lines / (2 * size(fields) + 1) AS weight", f"explode(concat({', '.join(_FEATURES)})) AS feature"
     )
-    features = fields.selectExpr("file_id", "lines / (2 * size(fields) + 1) AS weight", f"explode({described}) AS feature")
     weights = aggregate(features, ["file_id", "feature"], "sum(weight) AS weight")
     return lookup(weights, files.select("file_id", "lines"), "file_id").selectExpr(
         "file_id", "feature", "weight / (lines - 1) AS share"

@@ -72,11 +72,12 @@ def _chunks(lines: DataFrame, size: int) -> DataFrame:
         f"int(greatest(chunk * {size} - 2 - offset, 0)) AS skipped",
         f"string(substring(line_bytes, skipped + 1, int((chunk + 1) * {size} + 2 - offset - skipped))) AS piece",
     )
-    return aggregate(pieces, ["file_id", "source_encoding", "chunk"], f"binary({joined_in_order('piece', 'offset')}) AS data")
+    data = f"binary({joined_in_order('piece', 'offset')}) AS data"
+    return aggregate(pieces, ["file_id", "source_encoding", "chunk"], data)
 
 
 def _decoded(chunks: DataFrame, size: int) -> DataFrame:
-    def text_of(data: bytes, source_encoding: str, chunk: int, file_id: int) -> str:
+    def text_of(data: bytes, source_encoding: str, chunk: int) -> str:
         def past_pair(place: int) -> int:
             """A surrogate pair that lies across a boundary belongs to the chunk in which it starts."""
             around = data[place - 2 : place + 2].decode(source_encoding, "replace")
@@ -85,12 +86,12 @@ def _decoded(chunks: DataFrame, size: int) -> DataFrame:
         # The first chunk starts with the byte order mark, the others with the unit before them.
         own = data[past_pair(2) : past_pair(size + 2 if chunk else size)]
         odd = len(own) % 2
-        return own[: len(own) - odd].decode(source_encoding, "replace") + "�" * odd
+        return own[: len(own) - odd].decode(source_encoding, "replace") + "\N{REPLACEMENT CHARACTER}" * odd
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([text_of(**chunk) for chunk in batch.to_pylist()], pa.string())
-            yield batch.drop_columns(["data"]).append_column("text", texts)
+            texts = [text_of(**chunk) for chunk in batch.drop_columns("file_id").to_pylist()]
+            yield batch.drop_columns("data").append_column("text", pa.array(texts, pa.string()))
 
     return chunks.mapInArrow(decode, "file_id bigint, source_encoding string, chunk bigint, text string")
 

@@ -13,7 +13,7 @@ from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.frames import local_frame
 from quayside.runtime.staging import spread
 
-_NEAR_KEYS = "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint"
+_NEAR_KEYS = "key_columns string, key_size int, distinct_keys bigint"
 
 
 def near_keys(landed: DataFrame, percent: int = 98, widest: int = 3) -> DataFrame:
@@ -32,25 +32,19 @@ def near_keys(landed: DataFrame, percent: int = 98, widest: int = 3) -> DataFram
         return distinct_rows > 0 and count * 100 >= distinct_rows * percent
 
     needed = {column for column, others in without.items() if not suffices(counts.get(others, 0))}
+    found: list[tuple[str, ...]] = []
 
-    def upper_bound(names: tuple[str, ...]) -> int:
-        return counts.get(names) or prod(counts[(name,)] for name in names)
+    def is_candidate(names: tuple[str, ...]) -> bool:
+        is_minimal = not any(set(key) <= set(names) for key in found)
+        return is_minimal and needed <= set(names) and suffices(prod(counts[(name,)] for name in names))
 
-    found: list[tuple[str, ...]] = []
     for width in range(1, widest + 1):
-        candidates = [
-            names
-            for names in combinations(columns, width)
-            if needed <= set(names) and suffices(upper_bound(names)) and not any(set(key) <= set(names) for key in found)
-        ]
+        candidates = list(filter(is_candidate, combinations(columns, width)))
         counts |= _distinct_counts(rows, set(candidates) - counts.keys())
         found += [names for names in candidates if suffices(counts[names])]
 
-    keys = (
-        {"key_columns": ",".join(key), "key_size": len(key), "distinct_keys": counts[key], "distinct_rows": distinct_rows}
-        for key in found
-    )
-    return local_frame(landed.sparkSession, keys, _NEAR_KEYS)
+    keys = ({"key_columns": ",".join(key), "key_size": len(key), "distinct_keys": counts[key]} for key in found)
+    return local_frame(landed.sparkSession, keys, _NEAR_KEYS).selectExpr("*", f"{distinct_rows}L AS distinct_rows")
 
 
 def duplicate_rows(landed: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import text_type
 from quayside.functions.sql import aggregate, first_label, identifier, identifiers, literal
 from quayside.functions.text import is_filled
-from quayside.functions.types import CONVERSIONS, DECIMAL, convert, fits
+from quayside.functions.types import CONVERSIONS, DECIMAL, convert
 from quayside.operators.quantiles import percentile, ranked_values
 from quayside.runtime.frames import union_all
 from quayside.runtime.joins import lookup
@@ -32,10 +32,10 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         exploded = spread(landed).selectExpr(f"posexplode(array({identifiers(own)})) AS (place, value)")
         cells.append(exploded.selectExpr(f"place + {len(columns)} AS place", "value", "1L AS copies"))
         columns += [(name, column) for column in own]
-    spark = cells[0].sparkSession
-    cells.append(spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS place", "string(NULL) AS value", "0L AS copies"))
+    cells.append(_placeholders(cells[0].sparkSession, len(columns)))
+    counts = aggregate(union_all(cells), ["place", "value"], "sum(copies) AS copies")
     names = (f"{literal(list(found))}[place] AS {label}" for label, found in zip(COLUMN, zip(*columns)))
-    return aggregate(union_all(cells), ["place", "value"], "sum(copies) AS copies").selectExpr(*names, "value", "copies")
+    return counts.selectExpr(*names, "value", "copies")
 
 
 def rows_where(condition: str) -> str:
@@ -50,7 +50,7 @@ def column_profile(counts: DataFrame) -> DataFrame:
         COLUMN,
         "sum(copies) AS rows_count",
         f"{rows_where('value IS NULL')} AS null_count",
-        f"{rows_where("trim(value) = ''")} AS blank_count",
+        rows_where("trim(value) = ''") + " AS blank_count",
         "count(value) AS distinct_count",
         "min(length(value)) AS min_length",
         "max(length(value)) AS max_length",
@@ -73,7 +73,7 @@ def infer_types(counts: DataFrame, percent: int = 95) -> DataFrame:
         counts,
         COLUMN,
         f"{rows_where(is_filled('value'))} AS values_count",
-        *(f"{rows_where(f'value IS NOT NULL AND {fits("value", kind)}')} AS {label}" for kind, label in labels.items()),
+        *(rows_where(f"{convert('value', kind)} IS NOT NULL") + f" AS {label}" for kind, label in labels.items()),
     )
     enough = {kind: f"values_count > 0 AND {label} * 100 >= values_count * {percent}" for kind, label in labels.items()}
     return fitting.selectExpr("*", f"{first_label(enough, text_type())} AS inferred_type")
@@ -82,9 +82,10 @@ def infer_types(counts: DataFrame, percent: int = 95) -> DataFrame:
 def numeric_profile(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact statistics and quartiles of the values that fit decimal(12,2)."""
     cells = spread(landed).selectExpr(f"posexplode(array({identifiers(columns)})) AS (place, text)")
-    numbers = cells.where("text IS NOT NULL").selectExpr("place", f"{convert('text', DECIMAL)} AS number", "1L AS weight")
-    blanks = landed.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
-    ranked = stage(ranked_values(numbers.union(blanks), ["place"], "number", "weight"))
+    number = f"{convert('text', DECIMAL)} AS value"
+    numbers = cells.where("text IS NOT NULL").selectExpr("place", number, "1L AS copies")
+    padded = numbers.unionByName(_placeholders(landed.sparkSession, len(columns)))
+    ranked = stage(ranked_values(padded, ["place"], "value", "copies"))
     # Squares are summed around the mean, where they can't cancel each other out.
     means = aggregate(ranked, ["place"], "try_divide(double(sum(value * copies)), max(total)) AS mean")
     profiles = aggregate(
@@ -127,3 +128,8 @@ def approximate_cardinality(tables: Mapping[str, DataFrame], load_log: DataFrame
         "sum(values_count) AS values_count",
         "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate",
     )
+
+
+def _placeholders(spark: SparkSession, columns: int) -> DataFrame:
+    """A null that counts for nothing per column, so that the columns of an empty table are still reported."""
+    return spark.range(columns, numPartitions=1).selectExpr("int(id) AS place", "NULL AS value", "0L AS copies")

@@ -16,7 +16,8 @@ def with_lineage(landed: DataFrame, load_log: DataFrame, table_name: str) -> Dat
     origins = load_log.where(f"table_name = {literal(table_name)}").selectExpr(
         "load_id", "execution_id AS _execution_id", "source_file AS _source_file", "load_timestamp AS _load_timestamp"
     )
-    return lookup(landed, origins, "load_id", "left").select(*map(identifier, data_columns(landed)), *origins.columns[1:])
+    stamped = lookup(landed, origins, "load_id", "left")
+    return stamped.select(*map(identifier, data_columns(landed)), *origins.columns[1:])
 
 
 def to_types(landed: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:

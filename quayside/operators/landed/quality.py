@@ -19,6 +19,7 @@ from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
 
 MOST_RULES = 10_000
+SEVERITIES = ("error", "warn")
 _WILDCARDS = {"%": ".*", "_": "."}
 
 
@@ -125,14 +126,18 @@ def split(landed: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFram
     return marked.where(f"NOT {rejects}").selectExpr(*columns), marked.where(rejects).selectExpr(*columns, failed)
 
 
-def gate(landed: DataFrame, rules: Sequence[Rule], tolerated_percent: int = 5) -> DataFrame:
+def gate(tables: Mapping[str, DataFrame], rules: Sequence[Rule], tolerated_percent: int = 5) -> DataFrame:
     """Per load: its rows with errors and with warnings, and whether few enough have errors for it to be promoted."""
-    counts = (
-        f"count_if({_any_violation([rule for rule in rules if rule.severity == severity])}) AS {severity}_rows"
-        for severity in ("error", "warn")
-    )
-    loads = aggregate(with_repeats(landed, rules), ["load_id"], "count(*) AS rows_count", *counts)
-    return loads.selectExpr("*", f"error_rows * 100 <= rows_count * {tolerated_percent} AS promoted")
+    loads = []
+    for name, landed in tables.items():
+        own = [rule for rule in applying(rules, name, landed) if rule.severity in SEVERITIES]
+        counts = (
+            f"count_if({_any_violation([rule for rule in own if rule.severity == severity])}) AS {severity}_rows"
+            for severity in SEVERITIES
+        )
+        load = [f"{literal(name)} AS table_name", "load_id"]
+        loads.append(aggregate(with_repeats(landed, own), load, "count(*) AS rows_count", *counts))
+    return union_all(loads).selectExpr("*", f"error_rows * 100 <= rows_count * {tolerated_percent} AS promoted")
 
 
 def rows_of_loads(landed: DataFrame, loads: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def preview_reload(stored: DataFrame, delivery: Delivery, key: str) -> DataFrame
 
 def verify_loads(landed: DataFrame, delivery: Delivery, load_log: DataFrame) -> DataFrame:
     """Per logged load of a loadable file: the rows that only the file has, and those that only the table has."""
-    logged = load_log.where(f"table_name = {literal(delivery.feed.name)}").selectExpr("load_id", "source_file AS file_path")
+    own = load_log.where(f"table_name = {literal(delivery.feed.name)}")
+    logged = own.selectExpr("load_id", "source_file AS file_path")
     loads = lookup(logged, delivery.loadable.select("file_path", "file_id"), "file_path").select("load_id", "file_id")
     compared = compare_rows(lookup(landed, loads, "load_id"), delivery.rows(loads, keep=loads.columns), loads.columns)
     return compared.selectExpr(

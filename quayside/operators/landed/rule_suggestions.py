@@ -25,17 +25,35 @@ KINDS = ("required", "unique", "type", "range", "allowed", "like")
 
 # A column has a list of allowed values if its common values, each with at least this share, cover it.
 _COMMON_SHARE = 0.02
+_MOST_COPIES_OF_AN_ID = 20
 _LARGEST_DECIMAL = "9999999999.99"
 
 
 def suggest_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Candidate rules, each with its rows_checked, its violations today, and the share of rows that support it."""
-    counts = stage(profiles.value_counts(tables))
+    names = [f"{table}.{column}" for table, landed in tables.items() for column in profiles.data_columns(landed)]
+    column_no = f"array_position({literal(names)}, concat(table_name, '.', column_name))"
+    rule_id = f"{column_no} * 10 + array_position({literal(KINDS)}, kind) AS rule_id"
+    rules = stage(_candidates(stage(profiles.value_counts(tables))).selectExpr(rule_id, "*", "'warn' AS severity"))
+
+    trial = quality.report(rules, tables).select("rule_id", "rows_checked", "violations")
+    support = "1 - violations / rows_checked"
+    supported = rules.join(trial, "rule_id").where(f"{support} >= {LEAST_SUPPORT}")
+    return supported.selectExpr(
+        "* EXCEPT (severity, rows_checked, violations)",
+        f"IF({support} >= {ERROR_SUPPORT}, 'error', 'warn') AS severity",
+        "rows_checked",
+        "violations",
+        f"round({support}, 6) AS support",
+    )
+
+
+def _candidates(counts: DataFrame) -> DataFrame:
     totals = aggregate(
         counts,
         COLUMN,
         "sum(copies) AS rows_count",
-        f"{rows_where(f'copies = 1 AND {is_filled("value")}')} AS single_count",
+        rows_where(f"copies = 1 AND {is_filled('value')}") + " AS single_count",
         "max(length(value)) AS longest",
     )
     columns = stage(totals.join(profiles.infer_types(counts), list(COLUMN)).where("values_count > 0"))
@@ -52,19 +70,7 @@ def suggest_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
         _patterns(texts),
     ):
         candidates = candidates.unionByName(found, allowMissingColumns=True)
-
-    names = literal([f"{table}.{column}" for table, landed in tables.items() for column in profiles.data_columns(landed)])
-    rule_id = f"array_position({names}, concat(table_name, '.', column_name)) * 10 + array_position({literal(KINDS)}, kind)"
-    rules = stage(candidates.selectExpr(f"{rule_id} AS rule_id", "*", "'warn' AS severity"))
-    tried = rules.drop("severity").join(quality.report(rules, tables).select("rule_id", "rows_checked", "violations"), "rule_id")
-    support = "1 - violations / rows_checked"
-    return tried.where(f"{support} >= {LEAST_SUPPORT}").selectExpr(
-        "* EXCEPT (rows_checked, violations)",
-        f"IF({support} >= {ERROR_SUPPORT}, 'error', 'warn') AS severity",
-        "rows_checked",
-        "violations",
-        f"round({support}, 6) AS support",
-    )
+    return candidates
 
 
 def _types(columns: DataFrame) -> DataFrame:
@@ -76,16 +82,22 @@ def _types(columns: DataFrame) -> DataFrame:
 
 
 def _ranges(numbers: DataFrame) -> DataFrame:
-    """From the 2nd to the 98th percentile and as far again on both sides, but not across zero."""
-    ranked = ranked_values(numbers, COLUMN, convert("value", DECIMAL), "copies")
-    bounds = aggregate(ranked, COLUMN, f"{percentile(2)} AS low", f"{percentile(98)} AS high")
-    lowest = f"greatest(2 * low - high, IF(low >= 0, 0, -{_LARGEST_DECIMAL}))"
-    return bounds.where("low IS NOT NULL").selectExpr(
-        *COLUMN,
-        "'range' AS kind",
-        f"CAST({lowest} AS {DECIMAL}) AS min_value",
-        f"CAST(least(2 * high - low, {_LARGEST_DECIMAL}) AS {DECIMAL}) AS max_value",
+    """From the 2nd to the 98th percentile and as far again on both sides, but not across zero.
+
+    Whole numbers that seldom repeat are ids, which keep growing, so they get no upper bound.
+    """
+    group = [*COLUMN, "inferred_type"]
+    bounds = aggregate(
+        ranked_values(numbers, group, convert("value", DECIMAL), "copies"),
+        group,
+        f"{percentile(2)} AS low",
+        f"{percentile(98)} AS high",
+        f"inferred_type = 'bigint' AND count(value) * {_MOST_COPIES_OF_AN_ID} > max(total) AS is_id",
     )
+    lowest = f"greatest(2 * low - high, IF(low >= 0, 0, -{_LARGEST_DECIMAL}))"
+    highest = f"IF(is_id, NULL, least(2 * high - low, {_LARGEST_DECIMAL}))"
+    limits = (f"CAST({lowest} AS {DECIMAL}) AS min_value", f"CAST({highest} AS {DECIMAL}) AS max_value")
+    return bounds.where("low IS NOT NULL").selectExpr(*COLUMN, "'range' AS kind", *limits)
 
 
 def _allowed_values(texts: DataFrame) -> DataFrame:

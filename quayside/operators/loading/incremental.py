@@ -1,7 +1,7 @@
 """Load only the files that are new or have changed since their last logged load."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,10 +15,12 @@ from quayside.runtime.frames import union_all
 from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import stage
+from quayside.runtime.windows import running, sum_before
 from quayside.sinks.tables import StoredTable
 from quayside.sources.drop import Drop
 
 _FILE = ["table_name", "file_path"]
+_LOAD = ["table_name", "load_id"]
 
 
 def load_changes(drop: Drop, tables: Mapping[Feed, StoredTable], log: StoredTable, pending: StoredTable) -> DataFrame:
@@ -27,38 +29,19 @@ def load_changes(drop: Drop, tables: Mapping[Feed, StoredTable], log: StoredTabl
     The new load ids are saved in ``pending`` first, and logged last. If a run stops in between, the next one finds
     ids that were never logged and takes their rows out again.
     """
-    spark, logged = log.folder.spark, log.read().withColumnRenamed("source_file", "file_path")
-    abandoned = logged.select("table_name", "load_id").limit(0)
-    if pending.columns():
-        abandoned = pending.read().join(logged, "load_id", "left_anti").select("table_name", "load_id")
-    used_ids = union_all(rows.select("load_id") for rows in (logged, abandoned, *(t.read() for t in tables.values())))
-    next_id = used_ids.selectExpr("coalesce(max(load_id), 0) + 1").first()[0]
+    logged = log.read().withColumnRenamed("source_file", "file_path")
+    pending.create_like(logged.select(*_LOAD))
+    abandoned = pending.read().join(logged, "load_id", "left_anti").select(*_LOAD)
+    holders = [logged, abandoned, *(table.read() for table in tables.values())]
+    (last_id,) = union_all(rows.select("load_id") for rows in holders).selectExpr("coalesce(max(load_id), 0)").first()
 
-    arrived = of_feeds(drop, list(tables)).files.selectExpr("file_id", "file_path", "feed AS table_name", "modified_at")
-    last_loads = aggregate(logged, _FILE, "max(load_timestamp) AS loaded_at")
-    files = stage(
-        arrived.join(last_loads, _FILE, "left").selectExpr(
-            "*",
-            "coalesce(loaded_at >= modified_at, FALSE) AS skipped",
-            f"{next_id} + monotonically_increasing_id() AS load_id",
-        )
-    )
+    files = stage(_plan(drop, list(tables), logged, last_id))
     due = files.where("NOT skipped")
-    pending.replace(abandoned.unionByName(due.select("table_name", "load_id")))
-
-    def load(feed: Feed, table: StoredTable) -> DataFrame:
-        own = f"table_name = {literal(feed.name)}"
-        delivery = Delivery(drop.named_by(due, "file_id"), feed)
-        loads = due.join(delivery.loadable.selectExpr("file_id", "loadable_rows AS rows_inserted"), "file_id")
-        earlier = lookup(logged, loads.select(*_FILE, "file_id"), _FILE).select("load_id", "file_id")
-        outdated = earlier.select("load_id").union(abandoned.where(own).select("load_id"))
-        landed = table.read().groupBy("load_id").count()
-        if delivery.row_count or not abandoned.where(own).isEmpty():
-            table.replace_keys(outdated, delivery.rows(loads.select("file_id", "load_id"), keep=["load_id"]))
-        deleted = aggregate(landed.join(earlier, "load_id"), ["file_id"], "sum(count) AS rows_deleted")
-        return loads.select("file_id", "rows_inserted").join(deleted, "file_id", "left")
+    pending.replace(abandoned.unionByName(due.select(*_LOAD)))
 
-    loaded = union_all(together(spark, (partial(load, feed, table) for feed, table in tables.items())))
+    changed = drop.named_by(due, "file_id")
+    loads = (partial(_load, Delivery(changed, feed), table, due, logged, abandoned) for feed, table in tables.items())
+    loaded = union_all(together(files.sparkSession, loads))
     action = first_label(
         {"skipped": "skipped", "rejected": "rows_inserted IS NULL", "changed": "loaded_at IS NOT NULL"}, "new"
     )
@@ -67,15 +50,43 @@ def load_changes(drop: Drop, tables: Mapping[Feed, StoredTable], log: StoredTabl
             *files.columns, f"{action} AS action", *zero_filled("rows_deleted", "rows_inserted")
         )
     )
-    log.append(
-        results.where("rows_inserted > 0").selectExpr(
-            "load_id",
-            f"'{uuid.uuid4()}' AS execution_id",
-            "table_name",
-            "file_path AS source_file",
-            # A sender's clock may be ahead, and the file must count as loaded all the same.
-            f"greatest({literal(datetime.now())}, modified_at) AS load_timestamp",
-            "rows_inserted",
-        )
-    )
+    log.append(_log_rows(results.where("rows_inserted > 0")))
     return results.select("file_id", "table_name", "action", "rows_deleted", "rows_inserted")
+
+
+def _plan(drop: Drop, feeds: Sequence[Feed], logged: DataFrame, last_id: int) -> DataFrame:
+    """The feeds' files, each with the time it was last loaded_at, whether it is skipped, and an unused load_id."""
+    arrived = of_feeds(drop, feeds).files.selectExpr("file_id", "file_path", "feed AS table_name", "modified_at")
+    last_loads = aggregate(logged, _FILE, "max(load_timestamp) AS loaded_at")
+    counted = running(arrived.join(last_loads, _FILE, "left"), ["table_name"], ["file_id"], earlier=sum_before("1"))
+    table_no = f"array_position({literal([feed.name for feed in feeds])}, table_name)"
+    return counted.selectExpr(
+        "* EXCEPT (earlier)",
+        "(loaded_at >= modified_at) IS TRUE AS skipped",
+        f"{last_id} + earlier * {len(feeds)} + {table_no} AS load_id",
+    )
+
+
+def _load(delivery: Delivery, table: StoredTable, due: DataFrame, logged: DataFrame, abandoned: DataFrame) -> DataFrame:
+    """Swap the loadable files' earlier rows for their new ones, and return their rows_inserted and rows_deleted."""
+    loads = due.join(delivery.loadable.selectExpr("file_id", "loadable_rows AS rows_inserted"), "file_id")
+    earlier = lookup(logged, loads.select(*_FILE, "file_id"), _FILE).select("load_id", "file_id")
+    unlogged = abandoned.where(f"table_name = {literal(delivery.feed.name)}").select("load_id")
+    landed_before = table.read().groupBy("load_id").count()
+    if delivery.row_count or not unlogged.isEmpty():
+        rows = delivery.rows(loads.select("file_id", "load_id"), keep=["load_id"])
+        table.replace_keys(earlier.select("load_id").union(unlogged), rows)
+    deleted = aggregate(landed_before.join(earlier, "load_id"), ["file_id"], "sum(count) AS rows_deleted")
+    return loads.select("file_id", "rows_inserted").join(deleted, "file_id", "left")
+
+
+def _log_rows(loaded: DataFrame) -> DataFrame:
+    return loaded.selectExpr(
+        "load_id",
+        f"'{uuid.uuid4()}' AS execution_id",
+        "table_name",
+        "file_path AS source_file",
+        # A sender's clock may be ahead, and the file must count as loaded all the same.
+        f"greatest({literal(datetime.now())}, modified_at) AS load_timestamp",
+        "rows_inserted",
+    )

@@ -24,8 +24,8 @@ class Triage:
 
     def good_rows(self, feed: Feed) -> DataFrame:
         """A feed's good records, as rows of its table."""
-        good = self._records.where(f"lane = {literal(feed.name)}").selectExpr("text", *dialects.format_columns(feed.format))
-        return validation.bind(good, feed.columns)
+        good = self._records.where(f"lane = {literal(feed.name)}")
+        return validation.bind(good.selectExpr("text", *dialects.format_columns(feed.format)), feed.columns)
 
     def quarantine(self) -> DataFrame:
         """The bad records with their reason and original_bytes.

@@ -36,7 +36,8 @@ def feed_readings(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def judged_records(drop: Drop, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
     """``Drop.records`` with the ``fault`` of each bad data record. A reading lists its column types in ``types``."""
-    limited = readings.selectExpr("*", f"array_min(transform(types, kind -> {types.safe_length('kind')})) AS safe_length")
+    safe_length = f"array_min(transform(types, kind -> {types.safe_length('kind')}))"
+    limited = readings.selectExpr("*", f"{safe_length} AS safe_length")
     # A record that is shorter than its narrowest text column is sound without being split.
     fault = first_label(
         {
@@ -96,8 +97,3 @@ def bind(records: DataFrame, columns: Sequence[Column], keep: Sequence[str] = ()
         for place, column in enumerate(columns)
     )
     return records.selectExpr(*keep, *dialects.split_record()).selectExpr(*keep, *values)
-
-
-def unnamed(data_types: Sequence[str]) -> list[Column]:
-    """Columns of these types, for a target that binds by position whatever their names."""
-    return [Column(f"c{place}", data_type) for place, data_type in enumerate(data_types)]

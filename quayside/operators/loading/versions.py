@@ -36,10 +36,9 @@ class Versioning:
         key = identifier(self.key)
         others = [identifier(name) for name in self.columns if name != self.key]
         rank = f"{convert(identifier(self.time), 'timestamp')} AS _time, {self.preference} AS _preference"
-        winners = aggregate(
-            rows.where(is_filled(key)), [f"trim({key}) AS {key}"], f"max(struct({rank}, {', '.join(others)})) AS _winner"
-        )
-        return winners.selectExpr(*(key if name == self.key else f"_winner.{identifier(name)}" for name in self.columns))
+        winner = f"max(struct({rank}, {', '.join(others)})) AS _winner"
+        winners = aggregate(rows.where(is_filled(key)), [f"trim({key}) AS {key}"], winner)
+        return winners.selectExpr(key, "_winner.*").select(*map(identifier, self.columns))
 
     def merge(self, rows: DataFrame, table: StoredTable, mark: Mark | None = None) -> None:
         """Update and insert the rows into a keyed table."""

@@ -11,6 +11,7 @@ from quayside.operators.manifests.tasks import FILE_NAMES
 from quayside.runtime.frames import local_frame
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import numbered
+from quayside.sinks.delimited import TIME_FORMAT
 from quayside.sources.audit_log import parse_events
 
 RUN_STATUS = "IF(failed_tasks = 0, 'COMPLETED', 'PARTIAL')"
@@ -44,10 +45,9 @@ def log_lines(manifests: DataFrame, results: DataFrame, catalog: DataFrame, seco
     events = _task_events(tasks).unionByName(_run_events(manifests, tasks, seconds))
     ordered = numbered(events, ["manifest_id"], ["part", "task_seq", "step"], "event_no")
     elapsed = f"(event_no - 1) * INTERVAL 1 MICROSECOND + IF(part = {_CLOSING}, {seconds:.6f}, 0) * INTERVAL 1 SECOND"
-    envelope = (
-        f"to_json(struct(started_at + {elapsed} AS timestamp, evento, struct(execution_id, event_no, task_seq) AS detalles),"
-        f" map('timestampNTZFormat', {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")}))"
-    )
+    common = "struct(execution_id, event_no, task_seq) AS detalles"
+    options = f"map('timestampNTZFormat', {literal(TIME_FORMAT)})"
+    envelope = f"to_json(struct(started_at + {elapsed} AS timestamp, evento, {common}), {options})"
     # Every kind of event has details of its own, which are spliced into the common ones.
     spliced = "concat(left(envelope, length(envelope) - 2), IF(details = '{}', '', ','), substring(details, 2), '}')"
     return ordered.selectExpr(f"{envelope} AS envelope", "details").selectExpr(f"{spliced} AS line_text")
@@ -63,7 +63,8 @@ def failure_lines(spark: SparkSession, execution_id: str, started_at: datetime,
         {"timestamp": time.isoformat(), "evento": name, "detalles": {"execution_id": execution_id} | details}
         for time, name, details in events
     )
-    return local_frame(spark, ({"line_text": json.dumps(line, ensure_ascii=False)} for line in lines), "line_text string")
+    texts = ({"line_text": json.dumps(line, ensure_ascii=False)} for line in lines)
+    return local_frame(spark, texts, "line_text string")
 
 
 def append_to_log(lines: DataFrame, log_folder: Folder) -> str:
@@ -166,7 +167,6 @@ def _event(part: int, name: str, condition: str = "TRUE", /, **details: str) ->
 
 
 def _emit(rows: DataFrame, task_seq: str, *events: str) -> DataFrame:
-    emitted = rows.selectExpr(
-        "manifest_id", "execution_id", "started_at", task_seq, f"posexplode(array({', '.join(events)})) AS (step, event)"
-    )
+    exploded = f"posexplode(array({', '.join(events)})) AS (step, event)"
+    emitted = rows.selectExpr("manifest_id", "execution_id", "started_at", task_seq, exploded)
     return emitted.where("event IS NOT NULL").selectExpr("* EXCEPT (event)", "event.*")

@@ -72,10 +72,11 @@ def check(
     checked = drop.with_headers(tasks)
     checked = lookup(checked, target_schemas.selectExpr("schema_name", "TRUE AS has_schema"), "schema_name", "left")
     checked = lookup(checked, definitions(target_columns), TARGET, "left")
+    engine_has_schemas = f"NOT {one_of('db_engine', ENGINES_WITHOUT_SCHEMAS)}"
     obstacle = first_label(
         {
             "blank_table": "table_name = ''",
-            "no_schema": f"schema_name != '' AND has_schema IS NULL AND NOT {one_of('db_engine', ENGINES_WITHOUT_SCHEMAS)}",
+            "no_schema": f"schema_name != '' AND has_schema IS NULL AND {engine_has_schemas}",
             **PATH_FAULTS,
             "no_header": "header IS NULL",
         }
@@ -101,7 +102,7 @@ def check(
 
 def new_table_columns(checked: DataFrame) -> DataFrame:
     """The columns of the tables that checked tasks create, shaped like target_columns, with the creator's task_id."""
-    columns = checked.where("creates_table").selectExpr(*TARGET, "task_id", "posexplode(arrays_zip(new_columns, types))")
+    columns = checked.where("creates_table").selectExpr("*", "posexplode(arrays_zip(new_columns, types))")
     return columns.selectExpr(
         *TARGET, "pos + 1 AS column_no", "col.new_columns AS column_name", "col.types AS data_type", "task_id"
     )

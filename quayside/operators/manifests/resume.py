@@ -62,6 +62,7 @@ class Journal:
             return found | {"columns_count": len(table.columns()), "rows_count": table.read().count()}
 
         counted = together(spark, (partial(measure, row.asDict()) for row in tables.collect()))
-        kept = aggregate(self.committed.read(), TARGET, "count_if(outcome = 'ok' AND truncated_by IS NULL) AS tasks_kept")
+        is_kept = "outcome = 'ok' AND truncated_by IS NULL"
+        kept = aggregate(self.committed.read(), TARGET, f"count_if({is_kept}) AS tasks_kept")
         stored = local_frame(spark, counted, _HOLDINGS)
         return stored.join(kept, list(TARGET), "left").selectExpr(*stored.columns, *zero_filled("tasks_kept"))

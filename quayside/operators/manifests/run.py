@@ -162,7 +162,8 @@ def run_manifest(
             spark, manifest_path, db_engine or warehouse.engine, default_schema, base_dir, execution_id
         )
         tasks = active_tasks(manifests, load_tasks)
-        targets, drop = together(spark, (partial(describe_targets, tasks, warehouse), partial(FolderDrop.of_paths, tasks)))
+        lookups = (partial(describe_targets, tasks, warehouse), partial(FolderDrop.of_paths, tasks))
+        targets, drop = together(spark, lookups)
         return Run(manifests, locate(tasks, drop), drop, *targets, text_width).execute(records, warehouse)
     except Exception as error:
         _log.error("run %s failed: %s", execution_id, error)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from quayside.functions import dialects
 from quayside.functions.headers import table_column_names
 from quayside.functions.paths import is_delimited
-from quayside.functions.sql import first_label
+from quayside.functions.sql import aggregate, first_label, zero_filled
 from quayside.runtime.joins import lookup
 from quayside.sources.drop import IS_FILE, Drop
 
@@ -37,13 +37,30 @@ def check_paths(tasks: DataFrame, drop: Drop) -> DataFrame:
     )
 
 
+def unclaimed(drop: Drop, tasks: DataFrame, load_log: DataFrame) -> DataFrame:
+    """The delimited files that no active task names and that haven't been loaded as they are now, with the reason."""
+    listings = aggregate(tasks, ["file_path"], "bool_or(active) AS is_wanted")
+    loads = aggregate(load_log, ["source_file AS file_path"], "max(load_timestamp) AS loaded_at")
+    files = drop.files.where(is_delimited()).join(listings, "file_path", "left").join(loads, "file_path", "left")
+    waiting = files.where("(is_wanted OR loaded_at >= modified_at) IS NOT TRUE").join(drop.sizes(), "file_id", "left")
+    reasons = {"changed_since_load": "loaded_at IS NOT NULL", "only_inactive_tasks": "NOT is_wanted"}
+    return waiting.selectExpr(
+        "file_id",
+        "file_path",
+        "feed",
+        "modified_at",
+        *zero_filled("size_bytes"),
+        f"{first_label(reasons, 'never_listed')} AS reason",
+    )
+
+
 def readable(tasks: DataFrame, drop: Drop) -> DataFrame:
     """The located tasks whose path names a file."""
     return locate(tasks, drop).where(IS_FILE)
 
 
 def scan(drop: Drop, readings: DataFrame, key: str) -> DataFrame:
-    """Per reading and data record: the reading's key, line_no, fields, and whether they differ in number from the header."""
+    """Per reading and data record: the reading's key, line_no, fields, and whether it is ragged."""
     widths = drop.with_headers(readings.select(key, *READING)).selectExpr(key, *READING, "array_size(header) AS width")
     records = drop.records(widths).where("NOT is_header")
     return records.selectExpr(key, "line_no", f"{dialects.fields()} AS fields", "NOT size(fields) <=> width AS ragged")

@@ -99,18 +99,12 @@ def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Let a load into production only if at most 5 percent of its rows have errors, and hold the others back."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     rules, tables = quality.read_rules(inputs["quality_rules"]), inputs.landed_tables()
-    decisions = StoredTable(out / "gate_decisions").overwrite(
-        union_all(
-            quality.gate(landed, quality.applying(rules, name, landed)).selectExpr(f"{literal(name)} AS table_name", "*")
-            for name, landed in tables.items()
-        )
-    )
-    lanes = {"production": "promoted", "held": "NOT promoted"}
-    contents = {
-        f"{lane}_{name}": quality.rows_of_loads(landed, decisions.where(f"table_name = {literal(name)} AND {condition}"))
-        for name, landed in tables.items()
-        for lane, condition in lanes.items()
-    }
+    decisions = StoredTable(out / "gate_decisions").overwrite(quality.gate(tables, rules))
+    contents = {}
+    for name, landed in tables.items():
+        loads = decisions.where(f"table_name = {literal(name)}")
+        contents[f"production_{name}"] = quality.rows_of_loads(landed, loads.where("promoted"))
+        contents[f"held_{name}"] = quality.rows_of_loads(landed, loads.where("NOT promoted"))
     _store(out, **contents)
     return decisions
 

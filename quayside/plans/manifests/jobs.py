@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import Format
 from quayside.functions.dialects import format_columns
-from quayside.operators.manifests import audit_trail, catalog, landing, preflight, sources, tasks
+from quayside.operators.manifests import audit_trail, catalog, landing, preflight, repairs, sources, tasks
 from quayside.operators.manifests.resume import Journal
 from quayside.operators.manifests.run import Run, RunFolder
 from quayside.operators.manifests.tasks import TARGET
@@ -49,6 +49,12 @@ def source_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.check_paths(_active(inputs), inputs.drop)
 
 
+def unclaimed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find delivered files that will never land, because no active task names them and no load has taken them."""
+    inputs = Inputs(spark, data_dir)
+    return sources.unclaimed(inputs.drop, _resolved(inputs), inputs["load_log"])
+
+
 def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the column names of each active task's file, as written and as a table would have them."""
     return sources.header_columns(*_files_of_tasks(Inputs(spark, data_dir)))
@@ -86,6 +92,12 @@ def preflight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(Inputs(spark, data_dir)).check().select("task_id", *TARGET, "status", "creates_table")
 
 
+def task_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which failing tasks only have the wrong delimiter or encoding, and which ones they need."""
+    run = _run(Inputs(spark, data_dir))
+    return repairs.suggest_settings(run.outcomes, run.drop)
+
+
 def create_missing_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
-from quayside.runtime.staging import measured, stage, task_slots
+from quayside.runtime.staging import is_small, measured, stage_with_total, task_slots
 
 # A key is hot once it holds more than this part of what one task should get.
 _HOT_SHARE = 0.5
+# The number of partners that a row may be joined to in one task before they are shared out.
+_PARTNERS_PER_TASK = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,35 +22,73 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, small = measured(table)
-    if small:
-        return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows, keys)
-    if hot.isEmpty():
-        return rows.join(table, keys, how)
+    return rows.join(F.broadcast(table), keys, how) if small else _salted_join(rows, table, keys, how)
+
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.selectExpr("*", _key_hash(rows, keys)).join(F.broadcast(hot), "_key_hash", "left")
+def fan_out(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may also have very many ``partners``, as a file that most tasks name has.
 
-    # The salt depends on content and input partition only, so a retried task sends each row to the same place.
-    salt = f"pmod(xxhash64(spark_partition_id(), {identifiers(rows.columns)}), _salts)"
-    salted = with_salts(rows).selectExpr(*map(identifier, rows.columns), f"IF(_salts IS NULL, 0, {salt}) AS _salt")
-    copied = with_salts(table).selectExpr(
-        *map(identifier, table.columns), "explode(sequence(0L, coalesce(_salts - 1, 0L))) AS _salt"
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    Such a key's partners are dealt into lanes, and its rows are copied to each lane and joined there.
+    """
+    if is_small(rows):
+        return lookup(rows, partners, key)
+    partners, _ = measured(partners)
+    crowded = HotKeys(partners, [key], fewest_rows=_PARTNERS_PER_TASK)
+    if not crowded:
+        return lookup(rows, partners, key)
+    lanes = crowded.salted(crowded.only(partners), "_lane")
+    copies = crowded.copied(crowded.only(rows), "_lane")
+    # An explicit number of tasks, or Spark would merge these small inputs although their output is large.
+    shared = copies.repartition(task_slots(rows.sparkSession), *map(identifier, copies.columns))
+    return lookup(rows, crowded.without(partners), key).unionByName(lookup(shared, lanes, [key, "_lane"]).drop("_lane"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of keys too common for one task, each with the number of tasks that it needs.
+class HotKeys:
+    """The keys that are too common for one task, each with the number of tasks that it needs.
 
-    Each holds a fixed share of all rows, so there are at most twice as many as there are task slots.
+    Each holds a fixed share of all rows, so there are at most twice as many as there are task slots. That bounds
+    the broadcasts here. Keys are known by their hash, which makes null a key like any other.
     """
-    counts = aggregate(rows, [_key_hash(rows, keys)], "count(*) AS _rows")
-    share = counts.agg(F.sum("_rows") * _HOT_SHARE / task_slots(rows.sparkSession)).scalar()
-    needs = counts.select("_key_hash", F.ceil(F.col("_rows") / F.greatest(share, F.lit(1.0))).alias("_salts"))
-    return stage(needs.where("_salts > 1"))
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], fewest_rows: int = 1):
+        typed = (f"CAST({identifier(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        self._hash = f"xxhash64({', '.join(typed)}) AS _key_hash"
+        counts = aggregate(rows, [self._hash], "count(*) AS _rows")
+        share = counts.agg(F.sum("_rows") * _HOT_SHARE / task_slots(rows.sparkSession)).scalar()
+        needs = counts.withColumn("_share", share).selectExpr(
+            "_key_hash", f"ceil(_rows / greatest(_share, {fewest_rows})) AS _salts"
+        )
+        self._needs, self._count = stage_with_total(needs.where("_salts > 1"))
+
+    def __len__(self) -> int:
+        return self._count
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._joined(rows, "left_semi").drop("_key_hash")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows that have any other key."""
+        return self._joined(rows, "left_anti").drop("_key_hash")
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
-    typed = (f"CAST({identifier(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    return f"xxhash64({', '.join(typed)}) AS _key_hash"
+    def salted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's salts. It depends on content and input partition, so a retry repeats it."""
+        salt = f"pmod(xxhash64(spark_partition_id(), {identifiers(rows.columns)}), _salts)"
+        return self._with_column(rows, f"IF(_salts IS NULL, 0, {salt}) AS {name}")
+
+    def copied(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row with every salt of its key."""
+        return self._with_column(rows, f"explode(sequence(0L, coalesce(_salts - 1, 0L))) AS {name}")
+
+    def _with_column(self, rows: DataFrame, column: str) -> DataFrame:
+        return self._joined(rows, "left").selectExpr(*map(identifier, rows.columns), column)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.selectExpr("*", self._hash).join(F.broadcast(self._needs), "_key_hash", how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.join(table, keys, how)
+    return hot.salted(rows, "_salt").join(hot.copied(table, "_salt"), [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the shared folder in which jobs work."""
 
+import re
 import tempfile
 import uuid
 from functools import cached_property
@@ -29,15 +30,19 @@ class Folder:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._location).toString()
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets and the like for wildcards."""
+        return re.sub(r"([\[\]{}*?\\])", r"\\\1", self.path)
+
     def fresh(self, prefix: str) -> "Folder":
         """A subfolder under a name that nothing else has."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
-    def exists(self) -> bool:
-        return self._file_system.exists(self._location)
-
-    def make(self) -> None:
-        self._file_system.mkdirs(self._location)
+    def names(self) -> list[str]:
+        """What the folder holds."""
+        entries = self._file_system.listStatus(self._location) if self._file_system.exists(self._location) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
@@ -78,7 +83,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark).fresh("quayside-scratch").path)
-        self.make()
+        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
     def discard(self) -> None:

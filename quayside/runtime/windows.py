@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
-from quayside.runtime.joins import hot_keys
+from quayside.runtime.joins import HotKeys
 from quayside.runtime.staging import measured, stage
 
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 class Running(NamedTuple):
     """An aggregate of ``value`` over the rows of a group on one side of the current row, which is left out."""
@@ -51,7 +53,7 @@ def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **colum
     each slice is scanned on its own, and only one summary per slice and group crosses to the neighbours.
     """
     rows, small = measured(rows)
-    if small or (group and hot_keys(rows, group).isEmpty()):
+    if small or not HotKeys(rows, group):
         return rows.selectExpr("*", *(f"{_window(spec, group, order)} AS {name}" for name, spec in columns.items()))
 
     # Range boundaries come from a sample, so the slice numbers are written down before anything relies on them.
@@ -62,7 +64,7 @@ def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **colum
     )
     carried = summaries.selectExpr(
         piece,
-        f"count(*) OVER ({_partition(group)}) AS _slices",
+        f"count(*) OVER (PARTITION BY {identifiers(group)}) AS _slices",
         *(f"{_window(spec._replace(value=name), group, ['_slice'])} AS _far_{name}" for name, spec in columns.items()),
     )
     # Only the first and the last group of a slice can reach into another, which bounds the broadcast.
@@ -79,14 +81,10 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     return running(rows, group, order, **{name: sum_before("1")}).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def _partition(group: Sequence[str]) -> str:
-    return f"PARTITION BY {identifiers(group)}" if group else ""
-
-
 def _window(spec: Running, group: Sequence[str], order: Sequence[str]) -> str:
     # Spark rescans a frame that ends at UNBOUNDED FOLLOWING for every row, so looking ahead reverses the order.
     ordering = ", ".join(f"{identifier(key)} {'ASC' if spec.looks_back else 'DESC'}" for key in order)
-    frame = f"OVER ({_partition(group)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    frame = f"OVER (PARTITION BY {identifiers(group)} ORDER BY {ordering} {_EARLIER_ROWS})"
     if spec.kind == "sum":
         return f"coalesce(sum({spec.value}) {frame}, 0)"
     return f"min({spec.value}) {frame}" if spec.kind == "min" else f"last({spec.value}, TRUE) {frame}"

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # By default Spark escapes quotes with a backslash, trims values and cuts times to milliseconds.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": TIME_FORMAT,
 }
 
 

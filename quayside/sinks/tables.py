@@ -2,8 +2,8 @@
 
 Spark's own overwrite deletes the old rows before it has the new ones, and a crash while an append commits leaves
 a part of it. So every write here goes to a new folder under ``data``, and only then a numbered note under
-``commits`` says which folders make up the table. A folder that no note names is never read. Nothing is deleted,
-and a table takes one writer at a time.
+``commits`` says which paths make up the table. What the latest note doesn't name is never read. Nothing is
+deleted, and a table takes one writer at a time.
 """
 
 import hashlib
@@ -14,31 +14,29 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from quayside.feeds import Column
-from quayside.functions.sql import identifiers, one_of
+from quayside.functions.sql import identifiers
 from quayside.functions.types import spark_type
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import Tally, stage
 from quayside.runtime.storage import Folder
-from quayside.sinks.delimited import CSV_OPTIONS
+from quayside.sinks.delimited import CSV_OPTIONS, TIME_FORMAT
 from quayside.sinks.target import Mark, Target, Warehouse, check_row_count
 
-_FORMAT_OPTIONS = {
-    "csv": CSV_OPTIONS | {"multiLine": "true"},
-    "json": {"timestampNTZFormat": CSV_OPTIONS["timestampNTZFormat"]},
-}
+_FORMAT_OPTIONS = {"csv": CSV_OPTIONS | {"multiLine": "true"}, "json": {"timestampNTZFormat": TIME_FORMAT}}
 
 
 @dataclass
 class _Commit:
+    """One state of a table. Its paths are folders, or single files of folders, under ``data``."""
+
     columns: list[Column]
     schema: dict
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    retired_files: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -49,6 +47,7 @@ class StoredTable(Target):
         self.folder = folder
         self._format = file_format
         self._options = _FORMAT_OPTIONS.get(file_format, {})
+        self._data = folder / "data"
         self._commits = folder / "commits"
 
     def columns(self) -> tuple[Column, ...] | None:
@@ -68,7 +67,7 @@ class StoredTable(Target):
         """Create the table with these starting rows, unless it exists."""
         if self._latest() is None:
             commit = _definition_of(rows, columns)
-            self._add(commit, rows, None)
+            self._add(commit, rows)
             self._publish(commit)
         return self
 
@@ -78,20 +77,35 @@ class StoredTable(Target):
 
     def read(self) -> DataFrame:
         commit = self._existing()
-        return self._scan(commit).toDF(*(name for name, _ in commit.columns))
+        return self._scan(commit, commit.paths).toDF(*(name for name, _ in commit.columns))
+
+    def data_paths(self) -> list[str]:
+        """Where the current rows lie, for readers other than this class."""
+        return [(self._data / path).path for path in self._existing().paths]
 
-    def data_folders(self) -> list[str]:
-        """Where the current rows lie. Any other folder under ``data`` is history, and may be cleaned up."""
-        return self._paths(self._existing())
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier states and failed writes. They may be cleaned up while no job uses the table."""
+        used = {path.partition("/")[0] for path in self._existing().paths}
+        return [(self._data / name).path for name in self._data.names() if name not in used]
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the rows, and return them as stored."""
         self.replace(rows)
         return self.read()
 
-    def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows in place of the stored ones that have the same keys."""
+        rows = rows if self._latest() is None else stage(rows)
+        self.replace_keys(rows.select(*keys), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
+        """In one step, remove the rows that have any of the keys and add the given ones."""
+        if self._latest() is None:
+            self.append(rows, mark)
+        else:
+            self.rewrite(keys, lambda stored: _matching(stored, keys, "left_anti").union(rows), mark)
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None) -> None:
         """Replace the data files that hold any of the keys by what ``change`` makes of their rows.
 
         All other files stay untouched. Keys match by column name, and null matches null.
@@ -99,71 +113,46 @@ class StoredTable(Target):
         if self.has_reached(mark):
             return
         commit = self._existing()
-        stored = self._scan(commit)
-        if commit.folders:
-            located = stored.selectExpr(_key(keys), "_metadata.file_name").distinct()
-            hits = lookup(located, keys.selectExpr(_key(keys)).distinct(), "_key", "left_semi")
-            touched = [row.file_name for row in hits.select("file_name").distinct().collect()]
-            self._retire(commit, touched, stored.inputFiles())
-            stored = stored.where(one_of("_metadata.file_name", touched))
-        self._add(commit, change(stored), None)
+        touched = self._take_out_files(commit, keys) if commit.paths else []
+        self._add(commit, change(self._scan(commit, touched)))
         self._publish(commit, mark)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
-        """In one step, remove the rows that have any of the keys and add the given ones."""
-        if self._latest() is None:
-            self.append(rows, mark)
-            return
-
-        def change(stored: DataFrame) -> DataFrame:
-            others = lookup(stored.selectExpr("*", _key(keys)), keys.selectExpr(_key(keys)).distinct(), "_key", "left_anti")
-            return others.drop("_key").union(rows)
-
-        self.rewrite(keys, change, mark)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows in place of the stored ones that have the same keys."""
-        rows = rows if self._latest() is None else stage(rows)
-        self.replace_keys(rows.select(*keys), rows)
-
     def _write(self, rows: DataFrame, replace: bool, mark: Mark | None, expected: int | None) -> int:
         commit = self._latest() or _definition_of(rows)
         if replace:
-            commit.folders, commit.retired_files = [], []
+            commit.paths = []
         written = self._add(commit, rows, expected)
         self._publish(commit, mark)
         return written
 
-    def _add(self, commit: _Commit, rows: DataFrame, expected: int | None) -> int:
+    def _add(self, commit: _Commit, rows: DataFrame, expected: int | None = None) -> int:
         schema = StructType.fromJson(commit.schema)
         given, defined = ([column.dataType.simpleString() for column in side] for side in (rows.schema, schema))
         if given != defined:
             raise ValueError(f"{self.folder.path} has columns of {defined}, not {given}")
-        folder = (self.folder / "data").fresh("batch")
+        folder = self._data.fresh(f"{commit.number + 1:06d}")
         tally = Tally(rows.toDF(*schema.names))
         tally.rows.write.save(folder.path, self._format, **self._options)
         if written := check_row_count(tally.total(), expected):
-            commit.folders.append(folder.name)
+            commit.paths.append(folder.name)
         return written
 
-    def _scan(self, commit: _Commit) -> DataFrame:
+    def _scan(self, commit: _Commit, paths: list[str]) -> DataFrame:
         spark, schema = self.folder.spark, StructType.fromJson(commit.schema)
-        if not commit.folders:
+        if not paths:
             return local_frame(spark, [], schema)
-        stored = spark.read.load(self._paths(commit), self._format, schema, **self._options)
-        retired = one_of("_metadata.file_name", commit.retired_files)
-        return stored.where(f"NOT {retired}") if commit.retired_files else stored
-
-    def _paths(self, commit: _Commit) -> list[str]:
-        return [(self.folder / "data" / name).path for name in commit.folders]
-
-    @staticmethod
-    def _retire(commit: _Commit, touched: list[str], all_files: list[str]) -> None:
-        retired = {*commit.retired_files, *touched}
-        folder_of = {name: folder for _, folder, name in (path.rsplit("/", 2) for path in all_files)}
-        alive = {folder for name, folder in folder_of.items() if name not in retired}
-        commit.folders = [folder for folder in commit.folders if folder in alive]
-        commit.retired_files = sorted(name for name in retired if folder_of[name] in alive)
+        return spark.read.load([(self._data / path).pattern for path in paths], self._format, schema, **self._options)
+
+    def _take_out_files(self, commit: _Commit, keys: DataFrame) -> list[str]:
+        """Take the files that hold any of the keys out of the commit, and return them."""
+        stored = self._scan(commit, commit.paths)
+        located = stored.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _path")
+        touched = {path for (path,) in _matching(located, keys, "left_semi").select("_path").distinct().collect()}
+        opened = tuple({path.partition("/")[0] for path in touched})
+        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
+        commit.paths = [path for path in commit.paths if not path.startswith(opened)]
+        commit.paths += sorted(path for path in files - touched if path.startswith(opened))
+        return sorted(touched)
 
     def _existing(self) -> _Commit:
         if commit := self._latest():
@@ -171,6 +160,8 @@ class StoredTable(Target):
         raise FileNotFoundError(f"there is no table in {self.folder.path}")
 
     def _latest(self) -> _Commit | None:
+        """Notes are numbered without gaps, so the last one is found by bisection rather than by listing them all."""
+
         def is_free(number: int) -> bool:
             return not self._commits.has(_note_name(number))
 
@@ -202,16 +193,19 @@ class FolderWarehouse(Warehouse):
 
 def _folder_name(name: str) -> str:
     """The name itself if it is safe on any file system; else its safe part and a hash, so that no two collide."""
+    if not name:
+        return "current-schema"
     safe = re.sub("[^a-z0-9_]", "", name.lower()).lstrip("_")[:64]
-    return name if safe == name != "" else f"{safe or 'default'}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+    return name if safe == name else f"{safe or 'name'}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
 def _note_name(number: int) -> str:
-    return f"{number:010d}.json"
+    return f"{number:06d}.json"
 
 
-def _key(keys: DataFrame) -> str:
-    return f"struct({identifiers(keys.columns)}) AS _key"
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    key = f"struct({identifiers(keys.columns)}) AS _key"
+    return lookup(rows.selectExpr("*", key), keys.selectExpr(key).distinct(), "_key", how).drop("_key")
 
 
 def _definition_of(rows: DataFrame, columns: Sequence[Column] | None = None) -> _Commit:
@@ -219,7 +213,7 @@ def _definition_of(rows: DataFrame, columns: Sequence[Column] | None = None) ->
     return _definition(columns or own, [column.dataType for column in rows.schema])
 
 
-def _definition(columns: Sequence[Column], types: Sequence) -> _Commit:
+def _definition(columns: Sequence[Column], types: Sequence[DataType]) -> _Commit:
     """A table without rows. Spark can't store two names that differ only in case, so in files these get a suffix."""
     stored, taken = [], set()
     for (name, _), data_type in zip(columns, types, strict=True):

@@ -69,7 +69,7 @@ def _protect_quoted(data: np.ndarray, separates: np.ndarray) -> np.ndarray:
 
 
 def _protect_escaped(data: np.ndarray, separates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unmark the escaped separators. Returns the bytes with escapes resolved, and where the escaping backslashes are."""
+    """Unmark the escaped separators. Returns the bytes with escapes resolved, and where the escapes begin."""
     backslashes = np.flatnonzero(data == _BACKSLASH)
     run_starts = np.maximum.accumulate(np.where(np.diff(backslashes, prepend=-2) > 1, backslashes, 0))
     escapes = backslashes[(backslashes - run_starts) % 2 == 0]

@@ -21,7 +21,7 @@ def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
     """The numbered parts of a source: a folder's delimited files, else whatever lies at the path."""
 
     def is_part(entry: dict) -> bool:
-        name = entry["uri"].rpartition("/")[2].lower()
+        name = _name(entry).lower()
         return not entry["is_directory"] and name.endswith(extensions) and not name.startswith(".")
 
     system, path = _locate(source["uri"])
@@ -35,7 +35,7 @@ def children(folder: dict) -> Iterator[dict]:
     """The entries of a folder, each a source of one part."""
     prefix = folder["file_path"].rstrip("/")
     found = _listing(folder["uri"])
-    yield from _columns([entry | {"file_path": f"{prefix}/{entry['uri'].rpartition('/')[2]}", "part": 0} for entry in found])
+    yield from _columns([entry | {"file_path": f"{prefix}/{_name(entry)}", "part": 0} for entry in found])
 
 
 def count_range(found: dict, length: int) -> Iterator[dict]:
@@ -115,8 +115,15 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _listing(uri: str) -> list[dict]:
     system, path = _locate(uri)
-    found = system.get_file_info(fs.FileSelector(path))
-    return [entry for info in found for entry in _described(system, info.path, f"{uri.rstrip('/')}/{info.base_name}", info)]
+    return [
+        entry
+        for info in system.get_file_info(fs.FileSelector(path))
+        for entry in _described(system, info.path, f"{uri.rstrip('/')}/{info.base_name}", info)
+    ]
+
+
+def _name(entry: dict) -> str:
+    return entry["uri"].rpartition("/")[2]
 
 
 def _described(system: fs.FileSystem, path: str, uri: str, info: fs.FileInfo | None = None) -> list[dict]:

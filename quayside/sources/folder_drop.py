@@ -23,17 +23,16 @@ from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread, stage, stage_with_total
 from quayside.runtime.storage import Folder
-from quayside.runtime.windows import last_before, running, sum_before
 from quayside.sources import byte_columns, byte_ranges
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
+from quayside.sources.stretches import LINES_PER_PART, find_stretches
 
 cloudpickle.register_pickle_by_value(byte_columns)
 cloudpickle.register_pickle_by_value(byte_ranges)
 
 BAD_RECORD = "A load met a bad record"
 
-# In a source made of several parts, line n of part p has the number p * LINES_PER_PART + n.
-LINES_PER_PART = 10**12
+# The smallest and the largest byte range.
 _RANGE_BYTES = (1 << 20, 32 << 20)
 _RANGES_PER_TASK = 8
 # Every listed file costs a request to the file system, so a short list is enough for a task.
@@ -97,7 +96,8 @@ class FolderDrop(Drop):
     @classmethod
     def _of_listing(cls, listing: DataFrame, feed: str, range_bytes: int | None, max_record_bytes: int) -> "FolderDrop":
         # A source's parts follow each other in the listing, so they all arrive at the same id.
-        parts, size = stage_with_total(listing.selectExpr("monotonically_increasing_id() - part AS file_id", "*"), "size")
+        numbered = listing.selectExpr("monotonically_increasing_id() - part AS file_id", "*")
+        parts, size = stage_with_total(numbered, "size")
         entries = parts.where("part = 0").selectExpr(
             "file_id",
             "file_path",
@@ -118,7 +118,7 @@ class FolderDrop(Drop):
             stretches = self._stretches.where("NOT quoted")
         else:
             stretches = self._parts.where("readable AND part = 0 AND size > 0").selectExpr(
-                "file_id", "uri", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line", "FALSE AS oversized"
+                "*", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line", "FALSE AS oversized"
             )
         return _expand(self._shared_out(stretches), byte_ranges.cut_lines, _LINES, keep=["file_id"])
 
@@ -189,68 +189,13 @@ class FolderDrop(Drop):
 
     @cached_property
     def _stretches(self) -> DataFrame:
-        """The files cut into stretches of whole records, once with quoting and once without.
-
-        A stretch runs from the last record end before a range to the last one inside it. An oversized record
-        is a stretch of its own, and so is what is left at the end of a file: a record in an open quote.
-        """
-        step, _, max_record_bytes = self._layout
+        step = self._layout.range_bytes
         ranges = self._parts.where("readable AND size > 0").selectExpr(
             "file_id", "part", "uri", "size", f"explode(sequence(0L, size - 1, {step}L)) AS start"
         )
-        counted = running(
-            _expand(self._shared_out(ranges), partial(byte_ranges.count_range, length=step), _COUNTS, ranges.columns),
-            ["file_id", "part"],
-            ["start"],
-            quotes_before=sum_before("quotes"),
-            lines_before=sum_before("lines"),
-        )
-        both = counted.selectExpr(
-            "*", "stack(2, FALSE, plain, TRUE, IF(quotes_before % 2 = 0, outside, inside)) AS (quoted, ends)"
-        )
-
-        def boundary(which: str) -> str:
-            place = f"struct(ends.{which}.byte, lines_before + ends.{which}.line AS line)"
-            return f"IF(ends.{which} IS NULL, NULL, {place})"
-
-        bounded = running(
-            both,
-            ["file_id", "part", "quoted"],
-            ["start"],
-            previous=last_before(boundary("last")),
-            records_before=sum_before("ends.records"),
-        ).selectExpr(
-            "*",
-            "coalesce(previous, struct(0L AS byte, 0L AS line)) AS opening",
-            f"bigint(coalesce(ends.first.byte - opening.byte > {max_record_bytes}, FALSE)) AS long_ones",
-            f"IF(long_ones = 1, {boundary('first')}, opening) AS resuming",
-            f"coalesce({boundary('last')}, opening) AS closing",
-            "IF(end = size, struct(size AS byte, lines_before + lines AS line), closing) AS ending",
-        )
-        stretches = bounded.selectExpr(
-            "*",
-            """stack(3,
-                opening, resuming, long_ones, records_before, TRUE, FALSE,
-                resuming, closing, ends.records - long_ones, records_before + long_ones, FALSE, FALSE,
-                closing, ending, 1L, records_before + ends.records, FALSE, TRUE
-            ) AS (low, high, records, earlier_records, oversized, in_open_quote)""",
-        )
-        return stage(
-            stretches.where("low.byte < high.byte").selectExpr(
-                "file_id",
-                "uri",
-                "quoted",
-                "low.byte AS start",
-                "high.byte AS end",
-                "ends.first.byte AS first_end",
-                f"part * {LINES_PER_PART} + low.line + 1 AS first_line",
-                f"part * {LINES_PER_PART} + high.line AS last_line",
-                "records",
-                "earlier_records = 0 AND records > 0 AS has_header",
-                "oversized",
-                "in_open_quote",
-            )
-        )
+        count = partial(byte_ranges.count_range, length=step)
+        counts = _expand(self._shared_out(ranges), count, _COUNTS, keep=ranges.columns)
+        return stage(find_stretches(counts, self._layout.max_record_bytes))
 
 
 def _expand(

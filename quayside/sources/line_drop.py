@@ -1,28 +1,20 @@
 """Files that are stored as a table of lines, in any order.
 
-In the quoted dialect a line ends its record unless an odd number of quotes has been seen so far. Finding that
-out needs neither a sort nor a shuffle of the lines. They are summed up in blocks of 64 line numbers, one bit per
-line, and only these summaries are put in order. Each line then looks up its block. Records of one line stay
-where they are, and only the lines of longer records move.
+Only headers and the lines of longer records are ever put together; see ``line_blocks``. All other lines are read
+where they lie as long as the index of the files can be broadcast, and are shuffled evenly once it cannot.
 """
 
-import codecs
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from quayside.functions import paths
-from quayside.functions.dialects import QUOTE
-from quayside.functions.sql import aggregate, first_true, one_of
-from quayside.functions.text import UTF8_MARK, is_utf8, joined_in_order, occurrences
-from quayside.runtime.joins import lookup
+from quayside.functions.sql import aggregate, one_of
+from quayside.functions.text import is_utf8, joined_in_order
+from quayside.runtime.joins import fan_out, lookup
 from quayside.runtime.staging import is_small, spread, stage
-from quayside.runtime.windows import last_before, min_before, next_after, running, sum_before
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
-
-_EMPTY_LINES = (b"", b"\n", b"\r\n")
-_BLOCK = "shiftright(line_no, 6) AS block"
-_PLACE = "int(line_no & 63)"
+from quayside.sources.line_blocks import EMPTY_LINES, index_blocks, place_lines
 
 
 class LineDrop(Drop):
@@ -51,7 +43,7 @@ class LineDrop(Drop):
         return LineDrop(entries, self._all_lines, self._max_record_bytes)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        records = lookup(self._all_records, readings, "file_id")
+        records = fan_out(self._all_records, readings, "file_id")
         return spread(records.where(f"with_quoting IS NULL OR with_quoting = {quoted}"), "file_id", "line_no")
 
     def _headers(self) -> DataFrame:
@@ -66,88 +58,11 @@ class LineDrop(Drop):
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """The blocks that start or end a file, hold its header, or are touched by a record of several lines."""
-        # A flip is a line with an odd number of quotes: it opens a record of several lines, or closes one.
-        bit_sets = {
-            "filled": f"NOT {one_of('line_bytes', _EMPTY_LINES)}",
-            "bare_marks": one_of("line_bytes", [codecs.BOM_UTF8 + line for line in _EMPTY_LINES]),
-            "flips": f"{occurrences('string(line_bytes)', QUOTE)} % 2 = 1",
-        }
-        blocks = aggregate(
-            self._lines,
-            ["file_id", _BLOCK],
-            "min(line_no) AS line_no",
-            "sum(octet_length(line_bytes)) AS bytes",
-            *(f"bit_or(IF({test}, shiftleft(1L, {_PLACE}), 0L)) AS {name}" for name, test in bit_sets.items()),
-        )
-        blocks = running(
-            blocks,
-            ["file_id"],
-            ["block"],
-            blocks_before=sum_before("1"),
-            bytes_before=sum_before("bytes"),
-            flips_before=sum_before("bit_count(flips)"),
-            flip_before=last_before(_highest_line("flips")),
-        ).selectExpr(
-            "*",
-            "bytes_before + bytes AS bytes_through",
-            "flips_before % 2 = 1 AS starts_open",
-            "(flips_before + bit_count(flips)) % 2 = 1 AS ends_open",
-            f"coalesce({_highest_line('flips')}, flip_before) AS last_flip",
-            f"IF(blocks_before = 0, filled & ~(bare_marks & shiftleft(1L, {_PLACE})), filled) AS texts",
-            f"{_lowest_line('texts')} AS first_text",
-            f"bit_count(texts & ~({_odd_below('flips')} ^ IF(starts_open, -1L, 0L))) AS records",
-        )
-        blocks = running(
-            blocks,
-            ["file_id"],
-            ["block"],
-            earlier_text=min_before("first_text"),
-            records_before=sum_before("records"),
-            texts_before=sum_before("bit_count(texts)"),
-            opened_at=last_before("IF(flips != 0, bytes_through, NULL)"),
-            closes_at=next_after("IF(flips != 0, bytes_before, NULL)"),
-            next_block=next_after("block"),
-        )
-        limit = self._max_record_bytes
-        notable = "blocks_before = 0 OR next_block IS NULL OR earlier_text IS NULL OR starts_open OR flips != 0"
-        return stage(
-            blocks.where(notable).selectExpr(
-                "file_id",
-                "block",
-                "flips",
-                "starts_open",
-                "flip_before",
-                "IF(blocks_before = 0, line_no, NULL) AS first_line",
-                "coalesce(earlier_text, first_text) AS header_line",
-                "IF(ends_open AND closes_at IS NULL, last_flip, NULL) AS unclosed_from",
-                f"IF(starts_open AND bytes_before - opened_at > {limit}, flip_before, NULL) AS oversized_entering",
-                f"IF(ends_open AND closes_at - IF(flips != 0, bytes_through, opened_at) > {limit}, last_flip, NULL)"
-                " AS oversized_leaving",
-                "IF(next_block IS NULL, bytes_through, NULL) AS size_bytes",
-                "IF(next_block IS NULL, records_before + records, NULL) AS quoted_records",
-                "IF(next_block IS NULL, texts_before + bit_count(texts), NULL) AS unquoted_records",
-            )
-        )
+        return stage(index_blocks(self._lines, self._max_record_bytes))
 
     @cached_property
     def _placed_lines(self) -> DataFrame:
-        """Each line with ``record_line``: where its quoted record starts, if that is unclosed or has more lines."""
-        # A block has at most 64 lines, so this join cannot be skewed. Spark broadcasts the blocks if they are few.
-        joined = self._lines.selectExpr("*", _BLOCK).join(self._blocks, ["file_id", "block"], "left")
-        earlier_flips = f"(flips & ~shiftleft(-1L, {_PLACE}))"
-        continues = f"starts_open != (bit_count({earlier_flips}) % 2 = 1)"
-        opened = f"coalesce({_highest_line(earlier_flips)}, flip_before)"
-        marked = f"line_no = first_line AND startswith(line_bytes, {UTF8_MARK})"
-        placed = joined.selectExpr(
-            "file_id",
-            "line_no",
-            f"IF({marked}, substring(line_bytes, 4), line_bytes) AS content",
-            f"{first_true({continues: opened, f'getbit(flips, {_PLACE}) = 1': 'line_no'})} AS record_line",
-            "header_line",
-            "coalesce(line_no >= unclosed_from, FALSE) AS in_open_quote",
-            "coalesce(record_line IN (oversized_entering, oversized_leaving) AND NOT in_open_quote, FALSE) AS oversized",
-        )
+        placed = place_lines(self._lines, self._blocks)
         # If the lines had to be shuffled to meet their blocks, do so only once.
         return placed if is_small(self._blocks) else stage(placed)
 
@@ -180,7 +95,7 @@ class LineDrop(Drop):
     @cached_property
     def _all_records(self) -> DataFrame:
         """The records of all dialects. with_quoting is null for one that is the same with and without."""
-        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', _EMPTY_LINES)}"
+        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', EMPTY_LINES)}"
         single_lines = self._placed_lines.where(is_data).selectExpr(
             "file_id",
             "line_no",
@@ -193,16 +108,3 @@ class LineDrop(Drop):
             "IF(record_line IS NULL, NULL, FALSE) AS with_quoting",
         )
         return single_lines.unionByName(self._set_apart)
-
-
-def _highest_line(bits: str) -> str:
-    return f"IF({bits} = 0, NULL, block * 64 + (length(bin({bits})) - 1))"
-
-
-def _lowest_line(bits: str) -> str:
-    return f"IF({bits} = 0, NULL, block * 64 + (instr(reverse(bin({bits})), '1') - 1))"
-
-
-def _odd_below(bits: str) -> str:
-    """A bit for every place that has an odd number of set bits below it."""
-    return f"aggregate(array(1, 2, 4, 8, 16, 32), shiftleft({bits}, 1), (sums, step) -> sums ^ shiftleft(sums, step))"

@@ -17,7 +17,12 @@ from quayside.streaming.batches import each_batch
 
 
 def land_arrivals(
-    arrivals: DataFrame, lines: Callable[[], DataFrame], feed: Feed, table: StoredTable, rejected: StoredTable, checkpoint_dir: str
+    arrivals: DataFrame,
+    lines: Callable[[], DataFrame],
+    feed: Feed,
+    table: StoredTable,
+    rejected: StoredTable,
+    checkpoint_dir: str,
 ) -> DataStreamWriter:
     """Append each loadable file of the feed with its _source_file and line_no, and record the others as rejected.
 

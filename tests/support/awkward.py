@@ -118,6 +118,7 @@ def _manifests(dice: random.Random, files: Files) -> dict[str, list[dict]]:
         for place, (path, feed) in enumerate(dice.sample(sources, len(sources))):
             spellings = [path, path and path.removeprefix("/in/"), path and path.replace("/", "\\")]
             own_table = path and f"Año {path.rpartition('/')[2]}"
+            tables = [feed or own_table] * 9 + [f" {feed} ", "odd", "shared", " ", None]
             tasks.append(
                 {
                     "task_id": 1000 - len(tasks),
@@ -125,7 +126,7 @@ def _manifests(dice: random.Random, files: Files) -> dict[str, list[dict]]:
                     "task_seq": 3 * place - 5,
                     "file_path": dice.choice(spellings) if place != 9 else tasks[-1]["file_path"],
                     "file_encoding": dice.choice([None, "utf8", "utf8", "Latin1", "ISO-8859-1"]),
-                    "table_destination": dice.choice([feed or own_table] * 9 + [f" {feed} ", "odd", "shared", " ", None]),
+                    "table_destination": dice.choice(tables),
                     "schema_name": dice.choice(["public"] * 5 + [None, "Copia", "copia"]),
                     "field_delimiter": dice.choice([delimiters.get(feed)] * 9 + [None, ";;"]),
                     "crear_tabla_si_no_existe": dice.choice([None, True, False]),

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from functools import cache
+from itertools import product
 from types import SimpleNamespace
 
 import yaml
@@ -34,7 +35,8 @@ def manifest_parse(site: Site):
         for place, task in enumerate(document["task"], 1):
             own = [first(key, str, task) for key in ("name", "file", "encoding", "table_destination")]
             options = [first(key, type(BUILT_IN[key]), task, document.get("_defaults"), BUILT_IN) for key in BUILT_IN]
-            yield draft.draft_id, place, *(["ok", *own, *options] if isinstance(task, dict) else ["bad_task"] + [None] * 9)
+            values = ["ok", *own, *options] if isinstance(task, dict) else ["bad_task"] + [None] * 9
+            yield draft.draft_id, place, *values
 
 
 def _resolved(site: Site, task, manifest) -> SimpleNamespace:
@@ -60,6 +62,7 @@ def _resolved(site: Site, task, manifest) -> SimpleNamespace:
         target=(schema, (task.table_destination or "").strip(" ")),
         delimiter=delimiter,
         dialect=dialect,
+        encoding=encoding,
         may_create=option("crear_tabla_si_no_existe", True),
         truncates=option("truncate_before_load", False),
         active=option("active", True),
@@ -136,7 +139,7 @@ def run_all(site: Site) -> SimpleNamespace:
                 contents[task.target].clear()
             contents[task.target] += [(task, record) for record in task.data]
             task.rows = len(task.data)
-    runs = {manifest.execution_id: [task for task in tasks if task.manifest is manifest] for manifest in manifests.values()}
+    runs = {run.execution_id: [task for task in tasks if task.manifest is run] for run in manifests.values()}
     return SimpleNamespace(tasks=tasks, runs=runs, tables=tables, contents=contents)
 
 
@@ -189,6 +192,20 @@ def preflight_report(site: Site):
     return [(task.id, *task.target, task.status, task.creates) for task in run_all(site).tasks]
 
 
+def task_repair_suggestions(site: Site):
+    done = run_all(site)
+    for task in done.tasks:
+        if task.outcome not in ("column_count", "bad_data"):
+            continue
+        types = [data_type for _, data_type in done.tables[task.target]]
+        trials = product(";,|\t", ("utf8", "latin1"))
+        for trial in sorted(trials, key=lambda trial: len(set(trial) - {task.delimiter, task.encoding})):
+            header, *data = task.entry.read(trial[0], task.dialect, trial[1])
+            if data and len(header.fields) == len(types) and not any(fault(record, types) for record in data):
+                yield task.id, task.manifest.execution_id, task.outcome, *trial, len(data)
+                break
+
+
 def create_missing_tables(site: Site):
     done = run_all(site)
     creators = (task for task in done.tasks if task.creates)
@@ -205,8 +222,8 @@ def manifest_load_tasks(site: Site):
 
 
 def manifest_load_rows(site: Site):
-    contents = run_all(site).contents
-    return [(*target, task.id, record.line_no, record.fields) for target in contents for task, record in contents[target]]
+    for target, held in run_all(site).contents.items():
+        yield from ((*target, task.id, record.line_no, record.fields) for task, record in held)
 
 
 def manifest_run(site: Site):

@@ -31,7 +31,8 @@ EXACT_JOBS = [
     jobs.failure_streaks,
     jobs.load_volume_anomalies,
 ]
-SUCCESSES = f"FROM ({reference_sql('audit', 'audit_log_scan')}) WHERE evento = 'file_success' AND table_name IS NOT NULL"
+EVENTS = reference_sql("audit", "audit_log_scan")
+SUCCESSES = f"FROM ({EVENTS}) WHERE evento = 'file_success' AND table_name IS NOT NULL"
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
@@ -57,8 +58,9 @@ def test_only_strict_json_objects_are_events(spark):
         head.replace("evento", "\\u0065vento") + "}",
     ]
     others = [head + ending for ending in ("", "}}", "} x", "}{}", ",}", ', "a": NaN}', ', "a": 01}', ', "a": "\t"}')]
-    others += [f"[{head}}}]", f"﻿{head}}}", head.replace('"', "'") + "}", head.replace('"x"', "5") + "}", "{}"]
-    others += [head.replace("T10:00:00", time) + "}" for time in (" 10:00:00", "T24:00:00", "T10:00:00Z", "T10:00:00.1234567")]
+    others += [f"[{head}}}]", f"\ufeff{head}}}", head.replace('"', "'") + "}", head.replace('"x"', "5") + "}", "{}"]
+    times = (" 10:00:00", "T24:00:00", "T10:00:00Z", "T10:00:00.1234567")
+    others += [head.replace("T10:00:00", time) + "}" for time in times]
     lines = frame(spark, "text string, line_text string", [(text, text) for text in events + others])
     assert_rows(audit_log.parse_events(lines, ["file"]).select("text", "file"), [(text, None) for text in events])
 
@@ -98,7 +100,7 @@ def test_the_run_history_updates_known_runs_and_keeps_those_whose_logs_are_gone(
 def test_the_latest_log_is_exported_as_json(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", audit_lines=[log_line(1, "file_error", error="vacío")])
     jobs.latest_log_report(spark, data_dir, out.path)
-    (line,) = spark.read.text(StoredTable(out / "latest_log_report").data_folders()).collect()
+    (line,) = spark.read.text(StoredTable(out / "latest_log_report").data_paths()).collect()
     assert json.loads(line.value)["error"] == "vacío"
 
 

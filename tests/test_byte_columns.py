@@ -21,7 +21,8 @@ def test_a_batch_gives_the_plain_values_or_nothing_if_a_record_is_bad(dialect, e
         records = read_records(list(enumerate(lines)), ";", dialect, encoding)
         if not records or (dialect == "quoted" and records[-1].unclosed):
             continue
-        spans = [1 + sum((value or "").count("\n") for value in record.fields) * (dialect == "quoted") for record in records]
+        breaks = [sum((value or "").count("\n") for value in record.fields) for record in records]
+        spans = [1 + count if dialect == "quoted" else 1 for count in breaks]
         contents = [b"".join(lines[record.line_no : record.line_no + span]) for record, span in zip(records, spans)]
         width = len(records[0].fields) or 1
 
@@ -30,6 +31,7 @@ def test_a_batch_gives_the_plain_values_or_nothing_if_a_record_is_bad(dialect, e
         if any(fault(record, ["varchar(4)"] * width) for record in records):
             assert columns is None
         else:
-            assert [list(row) for row in zip(*(column.to_pylist() for column in columns))] == [r.fields for r in records]
+            rows = zip(*(column.to_pylist() for column in columns))
+            assert list(map(list, rows)) == [record.fields for record in records]
             sound += 1
     assert sound > 1000

@@ -16,7 +16,7 @@ from quayside.functions import dialects
 from quayside.operators.loading import validation
 from quayside.plans.manifests.jobs import scan_folder
 from quayside.sinks.delimited import write_delimited
-from quayside.sources.folder_drop import LINES_PER_PART
+from quayside.sources.stretches import LINES_PER_PART
 from tests.support.building import Files, frame
 from tests.support.compare import assert_rows
 from tests.support.plain_reading import cut_lines, read_records
@@ -63,9 +63,9 @@ def assert_reads_plainly(drop, contents, step=1):
     assert_rows(
         drop.records(readings).selectExpr(*reading, "line_no", dialects.fields(), *flags),
         [
-            (*key, record.line_no, record.fields, index == 0, record.unclosed, record.undecodable and not record.unclosed)
+            (*key, each.line_no, each.fields, index == 0, each.unclosed, each.undecodable and not each.unclosed)
             for key, records in expected.items()
-            for index, record in enumerate(records)
+            for index, each in enumerate(records)
         ],
     )
     headers = drop.with_headers(readings).select(*reading, "header")
@@ -117,7 +117,8 @@ def test_a_folder_of_parts_is_one_source(spark, tmp_path):
     source.mkdir()
     for name, content in {"a.csv": "", "b.csv": "x;y\n1;2\n", "c.TXT": "x;y\n3;4\n5;6", "_SUCCESS": "done"}.items():
         (source / name).write_text(content)
-    drop = FolderDrop.of_paths(frame(spark, "file_path string", [(str(source),), (str(tmp_path),), ("/no/such",), (None,)]))
+    paths = [str(source), str(tmp_path), "/no/such", None]
+    drop = FolderDrop.of_paths(frame(spark, "file_path string", zip(paths)))
 
     assert_rows(drop.entries.select("file_path", "is_directory"), [(str(source), False), (str(tmp_path), True)])
     assert_rows(drop.outlines().where("size_bytes > 0").drop("file_id"), [(19, 4, 4, False)])
@@ -135,7 +136,8 @@ def test_scanning_a_folder_reaches_nested_and_hidden_files(spark, tmp_path):
     assert_rows(scanned, [(str(path), 2, [None, ""], False), (str(path), 3, ["x\ty"], True)])
 
 
-VALUES = st.none() | st.text(st.sampled_from(';,"\\\r\n #\0﻿N') | st.characters(exclude_categories=["Cs"]), max_size=6)
+CHARACTERS = st.sampled_from(';,"\\\r\n #\0\ufeffN') | st.characters(exclude_categories=["Cs"])
+VALUES = st.none() | st.text(CHARACTERS, max_size=6)
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))

@@ -58,7 +58,7 @@ def test_utf16_survives_cuts_inside_characters_and_pairs(spark, chunk_bytes):
 
 def test_only_the_sample_decides_the_encoding_wherever_it_ends(spark):
     dice = random.Random(4)
-    pieces = [b"a", b"bc", b"\n", b"\n", *(sign.encode() for sign in "ñ€😀﻿"), b"\xe0", b"\xed\xa0", b"\xff\xfe"]
+    pieces = [b"a", b"bc", b"\n", b"\n", *(sign.encode() for sign in "ñ€😀\ufeff"), b"\xe0", b"\xed\xa0", b"\xff\xfe"]
     contents = [b"".join(dice.choices(pieces, k=dice.randrange(1, 9))) for _ in range(600)]
     expected = [(number, *plain_files.encoding_label(content, 6)) for number, content in enumerate(contents, 1)]
     assert_rows(encodings.detect_encodings(files_of(contents).drop(spark), sample_bytes=6), expected)
@@ -75,12 +75,15 @@ def test_the_guessed_code_page_gives_back_the_text(spark):
     }
     texts = [(f"id;texto\n1;{text}\n", page) for text, pages in samples.items() for page in pages]
     contents = [text.encode(page) for text, page in texts]
-    others = [random.Random(1).randbytes(500).replace(b"\xff", b""), "ñ".encode(), "ñ".encode("utf-16")]
-    *guesses, junk = sorted(code_pages.guess_code_pages(files_of(contents + others).drop(spark)).collect())
+    junk = random.Random(1).randbytes(500).replace(b"\xff", b"")
+    others = [junk, "año señal más".encode() + b"\xc3", "ñ".encode(), "ñ".encode("utf-16")]
+    *guesses, binary, damaged = sorted(code_pages.guess_code_pages(files_of(contents + others).drop(spark)).collect())
 
-    assert [content.decode(guess.code_page) for content, guess in zip(contents, guesses, strict=True)] == [t for t, _ in texts]
+    decoded = [content.decode(guess.code_page) for content, guess in zip(contents, guesses, strict=True)]
+    assert decoded == [text for text, _ in texts]
     assert all(0.5 < guess.confidence <= 1 for guess in guesses)
-    assert (junk.code_page, junk.confidence) == (None, 0)
+    assert guesses[0].code_page == "windows-1252"
+    assert [(each.content, each.code_page) for each in (binary, damaged)] == [("binary", None), ("damaged_utf8", None)]
 
 
 def test_held_out_files_get_their_true_feed(spark, sample_dir):
@@ -89,7 +92,8 @@ def test_held_out_files_get_their_true_feed(spark, sample_dir):
     trained = Counter(file.feed for file in examples if file.modified_at <= cutoff)
     suggestions = rows_of(jobs.file_feed_suggestion(spark, sample_dir))
 
-    assert sorted(row[:2] for row in suggestions) == sorted((f.file_id, f.feed) for f in examples if f.modified_at > cutoff)
+    held_out = [(file.file_id, file.feed) for file in examples if file.modified_at > cutoff]
+    assert sorted(row[:2] for row in suggestions) == sorted(held_out)
     hits = [feed == suggested for _, feed, suggested in suggestions if trained[feed] >= 5]
     assert sum(hits) >= 0.9 * len(hits)
 

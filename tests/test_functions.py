@@ -33,7 +33,8 @@ def test_text_fits_and_converts_strictly(spark, data_type):
         f"IF(fits, {types.convert('text', data_type)}, NULL)",
     )
     fitting = [(text, plain_reading.fits(text, data_type)) for text in texts]
-    assert_rows(judged, [(text, ok, ok, plain_reading.convert(text, data_type) if ok else None) for text, ok in fitting])
+    expected = [(text, ok, ok, plain_reading.convert(text, data_type) if ok else None) for text, ok in fitting]
+    assert_rows(judged, expected)
 
 
 def test_parts_of_paths(spark):
@@ -66,4 +67,5 @@ def test_time_arithmetic_ignores_summer_time(spark):
 
 def test_fingerprints_tell_nulls_and_boundaries_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b"), (None, None), ("", "")]
-    assert frame(spark, "x string, y string", rows * 2).selectExpr(fingerprint(["x", "y"])).distinct().count() == len(rows)
+    prints = frame(spark, "x string, y string", rows * 2).selectExpr(fingerprint(["x", "y"]))
+    assert prints.distinct().count() == len(rows)

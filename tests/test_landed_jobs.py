@@ -99,7 +99,8 @@ def test_estimated_cardinalities_are_within_five_percent(spark, either_dir):
             unnest([coalesce(strftime(load_timestamp, '%Y-%m'), 'unknown'), 'all']) AS periods(period)
         GROUP BY ALL
     """
-    found, expected = sorted(rows_of(jobs.approx_column_cardinality(spark, either_dir))), sorted(sql_rows(exact, either_dir))
+    found = sorted(rows_of(jobs.approx_column_cardinality(spark, either_dir)))
+    expected = sorted(sql_rows(exact, either_dir))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     for (*_, estimate), (*_, distinct) in zip(found, expected):
         assert abs(estimate - distinct) <= 0.05 * distinct
@@ -123,7 +124,8 @@ def test_near_keys_of_members_equal_a_search_of_all_sets(spark, sample_dir):
 
 def test_near_keys_treat_null_as_a_value_and_ignore_repeats(spark):
     dice = random.Random(2)
-    rows = [(str(n), [None, "", " "][n % 3], str(n % 5), str(n % 7), str(n // 3), dice.choice("ab")) for n in range(100)]
+    blanks = [None, "", " "]
+    rows = [(str(n), blanks[n % 3], str(n % 5), str(n % 7), str(n // 3), dice.choice("ab")) for n in range(100)]
     rows[0] = ("1", *rows[0][1:])
     landed = frame(spark, "a string, b string, c string, d string, e string, f string", rows + rows[:30])
     assert_rows(keys.near_keys(landed), plain_near_keys(rows, "abcdef"))
@@ -131,7 +133,12 @@ def test_near_keys_treat_null_as_a_value_and_ignore_repeats(spark):
 
 def test_suggested_rules_describe_the_sound_rows_and_catch_the_dirt(spark, tmp_path):
     sound = [
-        {"ride_id": str(n), "office_code": f"OF-{n % 90:03}", "payment_type": ["card", "cash"][n % 2], "fare": f"{n % 20}.50"}
+        {
+            "ride_id": str(n),
+            "office_code": f"OF-{n % 90:03}",
+            "payment_type": ["card", "cash"][n % 2],
+            "fare": f"{n % 20}.50",
+        }
         for n in range(400)
     ]
     dirt = {"ride_id": "x", "office_code": "N/A", "payment_type": "CARD", "fare": "-900", "remark": "rare"}
@@ -142,7 +149,7 @@ def test_suggested_rules_describe_the_sound_rows_and_catch_the_dirt(spark, tmp_p
     assert rules["ride_id", "type"].data_type == "bigint"
     assert rules["office_code", "like"].like_pattern == "OF-___"
     assert rules["payment_type", "allowed"].allowed_values == ["card", "cash"]
-    assert rules["fare", "range"].min_value == 0
+    assert (rules["fare", "range"].min_value, rules["ride_id", "range"].max_value) == (0, None)
     caught = [("ride_id", "required"), ("ride_id", "type"), ("office_code", "like"), ("fare", "range")]
     assert [rules[key].violations for key in caught] == [1] * 4
     assert ("ride_id", "unique") in rules

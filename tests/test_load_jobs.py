@@ -109,7 +109,8 @@ def test_merging_again_changes_nothing_and_unkeyed_rows_go_aside(check, awkward_
     check(jobs.upsert_load)
     site = site_of(awkward_dir)
     candidates = plain_loads.stored(site, "members") + site.delivered("members")
-    assert_rows(stored(out, "unkeyed_members").drop("origin"), [row for row in candidates if not (row[0] or "").strip(" ")])
+    unkeyed = [row for row in candidates if not (row[0] or "").strip(" ")]
+    assert_rows(stored(out, "unkeyed_members").drop("origin"), unkeyed)
 
 
 def test_loading_by_name_reports_missing_and_unknown_columns(check, out):

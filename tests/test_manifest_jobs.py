@@ -10,12 +10,18 @@ from quayside.plans.audit.jobs import scan_log_folder
 from quayside.plans.manifests import jobs
 from quayside.plans.reference_sql import reference_sql
 from tests.support import plain_manifests
-from tests.support.building import write_tables
+from tests.support.building import NOON, Files, write_tables
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.plain_reading import convert
 from tests.support.plain_site import site_of
 
-SQL_JOBS = [jobs.manifest_resolve, jobs.manifest_summary, jobs.manifest_distinct_sources, jobs.manifest_overwritten_tasks]
+SQL_JOBS = [
+    jobs.manifest_resolve,
+    jobs.manifest_summary,
+    jobs.manifest_distinct_sources,
+    jobs.manifest_overwritten_tasks,
+    jobs.unclaimed_files,
+]
 FILE_JOBS = [
     jobs.manifest_parse,
     jobs.source_path_check,
@@ -25,6 +31,7 @@ FILE_JOBS = [
     jobs.scan_raw,
     jobs.scan_backslash,
     jobs.preflight_report,
+    jobs.task_repair_suggestions,
     jobs.manifest_load_rows,
     jobs.column_catalog,
     jobs.catalog_summary,
@@ -47,7 +54,7 @@ def assert_tables_hold_the_plain_result(out, data_dir):
 
 def exported_rows(export: StoredTable) -> list[dict]:
     rows = []
-    for folder in export.data_folders():
+    for folder in export.data_paths():
         for part in Path(folder).glob("*.csv"):
             with part.open(newline="", encoding="utf-8") as text:
                 rows += csv.DictReader(text)
@@ -64,6 +71,23 @@ def test_a_job_equals_its_brute_force_version(spark, awkward_dir, job):
     assert_rows(job(spark, awkward_dir), expected(job, awkward_dir))
 
 
+def test_an_unclaimed_file_comes_with_its_reason(spark, tmp_path):
+    files = Files()
+    for name in ("wanted.csv", "paused.csv", "loaded.csv", "changed.csv", "forgotten.csv", "notes.dat"):
+        files.add(f"/in/{name}", b"")
+    tasks = [("/in/wanted.csv", True), ("/in/wanted.csv", False), ("/in/paused.csv", False)]
+    loads = {"/in/loaded.csv": NOON, "/in/changed.csv": NOON.replace(hour=1)}
+    data_dir = write_tables(
+        tmp_path,
+        **files.tables(),
+        manifests=[{"manifest_id": 1}],
+        load_tasks=[{"manifest_id": 1, "file_path": path, "active": active} for path, active in tasks],
+        load_log=[{"source_file": path, "load_timestamp": time} for path, time in loads.items()],
+    )
+    found = jobs.unclaimed_files(spark, data_dir).select("file_id", "size_bytes", "reason")
+    assert_rows(found, [(2, 0, "only_inactive_tasks"), (4, 0, "changed_since_load"), (5, 0, "never_listed")])
+
+
 def test_a_run_fills_tables_catalogs_and_log(spark, sample_dir, out):
     assert_rows(jobs.manifest_run(spark, sample_dir, out.path), expected(jobs.manifest_run, sample_dir))
     assert_tables_hold_the_plain_result(out, sample_dir)
@@ -93,7 +117,7 @@ def test_creating_tables_twice_leaves_them_as_they_are(spark, awkward_dir, out):
     assert notes[0] == notes[1] != []
 
 
-def test_a_load_that_stopped_between_its_writes_and_its_journal_is_finished_exactly(spark, awkward_dir, out, monkeypatch):
+def test_a_load_that_stopped_amid_its_writes_is_finished_exactly(spark, awkward_dir, out, monkeypatch):
     append = StoredTable.append
 
     def fail_for_some_tables(table, *arguments):

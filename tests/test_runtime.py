@@ -10,7 +10,7 @@ import pytest
 from quayside.operators.components import connected_components
 from quayside.operators.quantiles import medians
 from quayside.runtime import windows
-from quayside.runtime.joins import lookup
+from quayside.runtime.joins import fan_out, lookup
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import is_small, stage, staging_scope
 from quayside.runtime.storage import shared_folder
@@ -31,6 +31,10 @@ def skewed_rows() -> list[tuple]:
     return [(key, 7 * place, dice.randrange(100) if dice.random() < 0.1 else None) for place, key in enumerate(keys)]
 
 
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+
+
 def test_running_values_equal_a_plain_scan(spark, any_size):
     rows = skewed_rows()
     found = windows.running(
@@ -63,11 +67,19 @@ def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
 def test_a_hot_key_is_shared_among_tasks(spark, nothing_is_small):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, id, -1L) AS key", "id")
     joined = lookup(rows, spark.range(-1, 6000).selectExpr("int(id) AS key"), "key")
-    loads = [count for _, count in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    loads = rows_per_task(joined)
     assert sum(loads) == 6000
     assert max(loads) < 2000
 
 
+def test_a_key_with_very_many_partners_is_shared_among_tasks(spark):
+    lines = spark.range(2_000_000, numPartitions=1).where("id < 1000").selectExpr("id DIV 10 AS file", "id AS line")
+    tasks = spark.range(1100).selectExpr("IF(id < 100, id, 7) AS file", "id AS task")
+    joined = fan_out(lines, tasks, "file")
+    assert_rows(joined, rows_of(lines.join(tasks, "file")))
+    assert max(rows_per_task(joined)) < 11_000 / 4
+
+
 def test_medians_are_exact(spark, any_size):
     rows = skewed_rows()
     found = medians(frame(spark, "key string, place int, value int", rows), ["key"], "place % 101", "middle")

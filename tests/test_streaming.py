@@ -96,6 +96,7 @@ def test_a_load_that_spans_batches_is_counted_whole(spark, stream, table):
     rule = {"table_name": "rides", "column_name": "fare", "severity": "error"}
     kinds = [rule | {"rule_id": 1, "kind": "required"}, rule | {"rule_id": 2, "kind": "unique"}]
     rules = local_frame(spark, kinds, SCHEMAS["quality_rules"])
-    waves = [[{"load_id": 1, "fare": " "}, {"fare": "2"}, {"load_id": 2, "fare": "2"}], [{"load_id": 1, "fare": " "}, {}]]
-    stream("landed_rides", waves, lambda rows, checkpoint: monitors.track_quality(rows, "rides", rules, table, checkpoint))
+    blank = {"load_id": 1, "fare": " "}
+    waves = [[blank, {"fare": "2"}, {"load_id": 2, "fare": "2"}], [blank, {}]]
+    stream("landed_rides", waves, lambda rows, saved: monitors.track_quality(rows, "rides", rules, table, saved))
     assert_rows(table.read(), [(1, 1, 2, 2), (None, 1, 2, 1), (2, 1, 1, 0)])

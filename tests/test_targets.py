@@ -30,7 +30,7 @@ def table(request, spark, out):
     if request.param == "database":
         warehouse = request.getfixturevalue("database")
     else:
-        warehouse = FolderWarehouse(out) if request.param == "folder" else CatalogWarehouse(spark)
+        warehouse = FolderWarehouse(out / "año [1]") if request.param == "folder" else CatalogWarehouse(spark)
     return warehouse.table("", f"t_{uuid.uuid4().hex}")
 
 
@@ -48,8 +48,9 @@ def test_a_table_takes_rows_by_position_and_keeps_its_definition(spark, table):
     assert table.append(pairs(spark, OLD), Mark("job", 0)) == 0
     assert (table.position("job"), table.position("another")) == (0, None)
 
+    failing = "IF(first = '', second, raise_error('disk full'))"
     with pytest.raises(Exception, match="disk full"):
-        table.replace(pairs(spark, NEW).repartition(2).selectExpr("first", "IF(first = '', second, raise_error('disk full'))"))
+        table.replace(pairs(spark, NEW).repartition(2).selectExpr("first", failing))
     with pytest.raises(RowCountError):
         table.replace(pairs(spark, NEW), expected=3)
     assert_rows(table.read(), OLD)
@@ -77,7 +78,8 @@ def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, out):
     table.upsert(pairs(spark, [("a", "5"), (None, "6"), ("c", "7")]), ["first"])
     table.upsert(pairs(spark, [("a", "8")]), ["first"])
 
-    assert_rows(table.read(), [("a", "8"), ("b", "2"), (None, "6"), ("c", "7")])
+    for rows in (table.read(), spark.read.parquet(*table.data_paths())):
+        assert_rows(rows, [("a", "8"), ("b", "2"), (None, "6"), ("c", "7")])
     assert table.read().where("first = 'b'").selectExpr("input_file_name()").first() == untouched
 
 
@@ -87,7 +89,7 @@ def test_a_stored_table_ignores_uncommitted_output_and_refuses_other_types(spark
     with pytest.raises(ValueError, match="has columns of"):
         table.append(spark.range(1))
     assert_rows(StoredTable(out).seed(pairs(spark, NEW)).read(), OLD)
-    assert_rows(spark.read.parquet(*table.data_folders()), OLD)
+    assert table.unused_folders() == [f"{out.path}/data/batch-of-a-crashed-write"]
 
 
 def test_stored_tables_keep_similar_and_unsafe_names_apart(out):
