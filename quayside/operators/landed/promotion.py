@@ -9,6 +9,7 @@ from quayside.functions.types import convert
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
+from quayside.sinks.tables import StoredTable
 
 
 def with_lineage(landed: DataFrame, load_log: DataFrame, table_name: str) -> DataFrame:
@@ -37,3 +38,10 @@ def unfinished_loads(load_log: DataFrame, completions: DataFrame, table_name: st
     """The table's logged loads whose run has none of the process_complete events given."""
     finished = completions.select("execution_id").distinct()
     return lookup(load_log.where(f"table_name = {literal(table_name)}"), finished, "execution_id", "left_anti")
+
+
+def roll_back(table: StoredTable, loads: DataFrame, side_table: StoredTable) -> None:
+    """Move the loads' rows to a side table. They are saved by load first, so a crash neither loses nor doubles any."""
+    load_ids = loads.select("load_id")
+    side_table.upsert(lookup(table.read(), load_ids, "load_id", "left_semi"), ["load_id"])
+    table.delete(load_ids)

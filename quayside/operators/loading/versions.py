@@ -42,7 +42,7 @@ class Versioning:
 
     def merge(self, rows: DataFrame, table: StoredTable, mark: Mark | None = None) -> None:
         """Update and insert the rows into a keyed table."""
-        if table.columns() is None:
+        if table.is_empty():
             table.append(self.latest(rows), mark)
         elif not table.has_reached(mark):
             arrived = stage(self.latest(rows))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, literal
 from quayside.operators.manifests.tasks import FILE_NAMES
+from quayside.runtime.errors import error_text
 from quayside.runtime.frames import local_frame
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import numbered
@@ -57,7 +58,7 @@ def failure_lines(spark: SparkSession, execution_id: str, started_at: datetime,
     """The log of a run that crashed."""
     events = (
         (started_at, "process_start", {}),
-        (datetime.now(), "process_failed", {"error_type": type(error).__name__, "error": str(error)}),
+        (datetime.now(), "process_failed", {"error_type": type(error).__name__, "error": error_text(error)}),
     )
     lines = (
         {"timestamp": time.isoformat(), "evento": name, "detalles": {"execution_id": execution_id} | details}

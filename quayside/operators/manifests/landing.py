@@ -19,6 +19,7 @@ from quayside.operators.loading import validation
 from quayside.operators.manifests.preflight import definitions
 from quayside.operators.manifests.sources import READING
 from quayside.operators.manifests.tasks import TARGET, TASK_ORDER
+from quayside.runtime.errors import error_text
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
@@ -190,5 +191,4 @@ def _name(target: Row) -> tuple[str, str]:
 def _logged(failure: Exception, target: Row) -> str:
     """Whatever goes wrong with a table concerns that table alone, so it becomes its tasks' error text."""
     _log.error("could not change %s.%s", *_name(target), exc_info=failure)
-    message, _, _stack_trace = str(failure).strip().partition("\n\tat ")
-    return f"{type(failure).__name__}: {message}"
+    return f"{type(failure).__name__}: {error_text(failure)}"

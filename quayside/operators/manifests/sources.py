@@ -61,9 +61,11 @@ def readable(tasks: DataFrame, drop: Drop) -> DataFrame:
 
 def scan(drop: Drop, readings: DataFrame, key: str) -> DataFrame:
     """Per reading and data record: the reading's key, line_no, fields, and whether it is ragged."""
-    widths = drop.with_headers(readings.select(key, *READING)).selectExpr(key, *READING, "array_size(header) AS width")
-    records = drop.records(widths).where("NOT is_header")
-    return records.selectExpr(key, "line_no", f"{dialects.fields()} AS fields", "NOT size(fields) <=> width AS ragged")
+    headers = drop.with_headers(readings.select(key, *READING))
+    records = drop.records(headers.selectExpr(key, *READING, "coalesce(array_size(header), 0) AS width"))
+    return records.where("NOT is_header").selectExpr(
+        key, "line_no", f"{dialects.fields()} AS fields", "size(fields) != width AS ragged"
+    )
 
 
 def header_columns(drop: Drop, tasks: DataFrame) -> DataFrame:

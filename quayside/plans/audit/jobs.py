@@ -60,7 +60,8 @@ def event_run_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group logged errors into patterns, and show how many runs each has hit."""
-    return runs.error_patterns(_events(spark, data_dir, ["execution_id", "error", "message"]))
+    lines = audit_log.mentioning(Inputs(spark, data_dir)["audit_lines"], ["error", "message"])
+    return runs.error_patterns(audit_log.events(lines, ["execution_id", "error", "message"]))
 
 
 def file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

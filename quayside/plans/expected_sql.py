@@ -6,7 +6,7 @@ from importlib.resources import files
 _INCLUDE = re.compile(r"\{\{(?:(\w+)/)?(\w+)\}\}")
 
 
-def reference_sql(family: str, name: str) -> str:
+def expected_sql(family: str, name: str) -> str:
     """The SQL file ``name`` of a family of jobs, such as audit. ``{{name}}`` or ``{{family/name}}`` includes a file."""
     text = (files(__package__) / family / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda included: reference_sql(included[1] or family, included[2]), text)
+    return _INCLUDE.sub(lambda included: expected_sql(included[1] or family, included[2]), text)

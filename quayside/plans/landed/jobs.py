@@ -10,7 +10,6 @@ from quayside.functions.types import DECIMAL
 from quayside.operators.landed import keys, profiles, promotion, quality, reconciliation, rule_suggestions
 from quayside.operators.loading.delivery import Delivery
 from quayside.runtime.frames import union_all
-from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import stage
 from quayside.runtime.storage import Folder, output_folder
@@ -44,7 +43,7 @@ def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a real type for each landed column, from all its values."""
-    return profiles.infer_types(_value_counts(spark, data_dir))
+    return profiles.infer_types(profiles.cells(Inputs(spark, data_dir).landed_tables()))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +132,8 @@ def load_rollback(spark: SparkSession, data_dir: str, out_dir: str | None = None
             lambda: stage(promotion.unfinished_loads(inputs["load_log"], completions, RIDES.name)),
         ),
     )
-    load_ids = unfinished.select("load_id")
-    # The rows are put aside by load before they are removed, so a crash in between neither loses nor doubles any.
-    together(
-        spark,
-        (
-            lambda: StoredTable(out / "rolled_back_rides").upsert(
-                lookup(table.read(), load_ids, "load_id", "left_semi"), ["load_id"]
-            ),
-            lambda: StoredTable(out / "files_to_reload").replace(unfinished.select("source_file").distinct()),
-        ),
-    )
-    table.replace_keys(load_ids, table.read().limit(0))
+    promotion.roll_back(table, unfinished, side_table=StoredTable(out / "rolled_back_rides"))
+    StoredTable(out / "files_to_reload").replace(unfinished.select("source_file").distinct())
     return table.read()
 
 

@@ -186,7 +186,7 @@ def load_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_trail_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the audit events of every manifest's run to the log folder, and return them as read back."""
+    """Log the events that running each manifest gives, without writing any table, and return them as read back."""
     run = _run(Inputs(spark, data_dir))
     outcomes, _ = run.side_by_side(lambda: run.outcomes, lambda: run.catalog)
     return audit_trail.read_back(spark, run.log(outcomes, _records(spark, out_dir)))

@@ -7,12 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 8
+# The fewest and the most jobs at a time. In between, there is one per core.
+_CONCURRENT_JOBS = (8, 64)
 
 
 def together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the steps on a few threads that keep the caller's job group, and return their results in order."""
+    """Run the steps on threads that keep the caller's job group, and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    fewest, most = _CONCURRENT_JOBS
+    with ThreadPoolExecutor(min(max(spark.sparkContext.defaultParallelism, fewest), most)) as pool:
         started = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in started]

@@ -49,6 +49,8 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path}/{name} does not exist")
         stream = self._file_system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -67,7 +69,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
     def _child(self, name: str):
-        return self._location.suffix(f"/{name}")
+        return (self / name)._location
 
     @cached_property
     def _location(self):

@@ -79,6 +79,11 @@ class StoredTable(Target):
         commit = self._existing()
         return self._scan(commit, commit.paths).toDF(*(name for name, _ in commit.columns))
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, or doesn't exist."""
+        commit = self._latest()
+        return not (commit and commit.paths)
+
     def data_paths(self) -> list[str]:
         """Where the current rows lie, for readers other than this class."""
         return [(self._data / path).path for path in self._existing().paths]
@@ -95,12 +100,16 @@ class StoredTable(Target):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows in place of the stored ones that have the same keys."""
-        rows = rows if self._latest() is None else stage(rows)
+        rows = rows if self.is_empty() else stage(rows)
         self.replace_keys(rows.select(*keys), rows)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that have any of the keys."""
+        self.rewrite(keys, lambda stored: _matching(stored, keys, "left_anti"))
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
         """In one step, remove the rows that have any of the keys and add the given ones."""
-        if self._latest() is None:
+        if self.is_empty():
             self.append(rows, mark)
         else:
             self.rewrite(keys, lambda stored: _matching(stored, keys, "left_anti").union(rows), mark)

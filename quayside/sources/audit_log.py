@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions import dialects, paths
-from quayside.functions.sql import computed_once, identifier, literal, one_of
+from quayside.functions.sql import aggregate, computed_once, identifier, literal, one_of
 from quayside.functions.types import CONVERSIONS
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
 from quayside.sources.folder_drop import FolderDrop
+from quayside.sources.stretches import LINES_PER_PART
 
 LINE_KEY = ("log_path", "line_no")
 EVENT_ORDER = ("event_time", *LINE_KEY)
@@ -54,13 +55,14 @@ DETAILS = {
 _TYPES = DETAILS | {"event_no": "bigint", "task_seq": "bigint"}
 _KEYS = {"schema_name": ("schema",), "table_name": ("destination_table", "table", "tabla")}
 _TIME_FORM = rf"\A{CONVERSIONS['timestamp'].form.replace(' ', 'T')}(?:\.[0-9]{{1,6}})?\z"
+_SPARK_PART = r"\.json/part-([0-9]+)[^/]*\z"
 _JSON_SPACE = literal(" \t\r\n")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw')"
 
 
 def events(lines: DataFrame, details: Sequence[str] = tuple(DETAILS), named: Sequence[str] = ()) -> DataFrame:
     """log_path, line_no, event_time, evento and the given details, once per event. ``named`` selects events."""
-    wanted = _mentioning(lines.select(*LINE_KEY, "line_text"), named)
+    wanted = mentioning(lines.select(*LINE_KEY, "line_text"), named)
     if lines.isStreaming:
         return parse_events(wanted.dropDuplicates(LINE_KEY), details, named)
     return parse_events(spread(wanted, *LINE_KEY), details, named).distinct()
@@ -96,6 +98,13 @@ def parse_events(lines: DataFrame, details: Sequence[str], named: Sequence[str]
     return typed.where(f"event_time IS NOT NULL AND {one_of('evento', named) if named else 'evento IS NOT NULL'}")
 
 
+def mentioning(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spare the parser the lines that cannot hold any of the names, even spelled with escapes."""
+    if not names:
+        return lines
+    return lines.where(" OR ".join(f"contains(line_text, {literal(part)})" for part in (*names, "\\u")))
+
+
 def skipped_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
     """The non-blank lines that gave none of the events ``found``."""
     filled = lines.where("trim(line_text) != ''").select(*LINE_KEY).distinct()
@@ -103,31 +112,30 @@ def skipped_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """log_path, line_no and line_text of the logs below a folder. Spark's own bookkeeping files are passed over."""
-    below = f"substring(file_path, {len(str(folder).rstrip('/')) + 1})"
-    drop = FolderDrop.under(spark, folder).where(
-        f"{one_of('extension', ('.json', '.jsonl', '.txt'))} AND NOT {below} RLIKE '/[._]'"
+    """log_path, line_no and line_text of the .json and .jsonl logs below a folder.
+
+    A log that Spark wrote is itself a folder, and its parts count as one log.
+    """
+    part_no = f"bigint(nullif(regexp_extract(file_path, {literal(_SPARK_PART)}), ''))"
+    drop = FolderDrop.under(spark, folder).where(f"extension IN ('.json', '.jsonl') OR {part_no} IS NOT NULL")
+    logs = drop.files.selectExpr(
+        "file_id",
+        f"IF({part_no} IS NULL, file_path, {paths.folder('file_path')}) AS log_path",
+        f"coalesce({part_no}, 0) * {LINES_PER_PART} AS lines_before",
     )
     text = dialects.record_text("line_bytes", dialect="'raw'", encoding="'utf8'")
-    logs = drop.files.selectExpr("file_id", "file_path AS log_path")
-    return lookup(drop.lines(), logs, "file_id").selectExpr(*LINE_KEY, f"{text} AS line_text")
+    lines = lookup(drop.lines(), logs, "file_id")
+    return lines.selectExpr("log_path", "lines_before + line_no AS line_no", f"{text} AS line_text")
 
 
 def latest_logs(lines: DataFrame) -> DataFrame:
     """The lines of each folder's ``log_*.json`` with the greatest name."""
     named = lines.selectExpr("*", f"{paths.folder('log_path')} AS folder", f"{paths.base_name('log_path')} AS log_name")
     logs = named.where("startswith(log_name, 'log_') AND endswith(log_name, '.json')")
-    latest = logs.groupBy("folder").agg({"log_name": "max"}).toDF("folder", "log_name")
+    latest = aggregate(logs, ["folder"], "max(log_name) AS log_name")
     return lookup(logs, latest, ["folder", "log_name"], "left_semi").select(*lines.columns)
 
 
-def _mentioning(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spare the parser the lines that cannot hold any of the names, even spelled with escapes."""
-    if not names:
-        return lines
-    return lines.where(" OR ".join(f"contains(line_text, {literal(part)})" for part in (*names, "\\u")))
-
-
 def _typed(variant: str, data_type: str) -> str:
     """The variant's value if it has the JSON type that ``data_type`` stands for, else null."""
     found, value = f"schema_of_variant({variant})", f"try_cast({variant} AS {data_type})"

@@ -32,4 +32,5 @@ def keep_current(totals: DataFrame, keys: Sequence[str], table: StoredTable, che
     def upsert(changed: DataFrame, mark: Mark) -> None:
         table.replace_keys(changed.select(*keys), changed, mark)
 
+    table.create_like(totals)
     return each_batch(totals, checkpoint_dir, upsert).outputMode("update")

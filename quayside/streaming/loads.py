@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.feeds import Feed
+from quayside.feeds import Column, Feed
 from quayside.functions.sql import literal
 from quayside.operators.loading.delivery import Delivery
 from quayside.operators.loading.versions import MEMBER_VERSIONS, Versioning
@@ -38,6 +38,7 @@ def land_arrivals(
         refused = delivery.report().where("reason IS NOT NULL").drop("rows_inserted")
         together(files.sparkSession, (lambda: table.append(rows, mark), lambda: rejected.append(refused, mark)))
 
+    table.create([Column("_source_file", "text"), Column("line_no", "bigint"), *feed.columns])
     return each_batch(arrivals, checkpoint_dir, land)
 
 
@@ -45,4 +46,5 @@ def merge_versions(
     versions: DataFrame, table: StoredTable, checkpoint_dir: str, versioning: Versioning = MEMBER_VERSIONS
 ) -> DataStreamWriter:
     """Keep the latest version of each key in a table. The table itself is the state, so Spark holds none."""
+    table.create_like(versions.select(*versioning.columns))
     return each_batch(versions, checkpoint_dir, lambda rows, mark: versioning.merge(rows, table, mark))

@@ -83,6 +83,7 @@ def _files() -> Files:
     add(None, "misc/one_column.csv", "code\n1\n\n2\r3\n\r")
     add(None, "misc/tie.csv", 'a,b|c|"d;e"\n1,2|3|4\n')
     add(None, "misc/open_header.csv", 'a;"b\n1;2\n')
+    add(None, "misc/escaped_header.csv", "a;b\\\n1;2\\\n3;4\n")
     add(None, "misc/only_mark.csv", BOM)
     add(None, "misc/late_mark.csv", b"\n" + BOM + b"\n1\n")
     add(None, "misc/.csv", "a\n1\n")

@@ -169,7 +169,7 @@ def header_table_check(site: Site):
 
 def _scan(site: Site, dialect: str):
     return [
-        (task.id, record.line_no, record.fields, len(record.fields) != len(task.header))
+        (task.id, record.line_no, record.fields, len(record.fields) != len(task.header or []))
         for task in run_all(site).tasks
         if task.dialect == dialect
         for record in task.data

@@ -11,7 +11,7 @@ import pytest
 from quayside import StoredTable
 from quayside.operators.audit import duration_model
 from quayside.plans.audit import jobs
-from quayside.plans.reference_sql import reference_sql
+from quayside.plans.expected_sql import expected_sql
 from quayside.sources import audit_log
 from tests.support.building import NOON, frame, log_line, write_tables
 from tests.support.compare import assert_rows, rows_of, sql_rows
@@ -31,18 +31,18 @@ EXACT_JOBS = [
     jobs.failure_streaks,
     jobs.load_volume_anomalies,
 ]
-EVENTS = reference_sql("audit", "audit_log_scan")
+EVENTS = expected_sql("audit", "audit_log_scan")
 SUCCESSES = f"FROM ({EVENTS}) WHERE evento = 'file_success' AND table_name IS NOT NULL"
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_a_job_equals_its_sql(spark, either_dir, job):
-    assert_rows(job(spark, either_dir), sql_rows(reference_sql("audit", job.__name__), either_dir))
+    assert_rows(job(spark, either_dir), sql_rows(expected_sql("audit", job.__name__), either_dir))
 
 
 @pytest.mark.parametrize("job", [jobs.run_event_report, jobs.file_history, jobs.failure_streaks])
 def test_a_job_equals_its_sql_when_its_groups_are_split(spark, awkward_dir, nothing_is_small, job):
-    assert_rows(job(spark, awkward_dir), sql_rows(reference_sql("audit", job.__name__), awkward_dir))
+    assert_rows(job(spark, awkward_dir), sql_rows(expected_sql("audit", job.__name__), awkward_dir))
 
 
 def test_only_strict_json_objects_are_events(spark):
@@ -85,7 +85,7 @@ def test_a_log_folder_gives_its_events_and_its_skipped_lines(spark, tmp_path, ou
 
 
 def test_one_run_can_be_reported_alone(spark, awkward_dir):
-    everything = sql_rows(reference_sql("audit", "run_event_report"), awkward_dir)
+    everything = sql_rows(expected_sql("audit", "run_event_report"), awkward_dir)
     assert_rows(jobs.run_event_report(spark, awkward_dir, "run-1"), [row for row in everything if row[0] == "run-1"])
 
 

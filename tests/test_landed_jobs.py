@@ -8,8 +8,8 @@ import pytest
 from quayside import StoredTable
 from quayside.feeds import MEMBERS, RIDES
 from quayside.operators.landed import keys
+from quayside.plans.expected_sql import expected_sql
 from quayside.plans.landed import jobs
-from quayside.plans.reference_sql import reference_sql
 from tests.support import plain_loads
 from tests.support.building import frame, write_tables
 from tests.support.compare import assert_rows, rows_of, sql_rows
@@ -42,7 +42,7 @@ def all_rides(data_dir):
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_a_job_equals_its_sql(spark, either_dir, job):
-    assert_rows(job(spark, either_dir), sql_rows(reference_sql("landed", job.__name__), either_dir))
+    assert_rows(job(spark, either_dir), sql_rows(expected_sql("landed", job.__name__), either_dir))
 
 
 @pytest.mark.parametrize("job", [jobs.reload_diff, jobs.load_content_verify])
@@ -95,7 +95,7 @@ def test_a_repeated_rollback_keeps_the_removed_rows_aside_once(spark, awkward_di
 def test_estimated_cardinalities_are_within_five_percent(spark, either_dir):
     exact = f"""
         SELECT table_name, column_name, period, count(value), count(DISTINCT value)
-        FROM ({reference_sql("landed", "typed_cells")}) LEFT JOIN load_log USING (table_name, load_id),
+        FROM ({expected_sql("landed", "typed_cells")}) LEFT JOIN load_log USING (table_name, load_id),
             unnest([coalesce(strftime(load_timestamp, '%Y-%m'), 'unknown'), 'all']) AS periods(period)
         GROUP BY ALL
     """

@@ -7,8 +7,8 @@ import pytest
 
 from quayside import RunFolder, StoredTable
 from quayside.plans.audit.jobs import scan_log_folder
+from quayside.plans.expected_sql import expected_sql
 from quayside.plans.manifests import jobs
-from quayside.plans.reference_sql import reference_sql
 from tests.support import plain_manifests
 from tests.support.building import NOON, Files, write_tables
 from tests.support.compare import assert_rows, sql_rows
@@ -63,7 +63,7 @@ def exported_rows(export: StoredTable) -> list[dict]:
 
 @pytest.mark.parametrize("job", SQL_JOBS)
 def test_a_job_equals_its_sql(spark, either_dir, job):
-    assert_rows(job(spark, either_dir), sql_rows(reference_sql("manifests", job.__name__), either_dir))
+    assert_rows(job(spark, either_dir), sql_rows(expected_sql("manifests", job.__name__), either_dir))
 
 
 @pytest.mark.parametrize("job", FILE_JOBS)

@@ -1,5 +1,8 @@
 """The entry points that take a YAML manifest or a path. The broken files are made up for the tests."""
 
+import os
+import subprocess
+import sys
 import uuid
 from pathlib import Path
 
@@ -66,9 +69,20 @@ def test_runs_append_and_truncate_and_go_on_after_bad_tasks(spark, inbox, out):
     cataloged = RunFolder(out).file_catalog.read().select("file_name", "encoding", "columns_count", "rows_count")
     assert_rows(cataloged, [("people.csv", "utf8", 2, 3)])
     assert_rows(logged_runs(spark, out), [("PARTIAL", 2, 3, 4), ("COMPLETED", 1, 0, 3)])
+    latest = audit_log.latest_logs(audit_log.read_log_folder(spark, RunFolder(out).logs.path))
+    assert_rows(runs.history(audit_log.events(latest)).select("status"), [("COMPLETED",)])
     assert any("campañas" in part.read_text("utf-8") for part in Path(out.path).glob("logs/*/part-*"))
 
 
+def test_the_command_works_with_relative_paths_in_a_process_of_its_own(inbox):
+    manifest(inbox, {"file": "inbox/people.csv", "table_destination": "people"}, {"file": "gone.csv"})
+    command = [sys.executable, "-m", "quayside", "run", "manifest.yaml", "--out", "landing"]
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    finished = subprocess.run(command, cwd=inbox.parent, env=environment, capture_output=True, text=True, timeout=600)
+    assert "status=PARTIAL total_tasks=2 successful_tasks=1 failed_tasks=1 total_rows=3" in finished.stdout
+    assert finished.returncode == 1
+
+
 def test_a_run_can_load_a_database(spark, inbox, out):
     task = {"file": "inbox/people.csv", "table_destination": "people"}
     with embedded_database(spark) as database:
