@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
 from quayside.runtime.joins import HotKeys
-from quayside.runtime.staging import measured, stage
+from quayside.runtime.staging import measured, stage, task_slots
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -55,30 +55,35 @@ def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **colum
     rows, small = measured(rows)
     if small or not HotKeys(rows, group):
         return rows.selectExpr("*", *(f"{_window(spec, group, order)} AS {name}" for name, spec in columns.items()))
+    return _running_in_slices(rows, group, order, columns)
 
+
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's number within its group, from 1."""
+    return running(rows, group, order, **{name: sum_before("1")}).withColumn(name, F.expr(f"{name} + 1"))
+
+
+def _running_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    slices = task_slots(rows.sparkSession)
     # Range boundaries come from a sample, so the slice numbers are written down before anything relies on them.
-    sliced = stage(rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice"))
-    piece = f"struct({identifiers([*group, '_slice'])}) AS _piece"
-    summaries = aggregate(
-        sliced, [*group, "_slice"], *(f"{_summary(spec, order)} AS {name}" for name, spec in columns.items())
-    )
+    sliced = stage(rows.repartitionByRange(slices, *group, *order).selectExpr("*", "spark_partition_id() AS _slice"))
+    piece = [*group, "_slice"]
+    piece_key = f"struct({identifiers(piece)}) AS _piece"
+
+    summaries = aggregate(sliced, piece, *(f"{_summary(spec, order)} AS {name}" for name, spec in columns.items()))
     carried = summaries.selectExpr(
-        piece,
+        piece_key,
         f"count(*) OVER (PARTITION BY {identifiers(group)}) AS _slices",
         *(f"{_window(spec._replace(value=name), group, ['_slice'])} AS _far_{name}" for name, spec in columns.items()),
     )
     # Only the first and the last group of a slice can reach into another, which bounds the broadcast.
-    joined = sliced.selectExpr("*", piece).join(F.broadcast(carried.where("_slices > 1")), "_piece", "left")
+    joined = sliced.selectExpr("*", piece_key).join(F.broadcast(carried.where("_slices > 1")), "_piece", "left")
     results = (
-        f"{_merged(spec, _window(spec, [*group, '_slice'], order), f'_far_{name}')} AS {name}"
-        for name, spec in columns.items()
+        f"{_merged(spec, _window(spec, piece, order), f'_far_{name}')} AS {name}" for name, spec in columns.items()
     )
-    return joined.selectExpr(*map(identifier, rows.columns), *results)
-
-
-def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's number within its group, from 1."""
-    return running(rows, group, order, **{name: sum_before("1")}).withColumn(name, F.expr(f"{name} + 1"))
+    return joined.repartitionById(slices, "_slice").selectExpr(*map(identifier, rows.columns), *results)
 
 
 def _window(spec: Running, group: Sequence[str], order: Sequence[str]) -> str:

@@ -57,6 +57,12 @@ def test_running_values_equal_a_plain_scan(spark, any_size):
     assert_rows(found, [expected(*row) for row in rows])
 
 
+def test_a_hot_group_is_scanned_by_many_tasks(spark, nothing_is_small):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, id, -1L) AS key", "id")
+    numbered = windows.numbered(rows, ["key"], ["id"], "number").where("number > 0")
+    assert max(rows_per_task(numbered)) < 1200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
     rows = frame(spark, "key string, place int, value int", skewed_rows())
