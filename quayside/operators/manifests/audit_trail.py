@@ -77,7 +77,7 @@ def append_to_log(lines: DataFrame, log_folder: Folder) -> str:
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """The events of one written log: execution_id, event_no, evento, task_seq and the row count they report."""
-    lines = spark.read.text(path).toDF("line_text")
+    lines = spark.read.text(Folder(spark, path).pattern).toDF("line_text")
     events = parse_events(lines, ["execution_id", "event_no", "task_seq", "rows_inserted", "rows", "total_rows"])
     return events.selectExpr(
         "execution_id",

@@ -23,7 +23,7 @@ from quayside.runtime.errors import error_text
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
-from quayside.runtime.staging import is_small, stage
+from quayside.runtime.staging import stage
 from quayside.runtime.windows import min_before, next_after, running, sum_before
 from quayside.sinks.target import Mark, Target, Warehouse
 from quayside.sources.drop import Drop
@@ -159,7 +159,7 @@ class Landing:
         """A table of lines is scanned once for all targets, after which each write reads only its own folder."""
         read = self.drop.records(self._surviving).where("NOT is_header")
         records = read.select(*self._surviving.columns, "line_no", "text", "unclosed", "oversized")
-        return stage(records.repartition("target_id") if is_small(records) else records, partition_by=["target_id"])
+        return stage(records, partition_by=["target_id"])
 
 
 class OnePassLanding(Landing):

@@ -37,7 +37,7 @@ class Journal:
 
     def save_plan(self, outcomes: DataFrame) -> int:
         """Fix the tasks, their outcomes and their order for all later starts, and return their number."""
-        ordered = numbered(outcomes.selectExpr("*", f"'{uuid.uuid4()}' AS writer"), ["writer"], TASK_ORDER, "task_no")
+        ordered = numbered(outcomes, [], TASK_ORDER, "task_no").selectExpr("*", f"'{uuid.uuid4()}' AS writer")
         self.committed.create_like(ordered.select(*_RECORDED))
         return self.plan.append(ordered)
 

@@ -1,6 +1,5 @@
 """Run manifests from files to tables, catalog and audit log."""
 
-import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -25,8 +24,6 @@ from quayside.sources.folder_drop import FolderDrop
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.manifests import read_manifest_file
 
-_log = logging.getLogger(__name__)
-
 
 class RunFolder:
     """Where runs leave their records, and their tables unless they are given another warehouse."""
@@ -38,10 +35,11 @@ class RunFolder:
         self.column_catalog = StoredTable(folder / "column_catalog", "csv")
         self.logs = folder / "logs"
 
-    def add_results(self, results: DataFrame) -> None:
-        """Record each task's outcome, with its rows or its error."""
+    def add_results(self, results: DataFrame) -> DataFrame:
+        """Record each task's outcome, with its rows or its error, and pass the results on."""
         outcome = ("outcome", "rows_inserted", "first_bad_line", "error")
         self.task_results.append(results.select("execution_id", "task_id", "file_path", *TARGET, *outcome))
+        return results
 
 
 class Run:
@@ -125,8 +123,13 @@ class Run:
 
     def execute(self, records: RunFolder, warehouse: Warehouse) -> DataFrame:
         """Load, catalog and log, and return each manifest's status and totals."""
-        results, _ = self.side_by_side(partial(self.load, warehouse), partial(self.export_catalogs, records))
-        self.side_by_side(partial(self.log, results, records), partial(records.add_results, results))
+
+        def load() -> DataFrame:
+            # Recorded at once, so that what happened to the tables is known even if the catalog fails.
+            return records.add_results(self.load(warehouse))
+
+        results, _ = self.side_by_side(load, partial(self.export_catalogs, records))
+        self.log(results, records)
         return audit_trail.run_totals(self.manifests, results)
 
     @cached_property
@@ -166,7 +169,6 @@ def run_manifest(
         targets, drop = together(spark, lookups)
         return Run(manifests, locate(tasks, drop), drop, *targets, text_width).execute(records, warehouse)
     except Exception as error:
-        _log.error("run %s failed: %s", execution_id, error)
         audit_trail.append_to_log(audit_trail.failure_lines(spark, execution_id, started_at, error), records.logs)
         raise
 

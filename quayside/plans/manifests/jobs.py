@@ -112,8 +112,7 @@ def manifest_load_tasks(
 ) -> DataFrame:
     """Load each active task's file into its table, wholly or not at all, and report how each task went."""
     records = _records(spark, out_dir)
-    results = _run(Inputs(spark, data_dir)).load(warehouse or records.warehouse)
-    records.add_results(results)
+    results = records.add_results(_run(Inputs(spark, data_dir)).load(warehouse or records.warehouse))
     return results.select("task_id", "execution_id", *TARGET, "outcome", "rows_inserted", "first_bad_line")
 
 

@@ -24,9 +24,9 @@ _application_scratch: dict[str, ScratchFolder] = {}
 def stage(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, and read them back from the shared folder, in their own session or the ``reader``."""
     spark = reader or rows.sparkSession
-    path = _scratch(spark).fresh("stage").path
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    staged = spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch(spark).fresh("stage")
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    staged = spark.read.schema(rows.schema).parquet(folder.pattern)
     return staged.select(*rows.columns) if partition_by else staged
 
 
@@ -65,6 +65,7 @@ def input_bytes(rows: DataFrame) -> int:
     patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     if plan.containsPattern(patterns.PYTHON_UDF()):
         return _UNKNOWN_SIZE
+    # A set, so that a table that the plan reads several times counts once.
     leaves = plan.collectLeaves()
     return sum({int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size())})
 

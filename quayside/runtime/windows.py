@@ -49,11 +49,11 @@ def next_after(value: str) -> Running:
 def running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running values per group. ``order`` must be unique within a group; null is a group like any other.
 
-    Small or evenly grouped rows take a plain window. Otherwise they are cut into ordered slices of equal size,
-    each slice is scanned on its own, and only one summary per slice and group crosses to the neighbours.
+    Small or evenly grouped rows take a plain window. Others, and rows without any grouping, are cut into ordered
+    slices of equal size. Each is scanned on its own, and only a summary per slice and group reaches the others.
     """
     rows, small = measured(rows)
-    if small or not HotKeys(rows, group):
+    if group and (small or not HotKeys(rows, group)):
         return rows.selectExpr("*", *(f"{_window(spec, group, order)} AS {name}" for name, spec in columns.items()))
     return _running_in_slices(rows, group, order, columns)
 
@@ -75,7 +75,7 @@ def _running_in_slices(
     summaries = aggregate(sliced, piece, *(f"{_summary(spec, order)} AS {name}" for name, spec in columns.items()))
     carried = summaries.selectExpr(
         piece_key,
-        f"count(*) OVER (PARTITION BY {identifiers(group)}) AS _slices",
+        f"count(*) OVER ({_partition(group)}) AS _slices",
         *(f"{_window(spec._replace(value=name), group, ['_slice'])} AS _far_{name}" for name, spec in columns.items()),
     )
     # Only the first and the last group of a slice can reach into another, which bounds the broadcast.
@@ -86,10 +86,14 @@ def _running_in_slices(
     return joined.repartitionById(slices, "_slice").selectExpr(*map(identifier, rows.columns), *results)
 
 
+def _partition(group: Sequence[str]) -> str:
+    return f"PARTITION BY {identifiers(group)}" if group else ""
+
+
 def _window(spec: Running, group: Sequence[str], order: Sequence[str]) -> str:
     # Spark rescans a frame that ends at UNBOUNDED FOLLOWING for every row, so looking ahead reverses the order.
     ordering = ", ".join(f"{identifier(key)} {'ASC' if spec.looks_back else 'DESC'}" for key in order)
-    frame = f"OVER (PARTITION BY {identifiers(group)} ORDER BY {ordering} {_EARLIER_ROWS})"
+    frame = f"OVER ({_partition(group)} ORDER BY {ordering} {_EARLIER_ROWS})"
     if spec.kind == "sum":
         return f"coalesce(sum({spec.value}) {frame}, 0)"
     return f"min({spec.value}) {frame}" if spec.kind == "min" else f"last({spec.value}, TRUE) {frame}"

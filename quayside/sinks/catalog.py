@@ -7,6 +7,7 @@ also survives a crash is up to the table format, and a mark is saved after its r
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from quayside.feeds import Column
 from quayside.functions.sql import identifier, literal
@@ -62,10 +63,12 @@ class CatalogTable(Target):
         return saved and int(saved)
 
     def _write(self, rows: DataFrame, replace: bool, mark: Mark | None, expected: int | None) -> int:
-        typed = (
-            f"CAST({identifier(name)} AS {column.dataType.simpleString()}) AS c{place}"
-            for place, (name, column) in enumerate(zip(rows.columns, self.read().schema, strict=True))
-        )
+        def converted(value: str, column: StructField) -> str:
+            cast = f"try_cast({value} AS {column.dataType.simpleString()})"
+            refusal = f"raise_error({literal(f'a value does not fit the column {column.name}')})"
+            return f"IF({value} IS NULL, NULL, coalesce({cast}, {refusal})) AS {identifier(column.name)}"
+
+        typed = (converted(*pair) for pair in zip(map(identifier, rows.columns), self.read().schema, strict=True))
         staged, written = stage_with_total(rows.selectExpr(*typed))
         check_row_count(written, expected)
         staged.write.insertInto(self.name, overwrite=replace)

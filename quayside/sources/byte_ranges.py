@@ -28,7 +28,8 @@ def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
     own = _described(system, path, source["uri"])
     inside = _listing(source["uri"]) if own and own[0]["is_directory"] and own[0]["readable"] else []
     parts = sorted(filter(is_part, inside), key=lambda entry: (entry["size"] == 0, entry["uri"])) or own
-    yield from _columns([entry | {"file_path": source["file_path"], "part": n} for n, entry in enumerate(parts)])
+    whole = {"file_path": source["file_path"], "readable": all(entry["readable"] for entry in parts)}
+    yield from _columns([entry | whole | {"part": number} for number, entry in enumerate(parts)])
 
 
 def children(folder: dict) -> Iterator[dict]:

@@ -4,6 +4,7 @@ The file contents are random bytes, made up for the tests and rich in everything
 """
 
 import codecs
+import os
 import random
 
 import pytest
@@ -16,6 +17,7 @@ from quayside.functions import dialects
 from quayside.operators.loading import validation
 from quayside.plans.manifests.jobs import scan_folder
 from quayside.sinks.delimited import write_delimited
+from quayside.sources import byte_ranges
 from quayside.sources.stretches import LINES_PER_PART
 from tests.support.building import Files, frame
 from tests.support.compare import assert_rows
@@ -128,6 +130,14 @@ def test_a_folder_of_parts_is_one_source(spark, tmp_path):
     )
 
 
+def test_one_unreadable_part_makes_its_whole_source_unreadable(tmp_path, monkeypatch):
+    for name in ("a.csv", "locked.csv"):
+        (tmp_path / name).write_text("x\n1\n")
+    monkeypatch.setattr(os, "access", lambda path, mode: "locked" not in path)
+    (parts,) = byte_ranges.source_parts({"file_path": "source", "uri": f"file:{tmp_path}"}, (".csv",))
+    assert parts["readable"] == [False, False]
+
+
 def test_scanning_a_folder_reaches_nested_and_hidden_files(spark, tmp_path):
     path = tmp_path / "año 1" / "deep" / "_x%20.txt"
     path.parent.mkdir(parents=True)

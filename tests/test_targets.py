@@ -70,6 +70,16 @@ def test_a_typed_table_reads_back_with_its_types(spark, table):
     assert table.columns()[:3] + table.columns()[4:] == PAYMENTS.columns[:3] + PAYMENTS.columns[4:]
 
 
+def test_a_catalog_table_converts_other_types_or_refuses_the_rows(spark):
+    name = f"t_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} (a string, b int) USING parquet")
+    table = CatalogWarehouse(spark).table("default", name)
+    table.append(pairs(spark, [("old", "7"), ("old", None)]))
+    with pytest.raises(Exception, match="does not fit the column b"):
+        table.replace(pairs(spark, [("new", "seven")]))
+    assert_rows(table.read(), [("old", 7), ("old", None)])
+
+
 def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, out):
     table = StoredTable(out)
     table.append(pairs(spark, [("a", "1"), ("b", "2"), (None, "3"), (None, "4")]).repartitionByRange(3, "first"))
