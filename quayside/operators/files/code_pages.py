@@ -89,10 +89,10 @@ def guess_code_pages(drop: Drop) -> DataFrame:
 
 def _evidence(drop: Drop) -> DataFrame:
     """How often each control or high byte occurs in each context, and how many sequences are ``broken`` as UTF-8."""
-    lines = drop.where(is_delimited()).lines()
-    suspects = byte_traits(lines).where("first_not_utf8 IS NOT NULL AND (mark = 'utf8') IS NOT FALSE")
+    drop = drop.where(is_delimited())
+    suspects = byte_traits(drop).where("first_not_utf8 IS NOT NULL AND (mark = 'utf8') IS NOT FALSE")
     pair = literal(r"(?s)(?=(.[\x00-\x08\x0E-\x1F\x80-\xFF]))")
-    texts = lookup(lines, suspects.select("file_id", "size_bytes"), "file_id").selectExpr(
+    texts = lookup(drop.lines(), suspects.select("file_id", "size_bytes"), "file_id").selectExpr(
         "file_id",
         "size_bytes",
         f"{damaged_sequences('line_bytes')} AS broken",

@@ -52,7 +52,7 @@ def check_decoding(drop: Drop) -> DataFrame:
     )
 
 
-def byte_traits(lines: DataFrame) -> DataFrame:
+def byte_traits(drop: Drop, first_bytes: int | None = None) -> DataFrame:
     """Per file: its size, its byte order ``mark``, and its first lines that are not ASCII and not UTF-8."""
 
     def first_line(condition: str) -> str:
@@ -60,14 +60,15 @@ def byte_traits(lines: DataFrame) -> DataFrame:
 
     marks = [("utf8", UTF8_MARK), *UTF16_MARKS.items()]
     opens_with = {name: first_line(f"startswith(line_bytes, {mark})") + " = min(line_no)" for name, mark in marks}
-    return aggregate(
-        lines.selectExpr("*", f"{is_utf8('line_bytes')} AS valid"),
+    traits = aggregate(
+        drop.lines(first_bytes).selectExpr("*", f"{is_utf8('line_bytes')} AS valid"),
         ["file_id"],
         "sum(octet_length(line_bytes)) AS size_bytes",
         f"{first_label(opens_with)} AS mark",
         f"{first_line('NOT valid OR length(string(line_bytes)) < octet_length(line_bytes)')} AS first_not_ascii",
         f"{first_line('NOT valid')} AS first_not_utf8",
     )
+    return traits.join(drop.files.select("file_id"), "file_id")
 
 
 def detect_encodings(drop: Drop, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
@@ -75,12 +76,13 @@ def detect_encodings(drop: Drop, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
 
     The sample is never put together. It is enough to know how far into the file the first offending byte lies.
     """
-    lines = drop.where(is_delimited()).lines(first_bytes=sample_bytes)
+    drop = drop.where(is_delimited())
     undecided = f"size_bytes >= {sample_bytes} AND first_not_ascii IS NOT NULL"
-    traits, undecided_files = stage_with_total(byte_traits(lines).where("size_bytes > 0"), f"int({undecided})")
+    filled = byte_traits(drop, sample_bytes).where("size_bytes > 0")
+    traits, undecided_files = stage_with_total(filled, f"int({undecided})")
     is_ascii, is_valid = "first_not_ascii IS NULL", "first_not_utf8 IS NULL"
     if undecided_files:
-        traits = traits.join(_clean_prefixes(lines, traits.where(undecided)), "file_id", "left")
+        traits = traits.join(_clean_prefixes(drop.lines(sample_bytes), traits.where(undecided)), "file_id", "left")
         is_ascii += f" OR ascii_bytes >= {sample_bytes}"
         is_valid += f" OR utf8_bytes >= {sample_bytes}"
     label = first_label({"utf_16": "mark != 'utf8'", "ascii": is_ascii, "utf8": is_valid}, "other")

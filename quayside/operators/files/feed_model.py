@@ -45,16 +45,15 @@ def file_features(drop: Drop, files: DataFrame) -> DataFrame:
     shape = latin1("line_bytes")
     for pattern, sign in _SHAPING:
         shape = f"regexp_replace({shape}, {literal(pattern)}, '{sign}')"
-    body = lookup(drop.lines(), files.select("file_id", "first_line"), "file_id").where("line_no > first_line")
-    shapes = aggregate(spread(body, "file_id", "line_no"), ["file_id", f"{shape} AS shape"], "count(*) AS lines")
+    body = lookup(drop.lines(), files.select("file_id", "first_line", "lines"), "file_id").where("line_no > first_line")
+    shapes = aggregate(
+        spread(body, "file_id", "line_no"), ["file_id", f"{shape} AS shape"], "count(*) / (max(lines) - 1) AS share"
+    )
     fields = shapes.selectExpr("*", f"split(shape, {literal(_ANY_DELIMITER)}) AS fields")
     features = fields.selectExpr(
-        "file_id", "lines / (2 * size(fields) + 1) AS weight", f"explode(concat({', '.join(_FEATURES)})) AS feature"
-    )
-    weights = aggregate(features, ["file_id", "feature"], "sum(weight) AS weight")
-    return lookup(weights, files.select("file_id", "lines"), "file_id").selectExpr(
-        "file_id", "feature", "weight / (lines - 1) AS share"
+        "file_id", "share / (2 * size(fields) + 1) AS share", f"explode(concat({', '.join(_FEATURES)})) AS feature"
     )
+    return aggregate(features, ["file_id", "feature"], "sum(share) AS share")
 
 
 def train(features: DataFrame, labelled: DataFrame) -> DataFrame:

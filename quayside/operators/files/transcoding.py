@@ -25,12 +25,12 @@ _LF = literal("\n")
 
 def transcode(drop: Drop, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The decoded lines, numbered from 1, of every delimited file that is not UTF-8."""
-    lines = drop.where(is_delimited()).lines()
+    drop = drop.where(is_delimited())
     encoding = f"IF({one_of('mark', list(UTF16_MARKS))}, mark, '{LEGACY_ENCODING}') AS source_encoding"
-    foreign = byte_traits(lines).where("first_not_utf8 IS NOT NULL").selectExpr("file_id", encoding)
+    foreign = byte_traits(drop).where("first_not_utf8 IS NOT NULL").selectExpr("file_id", encoding)
     placed = stage(
         running(
-            lookup(lines.where("octet_length(line_bytes) > 0"), foreign, "file_id"),
+            lookup(drop.lines().where("octet_length(line_bytes) > 0"), foreign, "file_id"),
             ["file_id"],
             ["line_no"],
             lines_before=sum_before("1"),

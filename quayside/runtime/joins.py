@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +25,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(F.broadcast(table), keys, how) if small else _salted_join(rows, table, keys, how)
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+def fan_out(
+    rows: DataFrame, partners: DataFrame, key: str, join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup
+) -> DataFrame:
     """An inner join in which a key may also have very many ``partners``, as a file that most tasks name has.
 
-    Such a key's partners are dealt into lanes, and its rows are copied to each lane and joined there.
+    Such a key's partners are dealt into lanes, and its rows are copied to each lane. All other keys take ``join``.
     """
     if is_small(rows):
-        return lookup(rows, partners, key)
+        return join(rows, partners, key)
     partners, _ = measured(partners)
     crowded = HotKeys(partners, [key], fewest_rows=_PARTNERS_PER_TASK)
     if not crowded:
-        return lookup(rows, partners, key)
+        return join(rows, partners, key)
     lanes = crowded.salted(crowded.only(partners), "_lane")
     copies = crowded.copied(crowded.only(rows), "_lane")
     # An explicit number of tasks, or Spark would merge these small inputs although their output is large.
     shared = copies.repartition(task_slots(rows.sparkSession), *map(identifier, copies.columns))
-    return lookup(rows, crowded.without(partners), key).unionByName(lookup(shared, lanes, [key, "_lane"]).drop("_lane"))
+    return join(rows, crowded.without(partners), key).unionByName(lookup(shared, lanes, [key, "_lane"]).drop("_lane"))
 
 
 class HotKeys:

@@ -30,6 +30,21 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSessio
     return staged.select(*rows.columns) if partition_by else staged
 
 
+def stage_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """``stage`` rows that are partitioned by the keys, such that later joins on these keys needn't shuffle them.
+
+    Only a catalog table can have buckets. Its entry is dropped as soon as it is resolved, which leaves its files.
+    """
+    spark = rows.sparkSession
+    folder = _scratch(spark).fresh("quayside_stage")
+    table = folder.name.replace("-", "_")
+    rows.write.bucketBy(buckets, list(keys)).saveAsTable(table, "parquet", path=folder.uri)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def stage_with_total(rows: DataFrame, value: str = "1") -> tuple[DataFrame, int]:
     """``stage`` the rows, and sum an expression over them on the way."""
     tally = Tally(rows, value)

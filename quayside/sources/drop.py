@@ -43,7 +43,10 @@ class Drop(ABC):
 
     @abstractmethod
     def lines(self, first_bytes: int | None = None) -> DataFrame:
-        """file_id, line_no and line_bytes, with the line end. Lines past ``first_bytes`` may be left out."""
+        """file_id, line_no and line_bytes, with the line end. Lines past ``first_bytes`` may be left out.
+
+        Lines of other files stay in if taking them out would cost a shuffle, so join what comes of them to ``files``.
+        """
 
     @abstractmethod
     def sizes(self) -> DataFrame:

@@ -15,26 +15,48 @@ from quayside.functions.sql import aggregate, first_true, one_of
 from quayside.functions.text import UTF8_MARK, occurrences
 from quayside.runtime.windows import last_before, min_before, next_after, running, sum_before
 
+BLOCK_KEY = ["file_id", "block"]
 EMPTY_LINES = (b"", b"\n", b"\r\n")
 
-_BLOCK = "shiftright(line_no, 6) AS block"
 _PLACE = "int(line_no & 63)"
 _BIT = f"shiftleft(1L, {_PLACE})"
 
 
-def index_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The blocks that start or end a file, hold its header, or are touched by a record of several lines.
+def with_block(lines: DataFrame) -> DataFrame:
+    """The lines with the number of their block."""
+    return lines.selectExpr("*", "shiftright(line_no, 6) AS block")
 
-    A file's last block also has its totals: size_bytes, quoted_records and unquoted_records.
+
+def summarize(lines: DataFrame) -> DataFrame:
+    """Per block: its first line_no, its bytes, and which lines are filled, hold just a byte order mark, or flip."""
+    bit_sets = {
+        "filled": f"NOT {one_of('line_bytes', EMPTY_LINES)}",
+        "bare_marks": one_of("line_bytes", [codecs.BOM_UTF8 + line for line in EMPTY_LINES]),
+        "flips": f"{occurrences('string(line_bytes)', QUOTE)} % 2 = 1",
+    }
+    return aggregate(
+        lines,
+        BLOCK_KEY,
+        "min(line_no) AS line_no",
+        "sum(octet_length(line_bytes)) AS bytes",
+        *(f"bit_or(IF({test}, {_BIT}, 0L)) AS {name}" for name, test in bit_sets.items()),
+    )
+
+
+def index(summaries: DataFrame, max_record_bytes: int) -> DataFrame:
+    """What the lines of each block need to know. A file's last block also has its size_bytes and record counts.
+
+    A block is_notable if it starts or ends a file, holds its header, or is touched by a record of several lines.
+    The lines of all other blocks are plain records.
     """
-    blocks = _with_surroundings(_with_quote_state(_summaries(lines)))
+    blocks = _with_surroundings(_with_quote_state(summaries))
     is_notable = "blocks_before = 0 OR next_block IS NULL OR earlier_text IS NULL OR starts_open OR flips != 0"
     # A record's size is known to within its first and last block: the bytes of the blocks between them.
     entering_bytes = "bytes_before - opened_at"
     leaving_bytes = "closes_at - IF(flips != 0, bytes_through, opened_at)"
-    return blocks.where(is_notable).selectExpr(
-        "file_id",
-        "block",
+    return blocks.selectExpr(
+        *BLOCK_KEY,
+        f"{is_notable} AS is_notable",
         "flips",
         "starts_open",
         "flip_before",
@@ -49,20 +71,19 @@ def index_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     )
 
 
-def place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each line's ``content`` without a byte order mark, and its ``record_line`` if it isn't a record on its own.
+def place(joined: DataFrame) -> DataFrame:
+    """Tell lines that are joined to their indexed blocks which record they belong to.
 
-    Also gives the file's header_line, and whether the line's record is in_open_quote to the end or oversized.
+    Gives a line's ``content`` without a byte order mark, its record_line unless it is a record on its own, its
+    file's header_line, and whether its record is in_open_quote to the end or oversized.
     """
-    # A block has at most 64 lines, so this join cannot be skewed. Spark broadcasts the blocks if they are few.
-    joined = lines.selectExpr("*", _BLOCK).join(blocks, ["file_id", "block"], "left")
     earlier_flips = f"(flips & ~shiftleft(-1L, {_PLACE}))"
     continues = f"starts_open != (bit_count({earlier_flips}) % 2 = 1)"
     opens = f"(flips & {_BIT}) != 0"
     record_line = first_true({continues: f"coalesce({_highest_line(earlier_flips)}, flip_before)", opens: "line_no"})
     is_marked = f"line_no = first_line AND startswith(line_bytes, {UTF8_MARK})"
     return joined.selectExpr(
-        "file_id",
+        *BLOCK_KEY,
         "line_no",
         f"IF({is_marked}, substring(line_bytes, 4), line_bytes) AS content",
         f"{record_line} AS record_line",
@@ -72,22 +93,6 @@ def place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(lines: DataFrame) -> DataFrame:
-    """Per block: its first line_no, its bytes, and which lines are filled, hold just a byte order mark, or flip."""
-    bit_sets = {
-        "filled": f"NOT {one_of('line_bytes', EMPTY_LINES)}",
-        "bare_marks": one_of("line_bytes", [codecs.BOM_UTF8 + line for line in EMPTY_LINES]),
-        "flips": f"{occurrences('string(line_bytes)', QUOTE)} % 2 = 1",
-    }
-    return aggregate(
-        lines,
-        ["file_id", _BLOCK],
-        "min(line_no) AS line_no",
-        "sum(octet_length(line_bytes)) AS bytes",
-        *(f"bit_or(IF({test}, {_BIT}, 0L)) AS {name}" for name, test in bit_sets.items()),
-    )
-
-
 def _with_quote_state(blocks: DataFrame) -> DataFrame:
     """Add whether a block starts and ends inside quotes, which lines are ``texts``, and how many start a record."""
     ordered = running(

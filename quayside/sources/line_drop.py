@@ -1,20 +1,23 @@
 """Files that are stored as a table of lines, in any order.
 
-Only headers and the lines of longer records are ever put together; see ``line_blocks``. All other lines are read
-where they lie as long as the index of the files can be broadcast, and are shuffled evenly once it cannot.
+Only headers and the lines of longer records are ever put together; see ``line_blocks``. As long as the blocks that
+matter can be broadcast, all other lines are read where they lie. Beyond that they are shuffled once, evenly, and
+kept in buckets by block, so that no later reading of them has to move them again.
 """
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, one_of
 from quayside.functions.text import is_utf8, joined_in_order
 from quayside.runtime.joins import fan_out, lookup
-from quayside.runtime.staging import is_small, spread, stage
+from quayside.runtime.staging import is_small, measured, spread, stage, stage_in_buckets, task_slots
+from quayside.sources import line_blocks
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
-from quayside.sources.line_blocks import EMPTY_LINES, index_blocks, place_lines
+from quayside.sources.line_blocks import BLOCK_KEY, EMPTY_LINES
 
 
 class LineDrop(Drop):
@@ -28,7 +31,9 @@ class LineDrop(Drop):
         self._max_record_bytes = max_record_bytes
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
-        return lookup(self._all_lines, self.files.select("file_id"), "file_id", "left_semi")
+        if is_small(self._all_lines) or not is_small(self._file_ids):
+            return self._all_lines
+        return lookup(self._all_lines, self._file_ids, "file_id", "left_semi")
 
     def sizes(self) -> DataFrame:
         return aggregate(self._all_lines, ["file_id"], "sum(octet_length(line_bytes)) AS size_bytes")
@@ -43,42 +48,77 @@ class LineDrop(Drop):
         return LineDrop(entries, self._all_lines, self._max_record_bytes)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        records = fan_out(self._all_records, readings, "file_id")
-        return spread(records.where(f"with_quoting IS NULL OR with_quoting = {quoted}"), "file_id", "line_no")
+        records = fan_out(self._single_lines.unionByName(self._set_apart), readings, "file_id", self._join_readings)
+        own = records.where(f"with_quoting IS NULL OR with_quoting = {quoted}").drop("block")
+        return spread(own, "file_id", "line_no")
 
     def _headers(self) -> DataFrame:
-        return self._set_apart.where("is_header")
+        return self._set_apart.where("is_header").drop("block")
+
+    def _join_readings(self, records: DataFrame, readings: DataFrame, key: str) -> DataFrame:
+        """Readings that are too many to broadcast are repeated per block, and sent to the buckets of their lines."""
+        readings, few_readings = measured(readings)
+        if few_readings or self._few_blocks is not None:
+            return lookup(records, readings, key)
+        per_block = lookup(self._blocks.select(*BLOCK_KEY), readings, key)
+        return self._single_lines.join(per_block, BLOCK_KEY).unionByName(lookup(self._set_apart, readings, key))
 
     @cached_property
-    def _lines(self) -> DataFrame:
-        """The lines to index. If there are few, it is cheaper to index all than to work out which are needed."""
-        if is_small(self._all_lines):
-            return self._all_lines
-        return lookup(self._all_lines, stage(self.entries.select("file_id")), "file_id", "left_semi")
+    def _file_ids(self) -> DataFrame:
+        return stage(self.entries.select("file_id"))
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        return stage(index_blocks(self._lines, self._max_record_bytes))
+        summaries = line_blocks.summarize(line_blocks.with_block(self.lines()))
+        if not is_small(self._all_lines) and not is_small(self._file_ids):
+            summaries = lookup(stage(summaries), self._file_ids, "file_id", "left_semi")
+        return stage(line_blocks.index(summaries, self._max_record_bytes))
+
+    @cached_property
+    def _few_blocks(self) -> DataFrame | None:
+        """The blocks that hold more than plain records, if they are few enough to broadcast."""
+        notable, small = measured(self._blocks.where("is_notable"))
+        return notable if small else None
 
     @cached_property
     def _placed_lines(self) -> DataFrame:
-        placed = place_lines(self._lines, self._blocks)
-        # If the lines had to be shuffled to meet their blocks, do so only once.
-        return placed if is_small(self._blocks) else stage(placed)
+        lines = line_blocks.with_block(self.lines())
+        if self._few_blocks is not None:
+            return line_blocks.place(lines.join(F.broadcast(self._few_blocks), BLOCK_KEY, "left"))
+        # A block has at most 64 lines, so these buckets cannot be skewed.
+        buckets = task_slots(lines.sparkSession)
+        joined = lines.repartition(buckets, *BLOCK_KEY).join(self._blocks, BLOCK_KEY)
+        return stage_in_buckets(line_blocks.place(joined), buckets, BLOCK_KEY)
+
+    @cached_property
+    def _single_lines(self) -> DataFrame:
+        """The data records of one line. with_quoting is null for one that is the same with and without."""
+        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', EMPTY_LINES)}"
+        return self._placed_lines.where(is_data).selectExpr(
+            *BLOCK_KEY,
+            "line_no",
+            "line_no AS last_line_no",
+            "FALSE AS is_header",
+            "content AS record_bytes",
+            "FALSE AS in_open_quote",
+            "FALSE AS oversized",
+            "boolean(NULL) AS invalid_bytes",
+            "IF(record_line IS NULL, NULL, FALSE) AS with_quoting",
+        )
 
     @cached_property
     def _set_apart(self) -> DataFrame:
         """The headers, and the records of several lines, put together once for all readings."""
-        is_apart = "record_line IS NOT NULL OR line_no = header_line"
-        pieces = self._placed_lines.where(is_apart).selectExpr(
+        pieces = self._placed_lines.where("record_line IS NOT NULL OR line_no = header_line").selectExpr(
             "*", "explode(IF(line_no = header_line, array(TRUE, FALSE), array(TRUE))) AS with_quoting"
         )
-        withheld = "with_quoting AND (in_open_quote OR oversized)"
+        is_kept = "NOT (with_quoting AND (in_open_quote OR oversized))"
         records = aggregate(
             pieces,
             ["file_id", "coalesce(record_line, line_no) AS first_line_no", "header_line", "with_quoting"],
+            "min(block) AS block",
             "max(line_no) AS last_line_no",
-            f"binary({joined_in_order('string(content)', 'line_no', f'NOT ({withheld})')}) AS joined",
+            f"binary({joined_in_order('string(content)', 'line_no', is_kept)}) AS joined",
             "bool_or(with_quoting AND in_open_quote) AS in_open_quote",
             "bool_or(with_quoting AND oversized) AS oversized",
             f"NOT every({is_utf8('content')}) AS invalid_bytes",
@@ -91,20 +131,3 @@ class LineDrop(Drop):
                 "IF(in_open_quote OR oversized, NULL, joined) AS record_bytes",
             )
         )
-
-    @cached_property
-    def _all_records(self) -> DataFrame:
-        """The records of all dialects. with_quoting is null for one that is the same with and without."""
-        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', EMPTY_LINES)}"
-        single_lines = self._placed_lines.where(is_data).selectExpr(
-            "file_id",
-            "line_no",
-            "line_no AS last_line_no",
-            "FALSE AS is_header",
-            "content AS record_bytes",
-            "FALSE AS in_open_quote",
-            "FALSE AS oversized",
-            "boolean(NULL) AS invalid_bytes",
-            "IF(record_line IS NULL, NULL, FALSE) AS with_quoting",
-        )
-        return single_lines.unionByName(self._set_apart)

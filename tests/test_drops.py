@@ -4,8 +4,11 @@ The file contents are random bytes, made up for the tests and rich in everything
 """
 
 import codecs
+import io
 import os
 import random
+import re
+from contextlib import redirect_stdout
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -50,6 +53,13 @@ def folder_drop(spark, contents, folder, **limits):
     return FolderDrop.under(spark, folder, **limits)
 
 
+def shuffled_rows(executed) -> int:
+    """The rows that the shuffles of a frame's last execution moved, as its plan reports them."""
+    with redirect_stdout(io.StringIO()) as plan:
+        executed.explain("formatted")
+    return int(sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan.getvalue()))))
+
+
 def named(drop):
     return drop.files.selectExpr("file_id", "substring_index(file_path, '/', -1) AS name")
 
@@ -93,6 +103,13 @@ def test_stored_lines_give_the_same_records_when_nothing_can_be_broadcast(spark,
     assert_reads_plainly(line_drop(spark, random_contents(), 23), random_contents(), 23)
 
 
+def test_lines_in_buckets_are_read_without_moving_them_again(spark, nothing_is_small):
+    drop = line_drop(spark, {"a.csv": b"h\n" + b"1\n" * 5000, "b.csv": b'h\n"2\n"\n'})
+    records = drop.records(drop.files.select("file_id"), Format())
+    assert len(records.collect()) == 5003
+    assert 0 < shuffled_rows(records) < 500
+
+
 @pytest.mark.parametrize("range_bytes", [1, 17])
 def test_real_files_give_the_plain_records_wherever_they_are_split(spark, tmp_path, range_bytes):
     assert_reads_plainly(folder_drop(spark, random_contents(), tmp_path, range_bytes=range_bytes), random_contents())
