@@ -3,6 +3,7 @@
 from quayside.feeds import Column, Feed, Format
 from quayside.operators.loading.single_source import land_source
 from quayside.operators.manifests.run import RunFolder, run_manifest
+from quayside.runtime.staging import staging_scope
 from quayside.runtime.storage import Folder
 from quayside.session import build_session
 from quayside.sinks.catalog import CatalogWarehouse
@@ -26,4 +27,5 @@ __all__ = [
     "build_session",
     "land_source",
     "run_manifest",
+    "staging_scope",
 ]

@@ -82,29 +82,17 @@ class Run:
         """The writes that the validated tasks come down to."""
         return landing.Landing(self.outcomes, self.drop)
 
-    @property
-    def table_columns(self) -> DataFrame:
-        """The columns of the declared tables, and of those that tasks create from their headers."""
-        return self.target_columns.unionByName(preflight.new_table_columns(self._checked).drop("task_id"))
+    def table_columns(self, checked: DataFrame) -> DataFrame:
+        """The columns of the declared tables, and of those that the checked tasks create from their headers."""
+        return self.target_columns.unionByName(preflight.new_table_columns(checked).drop("task_id"))
 
     def load(self, warehouse: Warehouse) -> DataFrame:
         """Create the missing tables, land the rows of the successful tasks, and return every task's result."""
-        create_tables = partial(landing.try_creating_tables, self.table_columns, warehouse)
-        if not isinstance(self.drop, FolderDrop):
-            uncreated, writes = together(self.spark, (create_tables, lambda: self.writes))
-            return writes.write(warehouse, uncreated)
-
-        # Real files can be read table by table, so each table first tries to do without a validating pass.
-        presumed = landing.sequenced(preflight.presume_sound(self._checked, self.drop))
-        uncreated, presumed = together(self.spark, (create_tables, partial(stage, presumed)))
-        first_try = landing.OnePassLanding(presumed, self.drop)
-        results = first_try.write(warehouse, uncreated)
-        if not first_try.undecided:
-            return results
-        undecided = one_of("target_id", first_try.undecided)
-        validated = self._validated(presumed.where(undecided).select(*self._checked.columns))
-        second_try = landing.Landing(validated, self.drop).write(warehouse, uncreated)
-        return results.where(f"NOT {undecided}").unionByName(second_try)
+        if isinstance(self.drop, FolderDrop):
+            return self._load_real_files(self.drop, warehouse)
+        create_tables = partial(landing.try_creating_tables, self.table_columns(self._checked), warehouse)
+        uncreated, writes = together(self.spark, (create_tables, lambda: self.writes))
+        return writes.write(warehouse, uncreated)
 
     def export_catalogs(self, records: RunFolder) -> None:
         """Replace the CSV exports of the file catalog and the column catalog."""
@@ -132,6 +120,20 @@ class Run:
         self.log(results, records)
         return audit_trail.run_totals(self.manifests, results)
 
+    def _load_real_files(self, drop: FolderDrop, warehouse: Warehouse) -> DataFrame:
+        """Real files can be read table by table, so each table first tries to do without a validating pass."""
+        checked = self.check()
+        presumed = stage(landing.sequenced(preflight.presume_sound(checked, drop)))
+        uncreated = landing.try_creating_tables(self.table_columns(presumed), warehouse)
+        first_try = landing.OnePassLanding(presumed, drop)
+        results = first_try.write(warehouse, uncreated)
+        if not first_try.undecided:
+            return results
+        undecided = one_of("target_id", first_try.undecided)
+        validated = self._validated(presumed.where(undecided).select(*checked.columns))
+        second_try = landing.Landing(validated, drop).write(warehouse, uncreated)
+        return results.where(f"NOT {undecided}").unionByName(second_try)
+
     @cached_property
     def _checked(self) -> DataFrame:
         return stage(self.check())

@@ -147,7 +147,7 @@ def manifest_run_resume(
     warehouse = warehouse or RunFolder(out).warehouse
     run, journal = _run(Inputs(spark, data_dir)), Journal(out / "journal")
     if not journal.is_planned():
-        landing.create_tables(run.table_columns, warehouse)
+        landing.create_tables(run.table_columns(run.outcomes), warehouse)
         journal.advance(run.drop, warehouse, stop_after=journal.save_plan(run.outcomes) // 2)
     for _ in range(2):
         Journal(out / "journal").advance(run.drop, warehouse)

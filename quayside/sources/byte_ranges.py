@@ -39,13 +39,13 @@ def children(folder: dict) -> Iterator[dict]:
     yield from _columns([entry | {"file_path": f"{prefix}/{_name(entry)}", "part": 0} for entry in found])
 
 
-def count_range(found: dict, length: int) -> Iterator[dict]:
+def count_range(found: dict) -> Iterator[dict]:
     """Count a range's quotes and line ends, and find where its records end.
 
     The last depends on what came before, so there are three answers: for a dialect without quoting, and for a
     range that starts outside or inside quotes. The end of the file counts as a line end.
     """
-    start, end = found["start"], min(found["start"] + length, found["size"])
+    start, end = found["start"], found["end"]
     behind = min(start, _LOOK_BEHIND)
     window = _read(found["uri"], start - behind, end)
     data = window[behind:]
@@ -64,7 +64,7 @@ def count_range(found: dict, length: int) -> Iterator[dict]:
         return {"records": len(records), "first": boundary(records[:1]), "last": boundary(closed[-1:])}
 
     answers = {"plain": record_ends(np.ones(len(ends), bool)), "outside": record_ends(~odd), "inside": record_ends(odd)}
-    yield from _columns([{"end": end, "quotes": len(quotes), "lines": len(ends)} | answers])
+    yield from _columns([{"quotes": len(quotes), "lines": len(ends)} | answers])
 
 
 def cut_lines(stretch: dict) -> Iterator[dict]:

@@ -44,7 +44,7 @@ _LISTING = (
 )
 _BOUNDARY = "struct<byte: bigint, line: bigint>"
 _ENDS = f"struct<records: bigint, first: {_BOUNDARY}, last: {_BOUNDARY}>"
-_COUNTS = f"end bigint, quotes bigint, lines bigint, plain {_ENDS}, outside {_ENDS}, inside {_ENDS}"
+_COUNTS = f"quotes bigint, lines bigint, plain {_ENDS}, outside {_ENDS}, inside {_ENDS}"
 _LINES = "line_no bigint, line_bytes binary"
 _RECORDS = (
     "line_no bigint, last_line_no bigint, is_header boolean, record_bytes binary, in_open_quote boolean,"
@@ -55,10 +55,16 @@ _RECORDS = (
 class _Layout(NamedTuple):
     """How the bytes of a drop are shared among tasks."""
 
+    size_bytes: int
+    cores: int
     range_bytes: int
-    tasks: int
     max_record_bytes: int
 
+    def tasks(self, size_bytes: int) -> int:
+        """Enough tasks to fill the cluster with so many bytes, and more if each would get too many."""
+        _, largest = _RANGE_BYTES
+        return max(min(self.cores, size_bytes // self.range_bytes + 1), size_bytes // (_RANGES_PER_TASK * largest))
+
 
 class FolderDrop(Drop):
     """A drop of files on a shared file system. Make one with ``of_paths`` or ``under``."""
@@ -110,8 +116,7 @@ class FolderDrop(Drop):
         cores = listing.sparkSession.sparkContext.defaultParallelism
         smallest, largest = _RANGE_BYTES
         range_bytes = range_bytes or min(max(size // (_RANGES_PER_TASK * cores), smallest), largest)
-        tasks = max(min(cores, size // range_bytes + 1), size // (_RANGES_PER_TASK * largest))
-        return cls(entries, parts, _Layout(range_bytes, tasks, max_record_bytes))
+        return cls(entries, parts, _Layout(size, cores, range_bytes, max_record_bytes))
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
         if first_bytes is None:
@@ -179,7 +184,12 @@ class FolderDrop(Drop):
         return self._shared_out(lookup(self._stretches.where("records > 0"), wanted, ["file_id", "quoted"]))
 
     def _shared_out(self, ranges: DataFrame) -> DataFrame:
-        return ranges.repartition(self._layout.tasks)
+        """Deal ranges out to tasks. In a large drop they are measured first, since they may be a small part of it."""
+        tasks = self._layout.tasks(self._layout.size_bytes)
+        if tasks > self._layout.cores:
+            ranges, size = stage_with_total(ranges, "end - start")
+            tasks = self._layout.tasks(size)
+        return ranges.repartition(tasks)
 
     @cached_property
     def _first_records(self) -> DataFrame:
@@ -190,11 +200,11 @@ class FolderDrop(Drop):
     @cached_property
     def _stretches(self) -> DataFrame:
         step = self._layout.range_bytes
-        ranges = self._parts.where("readable AND size > 0").selectExpr(
+        starts = self._parts.where("readable AND size > 0").selectExpr(
             "file_id", "part", "uri", "size", f"explode(sequence(0L, size - 1, {step}L)) AS start"
         )
-        count = partial(byte_ranges.count_range, length=step)
-        counts = _expand(self._shared_out(ranges), count, _COUNTS, keep=ranges.columns)
+        ranges = starts.selectExpr("*", f"least(start + {step}, size) AS end")
+        counts = _expand(self._shared_out(ranges), byte_ranges.count_range, _COUNTS, keep=ranges.columns)
         return stage(find_stretches(counts, self._layout.max_record_bytes))
 
 

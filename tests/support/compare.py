@@ -6,7 +6,11 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
+from quayside import Folder, RunFolder
 from quayside.sources.inputs import SCHEMAS
+from tests.support.plain_manifests import run_all
+from tests.support.plain_reading import convert
+from tests.support.plain_site import site_of
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -24,6 +28,15 @@ def assert_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
     )
 
 
+def assert_tables_hold_the_plain_result(out: Folder, data_dir: str) -> None:
+    """The run's tables have the columns and rows that running its tasks one after the other gives."""
+    done = run_all(site_of(data_dir))
+    for target, columns in done.tables.items():
+        table, types = RunFolder(out).warehouse.table(*target), [data_type for _, data_type in columns]
+        assert list(table.columns()) == columns
+        assert_rows(table.read(), [map(convert, record.fields, types) for _, record in done.contents[target]])
+
+
 def sql_rows(query: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> list[tuple]:
     """The result of DuckDB SQL over an installation's tables."""
     with duckdb.connect() as database:

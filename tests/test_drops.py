@@ -115,6 +115,15 @@ def test_real_files_give_the_plain_records_wherever_they_are_split(spark, tmp_pa
     assert_reads_plainly(folder_drop(spark, random_contents(), tmp_path, range_bytes=range_bytes), random_contents())
 
 
+def test_a_small_file_in_a_large_drop_gets_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.sources.folder_drop._RANGE_BYTES", (8, 8))
+    cores = spark.sparkContext.defaultParallelism
+    drop = folder_drop(spark, {"large.csv": b"1\n" * 64 * cores, "small.csv": b"h\n1\n"}, tmp_path)
+    for name, (tasks, count) in {"large.csv": (2 * cores, 64 * cores), "small.csv": (1, 2)}.items():
+        records = drop.records(named(drop).where(f"name = '{name}'"), Format())
+        assert (records.rdd.getNumPartitions(), records.count()) == (tasks, count)
+
+
 @pytest.mark.parametrize("kind", ["lines", "folder"])
 def test_an_oversized_record_is_a_fault_and_costs_no_other_record(spark, tmp_path, kind):
     contents = {"stray.csv": b'h\n1\n"' + b"x\n" * 500 + b'"\n"short\none"\n2\n'}

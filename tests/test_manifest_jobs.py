@@ -11,8 +11,7 @@ from quayside.plans.expected_sql import expected_sql
 from quayside.plans.manifests import jobs
 from tests.support import plain_manifests
 from tests.support.building import NOON, Files, write_tables
-from tests.support.compare import assert_rows, sql_rows
-from tests.support.plain_reading import convert
+from tests.support.compare import assert_rows, assert_tables_hold_the_plain_result, sql_rows
 from tests.support.plain_site import site_of
 
 SQL_JOBS = [
@@ -44,14 +43,6 @@ def expected(job, data_dir):
     return list(getattr(plain_manifests, job.__name__)(site_of(data_dir)))
 
 
-def assert_tables_hold_the_plain_result(out, data_dir):
-    done = plain_manifests.run_all(site_of(data_dir))
-    for target, columns in done.tables.items():
-        table, types = RunFolder(out).warehouse.table(*target), [data_type for _, data_type in columns]
-        assert list(table.columns()) == columns
-        assert_rows(table.read(), [map(convert, record.fields, types) for _, record in done.contents[target]])
-
-
 def exported_rows(export: StoredTable) -> list[dict]:
     rows = []
     for folder in export.data_paths():

@@ -9,11 +9,17 @@ from pathlib import Path
 import pytest
 import yaml
 
-from quayside import CatalogWarehouse, Format, RunFolder, StoredTable, cli, land_source, run_manifest
+from quayside import CatalogWarehouse, FolderDrop, Format, RunFolder, StoredTable, cli, land_source, run_manifest
 from quayside.operators.audit import runs
+from quayside.operators.manifests.run import Run
+from quayside.operators.manifests.sources import locate
+from quayside.operators.manifests.tasks import active_tasks
 from quayside.sinks.database import embedded_database
 from quayside.sources import audit_log
-from tests.support.compare import assert_rows
+from quayside.sources.inputs import Inputs
+from tests.support.compare import assert_rows, assert_tables_hold_the_plain_result
+from tests.support.plain_manifests import run_all
+from tests.support.plain_site import site_of
 
 FILES = {
     "people.csv": 'id;nombre\n1;"Muñoz; Ana"\n2;\n3;""\n'.encode(),
@@ -83,6 +89,24 @@ def test_the_command_works_with_relative_paths_in_a_process_of_its_own(inbox):
     assert finished.returncode == 1
 
 
+def test_real_files_load_like_the_same_files_stored_as_lines(spark, awkward_dir, tmp_path, out):
+    site = site_of(awkward_dir)
+    for file in site.files():
+        path = tmp_path / file.file_path.lstrip("/")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file.content)
+    inputs = Inputs(spark, awkward_dir)
+    tasks = active_tasks(inputs["manifests"], inputs["load_tasks"])
+    moved = tasks.selectExpr("* EXCEPT (file_path)", f"concat('{tmp_path}', file_path) AS file_path")
+    drop = FolderDrop.of_paths(moved)
+
+    run = Run(inputs["manifests"], locate(moved, drop), drop, inputs["target_schemas"], inputs["target_columns"])
+    results = run.load(RunFolder(out).warehouse).selectExpr("task_id", "outcome = 'bad_data'", "rows_inserted")
+
+    assert_rows(results, [(task.id, task.outcome == "bad_data", task.rows) for task in run_all(site).tasks])
+    assert_tables_hold_the_plain_result(out, awkward_dir)
+
+
 def test_a_run_can_load_a_database(spark, inbox, out):
     task = {"file": "inbox/people.csv", "table_destination": "people"}
     with embedded_database(spark) as database:
