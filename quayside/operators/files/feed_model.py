@@ -50,9 +50,8 @@ def file_features(drop: Drop, files: DataFrame) -> DataFrame:
         spread(body, "file_id", "line_no"), ["file_id", f"{shape} AS shape"], "count(*) / (max(lines) - 1) AS share"
     )
     fields = shapes.selectExpr("*", f"split(shape, {literal(_ANY_DELIMITER)}) AS fields")
-    features = fields.selectExpr(
-        "file_id", "share / (2 * size(fields) + 1) AS share", f"explode(concat({', '.join(_FEATURES)})) AS feature"
-    )
+    listed = fields.selectExpr("file_id", f"concat({', '.join(_FEATURES)}) AS own", "share / size(own) AS share")
+    features = listed.selectExpr("file_id", "share", "explode(own) AS feature")
     return aggregate(features, ["file_id", "feature"], "sum(share) AS share")
 
 

@@ -10,7 +10,7 @@ from quayside.functions.sql import aggregate, literal, one_of
 from quayside.functions.text import joined_in_order, latin1, occurrences
 from quayside.operators.files.encodings import UTF16_MARKS, byte_traits
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import stage, task_slots
+from quayside.runtime.staging import stage, tasks_for
 from quayside.runtime.windows import running, sum_before
 from quayside.sources.drop import Drop
 
@@ -54,7 +54,7 @@ def write_copies(lines: DataFrame, path: str) -> None:
     A last line without a line end gets one.
     """
     parts = lines.selectExpr("*", f"line_no DIV {LINES_PER_COPY} AS part")
-    ordered = parts.repartitionByRange(task_slots(lines.sparkSession), "file_id", "part")
+    ordered = parts.repartitionByRange(tasks_for(lines), "file_id", "part")
     text = ordered.sortWithinPartitions("file_id", "line_no").selectExpr("file_id", f"btrim(line_text, {_LF}) AS text")
     text.write.partitionBy("file_id").text(path, lineSep="\n")
 

@@ -11,6 +11,7 @@ from quayside.functions.sql import aggregate, identifier
 from quayside.functions.text import is_filled
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.frames import local_frame
+from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
 
 _NEAR_KEYS = "key_columns string, key_size int, distinct_keys bigint"
@@ -50,9 +51,12 @@ def near_keys(landed: DataFrame, percent: int = 98, widest: int = 3) -> DataFram
 def duplicate_rows(landed: DataFrame) -> DataFrame:
     """The rows that occur more than once, with their copies and the loads that brought them."""
     values = [identifier(name) for name in data_columns(landed)]
+    # Most rows are single. A shuffle of hashes alone rules these out, and the suspects are then compared in full.
+    hashed = landed.selectExpr("*", f"xxhash64({', '.join(values)}) AS _hash")
+    suspects = lookup(hashed, hashed.groupBy("_hash").count().where("count > 1"), "_hash", "left_semi")
     # Counting per load first keeps a much repeated row from filling one task.
     groups = aggregate(
-        aggregate(landed, [*values, "load_id"], "count(*) AS copies"),
+        aggregate(suspects, [*values, "load_id"], "count(*) AS copies"),
         values,
         "sum(copies) AS copies",
         "count(load_id) AS loads",

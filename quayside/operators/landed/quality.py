@@ -20,7 +20,6 @@ from quayside.runtime.staging import spread
 
 MOST_RULES = 10_000
 SEVERITIES = ("error", "warn")
-_WILDCARDS = {"%": ".*", "_": "."}
 
 
 @dataclass(frozen=True)
@@ -60,9 +59,7 @@ class Rule:
             case "allowed" if self.allowed_values is not None:
                 return f"NOT {one_of(value, [allowed for allowed in self.allowed_values if allowed is not None])}"
             case "like" if self.like_pattern is not None:
-                signs = re.sub("%+", "%", self.like_pattern)
-                pattern = "".join(_WILDCARDS.get(sign) or re.escape(sign) for sign in signs)
-                return f"NOT {value} RLIKE {literal(rf'(?s)\A{pattern}\z')}"
+                return f"NOT {value} RLIKE {literal(_like_as_regex(self.like_pattern))}"
         return "FALSE"
 
 
@@ -146,6 +143,13 @@ def rows_of_loads(landed: DataFrame, loads: DataFrame) -> DataFrame:
     return lookup(landed.selectExpr("*", key), loads.selectExpr(key), "_load", "left_semi").drop("_load")
 
 
+def _like_as_regex(pattern: str) -> str:
+    """Each piece between two % takes its first match for good, so that many % cannot make the search explode."""
+    first, *later = ("".join("." if sign == "_" else re.escape(sign) for sign in piece) for piece in pattern.split("%"))
+    pieces = [f"(?>.*?{piece})" for piece in later[:-1]] + [f".*{piece}" for piece in later[-1:]]
+    return rf"(?s)\A{first}{''.join(pieces)}\z"
+
+
 def _any_violation(rules: Sequence[Rule]) -> str:
     return f"({' OR '.join(rule.violation() for rule in rules) or 'FALSE'})"
 

@@ -15,7 +15,9 @@ from quayside.runtime.storage import ScratchFolder
 
 # Spark cuts no input split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_UNKNOWN_SIZE = 2**63
+_STORED_BYTES_PER_TASK = 64 << 20
+_MOST_TASKS = 100_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[str, ScratchFolder] = {}
@@ -115,6 +117,14 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A number of tasks that suits the frame's input: one per core, or more if each would get too much."""
+    size, spark = input_bytes(rows), rows.sparkSession
+    if size >= _UNKNOWN_SIZE:
+        return task_slots(spark)
+    return max(spark.sparkContext.defaultParallelism, min(size // _STORED_BYTES_PER_TASK, _MOST_TASKS))
+
+
 def _scratch(spark: SparkSession) -> ScratchFolder:
     if scoped := _scoped_scratch.get():
         return scoped

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
 from quayside.runtime.joins import HotKeys
-from quayside.runtime.staging import measured, stage, task_slots
+from quayside.runtime.staging import measured, stage, tasks_for
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -66,7 +66,7 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
 def _running_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    slices = task_slots(rows.sparkSession)
+    slices = tasks_for(rows)
     # Range boundaries come from a sample, so the slice numbers are written down before anything relies on them.
     sliced = stage(rows.repartitionByRange(slices, *group, *order).selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*group, "_slice"]

@@ -14,7 +14,7 @@ from quayside.functions import paths
 from quayside.functions.sql import aggregate, one_of
 from quayside.functions.text import is_utf8, joined_in_order
 from quayside.runtime.joins import fan_out, lookup
-from quayside.runtime.staging import is_small, measured, spread, stage, stage_in_buckets, task_slots
+from quayside.runtime.staging import is_small, measured, spread, stage, stage_in_buckets, task_slots, tasks_for
 from quayside.sources import line_blocks
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
 from quayside.sources.line_blocks import BLOCK_KEY, EMPTY_LINES
@@ -86,7 +86,7 @@ class LineDrop(Drop):
         if self._few_blocks is not None:
             return line_blocks.place(lines.join(F.broadcast(self._few_blocks), BLOCK_KEY, "left"))
         # A block has at most 64 lines, so these buckets cannot be skewed.
-        buckets = task_slots(lines.sparkSession)
+        buckets = max(tasks_for(lines), task_slots(lines.sparkSession))
         joined = lines.repartition(buckets, *BLOCK_KEY).join(self._blocks, BLOCK_KEY)
         return stage_in_buckets(line_blocks.place(joined), buckets, BLOCK_KEY)
 

@@ -7,7 +7,7 @@ import pytest
 
 from quayside import StoredTable
 from quayside.feeds import MEMBERS, RIDES
-from quayside.operators.landed import keys
+from quayside.operators.landed import keys, quality
 from quayside.plans.expected_sql import expected_sql
 from quayside.plans.landed import jobs
 from tests.support import plain_loads
@@ -60,6 +60,12 @@ def test_empty_tables_still_have_their_columns_and_rules_reported(spark, tmp_pat
     assert_rows(jobs.key_discovery(spark, data_dir), [])
 
 
+def test_a_pattern_with_many_wildcards_is_judged_without_backtracking(spark):
+    rule = quality.Rule(1, "members", "email", "like", "warn", like_pattern="%@" * 12 + "%x_")
+    emails = frame(spark, "email string", zip(["@" * 255, "@" * 12 + "xxy", "@" * 11 + "xy"]))
+    assert [violated for (violated,) in emails.selectExpr(rule.violation()).collect()] == [True, False, True]
+
+
 def test_clean_and_quarantined_rides_add_up_to_the_landed_ones(spark, awkward_dir, out):
     rejected = jobs.quality_quarantine(spark, awkward_dir, out.path)
     assert_rows(stored(out, "clean_rides").union(rejected.drop("failed_rules")), all_rides(awkward_dir))
