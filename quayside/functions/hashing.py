@@ -4,7 +4,12 @@ from collections.abc import Sequence
 
 
 def fingerprint(values: Sequence[str]) -> str:
-    """128 bits that tell rows apart. Spark's hashes skip nulls, so their places are hashed as well."""
-    nulls = " + ".join(f"IF({value} IS NULL, {1 << place}L, 0L)" for place, value in enumerate(values))
-    hashed = ", ".join([nulls, *values])
+    """128 bits that tell rows apart. Spark's hashes skip nulls, so whether a value is null is hashed too."""
+    hashed = ", ".join(f"{value} IS NULL, {value}" for value in values)
     return f"struct(xxhash64(1, {hashed}) AS high, xxhash64(2, {hashed}) AS low)"
+
+
+def combined(fingerprints: Sequence[str]) -> str:
+    """One fingerprint for several, which must not be able to equal each other, as those of numbered columns can't."""
+    high, low = (" ^ ".join(f"{each}.{half}" for each in fingerprints) for half in ("high", "low"))
+    return f"struct({high} AS high, {low} AS low)"

@@ -1,12 +1,11 @@
 """Keys of landed tables: which columns would make one, which rows repeat, and which references find nothing."""
 
-from collections.abc import Sequence
 from itertools import combinations
 from math import prod
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.hashing import fingerprint
+from quayside.functions.hashing import combined, fingerprint
 from quayside.functions.sql import aggregate, identifier
 from quayside.functions.text import is_filled
 from quayside.operators.landed.profiles import data_columns
@@ -14,6 +13,8 @@ from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
 from quayside.runtime.staging import spread
 
+type ColumnSet = tuple[int, ...]
+
 _NEAR_KEYS = "key_columns string, key_size int, distinct_keys bigint"
 
 
@@ -23,28 +24,32 @@ def near_keys(landed: DataFrame, percent: int = 98, widest: int = 3) -> DataFram
     Sets are tried from narrow to wide, one scan per width. A set is not counted at all if it holds a near key, if
     its parts have too few values between them, or if it lacks a column without which no set is a near key.
     """
-    columns = tuple(data_columns(landed))
-    rows = spread(landed.select(*map(identifier, columns)))
+    names = data_columns(landed)
+    columns = tuple(range(len(names)))
+    prints = spread(landed).selectExpr(*(f"{fingerprint([str(n), identifier(names[n])])} AS p{n}" for n in columns))
     without = {column: tuple(other for other in columns if other != column) for column in columns}
-    counts = _distinct_counts(rows, {columns, *without.values(), *combinations(columns, 1)} - {()})
+    counts = _distinct_counts(prints, {columns, *without.values(), *combinations(columns, 1)} - {()})
     distinct_rows = counts[columns]
 
     def suffices(count: int) -> bool:
         return distinct_rows > 0 and count * 100 >= distinct_rows * percent
 
     needed = {column for column, others in without.items() if not suffices(counts.get(others, 0))}
-    found: list[tuple[str, ...]] = []
+    found: list[ColumnSet] = []
 
-    def is_candidate(names: tuple[str, ...]) -> bool:
-        is_minimal = not any(set(key) <= set(names) for key in found)
-        return is_minimal and needed <= set(names) and suffices(prod(counts[(name,)] for name in names))
+    def is_candidate(chosen: ColumnSet) -> bool:
+        is_minimal = not any(set(key) <= set(chosen) for key in found)
+        return is_minimal and needed <= set(chosen) and suffices(prod(counts[(column,)] for column in chosen))
 
     for width in range(1, widest + 1):
         candidates = list(filter(is_candidate, combinations(columns, width)))
-        counts |= _distinct_counts(rows, set(candidates) - counts.keys())
-        found += [names for names in candidates if suffices(counts[names])]
+        counts |= _distinct_counts(prints, set(candidates) - counts.keys())
+        found += [chosen for chosen in candidates if suffices(counts[chosen])]
 
-    keys = ({"key_columns": ",".join(key), "key_size": len(key), "distinct_keys": counts[key]} for key in found)
+    keys = (
+        {"key_columns": ",".join(names[column] for column in key), "key_size": len(key), "distinct_keys": counts[key]}
+        for key in found
+    )
     return local_frame(landed.sparkSession, keys, _NEAR_KEYS).selectExpr("*", f"{distinct_rows}L AS distinct_rows")
 
 
@@ -75,11 +80,12 @@ def orphans(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
     return references.join(referred.selectExpr(trimmed).distinct(), key, "left_anti")
 
 
-def _distinct_counts(rows: DataFrame, column_sets: set[Sequence[str]]) -> dict[Sequence[str], int]:
+def _distinct_counts(prints: DataFrame, column_sets: set[ColumnSet]) -> dict[ColumnSet, int]:
+    """Count the distinct combinations of all the sets in one scan of the columns' fingerprints."""
     ordered = sorted(column_sets)
     if not ordered:
         return {}
-    prints = ", ".join(fingerprint([identifier(name) for name in names]) for names in ordered)
-    distinct = rows.selectExpr(f"posexplode(array({prints})) AS (place, print)").select("place", "print.*").distinct()
-    counted = dict(distinct.groupBy("place").count().collect())
-    return {names: counted.get(place, 0) for place, names in enumerate(ordered)}
+    per_set = ", ".join(combined([f"p{column}" for column in chosen]) for chosen in ordered)
+    exploded = prints.selectExpr(f"posexplode(array({per_set})) AS (place, print)").select("place", "print.*")
+    counted = dict(exploded.distinct().groupBy("place").count().collect())
+    return {chosen: counted.get(place, 0) for place, chosen in enumerate(ordered)}

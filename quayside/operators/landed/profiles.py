@@ -24,14 +24,21 @@ def data_columns(landed: DataFrame) -> list[str]:
     return [name for name in landed.columns if name != "load_id"]
 
 
-def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, value, copies) for every value. Each column has at least a null without copies."""
-    return _named(_numbered_cells(tables), tables)
-
-
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``cells`` with one row per distinct value. Columns go through the shuffle by number rather than by name."""
-    return _named(aggregate(_numbered_cells(tables), ["place", "value"], "sum(copies) AS copies"), tables)
+    """(table_name, column_name, value, copies) for every distinct value. Each column has a row for null.
+
+    Columns go through the shuffle by number, and get their names back afterwards.
+    """
+    columns, cells = [], []
+    for name, landed in tables.items():
+        own = data_columns(landed)
+        exploded = spread(landed).selectExpr(f"posexplode(array({identifiers(own)})) AS (place, value)")
+        cells.append(exploded.selectExpr(f"place + {len(columns)} AS place", "value", "1L AS copies"))
+        columns += [(name, column) for column in own]
+    cells.append(_placeholders(cells[0].sparkSession, len(columns)))
+    counts = aggregate(union_all(cells), ["place", "value"], "sum(copies) AS copies")
+    names = (f"{literal(found)}[place] AS {label}" for label, found in zip(COLUMN, zip(*columns)))
+    return counts.selectExpr(*names, "value", "copies")
 
 
 def rows_where(condition: str) -> str:
@@ -63,7 +70,7 @@ def top_values(counts: DataFrame, places: int = 10) -> DataFrame:
 
 
 def infer_types(counts: DataFrame, percent: int = 95) -> DataFrame:
-    """Per column of ``cells``: how many filled values fit each type, and the first type that so many percent fit."""
+    """Per column of ``value_counts``: the filled values that fit each type, and the first that so many percent fit."""
     labels = {data_type: f"{data_type.partition('(')[0]}_count" for data_type in CONVERSIONS}
     fitting = aggregate(
         counts,
@@ -126,22 +133,6 @@ def approximate_cardinality(tables: Mapping[str, DataFrame], load_log: DataFrame
     )
 
 
-def _numbered_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    frames, columns = [], 0
-    for landed in tables.values():
-        own = data_columns(landed)
-        exploded = spread(landed).selectExpr(f"posexplode(array({identifiers(own)})) AS (place, value)")
-        frames.append(exploded.selectExpr(f"place + {columns} AS place", "value", "1L AS copies"))
-        columns += len(own)
-    return union_all([*frames, _placeholders(frames[0].sparkSession, columns)])
-
-
-def _named(numbered: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    columns = [(name, column) for name, landed in tables.items() for column in data_columns(landed)]
-    names = (f"{literal(found)}[place] AS {label}" for label, found in zip(COLUMN, zip(*columns)))
-    return numbered.selectExpr(*names, "value", "copies")
-
-
 def _placeholders(spark: SparkSession, columns: int) -> DataFrame:
     """A null that counts for nothing per column, so that the columns of an empty table are still reported."""
     return spark.range(columns, numPartitions=1).selectExpr("int(id) AS place", "NULL AS value", "0L AS copies")

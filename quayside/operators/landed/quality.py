@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import aggregate, first_label, identifier, literal, one_of, zero_filled
+from quayside.functions.sql import aggregate, computed_once, first_label, identifier, literal, one_of, zero_filled
 from quayside.functions.text import is_filled
 from quayside.functions.types import DECIMAL, convert, fits
 from quayside.operators.landed.profiles import data_columns
@@ -116,11 +116,11 @@ def report(quality_rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 
 def split(landed: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """The rows that violate no rule, and the others with ``failed_rules``, the ids of the rules they violate."""
-    marked, columns = with_repeats(landed, rules), [identifier(name) for name in landed.columns]
+    judged = with_repeats(landed, rules).selectExpr("*", computed_once(_rejected=_any_violation(rules)))
+    columns = [identifier(name) for name in landed.columns]
     ids = ", ".join(f"IF({rule.violation()}, {rule.rule_id}L, NULL)" for rule in rules)
     failed = f"array_compact(CAST(array({ids}) AS array<bigint>)) AS failed_rules"
-    rejects = _any_violation(rules)
-    return marked.where(f"NOT {rejects}").selectExpr(*columns), marked.where(rejects).selectExpr(*columns, failed)
+    return judged.where("NOT _rejected").selectExpr(*columns), judged.where("_rejected").selectExpr(*columns, failed)
 
 
 def gate(tables: Mapping[str, DataFrame], rules: Sequence[Rule], tolerated_percent: int = 5) -> DataFrame:

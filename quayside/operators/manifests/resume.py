@@ -25,7 +25,8 @@ class Journal:
     """The saved state of one load: its ``plan`` of validated tasks, and the tasks that are ``committed``.
 
     Each target also saves its last task together with its rows. So if a stop falls after a target's write but
-    before the journal's, the restart recognizes the write and doesn't repeat it.
+    before the journal's, the restart recognizes the write and doesn't repeat it. The plan names files by file_id,
+    so these must stay the same, as they do in a table of lines.
     """
 
     def __init__(self, folder: Folder):

@@ -91,11 +91,13 @@ def parse_events(lines: DataFrame, details: Sequence[str], named: Sequence[str]
     stamp = "string(_json.timestamp)"
     time = f"IF({whole} AND {stamp} RLIKE {literal(_TIME_FORM)}, try_cast({stamp} AS timestamp_ntz), NULL)"
     values = [
-        f"coalesce({', '.join(_typed(f'_json.detalles.`{key}`', _TYPES[name]) for key in names)}) AS `{name}`"
+        f"coalesce({', '.join(_typed(f'detalles.`{key}`', _TYPES[name]) for key in names)}) AS `{name}`"
         for name, names in keys.items()
     ]
-    typed = parsed.selectExpr(*kept, computed_once(event_time=time, evento=_typed("_json.evento", "string")), *values)
-    return typed.where(f"event_time IS NOT NULL AND {one_of('evento', named) if named else 'evento IS NOT NULL'}")
+    envelope = computed_once(event_time=time, evento=_typed("_json.evento", "string"), detalles="_json.detalles")
+    is_wanted = one_of("evento", named) if named else "evento IS NOT NULL"
+    found = parsed.selectExpr(*kept, envelope).where(f"event_time IS NOT NULL AND {is_wanted}")
+    return found.selectExpr(*kept, "event_time", "evento", *values)
 
 
 def mentioning(lines: DataFrame, names: Sequence[str]) -> DataFrame:

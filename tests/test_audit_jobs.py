@@ -75,6 +75,13 @@ def test_a_detail_of_another_json_type_is_null(spark):
     assert_rows(found, typed + [(None,) * 4] * 5)
 
 
+def test_a_filter_on_details_does_not_parse_lines_twice(spark, sample_dir, capsys):
+    jobs.run_totals_check(spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1
+    assert "received_at" not in plan
+
+
 def test_a_log_folder_gives_its_events_and_its_skipped_lines(spark, tmp_path, out):
     path = tmp_path / "logs" / "log_1.json"
     path.parent.mkdir()

@@ -4,10 +4,13 @@ from datetime import timedelta
 
 import pytest
 
-from quayside import Column, StoredTable
-from quayside.feeds import FEEDS, MEMBERS, PAYMENTS, PRODUCTS, RIDES
+from quayside import Column, FolderDrop, StoredTable
+from quayside.feeds import FEEDS, MEMBERS, PAYMENTS, PRODUCTS, RIDES, TICKETS
+from quayside.operators.loading.delivery import Delivery
+from quayside.operators.loading.quarantine import Triage
 from quayside.plans.loads import jobs
 from quayside.sinks.database import embedded_database
+from quayside.sinks.engines import POSTGRES
 from tests.support import plain_loads
 from tests.support.building import NOON, Files, delimited, write_tables
 from tests.support.compare import assert_rows, rows_of
@@ -174,6 +177,23 @@ def test_a_repeated_database_append_adds_nothing(spark, check):
             check(jobs.database_append, warehouse=database, load_name="monday")
 
 
+def test_an_engine_preset_decides_how_tickets_are_read(spark, tmp_path):
+    files = Files()
+    files.add("/in/a.txt", delimited(TICKETS, ["\\N", '"7"']), "tickets")
+    loaded = jobs.database_append(spark, write_tables(tmp_path, **files.tables()), read_like=POSTGRES)
+    assert_rows(loaded, [("\\N", "7", None, None, None, None)])
+
+
+def test_feeds_load_from_real_folders_too(spark, tmp_path):
+    (tmp_path / "rides").mkdir()
+    (tmp_path / "rides" / "good.csv").write_text(delimited(RIDES, "1", ['"2\n"']))
+    (tmp_path / "rides" / "open.csv").write_text(delimited(RIDES, "3", ['"'], "4"))
+    drop = FolderDrop.under(spark, tmp_path)
+    assert_rows(Delivery(drop, RIDES).rows().select("ride_id"), [("1",), ("2\n",)])
+    quarantine = Triage(drop).quarantine().select("line_no", "reason", "bytes_line_no")
+    assert_rows(quarantine, [(3, "unclosed", 3), (3, "unclosed", 4)])
+
+
 def test_a_database_table_is_reloaded(check):
     check(jobs.database_replace)
 
