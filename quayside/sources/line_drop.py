@@ -48,9 +48,9 @@ class LineDrop(Drop):
         return LineDrop(entries, self._all_lines, self._max_record_bytes)
 
     def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        records = fan_out(self._single_lines.unionByName(self._set_apart), readings, "file_id", self._join_readings)
-        own = records.where(f"with_quoting IS NULL OR with_quoting = {quoted}").drop("block")
-        return spread(own, "file_id", "line_no")
+        records = spread(self._single_lines.unionByName(self._set_apart), "file_id", "line_no")
+        read = fan_out(records, readings, "file_id", self._join_readings)
+        return read.where(f"with_quoting IS NULL OR with_quoting = {quoted}").drop("block")
 
     def _headers(self) -> DataFrame:
         return self._set_apart.where("is_header").drop("block")
