@@ -1,36 +1,34 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into the neighbour with the least hash. That shrinks any graph, long chains included,
-by a constant share, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database Connected
-Component Analysis", ICDE 2020). Once a check finds the remaining edges small, one task finishes the job.
+Each pass merges the nodes that have the same least neighbour, in an order that changes from pass to pass. That
+shrinks any graph, long chains included, by a constant share, so the number of passes is logarithmic (Bögeholz,
+Brand and Todor, "In-database Connected Component Analysis", ICDE 2020). Passes go on until no edge is left.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.functions.sql import aggregate
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import is_small, stage
+from quayside.runtime.staging import stage, stage_with_total
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of undirected edges (a, b). A component is named after one of its nodes."""
     merges = []
-    for seed in count():
-        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if is_small(edges) or edges.isEmpty():
+    for step in count():
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, left = stage_with_total(edges.distinct())
+        if not left:
             break
-        merged = stage(_least_neighbours(edges, seed))
+        merged = stage(_least_neighbours(edges, step))
         merges.append(merged)
         for end, other in (("a", "b"), ("b", "a")):
             renamed = lookup(edges, merged.withColumnRenamed("node", end), end)
             edges = renamed.selectExpr(f"component AS {end}", other)
 
-    labels = _solved_in_one_task(edges)
+    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         followed = lookup(merged, later, "component", "left")
@@ -38,23 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    return aggregate(around, ["node"], f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component")
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's new name.
 
-
-def _solved_in_one_task(edges: DataFrame) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
-
-    return edges.coalesce(1).mapInArrow(solve, "node bigint, component bigint")
+    The first pass goes by the nodes' own order, since callers link the members of a group to its least. Every other
+    pass doesn't count a node as its own neighbour, which folds all leaves of a star into one whatever their order.
+    """
+    ends = "stack(2, a, b, b, a)" if step % 2 else "stack(4, a, a, a, b, b, a, b, b)"
+    order = f"xxhash64({step}, neighbour)" if step else "neighbour"
+    around = edges.selectExpr(f"{ends} AS (node, neighbour)")
+    return aggregate(around, ["node"], f"min_by(neighbour, {order}) AS component")

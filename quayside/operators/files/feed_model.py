@@ -12,7 +12,7 @@ from quayside.functions.paths import is_delimited
 from quayside.functions.sql import aggregate, literal
 from quayside.functions.text import latin1
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 from quayside.sources.drop import Drop
 
 # The share that a feed is assumed to have of a feature that it never showed.

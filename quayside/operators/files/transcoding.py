@@ -10,7 +10,8 @@ from quayside.functions.sql import aggregate, literal, one_of
 from quayside.functions.text import joined_in_order, latin1, occurrences
 from quayside.operators.files.encodings import UTF16_MARKS, byte_traits
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import stage, tasks_for
+from quayside.runtime.sizes import tasks_for
+from quayside.runtime.staging import stage
 from quayside.runtime.windows import running, sum_before
 from quayside.sources.drop import Drop
 

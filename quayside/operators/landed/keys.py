@@ -11,7 +11,7 @@ from quayside.functions.text import is_filled
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 
 type ColumnSet = tuple[int, ...]
 

@@ -11,7 +11,8 @@ from quayside.functions.types import CONVERSIONS, DECIMAL, convert
 from quayside.operators.quantiles import percentile, ranked_values
 from quayside.runtime.frames import union_all
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread, stage
+from quayside.runtime.sizes import spread
+from quayside.runtime.staging import stage
 
 COLUMN = ("table_name", "column_name")
 

@@ -8,7 +8,7 @@ from quayside.functions.sql import computed_once, identifier, literal
 from quayside.functions.types import convert
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 from quayside.sinks.tables import StoredTable
 
 

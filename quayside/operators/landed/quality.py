@@ -16,7 +16,7 @@ from quayside.functions.types import DECIMAL, convert, fits
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 
 MOST_RULES = 10_000
 SEVERITIES = ("error", "warn")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
-from quayside.runtime.staging import is_small, measured, stage_with_total, task_slots
+from quayside.runtime.sizes import is_small, never_broadcast, task_slots
+from quayside.runtime.staging import measured, stage_with_total
 
 # A key is hot once it holds more than this part of what one task should get.
 _HOT_SHARE = 0.5
@@ -92,5 +93,6 @@ class HotKeys:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot = HotKeys(rows, keys)
     if not hot:
-        return rows.join(table, keys, how)
-    return hot.salted(rows, "_salt").join(hot.copied(table, "_salt"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(never_broadcast(table), keys, how)
+    copies = never_broadcast(hot.copied(table, "_salt"))
+    return hot.salted(rows, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,23 +1,20 @@
-"""Intermediate results, and the size check behind every broadcast and every unsplit window.
+"""Intermediate results.
 
 A staged frame is a Parquet table in the shared folder. It survives the loss of any executor, cuts the lineage,
 can be read column by column, and has a known size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.runtime.storage import ScratchFolder
+from quayside.runtime.sizes import Gauge, is_small
+from quayside.runtime.storage import Folder, ScratchFolder
 
-# Spark cuts no input split smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_STORED_BYTES_PER_TASK = 64 << 20
-_MOST_TASKS = 100_000
-_UNKNOWN_SIZE = 2**63 - 1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[str, ScratchFolder] = {}
@@ -26,10 +23,18 @@ _application_scratch: dict[str, ScratchFolder] = {}
 def stage(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, and read them back from the shared folder, in their own session or the ``reader``."""
     spark = reader or rows.sparkSession
-    folder = _scratch(spark).fresh("stage")
-    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-    staged = spark.read.schema(rows.schema).parquet(folder.pattern)
-    return staged.select(*rows.columns) if partition_by else staged
+    return _written(rows, _scratch(spark).fresh("stage"), spark, partition_by)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what a job of many steps returns. Its shuffle files go after each step, its own stages at the end."""
+    folder, cleanup = _scratch(spark).fresh("stage"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with staging_scope(spark):
+            return _written(build(), folder, spark)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
 
 
 def stage_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
@@ -76,25 +81,6 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything the frame reads. Unknown, and so huge, if Python code has a hand in it."""
-    plan = rows._jdf.queryExecution().analyzed()
-    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    if plan.containsPattern(patterns.PYTHON_UDF()):
-        return _UNKNOWN_SIZE
-    # A set, so that a table that the plan reads several times counts once.
-    leaves = plan.collectLeaves()
-    return sum({int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size())})
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds any frame made by filters, aggregates and lookups. Stage a frame that multiplies rows before asking.
-    """
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The rows and whether they are small. If their inputs don't tell, they are staged to learn their real size."""
     if is_small(rows):
@@ -105,24 +91,20 @@ def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     return staged, is_small(staged)
 
 
-def spread(rows: DataFrame, *keys: str, bytes_per_task: int = 128 << 10) -> DataFrame:
-    """Give idle cores a share of an input that has too few splits. A large input is left where it is."""
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a scan of files, which gives the same rows in the same order every time. Others are staged."""
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter") and node.deterministic():
+        node = node.child()
+    return rows if node.nodeName() == "LogicalRelation" and rows.inputFiles() else stage(rows)
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle has to share its rows among."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def tasks_for(rows: DataFrame) -> int:
-    """A number of tasks that suits the frame's input: one per core, or more if each would get too much."""
-    size, spark = input_bytes(rows), rows.sparkSession
-    if size >= _UNKNOWN_SIZE:
-        return task_slots(spark)
-    return max(spark.sparkContext.defaultParallelism, min(size // _STORED_BYTES_PER_TASK, _MOST_TASKS))
+def _written(rows: DataFrame, folder: Folder, reader: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
+    gauge = Gauge(rows)
+    gauge.rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    staged = reader.read.schema(rows.schema).parquet(folder.pattern)
+    gauge.describes(staged)
+    return staged.select(*rows.columns) if partition_by else staged
 
 
 def _scratch(spark: SparkSession) -> ScratchFolder:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.sql import aggregate, identifier, identifiers
 from quayside.runtime.joins import HotKeys
-from quayside.runtime.staging import measured, stage, tasks_for
+from quayside.runtime.sizes import tasks_for
+from quayside.runtime.staging import measured, stage
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 

@@ -12,7 +12,7 @@ from quayside.functions import dialects, paths
 from quayside.functions.sql import aggregate, computed_once, identifier, literal, one_of
 from quayside.functions.types import CONVERSIONS
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 from quayside.sources.folder_drop import FolderDrop
 from quayside.sources.stretches import LINES_PER_PART
 

@@ -1,7 +1,7 @@
 """What one Spark task does with one path, or with one byte range of a real file.
 
-Each public function takes a row and yields batches of columns. They run on executors and import nothing from the
-package, so they travel with the job.
+The readers take a row and yield batches of columns. They run on executors and import nothing from the package, so
+they travel with the job.
 """
 
 import codecs
@@ -24,7 +24,7 @@ def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
         name = _name(entry).lower()
         return not entry["is_directory"] and name.endswith(extensions) and not name.startswith(".")
 
-    system, path = _locate(source["uri"])
+    system, path = locate(source["uri"])
     own = _described(system, path, source["uri"])
     inside = _listing(source["uri"]) if own and own[0]["is_directory"] and own[0]["readable"] else []
     parts = sorted(filter(is_part, inside), key=lambda entry: (entry["size"] == 0, entry["uri"])) or own
@@ -104,7 +104,7 @@ def cut_records(stretch: dict) -> Iterator[dict]:
     yield from _batches(records, shared)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI as Hadoop writes it, that is without percent-encoding, and the path within it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
@@ -115,7 +115,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _listing(uri: str) -> list[dict]:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return [
         entry
         for info in system.get_file_info(fs.FileSelector(path))
@@ -141,7 +141,7 @@ def _described(system: fs.FileSystem, path: str, uri: str, info: fs.FileInfo | N
 
 
 def _read(uri: str, start: int, end: int) -> np.ndarray:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     with system.open_input_file(path) as source:
         source.seek(start)
         data = np.frombuffer(source.read_buffer(end - start), np.uint8)

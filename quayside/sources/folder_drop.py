@@ -21,7 +21,8 @@ from quayside.functions import paths
 from quayside.functions.sql import aggregate, first_true, literal
 from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import spread, stage, stage_with_total
+from quayside.runtime.sizes import spread
+from quayside.runtime.staging import stage, stage_with_total
 from quayside.runtime.storage import Folder
 from quayside.sources import byte_columns, byte_ranges
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop

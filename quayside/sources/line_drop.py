@@ -14,7 +14,8 @@ from quayside.functions import paths
 from quayside.functions.sql import aggregate, one_of
 from quayside.functions.text import is_utf8, joined_in_order
 from quayside.runtime.joins import fan_out, lookup
-from quayside.runtime.staging import is_small, measured, spread, stage, stage_in_buckets, task_slots, tasks_for
+from quayside.runtime.sizes import is_small, spread, task_slots, tasks_for
+from quayside.runtime.staging import measured, stage, stage_in_buckets
 from quayside.sources import line_blocks
 from quayside.sources.drop import MAX_RECORD_BYTES, Drop
 from quayside.sources.line_blocks import BLOCK_KEY, EMPTY_LINES

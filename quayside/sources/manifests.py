@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql import first_label, literal
 from quayside.runtime.frames import local_frame
-from quayside.runtime.staging import spread
+from quayside.runtime.sizes import spread
 from quayside.runtime.storage import Folder
 from quayside.sources import manifest_yaml
 

@@ -12,7 +12,8 @@ from quayside.operators.quantiles import medians
 from quayside.runtime import windows
 from quayside.runtime.joins import fan_out, lookup
 from quayside.runtime.parallel import together
-from quayside.runtime.staging import is_small, stage, staging_scope
+from quayside.runtime.sizes import is_small
+from quayside.runtime.staging import stage, stage_result, staging_scope, stored
 from quayside.runtime.storage import shared_folder
 from tests.support.building import frame
 from tests.support.compare import assert_rows, rows_of
@@ -110,6 +111,44 @@ def test_what_python_produces_is_not_taken_for_small(spark):
     assert is_small(stage(produced))
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_only_compress_well_are_not_broadcast(spark, tmp_path):
+    headers = spark.range(30_000).selectExpr("id AS file_id", "array(repeat('name;', 1000 + int(id % 2))) AS header")
+    headers.write.parquet(str(tmp_path / "headers"))
+    readings = spark.range(10**7).selectExpr("id AS file_id").where("file_id < 1000")
+    for table in (stage(headers), spark.read.parquet(str(tmp_path / "headers"))):
+        assert not is_small(table)
+        assert is_small(table.select("file_id"))
+        assert "Broadcast" not in plan_of(lookup(readings, table, "file_id", "left"))
+
+
+def test_a_wide_row_that_a_join_repeats_is_not_small(spark):
+    files = stage(spark.range(30_000).selectExpr("id AS file_id", "1 AS feed"))
+    feeds = stage(spark.range(1).selectExpr("1 AS feed", "repeat('name;', 1000) AS header"))
+    assert is_small(files) and is_small(feeds)
+    assert not is_small(lookup(files, feeds, "feed"))
+
+
+def test_only_computed_rows_are_written_to_be_stored(spark):
+    scan = stage(spark.range(9)).where("id > 2")
+    assert stored(scan) is scan
+    assert stored(scan.repartition(2)).inputFiles() != scan.inputFiles()
+
+
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(stage(spark.range(3)))
+        return steps[0].groupBy().count()
+
+    assert_rows(stage_result(spark, build), [(3,)])
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_scope_discards_only_what_was_staged_in_it(spark):
     lasting = stage(spark.range(3))
     with staging_scope(spark):
