@@ -30,7 +30,7 @@ _BIAS = 1 << _WORD_BITS
 _FIRST_KNOT = _BIAS + 1
 _FIRST_METADATUM = _FIRST_KNOT + _STATISTICS * _KNOTS
 
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 _DAMPING = 0.1
 _PENALTY = 0.002
 _INITIAL_SPREAD = 0.02

@@ -5,6 +5,7 @@ Hall and Mann, "Distributed Training Strategies for the Structured Perceptron",
 come from hashes of the examples, so the model doesn't depend on how the input is partitioned.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,7 +20,8 @@ from quayside.runtime.staging import stage
 
 SLICE_BYTES = 1 << 20
 
-_SHARDS = 8
+# Averaging copies that have each seen only a few examples would leave the model barely trained.
+_EXAMPLES_PER_SHARD = 2000
 _BLOCK_FEATURES = 1 << 14
 
 
@@ -64,10 +66,10 @@ def train(
 
     ``step`` takes the state of one example's features, their values and its label, and returns their new state.
     """
-    for epoch in range(epochs):
-        dealt = examples.selectExpr("*", f"xxhash64({epoch}, example) AS place")
-        shards = dealt.repartitionById(_SHARDS, F.expr(f"int(pmod(place, {_SHARDS}))")).sortWithinPartitions("place")
-        state = state + _mean_change(shards, state, step)
+    shards = math.ceil(examples.count() / _EXAMPLES_PER_SHARD)
+    for epoch in range(epochs if shards else 0):
+        dealt = examples.selectExpr("*", f"xxhash64({epoch}, example) AS place", f"int(pmod(place, {shards})) AS shard")
+        state = state + _mean_change(dealt.repartitionById(shards, "shard").sortWithinPartitions("place"), state, step)
     return state
 
 
@@ -77,7 +79,7 @@ def _mean_change(shards: DataFrame, start: np.ndarray, step: Callable) -> np.nda
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, shard = start.copy(), None
         for batch in batches:
-            shard = batch["place"][0].as_py() % _SHARDS
+            shard = batch["shard"][0].as_py()
             features, values = (from_lists(batch[name]).rows() for name in ("features", "values"))
             for own, own_values, label in zip(features, values, batch["label"].to_pylist()):
                 state[own] = step(state[own], own_values, label)
@@ -91,6 +93,4 @@ def _mean_change(shards: DataFrame, start: np.ndarray, step: Callable) -> np.nda
 
     changes = shards.mapInArrow(improve, "first bigint, shard bigint, change binary")
     blocks = sorted(changes.groupBy("first").applyInArrow(average, "first bigint, change binary").collect())
-    if not blocks:
-        return np.zeros_like(start)
     return np.frombuffer(b"".join(change for _, change in blocks), np.float32).reshape(start.shape)
