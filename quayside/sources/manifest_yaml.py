@@ -3,8 +3,6 @@
 This runs on executors and imports nothing from the package, so it travels with the job.
 """
 
-from contextlib import suppress
-
 import yaml
 
 # The keys of a task: the column that each fills, and the YAML type that it must have.
@@ -25,13 +23,20 @@ TASK_KEYS = {
 
 # Besides its own errors, the YAML reader lets through those of a bad scalar, such as the date 2025-13-45.
 _UNREADABLE = (yaml.YAMLError, ValueError, LookupError, AttributeError, TypeError, OverflowError, RecursionError)
-_SAFE_NESTING = 2000
+
+
+class _Loader(yaml.composer.Composer, yaml.CSafeLoader):
+    """Plain data, without running any tag. LibYAML parses, but Python nests, so deep nesting can't crash a task."""
+
+    def __init__(self, text: str):
+        yaml.CSafeLoader.__init__(self, text)
+        yaml.composer.Composer.__init__(self)
 
 
 def read_manifest(text: str) -> dict | None:
     """``task_defaults`` and ``tasks``, with None for a task that is no mapping; None if the text is no manifest."""
     try:
-        document = _load(text)
+        document = yaml.load(text, _Loader)
     except _UNREADABLE:
         return None
     if not isinstance(document, dict):
@@ -43,18 +48,6 @@ def read_manifest(text: str) -> dict | None:
     }
 
 
-def _load(text: str) -> object:
-    """Plain data, without running any tag.
-
-    The C reader is ten times faster. It is kept from tabs and tags, which it reads differently, and from nesting
-    that could overflow its stack.
-    """
-    if yaml.__with_libyaml__ and not {"\t", "!"} & set(text) and sum(map(text.count, "[{-?:")) < _SAFE_NESTING:
-        with suppress(yaml.YAMLError):
-            return yaml.load(text, yaml.CSafeLoader)
-    return yaml.safe_load(text)
-
-
 def _picked(mapping: object, keys: dict[str, tuple[str, type]]) -> dict | None:
     if not isinstance(mapping, dict):
         return None
