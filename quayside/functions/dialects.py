@@ -54,9 +54,8 @@ def outside_quotes() -> str:
 
 def fields() -> str:
     """All values of a record; none if it is unclosed."""
-    too_long = "raise_error(concat('the record at line ', line_no, ' of file ', file_id, ' is too long to read'))"
     plain = f"IF(dialect = 'backslash', {_PLAIN_SPLIT}, transform({_PLAIN_SPLIT}, token -> {_NULL_IF_EMPTY}))"
-    return first_true({"unclosed": "array()", "oversized": too_long} | _protected_fields(), plain)
+    return first_true({"unclosed": "array()"} | _protected_fields(), plain)
 
 
 def split_record() -> list[str]:

@@ -9,6 +9,7 @@ from quayside.functions import dialects, paths
 from quayside.functions.sql import aggregate, literal, zero_filled
 from quayside.functions.text import occurrences
 from quayside.operators.loading.validation import feed_readings, of_feeds
+from quayside.runtime.staging import stage
 from quayside.runtime.windows import last_before, running
 from quayside.sources.drop import Drop
 
@@ -19,13 +20,14 @@ def detect_delimiters(drop: Drop) -> DataFrame:
     Only a delimiter that splits the header is a candidate. Ties go to more columns, then to the offered order.
     """
     delimited = drop.where(paths.is_delimited())
-    records = delimited.records(delimited.files.select("file_id"), Format()).where("NOT unclosed AND NOT oversized")
-    widths = [f"{occurrences('bare', literal(mark))} + 1 AS width_{rank}" for rank, mark in enumerate(DELIMITERS)]
-    shapes = aggregate(
-        records.selectExpr("file_id", "is_header", f"{dialects.outside_quotes()} AS bare"),
-        ["file_id", "is_header", *widths],
-        "count(*) AS records",
-    )
+    records, pieces = delimited.records_and_pieces(delimited.files.select("file_id"), Format())
+    marks = [occurrences("bare", literal(mark)) for mark in DELIMITERS]
+    record, bare = ["file_id", "line_no", "is_header"], f"{dialects.outside_quotes()} AS bare"
+    own_widths = (f"{count} + 1 AS width_{rank}" for rank, count in enumerate(marks))
+    widths = records.where("NOT unclosed").selectExpr(*record, bare).selectExpr(*record, *own_widths)
+    if pieces:
+        widths = widths.union(aggregate(pieces.selectExpr(*record, bare), record, *(f"sum({n}) + 1" for n in marks)))
+    shapes = aggregate(widths, widths.drop("line_no").columns, "count(*) AS records")
     all_widths = ", ".join(f"width_{rank}" for rank in range(len(DELIMITERS)))
     trials = aggregate(
         shapes.selectExpr("*", f"posexplode(array({all_widths})) AS (rank, width)"),
@@ -57,9 +59,13 @@ def compare_dialects(drop: Drop, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     backslash_differs = (
         f"({raw_differs} OR contains(text, {dialects.BACKSLASH}) OR endswith(record_bytes, X'0D0A') OR {empty_field})"
     )
+    records, pieces = drop.records_and_pieces(readings)
+    if pieces:
+        # The first line of a long record holds a quote, which is all that has to be known of it.
+        records = records.unionByName(pieces.where("piece_no = line_no").drop("piece_no"))
     # A record that is unclosed in both dialects has no fields in either, so it is unchanged after all.
     parts = aggregate(
-        drop.records(readings).where("NOT is_header"),
+        records.where("NOT is_header"),
         ["file_id", "IF(unclosed, line_no, NULL) AS unclosed_line"],
         "count_if(dialect = 'quoted') AS quoted",
         "count_if(dialect = 'backslash') AS lines",
@@ -102,8 +108,9 @@ def header_changes(drop: Drop, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def profile_columns(drop: Drop, feeds: Sequence[Feed] = FEEDS, width: int = TEXT_WIDTH) -> DataFrame:
     """Per file and header field: nulls, distinct values and lengths, over the records as wide as the header."""
     drop = of_feeds(drop, feeds).where(paths.is_delimited())
+    drop.index()
     headers = drop.with_headers(feed_readings(drop.files.select("file_id", "feed"), feeds))
-    records = drop.records(headers.selectExpr("* EXCEPT (header)", "array_size(header) AS header_fields"))
+    records = _worth_splitting(drop, headers.selectExpr("* EXCEPT (header)", "array_size(header) AS header_fields"))
     split = records.where("NOT is_header").selectExpr("file_id", "header_fields", f"{dialects.fields()} AS fields")
     cells = split.selectExpr("file_id", "posexplode(IF(size(fields) = header_fields, fields, NULL)) AS (place, value)")
     profiles = aggregate(
@@ -124,3 +131,14 @@ def profile_columns(drop: Drop, feeds: Sequence[Feed] = FEEDS, width: int = TEXT
         "max_length",
         *zero_filled("too_long"),
     )
+
+
+def _worth_splitting(drop: Drop, readings: DataFrame) -> DataFrame:
+    """The readings' records, without the long ones that have other than header_fields fields."""
+    records, pieces = drop.records_and_pieces(readings)
+    if not pieces:
+        return records
+    record = [*readings.columns, "line_no", "is_header", "unclosed"]
+    counted = aggregate(pieces, record, f"sum({dialects.field_count()} - 1) + 1 AS width")
+    whole = drop.long_record_bytes(stage(counted.where("width = header_fields")))
+    return records.select(*record, "text").union(whole.selectExpr(*record, dialects.record_text("record_bytes")))

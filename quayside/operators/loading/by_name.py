@@ -28,6 +28,7 @@ class NamedDelivery:
     @cached_property
     def verdicts(self) -> DataFrame:
         """Per file: the reason to reject it, rows_inserted, missing and unknown columns, and each column's place."""
+        self.drop.index()
         headers = self.drop.with_headers(self.drop.files.select("file_id", "file_path"), self.feed.format)
         named = headers.selectExpr("file_id", "file_path", f"{comparable_names('header')} AS names")
         readings = named.selectExpr("file_id", f"array_repeat('{text_type()}', size(names)) AS types")

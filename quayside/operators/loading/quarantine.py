@@ -25,6 +25,10 @@ class Triage:
     def good_rows(self, feed: Feed) -> DataFrame:
         """A feed's good records, as rows of its table."""
         good = self._records.where(f"lane = {literal(feed.name)}")
+        if self.drop.has_long_records():
+            long = self.drop.long_record_bytes(good.where("text IS NULL").select("file_id", "line_no"))
+            text = dialects.record_text("record_bytes", literal(feed.format.dialect), literal(feed.format.encoding))
+            good = good.where("text IS NOT NULL").select("text").union(long.selectExpr(text))
         return validation.bind(good.selectExpr("text", *dialects.format_columns(feed.format)), feed.columns)
 
     def quarantine(self) -> DataFrame:
@@ -53,8 +57,8 @@ class Triage:
             "last_line_no",
             "feed",
             "fault AS reason",
-            f"IF(fault IS NULL, NULL, bigint({dialects.field_count()})) AS fields_count",
-            f"IF(fault = 'value', element_at({self._column_names}, {validation.first_misfit()}), NULL) AS column_name",
+            "IF(fault IS NULL, NULL, fields_count) AS fields_count",
+            f"IF(fault = 'value', element_at({self._column_names}, misfit), NULL) AS column_name",
             "IF(fault IS NULL, text, NULL) AS text",
             "IF(fault IS NULL, NULL, record_bytes) AS record_bytes",
             "IF(fault IS NULL, feed, NULL) AS lane",

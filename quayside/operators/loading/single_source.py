@@ -38,6 +38,7 @@ def land_source(
     New columns hold ``text_width`` characters, or any number if that is None. A failed load changes no row.
     """
     drop = FolderDrop.of_paths(local_frame(spark, [{"file_path": str(path)}], "file_path string"))
+    drop.index()
     records = "quoted_records" if file_format.dialect == "quoted" else "unquoted_records"
     described = lookup(drop.with_headers(drop.entries, file_format), drop.outlines(), "file_id", "left").selectExpr(
         f"{first_label(PATH_FAULTS | {'no_header': 'header IS NULL'})} AS fault",
@@ -56,11 +57,16 @@ def land_source(
         return LoadResult("no_rows")
 
     reading = drop.files.selectExpr("file_id", *format_columns(file_format), f"{literal(types)} AS types")
+
+    def first_bad_line() -> int | None:
+        return validation.verdicts(validation.judged_records(drop, reading), ["file_id"]).first().first_bad_line
+
+    if drop.has_long_records() and (bad_line := first_bad_line()):
+        return LoadResult("bad_data", first_bad_line=bad_line)
     rows = validation.sound_rows(drop, reading, types)
     try:
         return LoadResult("ok", (target.replace if truncate else target.append)(rows, expected=source.row_count))
     except Exception as failure:
         if not validation.met_bad_record(failure):
             raise
-    verdict = validation.verdicts(validation.judged_records(drop, reading), ["file_id"]).first()
-    return LoadResult("bad_data", first_bad_line=verdict.first_bad_line)
+    return LoadResult("bad_data", first_bad_line=first_bad_line())

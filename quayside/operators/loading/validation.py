@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from quayside.feeds import FEEDS, Column, Feed, Format
 from quayside.functions import dialects, types
 from quayside.functions.sql import aggregate, choose, first_label, identifier, literal, one_of
+from quayside.runtime.windows import running, sum_before
 from quayside.sources.drop import Drop
 from quayside.sources.folder_drop import BAD_RECORD, FolderDrop
 
@@ -14,7 +15,6 @@ from quayside.sources.folder_drop import BAD_RECORD, FolderDrop
 FAULTS = {
     "encoding": "invalid bytes",
     "unclosed": "an unclosed quote or escape",
-    "oversized": "a record too long to read",
     "field_count": "a wrong number of fields",
     "value": "a value that does not fit its column",
 }
@@ -35,20 +35,27 @@ def feed_readings(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 
 def judged_records(drop: Drop, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
-    """``Drop.records`` with the ``fault`` of each bad data record. A reading lists its column types in ``types``."""
+    """``Drop.records`` with their fields_count, first ``misfit`` field, and the ``fault`` of each bad data record.
+
+    Readings must be distinct, and list their column types in ``types``. A long record is judged without being put
+    together, so it has neither text nor bytes here.
+    """
     safe_length = f"array_min(transform(types, kind -> {types.safe_length('kind')}))"
-    limited = readings.selectExpr("*", f"{safe_length} AS safe_length")
+    records, pieces = drop.records_and_pieces(readings.selectExpr("*", f"{safe_length} AS safe_length"), file_format)
     # A record that is shorter than its narrowest text column is sound without being split.
+    misfit = f"IF(octet_length(text) > safe_length, {_first_misfit()}, 0) AS misfit"
+    measured = records.selectExpr("*", f"bigint({dialects.field_count()}) AS fields_count", misfit)
+    if pieces:
+        measured = measured.unionByName(_measured_by_pieces(pieces), allowMissingColumns=True)
     fault = first_label(
         {
             "encoding": "undecodable",
             "unclosed": "unclosed",
-            "oversized": "oversized",
-            "field_count": f"{dialects.field_count()} != size(types)",
-            "value": f"octet_length(text) > safe_length AND {first_misfit()} > 0",
+            "field_count": "fields_count != size(types)",
+            "value": "misfit > 0",
         }
     )
-    return drop.records(limited, file_format).selectExpr("*", f"IF(is_header, NULL, {fault}) AS fault")
+    return measured.selectExpr("*", f"IF(is_header, NULL, {fault}) AS fault")
 
 
 def sound_rows(drop: FolderDrop, readings: DataFrame, data_types: Sequence[str]) -> DataFrame:
@@ -69,17 +76,11 @@ def met_bad_record(error: BaseException) -> bool:
     return BAD_RECORD in str(error)
 
 
-def first_misfit() -> str:
-    """The position, from 1, of a record's first field that doesn't fit its type; 0 if all fit."""
-    fitting = f"zip_with({dialects.fields()}, types, (value, kind) -> {types.fits_named_type('value', 'kind')})"
-    return f"int(array_position({fitting}, FALSE))"
-
-
 def verdicts(judged: DataFrame, reading: Sequence[str]) -> DataFrame:
     """Per reading: header_fields, data_records, and the first_bad_line with its first_fault."""
     firsts = {fault: f"min(IF(fault = '{fault}', line_no, NULL))" for fault in FAULTS}
     first_bad_line = f"least({', '.join(firsts.values())})"
-    header_fields = f"IF(is_header AND NOT unclosed, {dialects.field_count()}, NULL) AS header_fields"
+    header_fields = "IF(is_header AND NOT unclosed, fields_count, NULL) AS header_fields"
     return aggregate(
         judged.selectExpr(*reading, "line_no", "is_header", "fault", header_fields),
         reading,
@@ -97,3 +98,29 @@ def bind(records: DataFrame, columns: Sequence[Column], keep: Sequence[str] = ()
         for place, column in enumerate(columns)
     )
     return records.selectExpr(*keep, *dialects.split_record()).selectExpr(*keep, *values)
+
+
+def _first_misfit() -> str:
+    """The position, from 1, of a record's first field that doesn't fit its type; 0 if all fit."""
+    fitting = f"zip_with({dialects.fields()}, types, (value, kind) -> {types.fits_named_type('value', 'kind')})"
+    return f"int(array_position({fitting}, FALSE))"
+
+
+def _measured_by_pieces(pieces: DataFrame) -> DataFrame:
+    """Sum up the lines of long records. A field that spans lines holds a line end, so only a text type can take it."""
+    record = [name for name in pieces.columns if name not in ("piece_no", "record_bytes", "text", "undecodable")]
+    split = pieces.selectExpr(*record, "piece_no", "undecodable", f"{dialects.fields()} AS fields")
+    placed = running(split, record, ["piece_no"], fields_before=sum_before("size(fields) - 1"))
+    parts = placed.selectExpr("*", "posexplode(fields) AS (place, value)").selectExpr(
+        "*", "least(fields_before + place + 1, size(types)) AS position", "element_at(types, int(position)) AS kind"
+    )
+    fits = f"IF(count(*) = 1, every({types.fits_named_type('value', 'kind')}), sum(length(value)) <= min(longest))"
+    fields = aggregate(
+        parts.selectExpr("*", f"{types.safe_length('kind')} AS longest"),
+        [*record, "position"],
+        "max(fields_before + place + 1) AS fields_count",
+        "bool_or(undecodable) AS undecodable",
+        f"{fits} AS fits",
+    )
+    totals = ("max(fields_count) AS fields_count", "bool_or(undecodable) AS undecodable")
+    return aggregate(fields, record, *totals, "int(coalesce(min(IF(fits, NULL, position)), 0)) AS misfit")

@@ -27,7 +27,7 @@ def locate(tasks: DataFrame, drop: Drop) -> DataFrame:
 
 def check_paths(tasks: DataFrame, drop: Drop) -> DataFrame:
     """Each task's file attributes, and the first fault of its path."""
-    return lookup(locate(tasks, drop), drop.sizes(), "file_id", "left").selectExpr(
+    return lookup(locate(tasks, drop), drop.named_by(tasks).sizes(), "file_id", "left").selectExpr(
         "task_id",
         "file_path",
         "file_id",
@@ -42,9 +42,9 @@ def unclaimed(drop: Drop, tasks: DataFrame, load_log: DataFrame) -> DataFrame:
     listings = aggregate(tasks, ["file_path"], "bool_or(active) AS is_wanted")
     loads = aggregate(load_log, ["source_file AS file_path"], "max(load_timestamp) AS loaded_at")
     files = drop.files.where(is_delimited()).join(listings, "file_path", "left").join(loads, "file_path", "left")
-    waiting = files.where("(is_wanted OR loaded_at >= modified_at) IS NOT TRUE").join(drop.sizes(), "file_id", "left")
+    waiting = files.where("(is_wanted OR loaded_at >= modified_at) IS NOT TRUE")
     reasons = {"changed_since_load": "loaded_at IS NOT NULL", "only_inactive_tasks": "NOT is_wanted"}
-    return waiting.selectExpr(
+    return waiting.join(drop.named_by(waiting, "file_id").sizes(), "file_id", "left").selectExpr(
         "file_id",
         "file_path",
         "feed",
@@ -59,10 +59,13 @@ def readable(tasks: DataFrame, drop: Drop) -> DataFrame:
     return locate(tasks, drop).where(IS_FILE)
 
 
-def scan(drop: Drop, readings: DataFrame, key: str) -> DataFrame:
+def scan(drop: Drop, readings: DataFrame, key: str, quoting: bool = True) -> DataFrame:
     """Per reading and data record: the reading's key, line_no, fields, and whether it is ragged."""
-    headers = drop.with_headers(readings.select(key, *READING))
-    records = drop.records(headers.selectExpr(key, *READING, "coalesce(array_size(header), 0) AS width"))
+    if quoting:
+        drop.index()
+    headers = drop.with_headers(readings.select(key, *READING), quoting=quoting)
+    sized = headers.selectExpr(key, *READING, "coalesce(array_size(header), 0) AS width")
+    records = drop.records(sized, quoting=quoting)
     return records.where("NOT is_header").selectExpr(
         key, "line_no", f"{dialects.fields()} AS fields", "size(fields) != width AS ragged"
     )

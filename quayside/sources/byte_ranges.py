@@ -6,7 +6,8 @@ they travel with the job.
 
 import codecs
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,14 @@ from pyarrow import fs
 _LF, _CR, _QUOTE = b'\n\r"'
 _LOOK_BEHIND = len(codecs.BOM_UTF8) + 2
 _BATCH_ROWS = 10_000
+_OPENING_BYTES = 64 << 10
 
 
 def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
-    """The numbered parts of a source: a folder's delimited files, else whatever lies at the path."""
+    """The numbered parts of a source: a folder's delimited files, else whatever lies at the path.
+
+    Each also names the ``first_uri`` and ``first_size`` of the part whose header it must repeat.
+    """
 
     def is_part(entry: dict) -> bool:
         name = _name(entry).lower()
@@ -29,21 +34,29 @@ def source_parts(source: dict, extensions: tuple[str, ...]) -> Iterator[dict]:
     inside = _listing(source["uri"]) if own and own[0]["is_directory"] and own[0]["readable"] else []
     parts = sorted(filter(is_part, inside), key=lambda entry: (entry["size"] == 0, entry["uri"])) or own
     whole = {"file_path": source["file_path"], "readable": all(entry["readable"] for entry in parts)}
-    yield from _columns([entry | whole | {"part": number} for number, entry in enumerate(parts)])
+    yield from _columns(_as_part(entry, number, parts[0]) | whole for number, entry in enumerate(parts))
 
 
 def children(folder: dict) -> Iterator[dict]:
     """The entries of a folder, each a source of one part."""
     prefix = folder["file_path"].rstrip("/")
     found = _listing(folder["uri"])
-    yield from _columns([entry | {"file_path": f"{prefix}/{_name(entry)}", "part": 0} for entry in found])
+    yield from _columns(_as_part(entry, 0, entry) | {"file_path": f"{prefix}/{_name(entry)}"} for entry in found)
+
+
+def first_records(part: dict) -> Iterator[dict]:
+    """A part's first record with quoting and without. The file is read only as far as these reach."""
+    flags = {"is_header": True, "is_long": False, "invalid_bytes": False}
+    found = ((quoted, _first_record(part["uri"], part["size"], quoted)) for quoted in (False, True))
+    yield from _columns(record | flags | {"with_quoting": quoted} for quoted, record in found if record)
 
 
 def count_range(found: dict) -> Iterator[dict]:
     """Count a range's quotes and line ends, and find where its records end.
 
     The last depends on what came before, so there are three answers: for a dialect without quoting, and for a
-    range that starts outside or inside quotes. The end of the file counts as a line end.
+    range that starts outside or inside quotes. The end of the file counts as a line end. The first range of a later
+    part has a strange_start if the part's first record isn't the source's header.
     """
     start, end = found["start"], found["end"]
     behind = min(start, _LOOK_BEHIND)
@@ -59,18 +72,21 @@ def count_range(found: dict) -> Iterator[dict]:
     def boundary(lines: np.ndarray) -> dict | None:
         return {"byte": start + int(ends[lines[0]]), "line": int(lines[0]) + 1} if len(lines) else None
 
-    def record_ends(closing: np.ndarray) -> dict:
+    def record_ends(closing: np.ndarray, strange_start: bool) -> dict:
         closed, records = np.flatnonzero(closing), np.flatnonzero(closing & filled)
-        return {"records": len(records), "first": boundary(records[:1]), "last": boundary(closed[-1:])}
+        flags = {"first_closes_first": bool(filled[closed[:1]].any()), "strange_start": strange_start}
+        return {"records": len(records), "first": boundary(records[:1]), "last": boundary(closed[-1:])} | flags
 
-    answers = {"plain": record_ends(np.ones(len(ends), bool)), "outside": record_ends(~odd), "inside": record_ends(odd)}
+    answers = {
+        "plain": record_ends(np.ones(len(ends), bool), _starts_strangely(found, quoted=False)),
+        "outside": record_ends(~odd, _starts_strangely(found, quoted=True)),
+        "inside": record_ends(odd, False),
+    }
     yield from _columns([{"quotes": len(quotes), "lines": len(ends)} | answers])
 
 
 def cut_lines(stretch: dict) -> Iterator[dict]:
     """The lines of a stretch that starts and ends on line boundaries."""
-    if stretch["oversized"]:
-        raise ValueError(f"line {stretch['last_line']} of {stretch['uri']} is too long to read")
     data = _read(stretch["uri"], stretch["start"], stretch["end"])
     bounds = np.append(0, _line_ends(data, closes=True))
     lines = {"line_no": stretch["first_line"] + np.arange(len(bounds) - 1), "line_bytes": _slices(data, bounds)}
@@ -80,9 +96,9 @@ def cut_lines(stretch: dict) -> Iterator[dict]:
 def cut_records(stretch: dict) -> Iterator[dict]:
     """The non-empty records of a stretch that starts and ends on record boundaries."""
     first_line = stretch["first_line"]
-    shared = {name: stretch[name] for name in ("in_open_quote", "oversized")}
+    shared = {name: stretch[name] for name in ("in_open_quote", "is_long")}
     shared |= {"with_quoting": stretch["quoted"], "invalid_bytes": False}
-    if stretch["in_open_quote"] or stretch["oversized"]:
+    if stretch["in_open_quote"] or stretch["is_long"]:
         place = {"line_no": first_line, "last_line_no": stretch["last_line"], "is_header": stretch["has_header"]}
         yield from _columns([shared | place | {"record_bytes": None}])
         return
@@ -114,13 +130,47 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
-def _listing(uri: str) -> list[dict]:
+def _first_record(uri: str, size: int, quoted: bool) -> dict | None:
+    """Look through a file piece by piece until its first record closes. Nothing is kept before it has."""
+    start, first_line, lines, quotes = 0, 1, 0, 0
+    for offset in range(0, size, _OPENING_BYTES):
+        data = _read(uri, offset, min(offset + _OPENING_BYTES, size))
+        start = start or _mark_length(data, offset)
+        marks, ends = np.flatnonzero(data == _QUOTE), _line_ends(data, closes=offset + len(data) == size)
+        for line in np.flatnonzero((quotes + np.searchsorted(marks, ends)) * quoted % 2 == 0).tolist():
+            end = offset + int(ends[line])
+            content = (data[start - offset : end - offset] if start >= offset else _read(uri, start, end)).tobytes()
+            if _without_line_end(content):
+                place = {"line_no": first_line, "last_line_no": lines + line + 1}
+                return place | {"record_bytes": content, "in_open_quote": False}
+            start, first_line = end, lines + line + 2
+        lines, quotes = lines + len(ends), quotes + len(marks)
+    unclosed = {"line_no": first_line, "last_line_no": lines, "record_bytes": None, "in_open_quote": True}
+    return unclosed if start < size else None
+
+
+def _starts_strangely(found: dict, quoted: bool) -> bool:
+    def header(uri: str, size: int) -> bytes:
+        return _without_line_end((_first_record(uri, size, quoted) or {}).get("record_bytes") or b"")
+
+    if found["start"] or not found["part"]:
+        return False
+    own = header(found["uri"], found["size"])
+    return not own or own != header(found["first_uri"], found["first_size"])
+
+
+def _without_line_end(content: bytes) -> bytes:
+    return content[:-1].removesuffix(b"\r") if content.endswith(b"\n") else content
+
+
+def _listing(uri: str) -> Iterator[dict]:
     system, path = locate(uri)
-    return [
-        entry
-        for info in system.get_file_info(fs.FileSelector(path))
-        for entry in _described(system, info.path, f"{uri.rstrip('/')}/{info.base_name}", info)
-    ]
+    for info in system.get_file_info(fs.FileSelector(path)):
+        yield from _described(system, info.path, f"{uri.rstrip('/')}/{info.base_name}", info)
+
+
+def _as_part(entry: dict, number: int, first: dict) -> dict:
+    return entry | {"part": number, "first_uri": first["uri"], "first_size": first["size"]}
 
 
 def _name(entry: dict) -> str:
@@ -174,9 +224,9 @@ def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _columns(rows: list[dict]) -> Iterator[dict]:
-    if rows:
-        yield {name: [row[name] for row in rows] for name in rows[0]}
+def _columns(rows: Iterable[dict]) -> Iterator[dict]:
+    for batch in batched(rows, _BATCH_ROWS):
+        yield {name: [row[name] for row in batch] for name in batch[0]}
 
 
 def _batches(columns: dict, shared: dict) -> Iterator[dict]:

@@ -1,32 +1,39 @@
 """A drop is a set of delivered files. It gives their lines and records as DataFrames, wherever the bytes lie."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from quayside.feeds import Format
 from quayside.functions import dialects
-from quayside.functions.sql import literal
-from quayside.functions.text import is_utf8
+from quayside.functions.sql import aggregate, literal
+from quayside.functions.text import is_utf8, joined_in_order
 from quayside.runtime.joins import lookup
+from quayside.runtime.staging import stage
 
 IS_FILE = "readable AND NOT is_directory"
 
-# Two stray quotes can turn terabytes into one record. A record beyond this size is never put together: loads
-# reject its file, and a scan that needs its fields fails.
-MAX_RECORD_BYTES = 256 << 20
+# Two stray quotes can turn terabytes into one record. So a record of several lines and more than about this size is
+# judged line by line, and put together only for a reader of its values. No result depends on this size.
+LONG_RECORD_BYTES = 16 << 20
+
+_RECORD = ["file_id", "line_no"]
 
 
 class Drop(ABC):
     """Delivered files.
 
-    ``entries`` has one row per path: file_id, file_path, extension, feed, is_directory, readable, modified_at.
+    ``entries`` has one row per path: file_id, file_path, extension, feed, is_directory, readable, modified_at. They
+    show every change made before the time ``listed_at``.
 
     Methods that take ``readings`` expect a file_id per row and keep all other columns. A file may be read several
     times. Unless a ``Format`` is given for all, each reading names its own delimiter, dialect and encoding.
+    If none of them has the quoted dialect, ``quoting=False`` spares the search for quotes.
     """
 
     entries: DataFrame
+    listed_at: datetime
 
     @property
     def files(self) -> DataFrame:
@@ -56,49 +63,92 @@ class Drop(ABC):
     def outlines(self) -> DataFrame:
         """``sizes`` with each file's quoted_records and unquoted_records, headers included, and if it ends_unclosed."""
 
+    @abstractmethod
     def index(self) -> None:
         """Find where records end now, rather than on first use. Call this before sharing a drop between threads."""
-        self._headers()
 
-    def records(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
+    @abstractmethod
+    def has_long_records(self) -> bool:
+        """Whether any record is so long that it should be judged before its values are read."""
+
+    def records(self, readings: DataFrame, file_format: Format | None = None, quoting: bool = True) -> DataFrame:
         """One row per reading and record, the header included.
 
-        Adds line_no and last_line_no, is_header, record_bytes, the decoded ``text``, and the flags undecodable,
-        unclosed and oversized. ``functions.dialects`` turns these into fields.
+        Adds line_no and last_line_no, is_header, record_bytes, the decoded ``text``, and the flags undecodable and
+        unclosed. ``functions.dialects`` turns these into fields.
         """
-        return _decoded(self._cut(readings, _is_quoted(file_format)), file_format)
+        quoted = _is_quoted(file_format, quoting)
+        cut = self._cut(readings, quoted)
+        return _decoded(self._put_together(cut) if quoted else cut, file_format)
+
+    def records_and_pieces(
+        self, readings: DataFrame, file_format: Format | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The ``records`` that aren't long, and the lines of the others as pieces, if there are any.
 
-    def with_headers(self, readings: DataFrame, file_format: Format | None = None) -> DataFrame:
+        A piece has its record's columns, but for its own piece_no, text and flag undecodable. Its text opens and closes
+        its own quotes, so it splits like a record. Its first field continues the last field of the piece before.
+        """
+        quoted = _is_quoted(file_format)
+        cut = self._cut(readings, quoted)
+        if not (quoted and self.has_long_records()):
+            return _decoded(cut, file_format), None
+        lines = lookup(self._long_record_lines(), stage(cut.where("is_long").drop("record_bytes")), _RECORD)
+        quote = literal(b'"')
+        closed = f"concat(IF(piece_no > line_no, {quote}, X''), content, IF(piece_no < last_line_no, {quote}, X''))"
+        pieces = lines.selectExpr("* EXCEPT (content)", f"{closed} AS record_bytes")
+        return _decoded(cut.where("NOT is_long"), file_format), _decoded(pieces, file_format)
+
+    def with_headers(self, readings: DataFrame, file_format: Format | None = None, quoting: bool = True) -> DataFrame:
         """The readings with their ``header``, in which an empty name is ''. It is null if missing or unclosed."""
-        keyed = readings.selectExpr("*", f"{_is_quoted(file_format)} AS with_quoting")
-        found = _decoded(lookup(keyed, self._headers(), ["file_id", "with_quoting"], "left"), file_format)
+        quoted = _is_quoted(file_format, quoting)
+        keyed = readings.selectExpr("*", f"{quoted or 'FALSE'} AS with_quoting")
+        found = _decoded(lookup(keyed, self._headers(bool(quoted)), ["file_id", "with_quoting"], "left"), file_format)
         names = f"transform({dialects.fields()}, name -> coalesce(name, ''))"
-        return found.selectExpr(*readings.columns, f"IF(NOT unclosed AND NOT oversized, {names}, NULL) AS header")
+        return found.selectExpr(*readings.columns, f"IF(NOT unclosed, {names}, NULL) AS header")
+
+    def long_record_bytes(self, records: DataFrame) -> DataFrame:
+        """Rows that name long records by file_id and line_no, with their record_bytes. No others are put together."""
+        lines = lookup(self._long_record_lines(), records.select(*_RECORD), _RECORD, "left_semi")
+        whole = aggregate(lines, _RECORD, f"binary({joined_in_order('string(content)', 'piece_no')}) AS record_bytes")
+        return lookup(whole, records, _RECORD)
+
+    def _put_together(self, cut: DataFrame) -> DataFrame:
+        if not self.has_long_records():
+            return cut
+        long = stage(cut.where("is_long").drop("record_bytes"))
+        return cut.where("NOT is_long").unionByName(self.long_record_bytes(long))
 
     @abstractmethod
     def _with_entries(self, entries: DataFrame) -> "Drop": ...
 
     @abstractmethod
-    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        """The readings with their undecoded records. The expression ``quoted`` tells which readings use quoting.
+    def _cut(self, readings: DataFrame, quoted: str | None) -> DataFrame:
+        """The readings with their undecoded records. The expression ``quoted`` tells which use quoting, if any does.
 
-        Adds line_no, last_line_no, is_header, record_bytes, in_open_quote, oversized, invalid_bytes and
-        with_quoting. Where record_bytes is withheld, invalid_bytes tells whether they are known not to be UTF-8.
+        Adds line_no, last_line_no, is_header, record_bytes, in_open_quote, is_long, invalid_bytes and with_quoting.
+        Where record_bytes is withheld, invalid_bytes tells whether they are known not to be UTF-8.
         """
 
     @abstractmethod
-    def _headers(self) -> DataFrame:
-        """Every file's first record with the columns of ``_cut``, once ``with_quoting`` and once without."""
+    def _headers(self, quoting: bool) -> DataFrame:
+        """Every file's whole first record with the columns of ``_cut``: without quoting and, if asked, with it."""
+
+    @abstractmethod
+    def _long_record_lines(self) -> DataFrame:
+        """The lines of all long records: file_id, the record's line_no, their own as piece_no, and their content."""
 
 
-def _is_quoted(file_format: Format | None) -> str:
-    return literal(file_format.dialect == "quoted") if file_format else "(dialect = 'quoted')"
+def _is_quoted(file_format: Format | None, quoting: bool = True) -> str | None:
+    if file_format:
+        return "TRUE" if file_format.dialect == "quoted" else None
+    return "(dialect = 'quoted')" if quoting else None
 
 
 def _decoded(cut: DataFrame, file_format: Format | None) -> DataFrame:
-    open_escape = f"dialect = 'backslash' AND NOT oversized AND {dialects.ends_in_open_escape('text')}"
+    open_escape = f"dialect = 'backslash' AND {dialects.ends_in_open_escape('text')}"
     return cut.selectExpr(
-        "* EXCEPT (with_quoting, in_open_quote, invalid_bytes)",
+        "* EXCEPT (with_quoting, in_open_quote, is_long, invalid_bytes)",
         *(dialects.format_columns(file_format) if file_format else ()),
         f"{dialects.record_text('record_bytes')} AS text",
         f"encoding = 'utf8' AND coalesce(NOT {is_utf8('record_bytes')}, invalid_bytes, FALSE) AS undecodable",

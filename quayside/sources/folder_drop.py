@@ -8,6 +8,7 @@ second pass cuts them out. No file content is shuffled, and a single huge file k
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -17,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from quayside.functions import paths
+from quayside.functions import dialects, paths
 from quayside.functions.sql import aggregate, first_true, literal
 from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
+from quayside.runtime.parallel import together
 from quayside.runtime.sizes import spread
 from quayside.runtime.staging import stage, stage_with_total
 from quayside.runtime.storage import Folder
 from quayside.sources import byte_columns, byte_ranges
-from quayside.sources.drop import MAX_RECORD_BYTES, Drop
+from quayside.sources.drop import LONG_RECORD_BYTES, Drop
+from quayside.sources.line_blocks import CONTENT
 from quayside.sources.stretches import LINES_PER_PART, find_stretches
 
 cloudpickle.register_pickle_by_value(byte_columns)
@@ -41,15 +44,18 @@ _LISTED_BYTES = 16 << 10
 
 _LISTING = (
     "file_path string, uri string, part bigint, is_directory boolean, readable boolean, size bigint,"
-    " modified_at timestamp_ntz"
+    " modified_at timestamp_ntz, first_uri string, first_size bigint"
 )
 _BOUNDARY = "struct<byte: bigint, line: bigint>"
-_ENDS = f"struct<records: bigint, first: {_BOUNDARY}, last: {_BOUNDARY}>"
+_ENDS = (
+    f"struct<records: bigint, first: {_BOUNDARY}, last: {_BOUNDARY}, first_closes_first: boolean,"
+    " strange_start: boolean>"
+)
 _COUNTS = f"quotes bigint, lines bigint, plain {_ENDS}, outside {_ENDS}, inside {_ENDS}"
 _LINES = "line_no bigint, line_bytes binary"
 _RECORDS = (
     "line_no bigint, last_line_no bigint, is_header boolean, record_bytes binary, in_open_quote boolean,"
-    " oversized boolean, invalid_bytes boolean, with_quoting boolean"
+    " is_long boolean, invalid_bytes boolean, with_quoting boolean"
 )
 
 
@@ -59,7 +65,7 @@ class _Layout(NamedTuple):
     size_bytes: int
     cores: int
     range_bytes: int
-    max_record_bytes: int
+    long_record_bytes: int
 
     def tasks(self, size_bytes: int) -> int:
         """Enough tasks to fill the cluster with so many bytes, and more if each would get too many."""
@@ -70,38 +76,44 @@ class _Layout(NamedTuple):
 class FolderDrop(Drop):
     """A drop of files on a shared file system. Make one with ``of_paths`` or ``under``."""
 
-    def __init__(self, entries: DataFrame, parts: DataFrame, layout: _Layout):
+    def __init__(self, entries: DataFrame, parts: DataFrame, layout: _Layout, listed_at: datetime):
         self.entries = entries
+        self.listed_at = listed_at
         self._parts = parts
         self._layout = layout
 
     @classmethod
     def of_paths(
-        cls, rows: DataFrame, range_bytes: int | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+        cls, rows: DataFrame, range_bytes: int | None = None, long_record_bytes: int = LONG_RECORD_BYTES
     ) -> "FolderDrop":
         """The sources that the column file_path names.
 
-        A folder that holds .csv or .txt files is one source made of these parts, each with its own header.
+        A folder that holds .csv or .txt files is one source made of these parts, each with its own header. If
+        these differ, the source has no usable header, so no load takes it; as records, they count as data.
         """
+        listed_at = datetime.now()
         wanted = rows.where("file_path IS NOT NULL").select("file_path")
         look = partial(byte_ranges.source_parts, extensions=paths.DELIMITED_EXTENSIONS)
-        return cls._of_listing(_listed(wanted, look), "string(NULL)", range_bytes, max_record_bytes)
+        return cls._of_listing(_listed(wanted, look), "string(NULL)", listed_at, range_bytes, long_record_bytes)
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, range_bytes: int | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+        cls, spark: SparkSession, root: str, range_bytes: int | None = None, long_record_bytes: int = LONG_RECORD_BYTES
     ) -> "FolderDrop":
         """Everything below a folder, listed level by level. An entry's feed is the name of the folder it lies in."""
+        listed_at = datetime.now()
         levels, folders, pending = [], local_frame(spark, [{"file_path": str(root)}], "file_path string"), 1
         while pending:
             level, pending = stage_with_total(_listed(folders, byte_ranges.children), "int(is_directory AND readable)")
             levels.append(level)
             folders = level.where("is_directory AND readable").select("file_path")
         feed = paths.base_name(paths.folder("file_path"))
-        return cls._of_listing(union_all(levels), feed, range_bytes, max_record_bytes)
+        return cls._of_listing(union_all(levels), feed, listed_at, range_bytes, long_record_bytes)
 
     @classmethod
-    def _of_listing(cls, listing: DataFrame, feed: str, range_bytes: int | None, max_record_bytes: int) -> "FolderDrop":
+    def _of_listing(
+        cls, listing: DataFrame, feed: str, listed_at: datetime, range_bytes: int | None, long_record_bytes: int
+    ) -> "FolderDrop":
         # A source's parts follow each other in the listing, so they all arrive at the same id.
         numbered = listing.selectExpr("monotonically_increasing_id() - part AS file_id", "*")
         parts, size = stage_with_total(numbered, "size")
@@ -117,14 +129,14 @@ class FolderDrop(Drop):
         cores = listing.sparkSession.sparkContext.defaultParallelism
         smallest, largest = _RANGE_BYTES
         range_bytes = range_bytes or min(max(size // (_RANGES_PER_TASK * cores), smallest), largest)
-        return cls(entries, parts, _Layout(size, cores, range_bytes, max_record_bytes))
+        return cls(entries, parts, _Layout(size, cores, range_bytes, long_record_bytes), listed_at)
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
         if first_bytes is None:
             stretches = self._stretches.where("NOT quoted")
         else:
             stretches = self._parts.where("readable AND part = 0 AND size > 0").selectExpr(
-                "*", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line", "FALSE AS oversized"
+                "*", "0L AS start", f"least(size, {first_bytes}) AS end", "1L AS first_line"
             )
         return _expand(self._shared_out(stretches), byte_ranges.cut_lines, _LINES, keep=["file_id"])
 
@@ -132,7 +144,7 @@ class FolderDrop(Drop):
         return aggregate(self._parts, ["file_id"], "sum(size) AS size_bytes")
 
     def outlines(self) -> DataFrame:
-        repeated_header = f"int(has_header AND first_line > {LINES_PER_PART} AND NOT (in_open_quote OR oversized))"
+        repeated_header = f"int(has_header AND first_line > {LINES_PER_PART})"
         counts = self._stretches.selectExpr("file_id", "quoted", f"records - {repeated_header} AS own", "in_open_quote")
         return aggregate(
             self._parts.select("file_id", "size").unionByName(counts, allowMissingColumns=True),
@@ -143,18 +155,25 @@ class FolderDrop(Drop):
             "bool_or(in_open_quote) AS ends_unclosed",
         )
 
+    def index(self) -> None:
+        together(self.entries.sparkSession, (lambda: self._stretches, lambda: self._first_records))
+
+    def has_long_records(self) -> bool:
+        return self._counted_stretches[1] > 0
+
     def text_rows(self, readings: DataFrame, widths: Sequence[int | None]) -> DataFrame:
         """The readings' data records as text columns c0, c1 and so on, each of at most its width.
 
         This is the fast way to read files that are expected to be sound. A bad record stops the job with BAD_RECORD.
+        Long records are read whole, so a drop that has any should be validated first.
         """
         names, widths = [f"c{place}" for place in range(len(widths))], list(widths)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
                 settings = [stretch["reading"][name] for name in ("delimiter", "dialect", "encoding")]
-                for cut in byte_ranges.cut_records(stretch):
-                    if stretch["in_open_quote"] or stretch["oversized"]:
+                for cut in byte_ranges.cut_records(stretch | {"is_long": False}):
+                    if stretch["in_open_quote"]:
                         raise ValueError(f"{BAD_RECORD} in {stretch['uri']}")
                     if not len(records := cut["record_bytes"][int(cut["is_header"][0]) :]):
                         continue
@@ -166,19 +185,35 @@ class FolderDrop(Drop):
         return self._stretches_of(readings, "dialect = 'quoted'").mapInArrow(read, schema)
 
     def _with_entries(self, entries: DataFrame) -> "FolderDrop":
-        return FolderDrop(entries, lookup(self._parts, entries.select("file_id"), "file_id", "left_semi"), self._layout)
-
-    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
-        records = _expand(self._stretches_of(readings, quoted), byte_ranges.cut_records, _RECORDS, keep=["reading"])
-        # Later parts repeat the header. One that can't be read stays, as a bad data record.
-        later = f"line_no > {LINES_PER_PART}"
-        return records.where(f"NOT (is_header AND {later} AND record_bytes IS NOT NULL)").selectExpr(
-            "reading.*", "* EXCEPT (reading, is_header)", f"is_header AND NOT {later} AS is_header"
-        )
+        parts = lookup(self._parts, entries.select("file_id"), "file_id", "left_semi")
+        return FolderDrop(entries, parts, self._layout, self.listed_at)
+
+    def _cut(self, readings: DataFrame, quoted: str | None) -> DataFrame:
+        stretches = self._stretches_of(readings, quoted or "FALSE")
+        records = _expand(stretches, byte_ranges.cut_records, _RECORDS, keep=["reading"])
+        repeats_header = f"is_header AND line_no > {LINES_PER_PART}"
+        return records.where(f"NOT ({repeats_header})").selectExpr("reading.*", "* EXCEPT (reading)")
 
-    def _headers(self) -> DataFrame:
+    def _headers(self, quoting: bool) -> DataFrame:
         return self._first_records
 
+    def _long_record_lines(self) -> DataFrame:
+        long = self._stretches.where("is_long").selectExpr(
+            "file_id", "uri", "start AS low", "end AS high", "first_line AS record_line"
+        )
+        near = lookup(self._stretches.where("NOT quoted"), long, ["file_id", "uri"]).where("start < high AND low < end")
+        within = near.selectExpr(
+            "file_id",
+            "uri",
+            "record_line",
+            "greatest(start, low) AS start",
+            "least(end, high) AS end",
+            "greatest(first_line, record_line) AS first_line",
+        )
+        lines = _expand(self._shared_out(within), byte_ranges.cut_lines, _LINES, keep=["file_id", "record_line"])
+        placed = lines.selectExpr("*", f"line_no - line_no % {LINES_PER_PART} + 1 AS first_line")
+        return placed.selectExpr("file_id", CONTENT, "line_no AS piece_no", "record_line AS line_no")
+
     def _stretches_of(self, readings: DataFrame, quoted: str) -> DataFrame:
         """Readings meet their stretches before these are read, so that no record has to be joined to anything."""
         wanted = readings.selectExpr("file_id", f"{quoted} AS quoted", "struct(*) AS reading")
@@ -194,19 +229,32 @@ class FolderDrop(Drop):
 
     @cached_property
     def _first_records(self) -> DataFrame:
-        openings = self._stretches.where(f"has_header AND first_line < {LINES_PER_PART}")
-        headers = spread(openings.selectExpr("* EXCEPT (end)", "first_end AS end"), bytes_per_task=_LISTED_BYTES)
-        return stage(_expand(headers, byte_ranges.cut_records, _RECORDS, keep=["file_id"]))
+        """The header of each source whose parts agree on it."""
+        parts = spread(self._parts.where("readable AND size > 0"), bytes_per_task=_LISTED_BYTES)
+        firsts = _expand(parts, byte_ranges.first_records, _RECORDS, keep=["file_id", "part"])
+        text = f"coalesce({dialects.record_text('record_bytes', literal('raw'), literal('latin1'))}, '')"
+        sources = aggregate(
+            firsts.selectExpr("file_id", "with_quoting", "part", f"{text} AS text", "struct(*) AS record"),
+            ["file_id", "with_quoting"],
+            "min_by(record, part) AS record",
+            "min(part) = 0 AND min(text) = max(text) AS agree",
+        )
+        return stage(sources.where("agree").select("record.*").drop("part"))
 
-    @cached_property
+    @property
     def _stretches(self) -> DataFrame:
+        return self._counted_stretches[0]
+
+    @cached_property
+    def _counted_stretches(self) -> tuple[DataFrame, int]:
+        """The stretches, and how many of them are long records."""
         step = self._layout.range_bytes
-        starts = self._parts.where("readable AND size > 0").selectExpr(
-            "file_id", "part", "uri", "size", f"explode(sequence(0L, size - 1, {step}L)) AS start"
-        )
+        described = ("file_id", "part", "uri", "size", "first_uri", "first_size")
+        filled = self._parts.where("readable AND size > 0")
+        starts = filled.selectExpr(*described, f"explode(sequence(0L, size - 1, {step}L)) AS start")
         ranges = starts.selectExpr("*", f"least(start + {step}, size) AS end")
         counts = _expand(self._shared_out(ranges), byte_ranges.count_range, _COUNTS, keep=ranges.columns)
-        return stage(find_stretches(counts, self._layout.max_record_bytes))
+        return stage_with_total(find_stretches(counts, self._layout.long_record_bytes), "int(is_long)")
 
 
 def _expand(

@@ -1,5 +1,6 @@
 """The tables that describe an installation: its drop folders, manifests, targets, landed data and logs."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ class Inputs:
     @cached_property
     def drop(self) -> LineDrop:
         """All delivered files."""
-        return LineDrop(self["source_files"], self["file_lines"])
+        listed_at = datetime.now()
+        return LineDrop(self["source_files"], self["file_lines"], listed_at=listed_at)
 
     def landed(self, feed: Feed) -> DataFrame:
         """A feed's landed table: load_id and the feed's columns as text."""

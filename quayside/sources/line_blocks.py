@@ -17,11 +17,34 @@ from quayside.runtime.windows import last_before, min_before, next_after, runnin
 
 BLOCK_KEY = ["file_id", "block"]
 EMPTY_LINES = (b"", b"\n", b"\r\n")
+# A line's bytes without the byte order mark that its file may start with.
+CONTENT = (
+    f"IF(line_no = first_line AND startswith(line_bytes, {UTF8_MARK}), substring(line_bytes, 4), line_bytes) AS content"
+)
 
 _PLACE = "int(line_no & 63)"
 _BIT = f"shiftleft(1L, {_PLACE})"
 
 
+def first_texts(lines: DataFrame) -> DataFrame:
+    """Per file with any text: its first_line, and the header_line and ``content`` of its first one that isn't empty.
+
+    That is one of the first two filled lines, since only the very first may be a bare byte order mark. So each task
+    passes on no more than two filled and two empty lines of a file.
+    """
+    marked = lines.selectExpr("*", f"{one_of('line_bytes', EMPTY_LINES)} AS is_empty")
+    ranked = marked.selectExpr("*", "row_number() OVER (PARTITION BY file_id, is_empty ORDER BY line_no) AS rank")
+    placed = ranked.where("rank <= 2").selectExpr("*", "min(line_no) OVER (PARTITION BY file_id) AS first_line")
+    texts = placed.selectExpr("*", CONTENT).where(f"NOT {one_of('content', EMPTY_LINES)}")
+    firsts = ("min(line_no) AS header_line", "min_by(content, line_no) AS content")
+    return aggregate(texts, ["file_id", "first_line"], *firsts)
+
+
+def is_flip(line: str) -> str:
+    """Whether a line's bytes hold an odd number of quotes."""
+    return f"{occurrences(f'string({line})', QUOTE)} % 2 = 1"
+
+
 def with_block(lines: DataFrame) -> DataFrame:
     """The lines with the number of their block."""
     return lines.selectExpr("*", "shiftright(line_no, 6) AS block")
@@ -32,7 +55,7 @@ def summarize(lines: DataFrame) -> DataFrame:
     bit_sets = {
         "filled": f"NOT {one_of('line_bytes', EMPTY_LINES)}",
         "bare_marks": one_of("line_bytes", [codecs.BOM_UTF8 + line for line in EMPTY_LINES]),
-        "flips": f"{occurrences('string(line_bytes)', QUOTE)} % 2 = 1",
+        "flips": is_flip("line_bytes"),
     }
     return aggregate(
         lines,
@@ -43,7 +66,7 @@ def summarize(lines: DataFrame) -> DataFrame:
     )
 
 
-def index(summaries: DataFrame, max_record_bytes: int) -> DataFrame:
+def index(summaries: DataFrame, long_record_bytes: int) -> DataFrame:
     """What the lines of each block need to know. A file's last block also has its size_bytes and record counts.
 
     A block is_notable if it starts or ends a file, holds its header, or is touched by a record of several lines.
@@ -63,8 +86,8 @@ def index(summaries: DataFrame, max_record_bytes: int) -> DataFrame:
         "IF(blocks_before = 0, line_no, NULL) AS first_line",
         "coalesce(earlier_text, first_text) AS header_line",
         "IF(ends_open AND closes_at IS NULL, last_flip, NULL) AS unclosed_from",
-        f"IF(starts_open AND {entering_bytes} > {max_record_bytes}, flip_before, NULL) AS oversized_entering",
-        f"IF(ends_open AND {leaving_bytes} > {max_record_bytes}, last_flip, NULL) AS oversized_leaving",
+        f"IF(starts_open AND {entering_bytes} > {long_record_bytes}, flip_before, NULL) AS long_entering",
+        f"IF(ends_open AND {leaving_bytes} > {long_record_bytes}, last_flip, NULL) AS long_leaving",
         "IF(next_block IS NULL, bytes_through, NULL) AS size_bytes",
         "IF(next_block IS NULL, records_before + records, NULL) AS quoted_records",
         "IF(next_block IS NULL, texts_before + bit_count(texts), NULL) AS unquoted_records",
@@ -75,21 +98,20 @@ def place(joined: DataFrame) -> DataFrame:
     """Tell lines that are joined to their indexed blocks which record they belong to.
 
     Gives a line's ``content`` without a byte order mark, its record_line unless it is a record on its own, its
-    file's header_line, and whether its record is in_open_quote to the end or oversized.
+    file's header_line, and whether its record is in_open_quote to the end or is_long.
     """
     earlier_flips = f"(flips & ~shiftleft(-1L, {_PLACE}))"
     continues = f"starts_open != (bit_count({earlier_flips}) % 2 = 1)"
     opens = f"(flips & {_BIT}) != 0"
     record_line = first_true({continues: f"coalesce({_highest_line(earlier_flips)}, flip_before)", opens: "line_no"})
-    is_marked = f"line_no = first_line AND startswith(line_bytes, {UTF8_MARK})"
     return joined.selectExpr(
         *BLOCK_KEY,
         "line_no",
-        f"IF({is_marked}, substring(line_bytes, 4), line_bytes) AS content",
+        CONTENT,
         f"{record_line} AS record_line",
         "header_line",
         "(line_no >= unclosed_from) IS TRUE AS in_open_quote",
-        "(record_line IN (oversized_entering, oversized_leaving)) IS TRUE AND NOT in_open_quote AS oversized",
+        "(record_line IN (long_entering, long_leaving)) IS TRUE AND NOT in_open_quote AS is_long",
     )
 
 

@@ -2,9 +2,11 @@
 
 Only headers and the lines of longer records are ever put together; see ``line_blocks``. As long as the blocks that
 matter can be broadcast, all other lines are read where they lie. Beyond that they are shuffled once, evenly, and
-kept in buckets by block, so that no later reading of them has to move them again.
+kept in buckets by block, so that no later reading of them has to move them again. Headers alone, and the
+dialects without quoting, need no blocks at all.
 """
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,21 +17,41 @@ from quayside.functions.sql import aggregate, one_of
 from quayside.functions.text import is_utf8, joined_in_order
 from quayside.runtime.joins import fan_out, lookup
 from quayside.runtime.sizes import is_small, spread, task_slots, tasks_for
-from quayside.runtime.staging import measured, stage, stage_in_buckets
+from quayside.runtime.staging import measured, stage, stage_in_buckets, stage_with_total
 from quayside.sources import line_blocks
-from quayside.sources.drop import MAX_RECORD_BYTES, Drop
+from quayside.sources.drop import LONG_RECORD_BYTES, Drop
 from quayside.sources.line_blocks import BLOCK_KEY, EMPTY_LINES
 
+# Files are hashed into this many slots where a filter on them must stay small, however many they are.
+_FILE_SLOTS = 1 << 18
+_IS_FILLED = f"NOT {one_of('content', EMPTY_LINES)}"
+_AS_RECORD = (
+    "line_no",
+    "line_no AS last_line_no",
+    "content AS record_bytes",
+    "FALSE AS in_open_quote",
+    "FALSE AS is_long",
+    "boolean(NULL) AS invalid_bytes",
+)
+
 
 class LineDrop(Drop):
     """A drop made of a table of entries and a table of (file_id, line_no, line_bytes)."""
 
-    def __init__(self, entries: DataFrame, lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES):
+    def __init__(
+        self,
+        entries: DataFrame,
+        lines: DataFrame,
+        long_record_bytes: int = LONG_RECORD_BYTES,
+        listed_at: datetime | None = None,
+    ):
         if "extension" not in entries.columns:
             entries = entries.selectExpr("*", f"{paths.extension('file_path')} AS extension")
         self.entries = entries
+        self.listed_at = listed_at or datetime.now()
         self._all_lines = lines
-        self._max_record_bytes = max_record_bytes
+        self._long_record_bytes = long_record_bytes
+        self._gathered: tuple[DataFrame, int] | None = None
 
     def lines(self, first_bytes: int | None = None) -> DataFrame:
         if is_small(self._all_lines) or not is_small(self._file_ids):
@@ -37,7 +59,7 @@ class LineDrop(Drop):
         return lookup(self._all_lines, self._file_ids, "file_id", "left_semi")
 
     def sizes(self) -> DataFrame:
-        return aggregate(self._all_lines, ["file_id"], "sum(octet_length(line_bytes)) AS size_bytes")
+        return aggregate(self.lines(), ["file_id"], "sum(octet_length(line_bytes)) AS size_bytes")
 
     def outlines(self) -> DataFrame:
         last_blocks = self._blocks.where("size_bytes IS NOT NULL")
@@ -45,16 +67,59 @@ class LineDrop(Drop):
             "file_id", "size_bytes", "quoted_records", "unquoted_records", "unclosed_from IS NOT NULL AS ends_unclosed"
         )
 
+    def index(self) -> None:
+        self._gathered = self._gathered or stage_with_total(self._gather(), "int(is_long)")
+
+    def has_long_records(self) -> bool:
+        self.index()
+        return self._gathered[1] > 0
+
     def _with_entries(self, entries: DataFrame) -> "LineDrop":
-        return LineDrop(entries, self._all_lines, self._max_record_bytes)
+        return LineDrop(entries, self._all_lines, self._long_record_bytes, self.listed_at)
 
-    def _cut(self, readings: DataFrame, quoted: str) -> DataFrame:
+    def _cut(self, readings: DataFrame, quoted: str | None) -> DataFrame:
+        if not quoted:
+            return self._cut_at_line_ends(readings)
         records = spread(self._single_lines.unionByName(self._set_apart), "file_id", "line_no")
         read = fan_out(records, readings, "file_id", self._join_readings)
         return read.where(f"with_quoting IS NULL OR with_quoting = {quoted}").drop("block")
 
-    def _headers(self) -> DataFrame:
-        return self._set_apart.where("is_header").drop("block")
+    def _cut_at_line_ends(self, readings: DataFrame) -> DataFrame:
+        placed = lookup(readings, self._first_texts[0].drop("content"), "file_id")
+        lines = fan_out(spread(self.lines(), "file_id", "line_no"), placed, "file_id")
+        texts = lines.selectExpr("*", line_blocks.CONTENT).where(_IS_FILLED)
+        flags = ("line_no = header_line AS is_header", "FALSE AS with_quoting")
+        return texts.selectExpr(*readings.columns, *_AS_RECORD, *flags)
+
+    def _headers(self, quoting: bool) -> DataFrame:
+        if self._gathered:
+            return self._put_together(self._set_apart.where("is_header").drop("block"))
+        firsts, flips = self._first_texts
+        is_flip = line_blocks.is_flip("content")
+        modes = f"explode(IF({is_flip}, array(FALSE), array(FALSE, TRUE))) AS with_quoting"
+        lines = firsts.withColumnRenamed("header_line", "line_no")
+        headers = lines.selectExpr("file_id", *_AS_RECORD, "TRUE AS is_header", modes)
+        return headers.unionByName(self._headers_of_several_lines) if quoting and flips else headers
+
+    def _long_record_lines(self) -> DataFrame:
+        lines = self._placed_lines.where("is_long")
+        return lines.selectExpr("file_id", "line_no AS piece_no", "record_line AS line_no", "content")
+
+    @cached_property
+    def _first_texts(self) -> tuple[DataFrame, int]:
+        """Each file's first line of text, and how many of these leave a quote open."""
+        return stage_with_total(line_blocks.first_texts(self.lines()), f"int({line_blocks.is_flip('content')})")
+
+    @cached_property
+    def _headers_of_several_lines(self) -> DataFrame:
+        """Only the files whose first line leaves a quote open are indexed for their headers."""
+        files = self._first_texts[0].where(line_blocks.is_flip("content")).select("file_id")
+        slot = f"pmod(hash(file_id), {_FILE_SLOTS}) AS slot"
+        slots = F.broadcast(files.selectExpr(slot).distinct())
+        lines = self._all_lines.selectExpr("*", slot).join(slots, "slot", "left_semi").drop("slot")
+        few = LineDrop(lookup(self.entries, files, "file_id", "left_semi"), stage(lines), self._long_record_bytes)
+        few.index()
+        return few._headers(quoting=True).where("with_quoting").join(files, "file_id", "left_semi")
 
     def _join_readings(self, records: DataFrame, readings: DataFrame, key: str) -> DataFrame:
         """Readings that are too many to broadcast are repeated per block, and sent to the buckets of their lines."""
@@ -73,7 +138,7 @@ class LineDrop(Drop):
         summaries = line_blocks.summarize(line_blocks.with_block(self.lines()))
         if not is_small(self._all_lines) and not is_small(self._file_ids):
             summaries = lookup(stage(summaries), self._file_ids, "file_id", "left_semi")
-        return stage(line_blocks.index(summaries, self._max_record_bytes))
+        return stage(line_blocks.index(summaries, self._long_record_bytes))
 
     @cached_property
     def _few_blocks(self) -> DataFrame | None:
@@ -94,26 +159,21 @@ class LineDrop(Drop):
     @cached_property
     def _single_lines(self) -> DataFrame:
         """The data records of one line. with_quoting is null for one that is the same with and without."""
-        is_data = f"NOT line_no <=> header_line AND NOT {one_of('content', EMPTY_LINES)}"
-        return self._placed_lines.where(is_data).selectExpr(
-            *BLOCK_KEY,
-            "line_no",
-            "line_no AS last_line_no",
-            "FALSE AS is_header",
-            "content AS record_bytes",
-            "FALSE AS in_open_quote",
-            "FALSE AS oversized",
-            "boolean(NULL) AS invalid_bytes",
-            "IF(record_line IS NULL, NULL, FALSE) AS with_quoting",
-        )
+        data = self._placed_lines.where(f"NOT line_no <=> header_line AND {_IS_FILLED}")
+        flags = ("FALSE AS is_header", "IF(record_line IS NULL, NULL, FALSE) AS with_quoting")
+        return data.selectExpr(*BLOCK_KEY, *_AS_RECORD, *flags)
 
-    @cached_property
+    @property
     def _set_apart(self) -> DataFrame:
         """The headers, and the records of several lines, put together once for all readings."""
+        self.index()
+        return self._gathered[0]
+
+    def _gather(self) -> DataFrame:
         pieces = self._placed_lines.where("record_line IS NOT NULL OR line_no = header_line").selectExpr(
             "*", "explode(IF(line_no = header_line, array(TRUE, FALSE), array(TRUE))) AS with_quoting"
         )
-        is_kept = "NOT (with_quoting AND (in_open_quote OR oversized))"
+        is_kept = "NOT (with_quoting AND (in_open_quote OR is_long))"
         records = aggregate(
             pieces,
             ["file_id", "coalesce(record_line, line_no) AS first_line_no", "header_line", "with_quoting"],
@@ -121,14 +181,12 @@ class LineDrop(Drop):
             "max(line_no) AS last_line_no",
             f"binary({joined_in_order('string(content)', 'line_no', is_kept)}) AS joined",
             "bool_or(with_quoting AND in_open_quote) AS in_open_quote",
-            "bool_or(with_quoting AND oversized) AS oversized",
+            "bool_or(with_quoting AND is_long) AS is_long",
             f"NOT every({is_utf8('content')}) AS invalid_bytes",
         )
-        return stage(
-            records.selectExpr(
-                "* EXCEPT (first_line_no, header_line, joined)",
-                "first_line_no AS line_no",
-                "first_line_no = header_line AS is_header",
-                "IF(in_open_quote OR oversized, NULL, joined) AS record_bytes",
-            )
+        return records.selectExpr(
+            "* EXCEPT (first_line_no, header_line, joined)",
+            "first_line_no AS line_no",
+            "first_line_no = header_line AS is_header",
+            "IF(in_open_quote OR is_long, NULL, joined) AS record_bytes",
         )

@@ -8,16 +8,17 @@ from quayside.runtime.windows import last_before, running, sum_before
 LINES_PER_PART = 10**12
 
 
-def find_stretches(range_counts: DataFrame, max_record_bytes: int) -> DataFrame:
+def find_stretches(range_counts: DataFrame, long_record_bytes: int) -> DataFrame:
     """The stretches of the ranges that ``byte_ranges.count_range`` has counted, once ``quoted`` and once not.
 
-    A stretch runs from the last record end before a range to the last one inside it. An oversized record is a
-    stretch of its own, and so is what is left at the end of a file: a record in an open quote.
+    A stretch runs from the last record end before a range to the last one inside it. A long record of several lines
+    is a stretch of its own, and so is what is left at the end of a file: a record in an open quote.
     """
+    is_long = f"ends.first.byte - opening.byte > {long_record_bytes} AND first_spans_lines"
     bounded = _with_record_ends(range_counts).selectExpr(
         "*",
         "coalesce(previous, struct(0L AS byte, 0L AS line)) AS opening",
-        f"bigint((ends.first.byte - opening.byte > {max_record_bytes}) IS TRUE) AS long_ones",
+        f"bigint(({is_long}) IS TRUE) AS long_ones",
         f"IF(long_ones = 1, {_boundary('first')}, opening) AS resuming",
         f"coalesce({_boundary('last')}, opening) AS closing",
         "IF(end = size, struct(size AS byte, lines_before + lines AS line), closing) AS ending",
@@ -28,7 +29,7 @@ def find_stretches(range_counts: DataFrame, max_record_bytes: int) -> DataFrame:
             opening,  resuming, long_ones,                records_before,                TRUE,  FALSE,
             resuming, closing,  ends.records - long_ones, records_before + long_ones,    FALSE, FALSE,
             closing,  ending,   1L,                       records_before + ends.records, FALSE, TRUE
-        ) AS (low, high, records, earlier_records, oversized, in_open_quote)""",
+        ) AS (low, high, records, earlier_records, is_long, in_open_quote)""",
     )
     return stretches.where("low.byte < high.byte").selectExpr(
         "file_id",
@@ -36,12 +37,11 @@ def find_stretches(range_counts: DataFrame, max_record_bytes: int) -> DataFrame:
         "quoted",
         "low.byte AS start",
         "high.byte AS end",
-        "ends.first.byte AS first_end",
         f"part * {LINES_PER_PART} + low.line + 1 AS first_line",
         f"part * {LINES_PER_PART} + high.line AS last_line",
         "records",
-        "earlier_records = 0 AND records > 0 AS has_header",
-        "oversized",
+        "earlier_records = 0 AND records > 0 AND NOT lacks_header AS has_header",
+        "is_long",
         "in_open_quote",
     )
 
@@ -56,13 +56,18 @@ def _with_record_ends(range_counts: DataFrame) -> DataFrame:
         lines_before=sum_before("lines"),
     )
     both = "stack(2, FALSE, plain, TRUE, IF(quotes_before % 2 = 0, outside, inside)) AS (quoted, ends)"
-    return running(
+    followed = running(
         counted.selectExpr("*", both),
         ["file_id", "part", "quoted"],
         ["start"],
         previous=last_before(_boundary("last")),
         records_before=sum_before("ends.records"),
+        strange_before=sum_before("int(ends.strange_start)"),
     )
+    # A range whose first closed line is empty starts its first record itself, which then is no longer than the range.
+    spans_lines = "ends.first_closes_first AND lines_before + ends.first.line > coalesce(previous.line, 0) + 1"
+    lacks_header = "ends.strange_start OR strange_before > 0"
+    return followed.selectExpr("*", f"{spans_lines} AS first_spans_lines", f"{lacks_header} AS lacks_header")
 
 
 def _boundary(which: str) -> str:

@@ -9,22 +9,26 @@ import os
 import random
 import re
 from contextlib import redirect_stdout
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quayside import Folder, FolderDrop, Format, StoredTable, land_source
+from quayside import Column, Feed, Folder, FolderDrop, Format, StoredTable, land_source
 from quayside.feeds import DIALECTS
 from quayside.functions import dialects
+from quayside.functions.sql import literal
+from quayside.operators.files import layout
 from quayside.operators.loading import validation
+from quayside.operators.loading.quarantine import Triage
 from quayside.plans.manifests.jobs import scan_folder
 from quayside.sinks.delimited import write_delimited
-from quayside.sources import byte_ranges
+from quayside.sources import byte_ranges, line_blocks
 from quayside.sources.stretches import LINES_PER_PART
 from tests.support.building import Files, frame
 from tests.support.compare import assert_rows
-from tests.support.plain_reading import cut_lines, read_records
+from tests.support.plain_reading import cut_lines, fault, read_records
 from tests.support.plain_site import header_of
 
 PIECES = [b"a", b"N", b"n", b"|", b"|", b'"', b'""', b"\\", b"\n", b"\n", b"\r\n", b"\r", b"\xc3\xb1", b"\xf1"]
@@ -71,6 +75,14 @@ def assert_reads_plainly(drop, contents, step=1):
     readings = named(drop).selectExpr("*", "'|' AS delimiter", f"inline(array({formats}))")
     reading = ["name", "dialect", "encoding"]
 
+    headers = [(*key, header_of(records)) for key, records in expected.items()]
+    assert_rows(drop.with_headers(readings).select(*reading, "header"), headers)
+    unquoted = drop.records(readings.where("dialect != 'quoted'"), quoting=False).where("NOT is_header")
+    assert_rows(
+        unquoted.selectExpr(*reading, "line_no", dialects.fields()),
+        [(*key, each.line_no, each.fields) for key in expected if key[1] != "quoted" for each in expected[key][1:]],
+    )
+
     flags = ["is_header", "unclosed", "undecodable AND NOT unclosed"]
     assert_rows(
         drop.records(readings).selectExpr(*reading, "line_no", dialects.fields(), *flags),
@@ -80,8 +92,8 @@ def assert_reads_plainly(drop, contents, step=1):
             for index, each in enumerate(records)
         ],
     )
-    headers = drop.with_headers(readings).select(*reading, "header")
-    assert_rows(headers, [(*key, header_of(records)) for key, records in expected.items()])
+    # By now the drop is indexed, and may take its headers from there.
+    assert_rows(drop.with_headers(readings).select(*reading, "header"), headers)
 
     stored = drop.lines().join(named(drop), "file_id").select("name", "line_no", "line_bytes")
     assert_rows(stored, [(name, *line) for name in contents for line in lines[name]])
@@ -124,20 +136,71 @@ def test_a_small_file_in_a_large_drop_gets_few_tasks(spark, tmp_path, monkeypatc
         assert (records.rdd.getNumPartitions(), records.count()) == (tasks, count)
 
 
-@pytest.mark.parametrize("kind", ["lines", "folder"])
-def test_an_oversized_record_is_a_fault_and_costs_no_other_record(spark, tmp_path, kind):
-    contents = {"stray.csv": b'h\n1\n"' + b"x\n" * 500 + b'"\n"short\none"\n2\n'}
-    if kind == "lines":
-        drop = line_drop(spark, contents, max_record_bytes=200)
-    else:
-        drop = folder_drop(spark, contents, tmp_path, range_bytes=64, max_record_bytes=200)
-    judged = validation.judged_records(drop, drop.files.selectExpr("file_id", "array('text') AS types"), Format())
-    assert_rows(
-        judged.select("line_no", "last_line_no", "fault"),
-        [(1, 1, None), (2, 2, None), (3, 503, "oversized"), (504, 505, None), (506, 506, None)],
-    )
-    with pytest.raises(Exception, match="line 3 of file .* is too long"):
-        judged.selectExpr(dialects.fields()).collect()
+@pytest.fixture(params=["lines", "folder"])
+def drop_with_long_records(request, spark, tmp_path):
+    """Makes a drop in which a hundred bytes are enough for a record to be long."""
+    if request.param == "lines":
+        return partial(line_drop, spark, long_record_bytes=100)
+    return partial(folder_drop, spark, folder=tmp_path, range_bytes=64, long_record_bytes=100)
+
+
+def test_a_long_record_is_judged_and_read_like_any_other(drop_with_long_records):
+    long = b'"' + b"x|\n" * 300 + b'"'
+    records = [b"a|b|%b" % long, b"1|%b|%b" % (long, long), b"2|%by|" % long, b"%b||" % long, b"x|%b|" % long]
+    content = codecs.BOM_UTF8 + b"\n".join([*records, b"3|%b" % long, b"4|%b|||" % long, b"5||%b\xff" % long, b"6||"])
+    drop, types = drop_with_long_records({"stray.csv": content}), ["bigint", "varchar(900)", "text"]
+    header, *data = read_records(list(enumerate(cut_lines(content), 1)), "|", "quoted", "utf8")
+    assert drop.has_long_records()
+
+    readings = drop.files.selectExpr("file_id", f"{literal(types)} AS types")
+    judged = validation.judged_records(drop, readings, Format("|")).select("line_no", "fields_count", "fault")
+    assert_rows(judged, [(1, 3, None), *((each.line_no, len(each.fields), fault(each, types)) for each in data)])
+    fields = drop.records(readings, Format("|")).selectExpr(dialects.fields())
+    assert_rows(fields, [(each.fields,) for each in (header, *data)])
+    assert_rows(drop.with_headers(readings, Format("|")).select("header"), [(header.fields,)])
+    assert_rows(layout.detect_delimiters(drop).drop("file_id"), [("|", True, 3, 6)])
+
+
+def test_long_records_are_quarantined_landed_and_profiled(spark):
+    feed, long = Feed("notes", Format(), (Column("id", "varchar(3)"), Column("body", "text"))), "x\n" * 300
+    files = Files()
+    files.add("/in/a.csv", f'id;body\n1;"{long}"\n"{long}";2\n"{long}"\n', "notes")
+    drop = files.drop(spark, long_record_bytes=100)
+    triage = Triage(drop, [feed])
+    assert_rows(triage.good_rows(feed), [("1", long)])
+    reasons = triage.quarantine().groupBy("line_no", "reason", "fields_count", "column_name").count()
+    assert_rows(reasons, [(303, "value", 2, "id", 301), (604, "field_count", 1, None, 301)])
+    assert_rows(layout.profile_columns(drop, [feed]).select("rows_count", "max_length"), [(2, 600), (2, 600)])
+    assert_rows(layout.compare_dialects(drop, [feed]).select("quoted_records", "raw_changed"), [(3, 3)])
+
+
+def test_headers_and_unquoted_scans_index_only_files_whose_first_line_is_open(spark, nothing_is_small, monkeypatch):
+    indexed, summarize = [], line_blocks.summarize
+    monkeypatch.setattr(line_blocks, "summarize", lambda lines: indexed.append(lines.count()) or summarize(lines))
+    drop = line_drop(spark, {"a.csv": b"h\n" + b'"1\n' * 5000, "b.csv": b'"x\ny"\n2\n'})
+    readings = drop.files.select("file_id")
+    assert drop.records(readings, Format(dialect="raw")).count() == 5004
+    assert_rows(drop.with_headers(readings, Format()).select("header"), [(["h"],), (["x\ny"],)])
+    assert indexed == [3]
+
+
+def test_the_header_of_a_real_file_costs_only_its_first_bytes(tmp_path, monkeypatch):
+    content = b'\r\n"a\n' + b"b" * 100_000 + b'"\n' + b"1\n" * 500_000
+    (tmp_path / "a.csv").write_bytes(content)
+    reached, read = [], byte_ranges._read
+    monkeypatch.setattr(byte_ranges, "_read", lambda uri, start, end: reached.append(end) or read(uri, start, end))
+    (found,) = byte_ranges.first_records({"uri": f"file:{tmp_path}/a.csv", "size": len(content)})
+    assert found["record_bytes"] == [b'"a\n', content[2:100_007]] and max(reached) < 200_000
+
+
+def test_a_part_without_the_header_makes_its_source_unloadable(spark, tmp_path, out):
+    source = tmp_path / "export"
+    source.mkdir()
+    for name, content in {"a.csv": "x;y\n1;2\n", "b.csv": "3;4\n5;6\n"}.items():
+        (source / name).write_text(content)
+    assert land_source(spark, source, StoredTable(out)).outcome == "no_header"
+    drop = FolderDrop.of_paths(frame(spark, "file_path string", [(str(source),)]))
+    assert_rows(drop.records(drop.files, Format()).select("text"), [("x;y",), ("1;2",), ("3;4",), ("5;6",)])
 
 
 def test_a_folder_of_parts_is_one_source(spark, tmp_path):
