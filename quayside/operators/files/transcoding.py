@@ -5,23 +5,27 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quayside.functions.dialects import QUOTE
 from quayside.functions.paths import is_delimited
 from quayside.functions.sql import aggregate, literal, one_of
 from quayside.functions.text import joined_in_order, latin1, occurrences
 from quayside.operators.files.encodings import UTF16_MARKS, byte_traits
 from quayside.runtime.joins import lookup
-from quayside.runtime.sizes import tasks_for
-from quayside.runtime.staging import stage
-from quayside.runtime.windows import running, sum_before
+from quayside.runtime.staging import stage, stage_with_total
+from quayside.runtime.storage import Folder
+from quayside.runtime.windows import last_before, running, sum_before
+from quayside.sinks.named_files import write_named_files
 from quayside.sources.drop import Drop
 
 LEGACY_ENCODING = "windows-1252"
 CHUNK_BYTES = 1 << 20
-LINES_PER_COPY = 1 << 20
+LINES_PER_PART = 1 << 20
 
 # Windows-1252 differs from Latin-1 in these bytes only.
 _DIFFERING = bytes(range(0x80, 0xA0))
 _LF = literal("\n")
+_EMPTY = ("\n", "\r\n")
+_BARE_MARKS = tuple("\N{BYTE ORDER MARK}" + line for line in _EMPTY)
 
 
 def transcode(drop: Drop, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -49,15 +53,35 @@ def transcode(drop: Drop, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return legacy.unionByName(_lines_of(_decoded(chunks, chunk_bytes)))
 
 
-def write_copies(lines: DataFrame, path: str) -> None:
-    """Write a new folder with one ``file_id=`` folder per file. Very long files come in parts, in name order.
+def write_copies(lines: DataFrame, folder: Folder, part_lines: int = LINES_PER_PART) -> None:
+    """Write each file as a folder ``file_id=N`` that loads as one source.
 
-    A last line without a line end gets one.
+    A file of up to ``part_lines`` lines is one part, equal to its decoded text. A longer one is cut where a record
+    ends in every dialect, and each later part repeats the header line. A header that leaves a quote open isn't the
+    same in all dialects, so its file is never cut.
     """
-    parts = lines.selectExpr("*", f"line_no DIV {LINES_PER_COPY} AS part")
-    ordered = parts.repartitionByRange(tasks_for(lines), "file_id", "part")
-    text = ordered.sortWithinPartitions("file_id", "line_no").selectExpr("file_id", f"btrim(line_text, {_LF}) AS text")
-    text.write.partitionBy("file_id").text(path, lineSep="\n")
+    is_text = f"NOT {one_of('line_text', _EMPTY)} AND NOT (line_no = 1 AND {one_of('line_text', _BARE_MARKS)})"
+    header = f"min(IF({is_text}, struct(line_no, line_text), NULL)) AS header"
+    files = aggregate(lines, ["file_id"], header, "count(*) AS length")
+    is_cut = f"length > {part_lines} AND {occurrences('header.line_text', QUOTE)} % 2 = 0"
+    cut_files, count = stage_with_total(files.where(is_cut).drop("length"))
+    pieces = lines.selectExpr("file_id", "0L AS part", "line_no", "line_text")
+    if count:
+        whole = lookup(pieces, cut_files, "file_id", "left_anti")
+        pieces = whole.union(_in_parts(lookup(lines, cut_files, "file_id"), part_lines))
+    name = "format_string('file_id=%d/part-%08d.csv', file_id, part) AS name"
+    write_named_files(pieces.selectExpr(name, "line_no AS place", "line_text AS text"), folder)
+
+
+def _in_parts(lines: DataFrame, part_lines: int) -> DataFrame:
+    """A line goes to the part of the line that starts its record. Line 0 of a later part is the header."""
+    counted = running(lines, ["file_id"], ["line_no"], quotes=sum_before(occurrences("line_text", QUOTE)))
+    own_start = "IF(quotes % 2 = 0, line_no, NULL)"
+    started = running(counted, ["file_id"], ["line_no"], earlier_start=last_before(own_start))
+    part = f"greatest(coalesce({own_start}, earlier_start) - header.line_no, 0) DIV {part_lines} AS part"
+    placed = started.selectExpr("file_id", part, "line_no", "line_text", "header")
+    headers = placed.where("part > 0").selectExpr("file_id", "part", "0L", "header.line_text").distinct()
+    return placed.drop("header").union(headers)
 
 
 def _chunks(lines: DataFrame, size: int) -> DataFrame:

@@ -31,7 +31,7 @@ def transcode_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write UTF-8 copies of the UTF-16 and Windows-1252 files to a new folder, and return their lines."""
     out = output_folder(spark, out_dir)
     lines = StoredTable(out / "transcoded_lines").overwrite(transcoding.transcode(Inputs(spark, data_dir).drop))
-    transcoding.write_copies(lines, out.fresh("utf8_copies").path)
+    transcoding.write_copies(lines, out.fresh("utf8_copies"))
     return lines
 
 
