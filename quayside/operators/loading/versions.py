@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quayside.feeds import MEMBERS
-from quayside.functions.sql import aggregate, identifier
+from quayside.functions.sql import identifier, identifiers
 from quayside.functions.text import is_filled
 from quayside.functions.types import convert
-from quayside.runtime.staging import stage
-from quayside.sinks.tables import StoredTable
+from quayside.sinks.tables import StoredTable, highest_ranking
 from quayside.sinks.target import Mark
 
 
@@ -31,22 +30,24 @@ class Versioning:
         """The rows whose key is null or blank."""
         return rows.where(f"NOT {is_filled(identifier(self.key))}")
 
+    @property
+    def rank(self) -> str:
+        """SQL that is greatest for the winning row."""
+        others = identifiers([name for name in self.columns if name != self.key])
+        return f"struct({convert(identifier(self.time), 'timestamp')} AS _time, {self.preference} AS _liking, {others})"
+
     def latest(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key."""
-        key = identifier(self.key)
-        others = [identifier(name) for name in self.columns if name != self.key]
-        rank = f"{convert(identifier(self.time), 'timestamp')} AS _time, {self.preference} AS _preference"
-        winner = f"max(struct({rank}, {', '.join(others)})) AS _winner"
-        winners = aggregate(rows.where(is_filled(key)), [f"trim({key}) AS {key}"], winner)
-        return winners.selectExpr(key, "_winner.*").select(*map(identifier, self.columns))
+        return highest_ranking(self._keyed(rows), [self.key], self.rank)
 
     def merge(self, rows: DataFrame, table: StoredTable, mark: Mark | None = None) -> None:
         """Update and insert the rows into a keyed table."""
-        if table.is_empty():
-            table.append(self.latest(rows), mark)
-        elif not table.has_reached(mark):
-            arrived = stage(self.latest(rows))
-            table.rewrite(arrived.select(self.key), lambda stored: self.latest(stored.unionByName(arrived)), mark)
+        table.merge(self._keyed(rows), [self.key], self.rank, mark)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        key = identifier(self.key)
+        values = (f"trim({key}) AS {key}" if name == self.key else identifier(name) for name in self.columns)
+        return rows.where(is_filled(key)).selectExpr(*values)
 
 
 MEMBER_VERSIONS = Versioning("member_id", "updated_at", MEMBERS.names)

@@ -4,40 +4,59 @@ Spark's own overwrite deletes the old rows before it has the new ones, and a cra
 a part of it. So every write here goes to a new folder under ``data``, and only then a numbered note under
 ``commits`` says which paths make up the table. What the latest note doesn't name is never read. Nothing is
 deleted, and a table takes one writer at a time.
+
+A change by key writes only what it brings, and reading works out which rows still count. Such *pending* changes are
+folded into the table once they are as large as it is, so a row is rewritten only a few times in all.
 """
 
 import hashlib
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 from quayside.feeds import Column
-from quayside.functions.sql import identifiers
+from quayside.functions.sql import aggregate, identifier, identifiers
 from quayside.functions.types import spark_type
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
-from quayside.runtime.staging import Tally, stage
+from quayside.runtime.staging import Tally
 from quayside.runtime.storage import Folder
-from quayside.sinks.delimited import CSV_OPTIONS, TIME_FORMAT
+from quayside.sinks.delimited import TIME_FORMAT
 from quayside.sinks.target import Mark, Target, Warehouse, check_row_count
 
-_FORMAT_OPTIONS = {"csv": CSV_OPTIONS | {"multiLine": "true"}, "json": {"timestampNTZFormat": TIME_FORMAT}}
+_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": TIME_FORMAT}}
+# So many small pending changes are folded into one, so that reading needn't open them all.
+_MOST_PENDING = 32
+_WRITTEN_IN = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
 
 
 @dataclass
 class _Commit:
-    """One state of a table. Its paths are folders, or single files of folders, under ``data``."""
+    """One state of a table. It names folders under ``data``.
+
+    ``paths`` are settled, and ``pending`` came with or after the first change by ``keys``. Either such changes have a
+    ``rank``, and the highest row of each key counts; or a key in ``removals`` voids the rows of all earlier commits.
+    """
 
     columns: list[Column]
     schema: dict
     number: int = 0
     paths: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    rank: str | None = None
+    pending: list[str] = field(default_factory=list)
+    removals: list[str] = field(default_factory=list)
+    settled_rows: int = 0
+    pending_rows: int = 0
+
+    def emptied(self) -> "_Commit":
+        return _Commit(self.columns, self.schema, self.number, marks=self.marks)
 
 
 class StoredTable(Target):
@@ -77,20 +96,23 @@ class StoredTable(Target):
 
     def read(self) -> DataFrame:
         commit = self._existing()
-        return self._scan(commit, commit.paths).toDF(*(name for name, _ in commit.columns))
+        return self._current(commit, commit.paths + commit.pending).toDF(*(name for name, _ in commit.columns))
 
     def is_empty(self) -> bool:
-        """Whether the table has no rows, or doesn't exist."""
+        """Whether the table holds no data, or doesn't exist."""
         commit = self._latest()
-        return not (commit and commit.paths)
+        return not (commit and commit.paths + commit.pending)
 
     def data_paths(self) -> list[str]:
-        """Where the current rows lie, for readers other than this class."""
+        """Where the current rows lie, for readers other than this class. Pending changes are folded in first."""
+        if self._existing().keys:
+            self.compact()
         return [(self._data / path).path for path in self._existing().paths]
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and failed writes. They may be cleaned up while no job uses the table."""
-        used = {path.partition("/")[0] for path in self._existing().paths}
+        commit = self._existing()
+        used = {*commit.paths, *commit.pending, *commit.removals}
         return [(self._data / name).path for name in self._data.names() if name not in used]
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -98,38 +120,81 @@ class StoredTable(Target):
         self.replace(rows)
         return self.read()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows in place of the stored ones that have the same keys."""
-        rows = rows if self.is_empty() else stage(rows)
-        self.replace_keys(rows.select(*keys), rows)
+    def compact(self) -> None:
+        """Rewrite the table without the rows that no longer count, and without its many small writes."""
+        self._publish(self._compacted(self._existing()))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
+        """Add the rows in place of the stored ones that have the same keys. Null matches null."""
+        if commit := self._changing(rows, keys, None, mark):
+            if self._add(commit, rows) and commit.keys:
+                commit.removals.append(commit.pending[-1])
+            self._publish(self._tidied(commit), mark)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame | None, mark: Mark | None = None) -> None:
+        """In one step, remove the rows that have any of the keys, by column name, and add the given ones."""
+        if commit := self._changing(rows, keys.columns, None, mark):
+            if commit.keys:
+                self._add_removal(commit, keys)
+            if rows is not None:
+                self._add(commit, rows)
+            self._publish(self._tidied(commit), mark)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that have any of the keys."""
-        self.rewrite(keys, lambda stored: _matching(stored, keys, "left_anti"))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
-        """In one step, remove the rows that have any of the keys and add the given ones."""
-        if self.is_empty():
-            self.append(rows, mark)
-        else:
-            self.rewrite(keys, lambda stored: _matching(stored, keys, "left_anti").union(rows), mark)
-
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None) -> None:
-        """Replace the data files that hold any of the keys by what ``change`` makes of their rows.
-
-        All other files stay untouched. Keys match by column name, and null matches null.
-        """
+        self.replace_keys(keys, None)
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], rank: str, mark: Mark | None = None) -> None:
+        """Keep, of the stored and the given rows with equal keys, the one for which the SQL ``rank`` is greatest."""
+        if commit := self._changing(rows, keys, rank, mark):
+            self._add(commit, highest_ranking(rows, keys, rank))
+            self._publish(self._tidied(commit), mark)
+
+    def _changing(
+        self, rows: DataFrame | None, keys: Sequence[str], rank: str | None, mark: Mark | None
+    ) -> _Commit | None:
+        """The state to add a change by key to, unless it was made before. In an empty table it needn't be pending."""
         if self.has_reached(mark):
-            return
-        commit = self._existing()
-        touched = self._take_out_files(commit, keys) if commit.paths else []
-        self._add(commit, change(self._scan(commit, touched)))
-        self._publish(commit, mark)
+            return None
+        commit = self._existing() if rows is None else self._latest() or _definition_of(rows)
+        if commit.keys and (commit.keys, commit.rank) != (list(keys), rank):
+            commit = self._compacted(commit)
+        if commit.paths:
+            commit.keys, commit.rank = list(keys), rank
+        return commit
+
+    def _tidied(self, commit: _Commit) -> _Commit:
+        if commit.keys and commit.pending_rows > commit.settled_rows:
+            return self._compacted(commit)
+        if max(len(commit.pending), len(commit.removals)) > _MOST_PENDING:
+            rows, keys = self._current(commit, commit.pending), self._scan(commit, commit.removals)
+            commit.pending, commit.removals, commit.pending_rows = [], [], 0
+            self._add_removal(commit, keys)
+            self._add(commit, rows)
+        return commit
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        settled = commit.emptied()
+        self._add(settled, self._current(commit, commit.paths + commit.pending))
+        return settled
+
+    def _current(self, commit: _Commit, paths: list[str]) -> DataFrame:
+        """The rows of these folders that the pending changes leave."""
+        rows = self._scan(commit, paths)
+        if commit.rank:
+            return highest_ranking(rows, commit.keys, commit.rank)
+        if not (paths and commit.removals):
+            return rows
+        key = f"struct({identifiers(commit.keys)}) AS _key"
+        removals = self._scan(commit, commit.removals).selectExpr(key, f"{_WRITTEN_IN} AS _number")
+        latest = aggregate(removals, ["_key"], "max(_number) AS _removed_in")
+        marked = lookup(rows.selectExpr("*", key, f"{_WRITTEN_IN} AS _number"), latest, "_key", "left")
+        return marked.where("(_number < _removed_in) IS NOT TRUE").select(*map(identifier, rows.columns))
 
     def _write(self, rows: DataFrame, replace: bool, mark: Mark | None, expected: int | None) -> int:
         commit = self._latest() or _definition_of(rows)
         if replace:
-            commit.paths = []
+            commit = commit.emptied()
         written = self._add(commit, rows, expected)
         self._publish(commit, mark)
         return written
@@ -139,30 +204,34 @@ class StoredTable(Target):
         given, defined = ([column.dataType.simpleString() for column in side] for side in (rows.schema, schema))
         if given != defined:
             raise ValueError(f"{self.folder.path} has columns of {defined}, not {given}")
-        folder = self._data.fresh(f"{commit.number + 1:06d}")
-        tally = Tally(rows.toDF(*schema.names))
-        tally.rows.write.save(folder.path, self._format, **self._options)
-        if written := check_row_count(tally.total(), expected):
-            commit.paths.append(folder.name)
+        name, written = self._save(commit, rows.toDF(*schema.names))
+        if check_row_count(written, expected) and commit.keys:
+            commit.pending.append(name)
+            commit.pending_rows += written
+        elif written:
+            commit.paths.append(name)
+            commit.settled_rows += written
         return written
 
+    def _add_removal(self, commit: _Commit, keys: DataFrame) -> None:
+        schema = StructType.fromJson(commit.schema)
+        name, written = self._save(commit, keys.to(StructType([schema[key] for key in commit.keys])).distinct())
+        if written:
+            commit.removals.append(name)
+            commit.pending_rows += written
+
+    def _save(self, commit: _Commit, rows: DataFrame) -> tuple[str, int]:
+        """Write a folder for the next commit. Settled rows are older than any removal, so their number is 0."""
+        folder, tally = self._data.fresh(f"{commit.number + 1 if commit.keys else 0:06d}"), Tally(rows)
+        tally.rows.write.save(folder.path, self._format, **self._options)
+        return folder.name, tally.total()
+
     def _scan(self, commit: _Commit, paths: list[str]) -> DataFrame:
         spark, schema = self.folder.spark, StructType.fromJson(commit.schema)
         if not paths:
             return local_frame(spark, [], schema)
         return spark.read.load([(self._data / path).pattern for path in paths], self._format, schema, **self._options)
 
-    def _take_out_files(self, commit: _Commit, keys: DataFrame) -> list[str]:
-        """Take the files that hold any of the keys out of the commit, and return them."""
-        stored = self._scan(commit, commit.paths)
-        located = stored.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _path")
-        touched = {path for (path,) in _matching(located, keys, "left_semi").select("_path").distinct().collect()}
-        opened = tuple({path.partition("/")[0] for path in touched})
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        commit.paths = [path for path in commit.paths if not path.startswith(opened)]
-        commit.paths += sorted(path for path in files - touched if path.startswith(opened))
-        return sorted(touched)
-
     def _existing(self) -> _Commit:
         if commit := self._latest():
             return commit
@@ -200,6 +269,12 @@ class FolderWarehouse(Warehouse):
         return StoredTable(self.folder / _folder_name(schema_name) / _folder_name(table_name))
 
 
+def highest_ranking(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    """Of each key's rows, the one for which the SQL ``rank`` is greatest."""
+    winner = f"max_by(struct({identifiers(rows.columns)}), {rank}) AS _winner"
+    return aggregate(rows, list(map(identifier, keys)), winner).select("_winner.*")
+
+
 def _folder_name(name: str) -> str:
     """The name itself if it is safe on any file system; else its safe part and a hash, so that no two collide."""
     if not name:
@@ -212,11 +287,6 @@ def _note_name(number: int) -> str:
     return f"{number:06d}.json"
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    key = f"struct({identifiers(keys.columns)}) AS _key"
-    return lookup(rows.selectExpr("*", key), keys.selectExpr(key).distinct(), "_key", how).drop("_key")
-
-
 def _definition_of(rows: DataFrame, columns: Sequence[Column] | None = None) -> _Commit:
     own = [Column(column.name, column.dataType.simpleString()) for column in rows.schema]
     return _definition(columns or own, [column.dataType for column in rows.schema])

@@ -27,10 +27,6 @@ def each_batch(stream: DataFrame, checkpoint_dir: str, apply: Callable[[DataFram
 
 
 def keep_current(totals: DataFrame, keys: Sequence[str], table: StoredTable, checkpoint_dir: str) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate. Each batch replaces only the keys that it changed."""
-
-    def upsert(changed: DataFrame, mark: Mark) -> None:
-        table.replace_keys(changed.select(*keys), changed, mark)
-
+    """Keep a table equal to a streaming aggregate. Each batch writes only the keys that it changed."""
     table.create_like(totals)
-    return each_batch(totals, checkpoint_dir, upsert).outputMode("update")
+    return each_batch(totals, checkpoint_dir, lambda rows, mark: table.upsert(rows, keys, mark)).outputMode("update")

@@ -41,7 +41,6 @@ def pairs(spark, rows):
 def test_a_table_takes_rows_by_position_and_keeps_its_definition(spark, table):
     assert table.columns() is None
     table.create(COLUMNS)
-    definition = table.columns()
     table.create([Column("other")])
 
     assert table.append(pairs(spark, OLD), Mark("job", 0)) == 2
@@ -57,7 +56,7 @@ def test_a_table_takes_rows_by_position_and_keeps_its_definition(spark, table):
 
     assert table.replace(pairs(spark, NEW)) == 2
     assert_rows(table.read(), NEW)
-    assert table.columns() == definition
+    assert table.columns() == COLUMNS
     assert table.read().columns == [column.name for column in COLUMNS]
 
 
@@ -67,7 +66,7 @@ def test_a_typed_table_reads_back_with_its_types(spark, table):
     table.create(PAYMENTS.columns)
     table.append(frame(spark, schema, [row]))
     assert_rows(table.read(), [row])
-    assert table.columns()[:3] + table.columns()[4:] == PAYMENTS.columns[:3] + PAYMENTS.columns[4:]
+    assert table.columns() == PAYMENTS.columns
 
 
 def test_a_catalog_table_converts_other_types_or_refuses_the_rows(spark):
@@ -80,17 +79,36 @@ def test_a_catalog_table_converts_other_types_or_refuses_the_rows(spark):
     assert_rows(table.read(), [("old", 7), ("old", None)])
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, out):
-    table = StoredTable(out)
-    table.append(pairs(spark, [("a", "1"), ("b", "2"), (None, "3"), (None, "4")]).repartitionByRange(3, "first"))
-    untouched = table.read().where("first = 'b'").selectExpr("input_file_name()").first()
+def test_a_change_by_key_rewrites_no_file(spark, out):
+    others = [(str(number), "old") for number in range(99)]
+    table = StoredTable(out).seed(pairs(spark, [("a", "1"), ("b", "2"), (None, "3"), (None, "4"), *others]))
+    settled = set(table.read().inputFiles())
 
     table.upsert(pairs(spark, [("a", "5"), (None, "6"), ("c", "7")]), ["first"])
-    table.upsert(pairs(spark, [("a", "8")]), ["first"])
+    table.append(pairs(spark, [("a", "gone"), ("c", "more")]))
+    for replayed in ("8", "replayed"):
+        table.upsert(pairs(spark, [("a", replayed)]), ["first"], Mark("stream", 0))
+    table.delete(pairs(spark, [("b", None)]).select("first"))
 
+    assert settled < set(table.read().inputFiles()) and not table.unused_folders()
     for rows in (table.read(), spark.read.parquet(*table.data_paths())):
-        assert_rows(rows, [("a", "8"), ("b", "2"), (None, "6"), ("c", "7")])
-    assert table.read().where("first = 'b'").selectExpr("input_file_name()").first() == untouched
+        assert_rows(rows, [("a", "8"), (None, "6"), ("c", "7"), ("c", "more"), *others])
+
+
+@pytest.mark.parametrize("by_rank", [False, True])
+def test_pending_changes_are_folded_without_changing_the_rows(spark, out, monkeypatch, by_rank):
+    monkeypatch.setattr("quayside.sinks.tables._MOST_PENDING", 2)
+    expected = dict.fromkeys("abcdefghij", "5")
+    table = StoredTable(out).seed(pairs(spark, expected.items()))
+    for keys, value in [("ab", "7"), ("bc", "3"), ("cx", "9"), ("a", "6"), ("bdefghkl", "8"), ("d", "1")]:
+        rows = pairs(spark, [(key, value) for key in keys])
+        if by_rank:
+            table.merge(rows, ["first"], "second")
+        else:
+            table.upsert(rows, ["first"])
+        expected |= {key: max(value, expected.get(key, "")) if by_rank else value for key in keys}
+        assert_rows(table.read(), expected.items())
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
 
 
 def test_a_stored_table_ignores_uncommitted_output_and_refuses_other_types(spark, out):
@@ -114,9 +132,18 @@ def test_rows_that_a_retried_task_sent_twice_reach_the_database_once(spark, data
     send = DatabaseTable.send
     monkeypatch.setattr(DatabaseTable, "send", lambda staging, rows: [send(staging, rows) for _ in range(2)])
     table = database.table("", "target")
-    table.create(COLUMNS)
-    assert table.append(pairs(spark, OLD + NEW)) == 4
-    assert_rows(table.read(), OLD + NEW)
+    table.create([Column("short"), Column("long", "text")])
+    rows = [*OLD, *NEW, ("😀" * 255, "x" * 90_000)]
+    assert table.append(pairs(spark, rows)) == 5
+    assert_rows(table.read(), rows)
+
+
+def test_an_indexed_table_is_read_in_ranges(spark, database):
+    database.execute('CREATE TABLE "indexed" ("id" BIGINT)')
+    database.execute('CREATE INDEX "by_id" ON "indexed" ("id")')
+    table, rows = database.table("", "indexed"), [(None,), *((number,) for number in range(40))]
+    table.append(frame(spark, "id bigint", rows))
+    assert_rows(table.read().selectExpr("id", "spark_partition_id()"), [(key, (key or 0) // 10) for (key,) in rows])
 
 
 def test_a_replacement_that_the_database_refuses_keeps_the_old_rows(spark, database):
@@ -147,3 +174,24 @@ def test_an_unreachable_database_is_a_connection_error(spark, database):
 def test_an_engine_preset_has_its_dialect_and_quoting(scheme, dialect, quoted):
     engine = engines.engine_of(f"jdbc:{scheme}://db.example/landing")
     assert (engine.dialect, engine.quoted("s", 'a"]`')) == (dialect, quoted)
+
+
+@pytest.mark.parametrize(
+    ("engine", "definition", "emptying"),
+    [
+        (engines.POSTGRES, '"a" VARCHAR(255), "b" TEXT, "c" TIMESTAMP, "d" BOOLEAN', "TRUNCATE TABLE t"),
+        (engines.SQLSERVER, "[a] NVARCHAR(510), [b] NVARCHAR(MAX), [c] DATETIME2, [d] BIT", "TRUNCATE TABLE t"),
+        (engines.MYSQL, "`a` VARCHAR(255), `b` LONGTEXT, `c` DATETIME, `d` BOOLEAN", "DELETE FROM t"),
+        (engines.MARIADB, "`a` VARCHAR(255), `b` LONGTEXT, `c` DATETIME, `d` BOOLEAN", "DELETE FROM t"),
+    ],
+)
+def test_an_engine_preset_has_its_statements(engine, definition, emptying):
+    columns = list(map(Column, "abcd", ["varchar(255)", "text", "timestamp", "boolean"]))
+    assert engine.creation("t", columns) == f"CREATE TABLE t ({definition})"
+    copy = "INSERT INTO t SELECT x, y FROM s"
+    assert engine.publication("t", "s", ["x", "y"], empty=True, resent=False) == [emptying, copy]
+
+    row, sending = engine.quoted("row_id"), engine.quoted("sending")
+    firsts = f"(SELECT {row} AS id, MIN({sending}) AS chosen FROM s GROUP BY {row}) firsts"
+    once = f"{copy} JOIN {firsts} ON {row} = id AND {sending} = chosen"
+    assert engine.publication("t", "s", ["x", "y"], empty=False, resent=True) == [once]
