@@ -1,26 +1,40 @@
 """Judge landed rows by the rules of a rule table.
 
-Rules are settings: they are read once and become expressions, so that one scan of a table checks all of them.
+Rules are settings: they are read once and become expressions, so that one scan of a table checks all of them. Many
+rules that differ only in their arguments share one expression, which runs over a list of these. So the size of a query
+depends on the table's columns, and not on the number of rules.
 """
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.sql import aggregate, computed_once, first_label, identifier, literal, one_of, zero_filled
+from quayside.functions.sql import aggregate, computed_once, first_label, identifier, literal, zero_filled
 from quayside.functions.text import is_filled
-from quayside.functions.types import DECIMAL, convert, fits
+from quayside.functions.types import DECIMAL, convert, fits_named_type
 from quayside.operators.landed.profiles import data_columns
 from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
 from quayside.runtime.sizes import spread
 
-MOST_RULES = 10_000
 SEVERITIES = ("error", "warn")
 
+_MOST_SPELLED_OUT = 4
+_ARGUMENTS = {
+    "low": "decimal(13,2)",
+    "high": "decimal(13,2)",
+    "allowed": "array<string>",
+    "pattern": "string",
+    "data_type": "string",
+    "rule_id": "bigint",
+}
+_VERDICTS = "array<struct<rule_id: bigint, violated: boolean>>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,35 +53,24 @@ class Rule:
 
     def violation(self) -> str:
         """Whether a row violates the rule. For the kind ``unique``, rows must come from ``with_repeats``."""
-        value = identifier(self.column_name)
-        if self.kind == "required":
-            return f"NOT {is_filled(value)}"
-        return f"({is_filled(value)} AND {self._forbids(value)})"
-
-    def _forbids(self, value: str) -> str:
-        match self.kind:
-            case "unique":
-                return f"{_repeat_flag(self.column_name)} IS NOT NULL"
-            case "type" if self.data_type is not None:
-                return f"NOT {fits(value, self.data_type)}"
-            case "range":
-                low, high = (
-                    literal(limit if bound is None else bound)
-                    for bound, limit in ((self.min_value, -(10**10)), (self.max_value, 10**10))
-                )
-                return f"NOT coalesce({convert(value, DECIMAL)} BETWEEN {low} AND {high}, FALSE)"
-            case "allowed" if self.allowed_values is not None:
-                return f"NOT {one_of(value, [allowed for allowed in self.allowed_values if allowed is not None])}"
-            case "like" if self.like_pattern is not None:
-                return f"NOT {value} RLIKE {literal(_like_as_regex(self.like_pattern))}"
-        return "FALSE"
+        arguments = {name: f"CAST({literal(value)} AS {_ARGUMENTS[name]})" for name, value in self.arguments().items()}
+        return _violation(self.column_name, self.kind, arguments)
+
+    def arguments(self) -> dict[str, object]:
+        """What tells the rule from others of its column and kind."""
+        return {
+            "low": -(10**10) if self.min_value is None else self.min_value,
+            "high": 10**10 if self.max_value is None else self.max_value,
+            "allowed": self.allowed_values and [allowed for allowed in self.allowed_values if allowed is not None],
+            "pattern": None if self.like_pattern is None else _like_as_regex(self.like_pattern),
+            "data_type": self.data_type,
+            "rule_id": self.rule_id,
+        }
 
 
 def read_rules(quality_rules: DataFrame) -> list[Rule]:
     """The rules of a rule table, by id."""
-    rows = quality_rules.select(*(field.name for field in fields(Rule))).take(MOST_RULES + 1)
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"more than {MOST_RULES} rules don't fit one query; check them in several jobs")
+    rows = quality_rules.select(*(field.name for field in fields(Rule))).collect()
     return sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
 
 
@@ -86,24 +89,24 @@ def with_repeats(landed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return marked
 
 
-def violation_counts(rules: Sequence[Rule]) -> str:
-    """Aggregate: a list of each rule_id with its violations."""
-    counts = (f"struct({rule.rule_id}L AS rule_id, count_if({rule.violation()}) AS violations)" for rule in rules)
-    return f"CAST(array({', '.join(counts)}) AS array<struct<rule_id: bigint, violations: bigint>>)"
+def violation_counts(landed: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """Per rule_id and group of rows: rows_checked and violations. Without rows there is no group."""
+    verdicts = landed.selectExpr(*by, f"inline({_verdicts(rules)})")
+    return aggregate(verdicts, [*by, "rule_id"], "count(*) AS rows_checked", "count_if(violated) AS violations")
 
 
 def report(quality_rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per rule: the rows checked, its violations, and whether it passed, failed or is invalid."""
     rules = read_rules(quality_rules)
-    counts = [local_frame(quality_rules.sparkSession, [], "rule_id bigint, violations bigint, rows_checked bigint")]
+    own = {name: applying(rules, name, landed) for name, landed in tables.items()}
+    zeros = ({"rule_id": rule.rule_id, "rows_checked": 0, "violations": 0} for each in own.values() for rule in each)
+    counts = [local_frame(quality_rules.sparkSession, zeros, "rule_id bigint, rows_checked bigint, violations bigint")]
     for name, landed in tables.items():
-        own = applying(rules, name, landed)
-        row_rules = [rule for rule in own if rule.kind != "unique"]
-        totals = aggregate(spread(landed), [], f"{violation_counts(row_rules)} AS counts", "count(*) AS rows_checked")
-        counts.append(totals.selectExpr("inline(counts)", "rows_checked"))
-        counts += [_unique_violations(landed, rule) for rule in own if rule.kind == "unique"]
+        counts.append(violation_counts(spread(landed), [rule for rule in own[name] if rule.kind != "unique"]))
+        counts += [_unique_violations(landed, alike) for alike in _alike(own[name]) if alike[0].kind == "unique"]
+    totals = (f"sum({name}) AS {name}" for name in ("rows_checked", "violations"))
     status = first_label({"invalid": "violations IS NULL", "passed": "violations = 0"}, "failed")
-    return quality_rules.join(union_all(counts), "rule_id", "left").selectExpr(
+    return quality_rules.join(aggregate(union_all(counts), ["rule_id"], *totals), "rule_id", "left").selectExpr(
         "rule_id",
         "table_name",
         "column_name",
@@ -118,8 +121,7 @@ def split(landed: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFram
     """The rows that violate no rule, and the others with ``failed_rules``, the ids of the rules they violate."""
     judged = with_repeats(landed, rules).selectExpr("*", computed_once(_rejected=_any_violation(rules)))
     columns = [identifier(name) for name in landed.columns]
-    ids = ", ".join(f"IF({rule.violation()}, {rule.rule_id}L, NULL)" for rule in rules)
-    failed = f"array_compact(CAST(array({ids}) AS array<bigint>)) AS failed_rules"
+    failed = f"sort_array(filter({_verdicts(rules)}, verdict -> verdict.violated).rule_id) AS failed_rules"
     return judged.where("NOT _rejected").selectExpr(*columns), judged.where("_rejected").selectExpr(*columns, failed)
 
 
@@ -150,8 +152,51 @@ def _like_as_regex(pattern: str) -> str:
     return rf"(?s)\A{first}{''.join(pieces)}\z"
 
 
+def _violation(column: str, kind: str, arguments: Mapping[str, str]) -> str:
+    """A null argument makes its test null, and so forbids nothing."""
+    value = identifier(column)
+    if kind == "required":
+        return f"NOT {is_filled(value)}"
+    forbidden = {
+        "unique": f"{_repeat_flag(column)} IS NOT NULL",
+        "type": f"NOT {fits_named_type(value, arguments['data_type'])}",
+        "range": f"({convert(value, DECIMAL)} BETWEEN {arguments['low']} AND {arguments['high']}) IS NOT TRUE",
+        "allowed": f"NOT array_contains({arguments['allowed']}, {value})",
+        "like": f"NOT {value} RLIKE {arguments['pattern']}",
+    }
+    return f"({is_filled(value)} AND ({forbidden.get(kind, 'FALSE')}) IS TRUE)"
+
+
+def _alike(rules: Sequence[Rule]) -> list[list[Rule]]:
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[rule.column_name, rule.kind].append(rule)
+    return list(groups.values())
+
+
+def _spelled_out(rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for alike in _alike(rules) if len(alike) <= _MOST_SPELLED_OUT for rule in alike]
+
+
+def _shared_verdicts(rules: Sequence[Rule]) -> Iterator[str]:
+    """A list of verdicts for each group of rules that are too many to be spelled out."""
+    schema = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _ARGUMENTS.items())}>>"
+    for alike in (alike for alike in _alike(rules) if len(alike) > _MOST_SPELLED_OUT):
+        listed = literal(json.dumps([rule.arguments() for rule in alike], default=str))
+        test = _violation(alike[0].column_name, alike[0].kind, {name: f"_rule.{name}" for name in _ARGUMENTS})
+        yield f"transform(from_json({listed}, '{schema}'), _rule -> struct(_rule.rule_id, {test} AS violated))"
+
+
+def _verdicts(rules: Sequence[Rule]) -> str:
+    """A list of each rule_id, and whether the row has violated it."""
+    own = ", ".join(f"struct({rule.rule_id}L, {rule.violation()})" for rule in _spelled_out(rules))
+    return f"concat({', '.join([f'CAST(array({own}) AS {_VERDICTS})', *_shared_verdicts(rules)])})"
+
+
 def _any_violation(rules: Sequence[Rule]) -> str:
-    return f"({' OR '.join(rule.violation() for rule in rules) or 'FALSE'})"
+    tests = [rule.violation() for rule in _spelled_out(rules)]
+    tests += [f"array_contains({verdicts}.violated, TRUE)" for verdicts in _shared_verdicts(rules)]
+    return f"({' OR '.join(tests) or 'FALSE'})"
 
 
 def _repeat_flag(column: str) -> str:
@@ -163,11 +208,11 @@ def _repeated_values(landed: DataFrame, column: str) -> DataFrame:
     return aggregate(landed.where(is_filled(value)), [value], "count(*) AS _copies").where("_copies > 1")
 
 
-def _unique_violations(landed: DataFrame, rule: Rule) -> DataFrame:
+def _unique_violations(landed: DataFrame, alike: Sequence[Rule]) -> DataFrame:
     """Counting needs only how often each value occurs, so the rows aren't joined to anything."""
-    copies = aggregate(landed, [f"{identifier(rule.column_name)} AS value"], "count(*) AS copies")
-    return copies.selectExpr(
-        f"{rule.rule_id}L AS rule_id",
+    copies = aggregate(landed, [f"{identifier(alike[0].column_name)} AS value"], "count(*) AS copies")
+    totals = copies.selectExpr(
         f"coalesce(sum(IF(copies > 1 AND {is_filled('value')}, copies, 0)), 0) AS violations",
         "coalesce(sum(copies), 0) AS rows_checked",
     )
+    return totals.selectExpr("*", f"explode({literal([rule.rule_id for rule in alike])}) AS rule_id")

@@ -1,10 +1,11 @@
 """Live totals of runs, load volume and data quality.
 
 Logs are collected days late and more than once, and every line must count exactly once. So there is no watermark:
-the state holds one small key per counted line. Use the RocksDB state store for long histories.
+the state holds one small key per counted line. It is kept in RocksDB, off the heap, unless the session names
+another state store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.sql import aggregate
@@ -15,9 +16,14 @@ from quayside.sinks.tables import StoredTable
 from quayside.sources.audit_log import RESULTS, events
 from quayside.streaming.batches import keep_current
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def track_runs(audit_lines: DataFrame, table: StoredTable, checkpoint_dir: str) -> DataStreamWriter:
     """Keep one row per run with its progress and status."""
+    _keep_state_on_disk(audit_lines.sparkSession)
     runs = aggregate(
         events(audit_lines, ["execution_id", "status", "rows_inserted"]).where("execution_id IS NOT NULL"),
         ["execution_id"],
@@ -34,6 +40,7 @@ def track_runs(audit_lines: DataFrame, table: StoredTable, checkpoint_dir: str)
 
 def track_hours(audit_lines: DataFrame, table: StoredTable, checkpoint_dir: str) -> DataStreamWriter:
     """Keep one row per clock hour and schema with its loads, failures, rows and load time."""
+    _keep_state_on_disk(audit_lines.sparkSession)
     hours = aggregate(
         events(audit_lines, ["schema_name", "rows_inserted", "duration_seconds"], RESULTS),
         [f"{hour_start('event_time')} AS window_start", "schema_name"],
@@ -50,7 +57,12 @@ def track_quality(
 ) -> DataStreamWriter:
     """Keep one row per load and rule with its violations. Rules of the kind unique need the whole table."""
     rules = quality.applying(quality.read_rules(quality_rules), table_name, landed)
-    counts = quality.violation_counts([rule for rule in rules if rule.kind != "unique"])
-    loads = aggregate(landed, ["load_id"], "count(*) AS rows_checked", f"{counts} AS counts")
-    per_rule = loads.selectExpr("*", "inline(counts)").select("load_id", "rule_id", "rows_checked", "violations")
-    return keep_current(per_rule, ["load_id"], table, checkpoint_dir)
+    counts = quality.violation_counts(landed, [rule for rule in rules if rule.kind != "unique"], by=["load_id"])
+    return keep_current(counts, ["load_id"], table, checkpoint_dir)
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """A stream takes its state store from the session when it first starts."""
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKS_DB)
+        spark.conf.set(_CHANGELOG, "true")

@@ -160,3 +160,17 @@ def test_suggested_rules_describe_the_sound_rows_and_catch_the_dirt(spark, tmp_p
     assert [rules[key].violations for key in caught] == [1] * 4
     assert ("ride_id", "unique") in rules
     assert not {("remark", "required"), ("fare", "unique"), ("office_code", "allowed")} & rules.keys()
+
+
+@pytest.mark.parametrize("job", [jobs.quality_report, jobs.quality_quarantine])
+def test_any_number_of_rules_is_evaluated(spark, tmp_path, job):
+    kinds = ["required", "unique", "type", "range", "allowed", "like", "unknown"]
+    rules = [
+        {"rule_id": number, "table_name": "rides", "column_name": "fare", "kind": kinds[number % 7]}
+        | {"severity": "error", "data_type": ["bigint", "varchar(2)", None][number % 3], "min_value": number % 9}
+        | {"allowed_values": [[], None, [str(number % 5), None]][number % 3], "like_pattern": f"{number % 4}%"}
+        for number in range(10_001)
+    ]
+    rides = [{"fare": fare} for fare in ("1", "1", "3.5", "x", " ", None)]
+    data_dir = write_tables(tmp_path, quality_rules=rules, landed_rides=rides)
+    assert_rows(job(spark, data_dir), sql_rows(expected_sql("landed", job.__name__), data_dir))

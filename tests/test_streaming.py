@@ -87,9 +87,10 @@ def test_a_run_counts_copies_once_and_late_lines_too(stream, table):
     assert_rows(status, [("a", 0, 1, 1, 5, "FAILED"), ("b", 0, 0, 0, 0, "OPEN")])
 
 
-def test_a_late_line_corrects_its_own_hour(stream, table):
+def test_a_late_line_corrects_its_own_hour(stream, table, tmp_path):
     stream("audit_lines", audit_waves(), lambda lines, checkpoint: monitors.track_hours(lines, table, checkpoint))
     assert_rows(table.read(), [(NOON, None, 1, 1, 5, 1.5), (NOON + timedelta(days=365), "s", 0, 1, 0, 0.0)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_load_that_spans_batches_is_counted_whole(spark, stream, table):
