@@ -50,7 +50,7 @@ def load_changes(drop: Drop, tables: Mapping[Feed, StoredTable], log: StoredTabl
             *files.columns, f"{action} AS action", *zero_filled("rows_deleted", "rows_inserted")
         )
     )
-    log.append(_log_rows(results.where("rows_inserted > 0")))
+    log.append(_log_rows(results.where("rows_inserted > 0"), drop.listed_at))
     return results.select("file_id", "table_name", "action", "rows_deleted", "rows_inserted")
 
 
@@ -80,13 +80,14 @@ def _load(delivery: Delivery, table: StoredTable, due: DataFrame, logged: DataFr
     return loads.select("file_id", "rows_inserted").join(deleted, "file_id", "left")
 
 
-def _log_rows(loaded: DataFrame) -> DataFrame:
+def _log_rows(loaded: DataFrame, listed_at: datetime) -> DataFrame:
+    """Loads count from before the files were listed, so a file that has changed since is loaded again next time."""
     return loaded.selectExpr(
         "load_id",
         f"'{uuid.uuid4()}' AS execution_id",
         "table_name",
         "file_path AS source_file",
         # A sender's clock may be ahead, and the file must count as loaded all the same.
-        f"greatest({literal(datetime.now())}, modified_at) AS load_timestamp",
+        f"greatest({literal(listed_at)}, modified_at) AS load_timestamp",
         "rows_inserted",
     )
