@@ -12,11 +12,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from quayside.functions.paths import is_delimited
-from quayside.functions.sql import aggregate, first_label, literal
+from quayside.functions.sql import aggregate, choose, first_label, literal
 from quayside.functions.text import damaged_sequences, latin1
-from quayside.operators.files.encodings import byte_traits
+from quayside.operators.files.encodings import SAMPLE_BYTES, byte_traits, detect_encodings
 from quayside.runtime.frames import local_frame
 from quayside.runtime.joins import lookup
+from quayside.runtime.staging import stage
+from quayside.runtime.windows import running, sum_before
 from quayside.sources.drop import Drop
 
 _WESTERN = ("windows-1252", "iso-8859-15", "cp850", "mac-roman")
@@ -36,6 +38,19 @@ LANGUAGES = {
     "russian": ("оеаинтсрвлкмдпуяыьгзбчйхжшюцщэфъё", ("windows-1251", "koi8-r", "cp866")),
     "greek": ("αοτεινρσπκμηυλςίάόέωγδήύθχώφβξζψ", ("windows-1253",)),
 }
+# The code pages that a catalog can name, with the names that it gives them.
+CATALOG_NAMES = {
+    "windows-1250": "cp1250",
+    "windows-1251": "cp1251",
+    "windows-1252": "cp1252",
+    "windows-1253": "cp1253",
+    "windows-1254": "cp1254",
+    "cp850": "cp850",
+    "cp866": "cp866",
+    "iso-8859-2": "iso8859_2",
+    "koi8-r": "koi8_r",
+    "mac-roman": "mac_roman",
+}
 _OWN_SCRIPT = ("russian", "greek")
 _SIGNS = "€£°ºª«»¿¡“”‘’–—…·§©®±×½\xa0"
 
@@ -57,7 +72,44 @@ def guess_code_pages(drop: Drop) -> DataFrame:
     'binary' and 'damaged_utf8' have no code page. For 'legacy' text, ``confidence`` is the chance that ``code_page``
     reads the file right, and ``runner_up`` is the best code page that would read it differently.
     """
-    model = local_frame(drop.entries.sparkSession, _model(), _MODEL)
+    drop = drop.where(is_delimited())
+    suspects = byte_traits(drop).where("first_not_utf8 IS NOT NULL AND (mark = 'utf8') IS NOT FALSE")
+    ranked = _ranked(lookup(drop.lines(), suspects.select("file_id", "size_bytes"), "file_id"))
+    agreeing = "aggregate(ranking, 0D, (sum, each) -> sum + IF(each.reading = ranking[0].reading, each.weight, 0))"
+    total = "aggregate(ranking, exp(element_at(scores, -1) - best), (sum, each) -> sum + each.weight)"
+    return ranked.selectExpr(
+        "file_id",
+        "content",
+        "ranking[0].page AS code_page",
+        f"round({agreeing} / {total}, 4) AS confidence",
+        "get(filter(ranking, each -> each.reading != ranking[0].reading), 0).page AS runner_up",
+        "evidence_bytes",
+    )
+
+
+def name_encodings(drop: Drop, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Each file's ``encoding`` as ``detect_encodings`` gives it, but with a name in place of 'other'.
+
+    That is the likeliest of ``CATALOG_NAMES`` by the same first bytes, or utf8 if these are binary or damaged UTF-8.
+    """
+    labelled = detect_encodings(drop, sample_bytes)
+    others = labelled.where("encoding = 'other'").selectExpr("file_id", "sample_bytes AS size_bytes")
+    named = labelled.where("encoding != 'other'").select("file_id", "encoding")
+    if others.isEmpty():
+        return named
+    lines = lookup(drop.lines(sample_bytes), others, "file_id")
+    placed = running(lines, ["file_id"], ["line_no"], offset=sum_before("octet_length(line_bytes)"))
+    sample = placed.where("offset < size_bytes").selectExpr(
+        "file_id", "size_bytes", "substring(line_bytes, 1, int(size_bytes - offset)) AS line_bytes"
+    )
+    name = choose("each.page", {page: literal(name) for page, name in CATALOG_NAMES.items()})
+    best = f"coalesce(get(array_compact(transform(ranking, each -> {name})), 0), 'utf8') AS encoding"
+    return named.union(stage(_ranked(sample).selectExpr("file_id", best)))
+
+
+def _ranked(lines: DataFrame) -> DataFrame:
+    """Per file of the lines: what its content is, and the ``ranking`` of all code pages if it is legacy text."""
+    model = local_frame(lines.sparkSession, _model(), _MODEL)
     # The root damps a word that stands in every row, which is no new evidence each time.
     scores = (f"coalesce(sum(sqrt(copies) * scores[{place}]), 0)" for place in range(len(_CANDIDATES) + 1))
     readings = (f"bit_xor(xxhash64(byte, context, characters[{place}]))" for place in range(len(_CODE_PAGES)))
@@ -66,7 +118,7 @@ def guess_code_pages(drop: Drop) -> DataFrame:
         "damaged_utf8": f"sum(broken) < sum(IF(byte > 127, copies, 0)) * {_MOST_DAMAGE}",
     }
     scored = aggregate(
-        lookup(_evidence(drop), model, ["byte", "context"], "left"),
+        lookup(_evidence(lines), model, ["byte", "context"], "left"),
         ["file_id", "size_bytes"],
         f"array({', '.join(scores)}) AS scores",
         f"array({', '.join(readings)}) AS readings",
@@ -74,25 +126,13 @@ def guess_code_pages(drop: Drop) -> DataFrame:
         "sum(IF(byte > 127, copies, 0)) AS evidence_bytes",
     )
     ranking = f"sort_array(array({', '.join(map(_chance, _CODE_PAGES))}), FALSE)"
-    ranked = scored.selectExpr("*", "array_max(scores) AS best", f"IF(content = 'legacy', {ranking}, NULL) AS ranking")
-    agreeing = "aggregate(ranking, 0D, (sum, each) -> sum + IF(each.reading = ranking[0].reading, each.weight, 0))"
-    total = "aggregate(ranking, exp(element_at(scores, -1) - best), (sum, each) -> sum + each.weight)"
-    return ranked.selectExpr(
-        "file_id",
-        "content",
-        "ranking[0].page AS code_page",
-        f"round({agreeing} / {total}, 4) AS confidence",
-        "get(filter(ranking, each -> each.reading != ranking[0].reading), 0).page AS runner_up",
-        "evidence_bytes",
-    )
+    return scored.selectExpr("*", "array_max(scores) AS best", f"IF(content = 'legacy', {ranking}, NULL) AS ranking")
 
 
-def _evidence(drop: Drop) -> DataFrame:
+def _evidence(lines: DataFrame) -> DataFrame:
     """How often each control or high byte occurs in each context, and how many sequences are ``broken`` as UTF-8."""
-    drop = drop.where(is_delimited())
-    suspects = byte_traits(drop).where("first_not_utf8 IS NOT NULL AND (mark = 'utf8') IS NOT FALSE")
     pair = literal(r"(?s)(?=(.[\x00-\x08\x0E-\x1F\x80-\xFF]))")
-    texts = lookup(drop.lines(), suspects.select("file_id", "size_bytes"), "file_id").selectExpr(
+    texts = lines.selectExpr(
         "file_id",
         "size_bytes",
         f"{damaged_sequences('line_bytes')} AS broken",

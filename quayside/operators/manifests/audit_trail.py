@@ -1,17 +1,17 @@
-"""Turn the results of runs into audit events."""
+"""Log what runs do as audit events, step by step as they do it."""
 
-import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, literal
 from quayside.operators.manifests.tasks import FILE_NAMES
 from quayside.runtime.errors import error_text
-from quayside.runtime.frames import local_frame
 from quayside.runtime.storage import Folder
-from quayside.runtime.windows import numbered
+from quayside.runtime.windows import max_before, running, sum_before
 from quayside.sinks.delimited import TIME_FORMAT
 from quayside.sources.audit_log import parse_events
 
@@ -23,151 +23,158 @@ _TASK_TOTALS = (
     "count_if(outcome != 'ok') AS failed_tasks",
     "coalesce(sum(rows_inserted), 0) AS total_rows",
 )
+_STARTED, _SUCCEEDED = "status IN ('ready', 'column_count')", "outcome = 'ok'"
+_TRUNCATED = f"{_SUCCEEDED} AND truncate_before_load"
 
-# The parts of a run's log, in order.
-_OPENING, _LOADS, _CATALOG_OPENING, _CATALOG, _CLOSING = range(5)
+# The steps in which a log is written.
+_START, _LOADS, _CLOSING, _CRASH = range(4)
 
 
 def run_totals(manifests: DataFrame, results: DataFrame) -> DataFrame:
     """Per manifest: its status and totals. It is COMPLETED if no task failed, else PARTIAL, even if all failed."""
-    return _per_manifest(manifests, results, *_TASK_TOTALS).selectExpr(
+    return _per_run(manifests, results, *_TASK_TOTALS).selectExpr(
         "execution_id", f"{RUN_STATUS} AS status", "total_tasks", "successful_tasks", "failed_tasks", "total_rows"
     )
 
 
-def log_lines(manifests: DataFrame, results: DataFrame, catalog: DataFrame, seconds: float) -> DataFrame:
-    """The JSON line of every event of the runs, which took so many ``seconds``.
+class Trail:
+    """One new log in a folder, for runs that are carried out together. Earlier logs stay, and names sort by time.
 
-    Tasks don't run one by one, so events are stamped a microsecond apart from the run's start, and its closing
-    events at its end. Each also carries its event_no, since the lines of a run may lie in several files.
+    Each step is stored as soon as it is over, so a run that is killed leaves the events of what it had done. Every
+    time is a reading of the clock. Tasks overlap, but a run's events follow each other, so an event is never stamped
+    earlier than the one before it. Each also carries its event_no. The events of a ``dry_run`` say that they are one.
     """
-    cataloged = catalog.selectExpr("task_id", "`exists`", "valid_csv", "error AS catalog_error", "rows_count")
-    tasks = results.join(cataloged, "task_id")
-    events = _task_events(tasks).unionByName(_run_events(manifests, tasks, seconds))
-    ordered = numbered(events, ["manifest_id"], ["part", "task_seq", "step"], "event_no")
-    elapsed = f"(event_no - 1) * INTERVAL 1 MICROSECOND + IF(part = {_CLOSING}, {seconds:.6f}, 0) * INTERVAL 1 SECOND"
-    common = "struct(execution_id, event_no, task_seq) AS detalles"
-    options = f"map('timestampNTZFormat', {literal(TIME_FORMAT)})"
-    envelope = f"to_json(struct(started_at + {elapsed} AS timestamp, evento, {common}), {options})"
-    # Every kind of event has details of its own, which are spliced into the common ones.
-    spliced = "concat(left(envelope, length(envelope) - 2), IF(details = '{}', '', ','), substring(details, 2), '}')"
-    return ordered.selectExpr(f"{envelope} AS envelope", "details").selectExpr(f"{spliced} AS line_text")
-
-
-def failure_lines(spark: SparkSession, execution_id: str, started_at: datetime, error: BaseException) -> DataFrame:
-    """The log of a run that crashed."""
-    events = (
-        (started_at, "process_start", {}),
-        (datetime.now(), "process_failed", {"error_type": type(error).__name__, "error": error_text(error)}),
-    )
-    lines = (
-        {"timestamp": time.isoformat(), "evento": name, "detalles": {"execution_id": execution_id} | details}
-        for time, name, details in events
-    )
-    texts = ({"line_text": json.dumps(line, ensure_ascii=False)} for line in lines)
-    return local_frame(spark, texts, "line_text string")
-
-
-def append_to_log(lines: DataFrame, log_folder: Folder) -> str:
-    """Add a log to the folder and return its path. Earlier logs stay, and names sort by time."""
-    path = log_folder.fresh(f"log_{datetime.now():%Y%m%d_%H%M%S_%f}").path + ".json"
-    lines.write.text(path)
-    return path
-
-
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """The events of one written log: execution_id, event_no, evento, task_seq and the row count they report."""
-    lines = spark.read.text(Folder(spark, path).pattern).toDF("line_text")
-    events = parse_events(lines, ["execution_id", "event_no", "task_seq", "rows_inserted", "rows", "total_rows"])
-    return events.selectExpr(
-        "execution_id",
-        "event_no",
-        "evento",
-        "int(task_seq) AS task_seq",
-        "coalesce(rows_inserted, rows, total_rows) AS row_count",
-    )
-
 
-def _task_events(tasks: DataFrame) -> DataFrame:
-    started, succeeded = "status IN ('ready', 'column_count')", "outcome = 'ok'"
-    table = {"tabla": "table_name", "schema": "schema_name"}
+    def __init__(self, log_folder: Folder, runs: DataFrame, dry_run: bool = False):
+        name = log_folder.fresh(f"log_{datetime.now():%Y%m%d_%H%M%S_%f}").name
+        self.folder = log_folder / f"{name}.json"
+        self.runs = runs.select("execution_id")
+        self.started_at = datetime.now()
+        self._dry_run = dry_run
+
+    @contextmanager
+    def running(self) -> Iterator["Trail"]:
+        """Log that the runs start, and that they failed if the block raises."""
+        self._store(_START, _emit(self.runs, _event("process_start", at=literal(self.started_at))), event_no="1")
+        try:
+            yield self
+        except Exception as error:
+            crash = _event("process_failed", at=literal(datetime.now()), **_described(error, "error"))
+            self._store(_CRASH, _emit(self.runs, crash), event_no="NULL")
+            raise
+
+    def add_loads(self, results: DataFrame) -> None:
+        """Log each task's result, by its load_started, load_ended and load_seconds."""
+        order = ["task_seq", "step"]
+        events = running(_load_events(results), ["execution_id"], order, earlier=sum_before("1"), last=max_before("at"))
+        self._store(_LOADS, events.selectExpr("* EXCEPT (at)", "greatest(at, last) AS at"), event_no="earlier + 2")
+
+    def close(
+        self, results: DataFrame, catalog: DataFrame | None, catalog_started: datetime, failure: Exception | None = None
+    ) -> None:
+        """Log the catalog if one was made, the ``failure`` of making or exporting it, and each run's totals."""
+        now = datetime.now()
+        began, ended = literal(catalog_started), literal(now)
+        events_so_far = f"1 + count(task_id) + 2 * count_if({_STARTED}) + count_if({_TRUNCATED}) AS logged"
+        totals = [*_TASK_TOTALS, events_so_far, "max_by(listed_path, task_seq) AS last_path"]
+        closing = [_completion(ended, _seconds(self.started_at, now))]
+        if failure:
+            last_file = "coalesce(last_path, 'unknown')"
+            closing.insert(0, _event("analysis_error", at=ended, file=last_file, **_described(failure, "message")))
+
+        if catalog is None:
+            events = _emit(_per_run(self.runs, results, *totals), *closing, keep=["logged"])
+        else:
+            found = catalog.selectExpr("task_id", "`exists`", "valid_csv", "error AS catalog_error", "rows_count")
+            tasks = results.join(found, "task_id")
+            totals += ["count_if(valid_csv) AS files_ok", "coalesce(sum(rows_count), 0) AS cataloged_rows"]
+            runs = _per_run(self.runs, tasks, *totals, f"{FILE_NAMES} AS archivos")
+            opening = _event("pipeline_init", at=began, status="'success'", cantidad="total_tasks", archivos="archivos")
+            summary = _catalog_summary(ended, _seconds(catalog_started, now))
+            around = _emit(runs, opening, summary, *closing, part="IF(step = 0, 0, 2)", keep=["logged"])
+            events = around.unionByName(_catalog_events(tasks, ended), allowMissingColumns=True)
+
+        order = ["part", "task_seq", "step"]
+        placed = running(events, ["execution_id"], order, earlier=sum_before("1"), before=max_before("logged"))
+        self._store(_CLOSING, placed, event_no="coalesce(logged, before) + earlier + 1")
+
+    def events(self, *details: str) -> DataFrame:
+        """The events as read from the log: execution_id, event_no, task_seq, event_time, evento and the details."""
+        lines = self.folder.spark.read.text(self.folder.pattern, recursiveFileLookup=True).toDF("line_text")
+        return parse_events(lines, ["execution_id", "event_no", "task_seq", *details])
+
+    def _store(self, step: int, events: DataFrame, event_no: str) -> None:
+        dry_run = ", TRUE AS dry_run" if self._dry_run else ""
+        common = f"struct(execution_id, bigint({event_no}) AS event_no, task_seq{dry_run}) AS detalles"
+        options = f"map('timestampNTZFormat', {literal(TIME_FORMAT)})"
+        envelope = f"to_json(struct(at AS timestamp, evento, {common}), {options}) AS envelope"
+        # Every kind of event has details of its own, which are spliced into the common ones.
+        own = "IF(details = '{}', '', ','), substring(details, 2)"
+        spliced = f"concat(left(envelope, length(envelope) - 2), {own}, '}}')"
+        events.selectExpr(envelope, "details").selectExpr(spliced).write.text((self.folder / f"step-{step}").path)
+
+
+def _load_events(results: DataFrame) -> DataFrame:
+    table = {"at": "load_started", "tabla": "table_name", "schema": "schema_name"}
     load = {"file": "file_path", "destination_table": "table_name", "schema": "schema_name"}
-    duration = {"duration_seconds": "bround(write_seconds, 2)"} if "write_seconds" in tasks.columns else {}
+    result = {"at": "load_ended", **load, "duration_seconds": "bround(load_seconds, 2)"}
+    target = {"table": "table_name", "schema": "schema_name"}
     return _emit(
-        tasks,
-        "task_seq",
-        _event(
-            _LOADS,
-            "table_creation_error",
-            f"NOT {started}",
-            file="file_path",
-            table="table_name",
-            schema="schema_name",
-            error="error",
-        ),
-        _event(_LOADS, "table_created", "creates_table", **table),
-        _event(_LOADS, "table_already_exists", f"{started} AND NOT creates_table", **table),
-        _event(_LOADS, "file_start", started, **load),
-        _event(
-            _LOADS, "table_truncated", f"{succeeded} AND truncate_before_load", table="table_name", schema="schema_name"
-        ),
-        _event(_LOADS, "file_success", succeeded, **load, rows_inserted="rows_inserted", **duration),
-        _event(_LOADS, "file_error", f"{started} AND NOT {succeeded}", **load, error="error"),
-        _event(_CATALOG, "file_not_found", "NOT `exists`", status="'error'", path="file_path"),
-        _event(
-            _CATALOG,
-            "file_analysis_metadata",
-            "catalog_error IS NULL",
-            rows="rows_count",
-            file=paths.base_name("file_path"),
-        ),
+        results,
+        _event("table_creation_error", f"NOT {_STARTED}", at="load_ended", file="file_path", **target, error="error"),
+        _event("table_created", "creates_table", **table),
+        _event("table_already_exists", f"{_STARTED} AND NOT creates_table", **table),
+        _event("file_start", _STARTED, at="load_started", **load),
+        _event("table_truncated", _TRUNCATED, at="load_ended", **target),
+        _event("file_success", _SUCCEEDED, **result, rows_inserted="rows_inserted"),
+        _event("file_error", f"{_STARTED} AND NOT {_SUCCEEDED}", **result, error="error"),
     )
 
 
-def _run_events(manifests: DataFrame, tasks: DataFrame, seconds: float) -> DataFrame:
-    cataloged = ("count_if(valid_csv) AS files_ok", "coalesce(sum(rows_count), 0) AS cataloged_rows")
-    runs = _per_manifest(manifests, tasks, *_TASK_TOTALS, *cataloged, f"{FILE_NAMES} AS archivos")
-    duration = literal(round(seconds, 2))
+def _catalog_events(tasks: DataFrame, at: str) -> DataFrame:
+    name = paths.base_name("file_path")
     return _emit(
-        runs,
-        "int(NULL) AS task_seq",
-        _event(_OPENING, "process_start"),
-        _event(_CATALOG_OPENING, "pipeline_init", status="'success'", cantidad="total_tasks", archivos="archivos"),
-        _event(
-            _CLOSING,
-            "pipeline_summary",
-            total_files="total_tasks",
-            total_rows="cataloged_rows",
-            files_ok="files_ok",
-            files_error="total_tasks - files_ok",
-            duration_seconds=duration,
-        ),
-        _event(
-            _CLOSING,
-            "process_complete",
-            status=RUN_STATUS,
-            total_tasks="total_tasks",
-            successful_tasks="successful_tasks",
-            failed_tasks="failed_tasks",
-            total_rows="total_rows",
-            duration_seconds=duration,
-        ),
+        tasks,
+        _event("file_not_found", "NOT `exists`", at=at, status="'error'", path="file_path"),
+        _event("file_analysis_metadata", "catalog_error IS NULL", at=at, rows="rows_count", file=name),
+        part="1",
     )
 
 
-def _per_manifest(manifests: DataFrame, tasks: DataFrame, *totals: str) -> DataFrame:
-    """Aggregate each manifest's tasks. A row without a task stands in for the manifest, which may have none."""
-    run = ["manifest_id", "execution_id", "started_at"]
-    return aggregate(tasks.unionByName(manifests.select(*run), allowMissingColumns=True), run, *totals)
+def _catalog_summary(at: str, seconds: str) -> str:
+    files = {"total_files": "total_tasks", "files_ok": "files_ok", "files_error": "total_tasks - files_ok"}
+    return _event("pipeline_summary", at=at, **files, total_rows="cataloged_rows", duration_seconds=seconds)
+
+
+def _completion(at: str, seconds: str) -> str:
+    totals = {name: name for name in ("total_tasks", "successful_tasks", "failed_tasks", "total_rows")}
+    return _event("process_complete", at=at, status=RUN_STATUS, **totals, duration_seconds=seconds)
+
+
+def _described(error: Exception, text_key: str) -> dict[str, str]:
+    kind = type(error).__name__
+    return {"error_type": literal(kind), text_key: literal(error_text(error) or kind)}
+
+
+def _seconds(start: datetime, end: datetime) -> str:
+    return literal(round((end - start).total_seconds(), 2))
+
+
+def _per_run(runs: DataFrame, tasks: DataFrame, *totals: str) -> DataFrame:
+    """Aggregate each run's tasks. A row without a task stands in for the run, which may have none."""
+    rows = tasks.unionByName(runs.select("execution_id"), allowMissingColumns=True)
+    return aggregate(rows, ["execution_id"], *totals)
 
 
-def _event(part: int, name: str, condition: str = "TRUE", /, **details: str) -> str:
+def _event(name: str, condition: str = "TRUE", /, *, at: str, **details: str) -> str:
     members = ", ".join(f"{literal(key)}, {value}" for key, value in details.items())
     encoded = f"to_json(named_struct({members}))" if details else "'{}'"
-    return f"IF({condition}, struct({part} AS part, '{name}' AS evento, {encoded} AS details), NULL)"
+    return f"IF({condition}, struct('{name}' AS evento, {at} AS at, {encoded} AS details), NULL)"
 
 
-def _emit(rows: DataFrame, task_seq: str, *events: str) -> DataFrame:
+def _emit(rows: DataFrame, *events: str, part: str = "0", keep: Sequence[str] = ()) -> DataFrame:
+    """The events that each row gives rise to, numbered by ``step``."""
+    task_seq = "task_seq" if "task_seq" in rows.columns else "int(NULL) AS task_seq"
     exploded = f"posexplode(array({', '.join(events)})) AS (step, event)"
-    emitted = rows.selectExpr("manifest_id", "execution_id", "started_at", task_seq, exploded)
-    return emitted.where("event IS NOT NULL").selectExpr("* EXCEPT (event)", "event.*")
+    emitted = rows.selectExpr("execution_id", task_seq, *keep, exploded)
+    return emitted.where("event IS NOT NULL").selectExpr("* EXCEPT (event)", f"{part} AS part", "event.*")

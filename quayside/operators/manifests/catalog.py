@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import paths
 from quayside.functions.sql import aggregate, first_label, literal, zero_filled
-from quayside.operators.files.encodings import detect_encodings
+from quayside.operators.files.code_pages import name_encodings
 from quayside.runtime.joins import lookup
+from quayside.runtime.parallel import together
 from quayside.sources.drop import IS_FILE, Drop
 
+FILE_EXPORT = (
+    "execution_id string, file_name string, file_path string, `exists` boolean, valid_csv boolean, error string,"
+    " analysis_error string, file_size_mb double, file_size_bytes bigint, encoding string, delimiter string,"
+    " columns_count bigint, rows_count bigint, last_modified timestamp_ntz, extension string, analyzed_at timestamp_ntz"
+)
+COLUMN_EXPORT = "execution_id string, file_name string, columns_name string"
+
 # The catalog's error texts, which its readers match on: file not found, error during analysis, empty file.
 ERRORS = {
     "Archivo no encontrado": "file_id IS NULL",
@@ -43,6 +51,7 @@ def count_files(tasks: DataFrame, drop: Drop) -> DataFrame:
 
 def describe_files(tasks: DataFrame, drop: Drop) -> DataFrame:
     """``count_files`` with the file_name, and the header of a valid file as columns_name."""
+    drop.index()
     plain = tasks.selectExpr("* EXCEPT (dialect, encoding)", "'quoted' AS dialect", "'utf8' AS encoding")
     return count_files(drop.with_headers(plain), drop).selectExpr(
         "* EXCEPT (header, dialect, encoding)",
@@ -53,7 +62,7 @@ def describe_files(tasks: DataFrame, drop: Drop) -> DataFrame:
 
 def file_catalog(tasks: DataFrame, drop: Drop) -> DataFrame:
     """One row per task with everything that is known about its file."""
-    encodings = detect_encodings(drop).select("file_id", "encoding")
+    encodings, _ = together(tasks.sparkSession, (lambda: name_encodings(drop), drop.index))
     return lookup(describe_files(tasks, drop), encodings, "file_id", "left").selectExpr(
         "task_id",
         "execution_id",
@@ -81,6 +90,13 @@ def column_catalog(described: DataFrame) -> DataFrame:
     return described.selectExpr("execution_id", "file_name", "explode_outer(columns_name) AS columns_name")
 
 
+def with_detail_rows(files: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of a file catalog, each with how many rows of a column catalog have its execution_id and file_name."""
+    key = "struct(execution_id, file_name) AS file"
+    details = aggregate(columns, [key], "count(*) AS detail_rows")
+    return lookup(files.selectExpr("*", key), details, "file", "left").drop("file").fillna({"detail_rows": 0})
+
+
 def summarize(manifests: DataFrame, counted: DataFrame) -> DataFrame:
     """Per manifest: its files, the valid and invalid ones, and their rows."""
     totals = aggregate(

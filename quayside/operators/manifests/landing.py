@@ -2,13 +2,15 @@
 
 Tasks are defined to run one after the other, but what a table holds in the end can be told in advance: the rows
 of its last successful truncating task and of all successful tasks after it. So each table gets a single write,
-however many tasks it has, and rows that would only be truncated again are never written.
+however many tasks it has, and rows that would only be truncated again are never written. Only if the table
+refuses that write are its tasks tried in halves, in order, down to the ones that it refuses on their own.
 """
 
 import logging
-import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -33,9 +35,39 @@ TASK_PLACE = f"struct({', '.join(TASK_ORDER)}, task_id)"
 
 type Errors = Mapping[tuple[str, str], str]
 
+_WRITES = (
+    "target_id bigint,"
+    " writes array<struct<first_seq: bigint, last_seq: bigint, ended: timestamp_ntz, pace: double, error: string>>"
+)
+
 _log = logging.getLogger(__name__)
 
 
+class _Span(NamedTuple):
+    """Successive sound tasks of one table. Those before ``kept_from`` are truncated by a later one of them."""
+
+    first_seq: int
+    kept_from: int
+    last_seq: int
+    truncates: bool
+    row_count: int
+    records_read: int
+
+    @classmethod
+    def of(cls, tasks: Sequence[Row]) -> "_Span":
+        start = max((place for place, task in enumerate(tasks) if task.truncate_before_load), default=0)
+        seqs = (tasks[place].target_seq for place in (0, start, -1))
+        rows = sum(task.rows_inserted for task in tasks[start:])
+        return cls(*seqs, tasks[start].truncate_before_load, rows, sum(task.records_read for task in tasks))
+
+
+class _Attempt(NamedTuple):
+    span: _Span
+    seconds: float
+    ended: datetime
+    error: str | None
+
+
 def create_tables(target_columns: DataFrame, warehouse: Warehouse) -> None:
     """Create each of the described tables that the warehouse lacks, and raise if any could not be created."""
     if errors := try_creating_tables(target_columns, warehouse):
@@ -90,99 +122,146 @@ class Landing:
         not_yet = f" OR truncated_by > {literal(last_place.asDict())}" if last_place else ""
         self._survives = f"(outcome = 'ok' AND (truncated_by IS NULL{not_yet}))"
 
-    def write(self, warehouse: Warehouse, uncreated: Errors | None = None) -> DataFrame:
-        """Write every target, and return the tasks with their write_seconds.
+    def write(self, warehouse: Warehouse, uncreated: Errors | None = None, since: datetime | None = None) -> DataFrame:
+        """Write every target, and return the tasks with load_started, load_ended and load_seconds.
+
+        A task that its table refuses, or whose table is among the ``uncreated``, gets the outcome 'write_error' and
+        changes nothing. The others go on. A task ends when its write has been committed or refused.
 
-        If a target's write fails, or it is among the ``uncreated``, it stays as it was. Its tasks get the outcome
-        'write_error', and the others go on.
+        The time ``since`` the tasks were begun is shared among them by their records: what came before the writes among
+        all, and each write's time among its own. Writes that overlap share the time that they took together.
         """
+        spark, since = self.tasks.sparkSession, since or datetime.now()
+        preparations = [] if isinstance(self.drop, FolderDrop) else [lambda: self._records]
+        summaries, *_ = together(spark, [self._summaries, *preparations])
+        targets, prepared = [target for target in summaries if target.first_seq is not None], datetime.now()
+        attempts = together(spark, (partial(self._write_target, each, warehouse, uncreated or {}) for each in targets))
 
-        def attempt(target: Row) -> dict:
-            started, error = time.monotonic(), (uncreated or {}).get(_name(target))
-            try:
-                if not error:
-                    self._write(target, warehouse.table(*_name(target)))
-            except Exception as failure:
-                error = _logged(failure, target)
-            return {"target_id": target.target_id, "write_seconds": time.monotonic() - started, "write_error": error}
+        busy = sum(attempt.seconds for own in attempts for attempt in own)
+        overlap = min((datetime.now() - prepared).total_seconds() / (busy or 1), 1)
+        pace = (prepared - since).total_seconds() / (sum(target.all_records for target in summaries) or 1)
 
-        spark = self.tasks.sparkSession
-        preparations = [] if isinstance(self.drop, FolderDrop) else [lambda: self._records]
-        targets, *_ = together(spark, [self._targets, *preparations])
-        attempts = together(spark, (partial(attempt, target) for target in targets))
-        writes = local_frame(spark, attempts, "target_id bigint, write_seconds double, write_error string")
-        failed = "outcome = 'ok' AND write_error IS NOT NULL"
-        return lookup(self.tasks, writes, "target_id", "left").selectExpr(
-            "* EXCEPT (outcome, rows_inserted, error, write_error)",
-            f"IF({failed}, 'write_error', outcome) AS outcome",
-            f"IF({failed}, 0, rows_inserted) AS rows_inserted",
-            f"IF({failed}, write_error, error) AS error",
+        def described(span: _Span, seconds: float, ended: datetime, error: str | None) -> dict:
+            return span._asdict() | {"ended": ended, "pace": overlap * seconds / span.records_read, "error": error}
+
+        writes = (
+            {"target_id": target.target_id, "writes": [described(*attempt) for attempt in own]}
+            for target, own in zip(targets, attempts)
+        )
+        own = "get(filter(writes, each -> outcome = 'ok' AND target_seq BETWEEN each.first_seq AND each.last_seq), 0)"
+        joined = lookup(self.tasks, local_frame(spark, writes, _WRITES), "target_id", "left")
+        return joined.selectExpr("*", f"{own} AS own").selectExpr(
+            "* EXCEPT (outcome, rows_inserted, error, writes, own)",
+            "IF(own.error IS NULL, outcome, 'write_error') AS outcome",
+            "IF(own.error IS NULL, rows_inserted, 0) AS rows_inserted",
+            "coalesce(own.error, error) AS error",
+            f"{literal(since)} AS load_started",
+            f"coalesce(own.ended, {literal(prepared)}) AS load_ended",
+            f"records_read * ({literal(pace)} + coalesce(own.pace, 0)) AS load_seconds",
         )
 
     def final_rows(self) -> DataFrame:
         """Every row that the targets get: its target, task and line, and its fields before any conversion."""
         return self._records.selectExpr(*TARGET, "task_id", "line_no", f"{dialects.fields()} AS fields")
 
-    def _targets(self) -> list[Row]:
-        """One summary per table to write, the largest first."""
+    def _summaries(self) -> list[Row]:
+        """One row per table, the largest first, with the ``_Span`` of its sound tasks if it has any."""
         summaries = aggregate(
-            self.tasks.where("outcome = 'ok'"),
-            ["target_id", *TARGET, "types"],
-            f"min(IF({self._survives}, target_seq, NULL)) AS first_seq",
-            "max(target_seq) AS last_seq",
-            "bool_or(truncate_before_load) AS truncates",
-            f"every({self._survives}) AS all_survive",
+            self.tasks.selectExpr("*", "outcome = 'ok' AS is_sound"),
+            ["target_id", *TARGET],
+            "max(IF(is_sound, types, NULL)) AS types",
+            "min(IF(is_sound, target_seq, NULL)) AS first_seq",
+            f"min(IF({self._survives}, target_seq, NULL)) AS kept_from",
+            "max(IF(is_sound, target_seq, NULL)) AS last_seq",
+            "bool_or(is_sound AND truncate_before_load) AS truncates",
             f"sum(IF({self._survives}, rows_inserted, 0)) AS row_count",
+            "sum(IF(is_sound, records_read, 0)) AS records_read",
+            "sum(records_read) AS all_records",
         )
         return sorted(summaries.collect(), key=lambda target: -target.row_count)
 
-    def _write(self, target: Row, table: Target) -> None:
-        due, expected = f"target_id = {target.target_id}", target.row_count
-        write = table.replace if target.truncates else table.append
-        reached = table.position(self._writer) if self._writer else None
-        if reached is not None and reached >= target.first_seq:
-            due, write, expected = f"{due} AND target_seq > {reached}", table.append, None
-        write(self._rows(due, target.types), Mark(self._writer, target.last_seq) if self._writer else None, expected)
+    def _write_target(self, target: Row, warehouse: Warehouse, uncreated: Errors) -> list[_Attempt]:
+        span = _Span(*(target[name] for name in _Span._fields))
+        if error := uncreated.get(_name(target)):
+            return [_Attempt(span, 0.0, datetime.now(), error)]
+        table = warehouse.table(*_name(target))
+        attempt = self._attempt(target, table, span)
+        return self._after_refusal(target, table, attempt) if attempt.error else [attempt]
+
+    def _after_refusal(self, target: Row, table: Target, refused: _Attempt) -> list[_Attempt]:
+        """A writer's tasks stand or fall together, since its mark cannot tell that one in between was left out."""
+        if self._writer or target.first_seq == target.last_seq:
+            return [refused]
+        own = self.tasks.where(f"target_id = {target.target_id} AND outcome = 'ok'")
+        tasks = own.select("target_seq", "truncate_before_load", "rows_inserted", "records_read").collect()
+        return list(self._in_halves(target, table, sorted(tasks)))
+
+    def _in_halves(self, target: Row, table: Target, tasks: Sequence[Row]) -> Iterator[_Attempt]:
+        for half in (tasks[: len(tasks) // 2], tasks[len(tasks) // 2 :]):
+            attempt = self._attempt(target, table, _Span.of(half))
+            yield from self._in_halves(target, table, half) if attempt.error and len(half) > 1 else [attempt]
+
+    def _attempt(self, target: Row, table: Target, span: _Span) -> _Attempt:
+        started, error = datetime.now(), None
+        try:
+            self._write(target, table, span)
+        except Exception as failure:
+            error = _logged(failure, target)
+        ended = datetime.now()
+        return _Attempt(span, (ended - started).total_seconds(), ended, error)
 
-    def _rows(self, due: str, data_types: list[str]) -> DataFrame:
+    def _write(self, target: Row, table: Target, span: _Span) -> None:
+        first, expected = span.kept_from, span.row_count
+        write = table.replace if span.truncates else table.append
+        reached = table.position(self._writer) if self._writer else None
+        if reached is not None and reached >= first:
+            first, write, expected = reached + 1, table.append, None
+        mark = Mark(self._writer, span.last_seq) if self._writer else None
+        write(self._rows(target, first, span.last_seq), mark, expected)
+
+    def _rows(self, target: Row, first: int, last: int) -> DataFrame:
+        due = f"target_id = {target.target_id} AND target_seq BETWEEN {first} AND {last}"
+        readings = self.tasks.where(f"outcome = 'ok' AND {due}").select(*READING)
         if isinstance(self.drop, FolderDrop):
-            return validation.sound_rows(self.drop, self._surviving.where(due).select(*READING), data_types)
-        columns = [Column(f"c{place}", data_type) for place, data_type in enumerate(data_types)]
-        return validation.bind(self._records.where(due), columns)
-
-    @cached_property
-    def _surviving(self) -> DataFrame:
-        return self.tasks.where(self._survives).select("target_id", "target_seq", *TARGET, "task_id", *READING)
+            return validation.sound_rows(self.drop, readings, target.types)
+        is_staged = first >= target.kept_from
+        records = self._records.where(due) if is_staged else self.drop.records(readings).where("NOT is_header")
+        return validation.bind(records, [Column(f"c{place}", kind) for place, kind in enumerate(target.types)])
 
     @cached_property
     def _records(self) -> DataFrame:
         """A table of lines is scanned once for all targets, after which each write reads only its own folder."""
-        read = self.drop.records(self._surviving).where("NOT is_header")
-        records = read.select(*self._surviving.columns, "line_no", "text", "unclosed", "oversized")
-        return stage(records, partition_by=["target_id"])
+        surviving = self.tasks.where(self._survives).select("target_id", "target_seq", *TARGET, "task_id", *READING)
+        read = self.drop.records(surviving).where("NOT is_header")
+        records = read.select(*surviving.columns, "line_no", "text", "unclosed")
+        return stage(records.hint("rebalance", "target_id"), partition_by=["target_id"])
 
 
 class OnePassLanding(Landing):
     """For tasks that are only presumed sound: records are validated while they are written, which saves a read.
 
-    The first bad record abandons its target's write. That target is left unchanged and listed as ``undecided``,
-    as is one that would truncate a task's rows unread. Their tasks' results are void.
+    The first bad record abandons its target's write. That target is left unchanged and listed as ``undecided``, as
+    is one that refuses its rows or would truncate a task's rows unread. Their tasks' results are void.
     """
 
     def __init__(self, tasks: DataFrame, drop: FolderDrop):
         super().__init__(tasks, drop)
         self.undecided: list[int] = []
 
-    def _write(self, target: Row, table: Target) -> None:
+    def _write(self, target: Row, table: Target, span: _Span) -> None:
         try:
-            if target.all_survive:
-                super()._write(target, table)
+            if span.kept_from == span.first_seq:
+                super()._write(target, table, span)
                 return
         except Exception as failure:
             if not validation.met_bad_record(failure):
                 raise
         self.undecided.append(target.target_id)
 
+    def _after_refusal(self, target: Row, table: Target, refused: _Attempt) -> list[_Attempt]:
+        self.undecided.append(target.target_id)
+        return [refused]
+
 
 def _name(target: Row) -> tuple[str, str]:
     return target.schema_name, target.table_name

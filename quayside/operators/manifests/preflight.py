@@ -109,7 +109,7 @@ def new_table_columns(checked: DataFrame) -> DataFrame:
 
 
 def validate(checked: DataFrame, drop: Drop) -> DataFrame:
-    """Checked tasks with the outcome that their load will have, its rows_inserted, first_bad_line and error.
+    """Checked tasks with the outcome that their load will have, and rows_inserted, records_read, first_bad_line, error.
 
     A file is read once per format and column types, however many tasks name it.
     """
@@ -142,6 +142,7 @@ def _with_outcomes(tasks: DataFrame, kept: list[str]) -> DataFrame:
         *kept,
         f"{outcome} AS outcome",
         "IF(outcome = 'ok', data_records, 0) AS rows_inserted",
+        "IF(status = 'ready', data_records, 0) + 1 AS records_read",
         "IF(outcome = 'bad_data', first_bad_line, NULL) AS first_bad_line",
         f"{choose('outcome', errors)} AS error",
     )

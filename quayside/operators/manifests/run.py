@@ -1,22 +1,25 @@
 """Run manifests from files to tables, catalog and audit log."""
 
-import time
+import logging
 import uuid
-from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import TEXT_WIDTH
-from quayside.functions.sql import one_of
+from quayside.functions.sql import literal, one_of
 from quayside.operators.manifests import audit_trail, catalog, landing, preflight
+from quayside.operators.manifests.audit_trail import Trail
 from quayside.operators.manifests.sources import locate
 from quayside.operators.manifests.tasks import TARGET, active_tasks
+from quayside.runtime.errors import error_text
 from quayside.runtime.frames import local_frame
 from quayside.runtime.parallel import together
 from quayside.runtime.staging import stage
 from quayside.runtime.storage import Folder
+from quayside.sinks.exports import CsvExport
 from quayside.sinks.tables import FolderWarehouse, StoredTable
 from quayside.sinks.target import Warehouse
 from quayside.sources.drop import Drop
@@ -24,15 +27,20 @@ from quayside.sources.folder_drop import FolderDrop
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.manifests import read_manifest_file
 
+_log = logging.getLogger(__name__)
+
 
 class RunFolder:
-    """Where runs leave their records, and their tables unless they are given another warehouse."""
+    """Where runs leave their records, and their tables unless they are given another warehouse.
+
+    The two catalogs are published in the same folder, or in ``catalog_folder``.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, catalog_folder: Folder | None = None):
         self.warehouse = FolderWarehouse(folder / "tables")
         self.task_results = StoredTable(folder / "task_results")
-        self.file_catalog = StoredTable(folder / "file_catalog", "csv")
-        self.column_catalog = StoredTable(folder / "column_catalog", "csv")
+        self.file_catalog = CsvExport((catalog_folder or folder) / "metadata.csv", catalog.FILE_EXPORT)
+        self.column_catalog = CsvExport((catalog_folder or folder) / "metadata_detail.csv", catalog.COLUMN_EXPORT)
         self.logs = folder / "logs"
 
     def add_results(self, results: DataFrame) -> DataFrame:
@@ -41,6 +49,11 @@ class RunFolder:
         self.task_results.append(results.select("execution_id", "task_id", "file_path", *TARGET, *outcome))
         return results
 
+    def publish_catalogs(self, cataloged: DataFrame) -> None:
+        """Replace the exports of the file catalog and of its columns."""
+        exports = ((self.file_catalog, cataloged), (self.column_catalog, catalog.column_catalog(cataloged)))
+        together(cataloged.sparkSession, (partial(export.publish, rows) for export, rows in exports))
+
 
 class Run:
     """The active tasks of any number of manifests, run together. Each step is computed once, when first needed."""
@@ -61,7 +74,6 @@ class Run:
         self.target_schemas = target_schemas
         self.target_columns = target_columns
         self.text_width = text_width
-        self._started = time.monotonic()
 
     def check(self) -> DataFrame:
         """The tasks after the checks of target, path and header."""
@@ -88,54 +100,73 @@ class Run:
 
     def load(self, warehouse: Warehouse) -> DataFrame:
         """Create the missing tables, land the rows of the successful tasks, and return every task's result."""
-        if isinstance(self.drop, FolderDrop):
-            return self._load_real_files(self.drop, warehouse)
-        create_tables = partial(landing.try_creating_tables, self.table_columns(self._checked), warehouse)
-        uncreated, writes = together(self.spark, (create_tables, lambda: self.writes))
-        return writes.write(warehouse, uncreated)
-
-    def export_catalogs(self, records: RunFolder) -> None:
-        """Replace the CSV exports of the file catalog and the column catalog."""
-        records.file_catalog.replace(self.catalog.drop("columns_name"))
-        records.column_catalog.replace(catalog.column_catalog(self.catalog))
-
-    def log(self, results: DataFrame, records: RunFolder) -> str:
-        """Append the runs' audit events, and return the path of the new log."""
-        lines = audit_trail.log_lines(self.manifests, results, self.catalog, time.monotonic() - self._started)
-        return audit_trail.append_to_log(lines, records.logs)
-
-    def side_by_side(self, *steps: Callable) -> list:
-        """Run steps that each read the drop at the same time."""
+        since = datetime.now()
         self.drop.index()
-        return together(self.spark, steps)
+        return self._load(warehouse, since)
 
-    def execute(self, records: RunFolder, warehouse: Warehouse) -> DataFrame:
-        """Load, catalog and log, and return each manifest's status and totals."""
+    def execute(self, records: RunFolder, warehouse: Warehouse, trail: Trail) -> DataFrame:
+        """Load and catalog, log both in a running ``trail``, and return each manifest's status and totals.
+
+        The loads are on record before the catalog is published. If that fails, the runs log why and complete.
+        """
 
         def load() -> DataFrame:
-            # Recorded at once, so that what happened to the tables is known even if the catalog fails.
-            return records.add_results(self.load(warehouse))
+            results = self._load(warehouse, since)
+            together(self.spark, (partial(records.add_results, results), partial(trail.add_loads, results)))
+            return results
+
+        def catalog_meanwhile() -> None:
+            """Only a head start. A catalog that fails here is tried again, and reported, after the loads."""
+            with suppress(Exception):
+                _ = self.catalog
 
-        results, _ = self.side_by_side(load, partial(self.export_catalogs, records))
-        self.log(results, records)
+        since = datetime.now()
+        self.drop.index()
+        results, _ = together(self.spark, (load, catalog_meanwhile))
+        catalog_started, cataloged, failure = datetime.now(), None, None
+        try:
+            cataloged = self.catalog
+            records.publish_catalogs(cataloged)
+        except Exception as error:
+            _log.error("could not publish the catalogs: %s", error_text(error))
+            failure = error
+        trail.close(results, cataloged, catalog_started, failure)
         return audit_trail.run_totals(self.manifests, results)
 
-    def _load_real_files(self, drop: FolderDrop, warehouse: Warehouse) -> DataFrame:
+    def rehearse(self, trail: Trail) -> None:
+        """Log what ``execute`` would, without writing a table or a catalog. Such loads have no duration."""
+        since = datetime.now()
+        self.drop.index()
+        outcomes, cataloged = together(self.spark, (lambda: self.outcomes, lambda: self.catalog))
+        judged = datetime.now()
+        times = (f"{literal(since)} AS load_started", f"{literal(judged)} AS load_ended")
+        trail.add_loads(outcomes.selectExpr("*", *times, "double(NULL) AS load_seconds"))
+        trail.close(outcomes, cataloged, judged)
+
+    def _load(self, warehouse: Warehouse, since: datetime) -> DataFrame:
+        if isinstance(self.drop, FolderDrop) and not self.drop.has_long_records():
+            return self._load_real_files(self.drop, warehouse, since)
+        create_tables = partial(landing.try_creating_tables, self.table_columns(self._checked), warehouse)
+        uncreated, writes = together(self.spark, (create_tables, lambda: self.writes))
+        return writes.write(warehouse, uncreated, since)
+
+    def _load_real_files(self, drop: FolderDrop, warehouse: Warehouse, since: datetime) -> DataFrame:
         """Real files can be read table by table, so each table first tries to do without a validating pass."""
         checked = self.check()
         presumed = stage(landing.sequenced(preflight.presume_sound(checked, drop)))
         uncreated = landing.try_creating_tables(self.table_columns(presumed), warehouse)
         first_try = landing.OnePassLanding(presumed, drop)
-        results = first_try.write(warehouse, uncreated)
+        results = first_try.write(warehouse, uncreated, since)
         if not first_try.undecided:
             return results
-        undecided = one_of("target_id", first_try.undecided)
+        undecided, since = one_of("target_id", first_try.undecided), datetime.now()
         validated = self._validated(presumed.where(undecided).select(*checked.columns))
-        second_try = landing.Landing(validated, drop).write(warehouse, uncreated)
+        second_try = landing.Landing(validated, drop).write(warehouse, uncreated, since)
         return results.where(f"NOT {undecided}").unionByName(second_try)
 
     @cached_property
     def _checked(self) -> DataFrame:
+        self.drop.index()
         return stage(self.check())
 
     def _validated(self, checked: DataFrame) -> DataFrame:
@@ -161,18 +192,16 @@ def run_manifest(
     """
     records = RunFolder(Folder(spark, out_dir))
     warehouse = warehouse or records.warehouse
-    execution_id, started_at = str(uuid.uuid4()), datetime.now()
-    try:
+    execution_id = str(uuid.uuid4())
+    runs = local_frame(spark, [{"execution_id": execution_id}], "execution_id string")
+    with Trail(records.logs, runs).running() as trail:
         manifests, load_tasks = read_manifest_file(
             spark, manifest_path, db_engine or warehouse.engine, default_schema, base_dir, execution_id
         )
         tasks = active_tasks(manifests, load_tasks)
         lookups = (partial(describe_targets, tasks, warehouse), partial(FolderDrop.of_paths, tasks))
         targets, drop = together(spark, lookups)
-        return Run(manifests, locate(tasks, drop), drop, *targets, text_width).execute(records, warehouse)
-    except Exception as error:
-        audit_trail.append_to_log(audit_trail.failure_lines(spark, execution_id, started_at, error), records.logs)
-        raise
+        return Run(manifests, locate(tasks, drop), drop, *targets, text_width).execute(records, warehouse, trail)
 
 
 def describe_targets(tasks: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

@@ -48,6 +48,7 @@ def resolve(manifests: DataFrame, load_tasks: DataFrame) -> DataFrame:
         "manifest_id",
         "started_at",
         "db_engine",
+        "file_path AS listed_path",
     )
 
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import Format
 from quayside.functions.dialects import format_columns
-from quayside.operators.manifests import audit_trail, catalog, landing, preflight, repairs, sources, tasks
+from quayside.operators.manifests import catalog, history, landing, preflight, repairs, sources, tasks
+from quayside.operators.manifests.audit_trail import Trail
 from quayside.operators.manifests.resume import Journal
 from quayside.operators.manifests.run import Run, RunFolder
 from quayside.operators.manifests.tasks import TARGET
+from quayside.runtime.joins import lookup
 from quayside.runtime.staging import stage
-from quayside.runtime.storage import output_folder
+from quayside.runtime.storage import Folder, output_folder
+from quayside.sinks.tables import StoredTable
 from quayside.sinks.target import Warehouse
 from quayside.sources.drop import Drop
 from quayside.sources.folder_drop import FolderDrop
@@ -24,7 +27,7 @@ def manifest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the settings that each task would be loaded with, once defaults and path rules are applied."""
-    return _resolved(Inputs(spark, data_dir)).drop("manifest_id", "started_at", "db_engine")
+    return _resolved(Inputs(spark, data_dir)).drop("manifest_id", "started_at", "db_engine", "listed_path")
 
 
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +135,43 @@ def manifest_run(
 
     ``quayside.run_manifest`` does the same for one YAML file and files in folders.
     """
-    records = _records(spark, out_dir)
-    return _run(Inputs(spark, data_dir)).execute(records, warehouse or records.warehouse)
+    run, records = _run(Inputs(spark, data_dir)), _records(spark, out_dir)
+    with Trail(records.logs, run.manifests).running() as trail:
+        return run.execute(records, warehouse or records.warehouse, trail)
+
+
+def timed_load_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run every manifest, and keep tables of when each run and each load began and ended, and how long it took."""
+    run, out = _run(Inputs(spark, data_dir)), output_folder(spark, out_dir)
+    records, runs, files = RunFolder(out), StoredTable(out / "timed_runs"), StoredTable(out / "timed_files")
+    with Trail(records.logs, run.manifests).running() as trail:
+        runs.upsert(history.of_runs(trail), ["execution_id"])
+        run.execute(records, warehouse or records.warehouse, trail)
+    sized = catalog.count_files(run.tasks, run.drop).select("execution_id", "task_seq", "task_id", "file_size_bytes")
+    files.upsert(history.of_files(trail).join(sized, ["execution_id", "task_seq"]), ["execution_id"])
+    runs.upsert(history.of_runs(trail), ["execution_id"])
+    timed = lookup(files.read(), runs.read(), "execution_id")
+    times = ("start_time", "end_time", "duration_seconds", "run_start", "run_end")
+    return timed.select("task_id", "execution_id", "evento", "rows_inserted", "file_size_bytes", *times)
+
+
+def catalog_failure_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_dir: str | None = None
+) -> DataFrame:
+    """Rehearse an outage: run every manifest while the catalogs cannot be published, and show how each run's log ends.
+
+    Without a ``catalog_dir`` that is out of order, a file is put where the catalogs' folder would be.
+    """
+    run, out = _run(Inputs(spark, data_dir)), output_folder(spark, out_dir)
+    blocked = Folder(spark, catalog_dir) if catalog_dir else out.fresh("not_a_folder")
+    if not catalog_dir:
+        out.publish_text(blocked.name, "")
+    records = RunFolder(out, blocked)
+    with Trail(records.logs, run.manifests).running() as trail:
+        run.execute(records, records.warehouse, trail)
+    return history.endings(trail)
 
 
 def manifest_run_resume(
@@ -160,7 +198,7 @@ def manifest_run_resume(
 def file_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog each active task's file with its size, encoding, columns and rows, and export that as CSV."""
     cataloged = _run(Inputs(spark, data_dir)).catalog
-    _records(spark, out_dir).file_catalog.replace(cataloged.drop("columns_name"))
+    _records(spark, out_dir).file_catalog.publish(cataloged)
     return cataloged
 
 
@@ -168,10 +206,20 @@ def column_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """List the column names of each cataloged file, one per row, and export that as CSV."""
     run = _run(Inputs(spark, data_dir))
     columns = stage(catalog.column_catalog(catalog.describe_files(run.tasks, run.drop)))
-    _records(spark, out_dir).column_catalog.replace(columns)
+    _records(spark, out_dir).column_catalog.publish(columns)
     return columns
 
 
+def catalog_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both catalogs for the first manifest, replace them by those of all, and read them as other tools do."""
+    run, records = _run(Inputs(spark, data_dir)), _records(spark, out_dir)
+    first = run.manifests.orderBy("started_at", "manifest_id").limit(1).select("execution_id")
+    records.publish_catalogs(lookup(run.catalog, first, "execution_id", "left_semi"))
+    records.publish_catalogs(run.catalog)
+    published = records.file_catalog.read().drop("analysis_error", "file_size_mb", "analyzed_at")
+    return catalog.with_detail_rows(published, records.column_catalog.read())
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each run's catalog: its files, the valid and invalid ones, and their rows."""
     run = _run(Inputs(spark, data_dir))
@@ -185,10 +233,11 @@ def load_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_trail_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Log the events that running each manifest gives, without writing any table, and return them as read back."""
+    """Log the events that running each manifest gives, marked as a dry run, and return them as read back."""
     run = _run(Inputs(spark, data_dir))
-    outcomes, _ = run.side_by_side(lambda: run.outcomes, lambda: run.catalog)
-    return audit_trail.read_back(spark, run.log(outcomes, _records(spark, out_dir)))
+    with Trail(_records(spark, out_dir).logs, run.manifests, dry_run=True).running() as trail:
+        run.rehearse(trail)
+    return history.event_list(trail)
 
 
 def _resolved(inputs: Inputs) -> DataFrame:
@@ -206,7 +255,7 @@ def _files_of_tasks(inputs: Inputs, condition: str = "TRUE") -> tuple[Drop, Data
 
 
 def _scan(inputs: Inputs, dialect: str) -> DataFrame:
-    return sources.scan(*_files_of_tasks(inputs, f"dialect = '{dialect}'"), "task_id")
+    return sources.scan(*_files_of_tasks(inputs, f"dialect = '{dialect}'"), "task_id", quoting=dialect == "quoted")
 
 
 def _run(inputs: Inputs) -> Run:

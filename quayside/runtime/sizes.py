@@ -115,7 +115,10 @@ def _leaves(rows: DataFrame) -> dict[tuple[int, int], object]:
 
 
 def _extent(spark: SparkSession, key: tuple[int, int], leaf) -> _Extent:
-    """A table that no ``Gauge`` describes is read once. It is known to be stored small by now."""
+    """A table that no ``Gauge`` describes is read once, unless it is a list of settings. It is stored small."""
+    if leaf.nodeName() == "LocalRelation":
+        (_, size), count = key, leaf.data().size()
+        return _Extent(count, size, size // max(count, 1))
     if key not in _extents:
         dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, leaf)
         table = DataFrame(dataset, spark).coalesce(1)

@@ -37,6 +37,11 @@ def min_before(value: str) -> Running:
     return Running("min", value, True)
 
 
+def max_before(value: str) -> Running:
+    """The greatest value of the earlier rows."""
+    return Running("max", value, True)
+
+
 def last_before(value: str) -> Running:
     """The non-null value of the nearest earlier row that has one."""
     return Running("nearest", value, True)
@@ -97,7 +102,7 @@ def _window(spec: Running, group: Sequence[str], order: Sequence[str]) -> str:
     frame = f"OVER ({_partition(group)} ORDER BY {ordering} {_EARLIER_ROWS})"
     if spec.kind == "sum":
         return f"coalesce(sum({spec.value}) {frame}, 0)"
-    return f"min({spec.value}) {frame}" if spec.kind == "min" else f"last({spec.value}, TRUE) {frame}"
+    return f"last({spec.value}, TRUE) {frame}" if spec.kind == "nearest" else f"{spec.kind}({spec.value}) {frame}"
 
 
 def _summary(spec: Running, order: Sequence[str]) -> str:

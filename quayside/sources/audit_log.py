@@ -55,7 +55,8 @@ DETAILS = {
 _TYPES = DETAILS | {"event_no": "bigint", "task_seq": "bigint"}
 _KEYS = {"schema_name": ("schema",), "table_name": ("destination_table", "table", "tabla")}
 _TIME_FORM = rf"\A{CONVERSIONS['timestamp'].form.replace(' ', 'T')}(?:\.[0-9]{{1,6}})?\z"
-_SPARK_PART = r"\.json/part-([0-9]+)[^/]*\z"
+_SPARK_PART = r"(?<=\.json)/(?:step-([0-8])/)?part-([0-9]{1,6})(?![0-9])[^/]*\z"
+_PARTS_PER_STEP = 10**6
 _JSON_SPACE = literal(" \t\r\n")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw')"
 
@@ -116,14 +117,14 @@ def skipped_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """log_path, line_no and line_text of the .json and .jsonl logs below a folder.
 
-    A log that Spark wrote is itself a folder, and its parts count as one log.
+    A log that Spark wrote is itself a folder, and its parts count as one log, in the order of its steps.
     """
-    part_no = f"bigint(nullif(regexp_extract(file_path, {literal(_SPARK_PART)}), ''))"
+    step, part_no = (f"bigint(nullif(regexp_extract(file_path, {literal(_SPARK_PART)}, {n}), ''))" for n in (1, 2))
     drop = FolderDrop.under(spark, folder).where(f"extension IN ('.json', '.jsonl') OR {part_no} IS NOT NULL")
     logs = drop.files.selectExpr(
         "file_id",
-        f"IF({part_no} IS NULL, file_path, {paths.folder('file_path')}) AS log_path",
-        f"coalesce({part_no}, 0) * {LINES_PER_PART} AS lines_before",
+        f"regexp_replace(file_path, {literal(_SPARK_PART)}, '') AS log_path",
+        f"(coalesce({step}, 0) * {_PARTS_PER_STEP} + coalesce({part_no}, 0)) * {LINES_PER_PART} AS lines_before",
     )
     text = dialects.record_text("line_bytes", dialect="'raw'", encoding="'utf8'")
     lines = lookup(drop.lines(), logs, "file_id")

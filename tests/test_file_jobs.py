@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from quayside import StoredTable, land_source
 from quayside.operators.files import code_pages, encodings, transcoding
 from quayside.plans.files import jobs
 from tests.support import plain_files
@@ -44,7 +45,29 @@ def test_transcoded_files_are_written_as_utf8_copies(spark, awkward_dir, tmp_pat
     for file_id in {line[0] for line in expected}:
         (copy,) = tmp_path.glob(f"utf8_copies-*/file_id={file_id}/part-*")
         text = "".join(line[3] for line in expected if line[0] == file_id)
-        assert copy.read_bytes().decode() == text.removesuffix("\n") + "\n"
+        assert copy.read_bytes().decode() == text
+
+
+def test_a_copy_in_several_parts_loads_back_with_every_row(spark, out):
+    rows = [(str(number), "año" + "\n" * (number % 4)) for number in range(40)]
+    text = "\nid;texto\r\n" + "\r\n".join(f'{key};"{value}"' for key, value in rows)
+    transcoding.write_copies(transcoding.transcode(files_of([text.encode("cp1252")]).drop(spark)), out, part_lines=7)
+    copy, table = out / "file_id=1", StoredTable(out / "table")
+    assert len(copy.names()) > 10
+    assert land_source(spark, copy.path, table) == ("ok", 40, None)
+    assert_rows(table.read(), rows)
+
+
+def test_overlapping_files_are_grouped_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_is_small):
+    expected = plain_files.overlapping_file_groups(site_of(awkward_dir))
+    assert_rows(jobs.overlapping_file_groups(spark, awkward_dir), expected)
+
+
+def test_the_catalog_names_a_code_page_from_the_sample_alone(spark):
+    spanish, russian = "El señor Muñoz llegó a León.\n".encode("cp1252"), "Поезд прибыл на станцию.\n".encode("koi8-r")
+    contents = [spanish + russian * 99, russian, "año señal más".encode() + b"\xff", b"a\n" * 99 + spanish]
+    named = code_pages.name_encodings(files_of(contents).drop(spark), sample_bytes=len(spanish))
+    assert_rows(named, [(1, "cp1252"), (2, "koi8_r"), (3, "utf8"), (4, "ascii")])
 
 
 @pytest.mark.parametrize("chunk_bytes", [2, 10])

@@ -1,16 +1,22 @@
 """The jobs over manifests, against versions that run the tasks one after the other."""
 
 import csv
+import json
+from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from quayside import RunFolder, StoredTable
+from quayside import RunFolder, StoredTable, run_manifest
+from quayside.operators.manifests import catalog
 from quayside.plans.audit.jobs import scan_log_folder
 from quayside.plans.expected_sql import expected_sql
 from quayside.plans.manifests import jobs
+from quayside.sinks.exports import CsvExport
+from quayside.sources.manifest_yaml import read_manifest
 from tests.support import plain_manifests
-from tests.support.building import NOON, Files, write_tables
+from tests.support.building import NOON, Files, frame, write_tables
 from tests.support.compare import assert_rows, assert_tables_hold_the_plain_result, sql_rows
 from tests.support.plain_site import site_of
 
@@ -43,12 +49,11 @@ def expected(job, data_dir):
     return list(getattr(plain_manifests, job.__name__)(site_of(data_dir)))
 
 
-def exported_rows(export: StoredTable) -> list[dict]:
+def exported_rows(export: CsvExport) -> list[dict]:
     rows = []
-    for folder in export.data_paths():
-        for part in Path(folder).glob("*.csv"):
-            with part.open(newline="", encoding="utf-8") as text:
-                rows += csv.DictReader(text)
+    for part in Path(export.folder.path).iterdir():
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
     return rows
 
 
@@ -86,7 +91,7 @@ def test_a_run_fills_tables_catalogs_and_log(spark, sample_dir, out):
     records = RunFolder(out)
     assert len(exported_rows(records.file_catalog)) == len(expected(jobs.file_catalog, sample_dir))
     assert len(exported_rows(records.column_catalog)) == len(expected(jobs.column_catalog, sample_dir))
-    place = "row_number() OVER (PARTITION BY execution_id ORDER BY event_time)"
+    place = "row_number() OVER (PARTITION BY execution_id ORDER BY event_time, line_no)"
     events = scan_log_folder(spark, records.logs.path).selectExpr("execution_id", place, "evento")
     assert_rows(events, [event[:3] for event in expected(jobs.audit_trail_write, sample_dir)])
 
@@ -129,11 +134,79 @@ def test_a_load_that_stopped_halfway_equals_an_uninterrupted_one(spark, awkward_
     assert_tables_hold_the_plain_result(out, awkward_dir)
 
 
-def test_the_catalog_export_is_replaced_even_by_an_empty_catalog(spark, awkward_dir, tmp_path, out):
-    catalog = jobs.file_catalog(spark, awkward_dir, out.path)
-    assert_rows(catalog.drop("encoding", "analysis_error", "analyzed_at"), expected(jobs.file_catalog, awkward_dir))
-    assert list(exported_rows(RunFolder(out).file_catalog)[0]) == catalog.drop("columns_name").columns
+def test_the_catalog_export_is_replaced_even_by_an_empty_catalog(spark, awkward_dir, tmp_path, out, nothing_is_small):
+    found = jobs.file_catalog(spark, awkward_dir, out.path)
+    assert_rows(found.drop("encoding", "analysis_error", "analyzed_at"), expected(jobs.file_catalog, awkward_dir))
+    assert list(exported_rows(RunFolder(out).file_catalog)[0]) == found.drop("task_id", "columns_name").columns
 
     empty = jobs.file_catalog(spark, write_tables(tmp_path / "empty"), out.path)
-    assert (empty.count(), empty.dtypes) == (0, catalog.dtypes)
+    assert (empty.count(), empty.dtypes) == (0, found.dtypes)
     assert exported_rows(RunFolder(out).file_catalog) == []
+
+
+def test_an_export_keeps_every_value_and_nothing_of_a_larger_one_before_it(spark, out, monkeypatch):
+    monkeypatch.setattr("quayside.sinks.exports._STORED_BYTES_PER_PART", 500)
+    export, rows = CsvExport(out, "a string, b string"), [("", None), (" x ", 'a,"b"\r\nñ\\'), ("#", " ")]
+    export.publish(frame(spark, "a string, b string", [(str(number), "old") for number in range(99)]))
+    export.publish(frame(spark, "a string, b string", rows))
+    assert len(out.names()) > 2
+    assert_rows(export.read(), rows)
+
+
+def test_published_catalogs_hold_the_latest_publication(spark, awkward_dir):
+    details = Counter(row[:2] for row in expected(jobs.column_catalog, awkward_dir))
+    wanted = [(*row[1:7], details[row[1:3]]) for row in expected(jobs.file_catalog, awkward_dir)]
+    published = jobs.catalog_publish(spark, awkward_dir)
+    assert_rows(published.select(*published.columns[:6], "detail_rows"), wanted)
+    assert published.where("encoding = 'other'").isEmpty()
+
+
+def test_a_run_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, out, nothing_is_small):
+    assert_rows(jobs.manifest_run(spark, awkward_dir, out.path), expected(jobs.manifest_run, awkward_dir))
+    assert_tables_hold_the_plain_result(out, awkward_dir)
+
+
+def test_runs_complete_when_their_catalog_cannot_be_written(spark, awkward_dir, out):
+    found = jobs.catalog_failure_run(spark, awkward_dir, out.path)
+    events = Counter(event[0] for event in expected(jobs.audit_trail_write, awkward_dir))
+    closing = ["pipeline_summary", "analysis_error", "process_complete"]
+    wanted = [(*run, events[run[0]] + 1, closing) for run in expected(jobs.manifest_run, awkward_dir)]
+    reported = "error_file IS NOT NULL AND error_type != '' AND message != ''"
+    assert_rows(found.where(reported).drop("error_file", "error_type", "message"), wanted)
+    assert_tables_hold_the_plain_result(out, awkward_dir)
+
+
+def test_loads_stay_on_record_when_the_catalog_cannot_even_be_made(spark, tmp_path, out, monkeypatch):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    (tmp_path / "manifest.yaml").write_text("task: [{file: a.csv, table_destination: t}]")
+    monkeypatch.setattr(catalog, "file_catalog", lambda tasks, drop: 1 / 0)
+    assert run_manifest(spark, str(tmp_path / "manifest.yaml"), out.path).first().status == "COMPLETED"
+    parts = sorted(Path(out.path).glob("logs/*/*/part-*"))
+    events = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    names = ["process_start", "table_created", "file_start", "file_success", "analysis_error", "process_complete"]
+    assert [event["evento"] for event in events] == names
+    assert events[-2]["detalles"].items() >= {"error_type": "ZeroDivisionError", "file": "a.csv"}.items()
+
+
+def test_the_history_has_measured_times(spark, awkward_dir):
+    began = datetime.now()
+    loads = jobs.timed_load_history(spark, awkward_dir).collect()
+    outcomes = {row[0]: row[4] for row in expected(jobs.manifest_load_tasks, awkward_dir)}
+    assert sorted(load.task_id for load in loads) == sorted(outcomes)
+    for load in loads:
+        assert (load.evento == "file_success") == (load.rows_inserted is not None) == (outcomes[load.task_id] == "ok")
+        assert (load.evento == "table_creation_error") == (load.start_time is None) == (load.duration_seconds is None)
+        assert began < load.run_start < (load.start_time or load.end_time) <= load.end_time < load.run_end
+        own = [other.duration_seconds or 0 for other in loads if other.execution_id == load.execution_id]
+        assert 0 <= sum(own) <= (load.run_end - load.run_start).total_seconds()
+    assert len({load.duration_seconds for load in loads if load.evento == "file_success"}) > 1
+
+
+@pytest.mark.parametrize(("tasks", "comment"), [(1, ""), (1, "# hi!\t"), (3000, "")])
+def test_a_draft_reads_alike_whatever_its_length_and_comments(tasks, comment):
+    manifest = read_manifest("task:\n" + "- {name: ready?, file: a.csv}\n" * tasks + comment)
+    assert manifest["tasks"] == [{"task_name": "ready?", "file_path": "a.csv"}] * tasks
+
+
+def test_a_draft_that_nests_without_end_is_only_invalid():
+    assert read_manifest("task: " + "[" * 100_000) is None

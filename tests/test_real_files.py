@@ -77,7 +77,7 @@ def test_runs_append_and_truncate_and_go_on_after_bad_tasks(spark, inbox, out):
     assert_rows(logged_runs(spark, out), [("PARTIAL", 2, 3, 4), ("COMPLETED", 1, 0, 3)])
     latest = audit_log.latest_logs(audit_log.read_log_folder(spark, RunFolder(out).logs.path))
     assert_rows(runs.history(audit_log.events(latest)).select("status"), [("COMPLETED",)])
-    assert any("campañas" in part.read_text("utf-8") for part in Path(out.path).glob("logs/*/part-*"))
+    assert any("campañas" in part.read_text("utf-8") for part in Path(out.path).glob("logs/*/*/part-*"))
 
 
 def test_the_command_works_with_relative_paths_in_a_process_of_its_own(inbox):
@@ -123,6 +123,19 @@ def test_a_table_that_the_catalog_refuses_fails_only_its_own_task(spark, inbox,
     assert_rows(RunFolder(out).task_results.read().select("outcome", "rows_inserted"), [("write_error", 0), ("ok", 3)])
 
 
+def test_a_file_that_its_table_refuses_fails_no_other_task_of_that_table(spark, inbox, out):
+    name = f"typed_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} (a string, b int) USING parquet")
+    (inbox / "good.csv").write_text("a;b\nx;7\n")
+    (inbox / "refused.csv").write_text("a;b\ny;seven\n")
+    good, refused = ({"file": f"inbox/{file}.csv", "table_destination": name} for file in ("good", "refused"))
+    tasks = [refused, good, refused | {"truncate_before_load": True}, good]
+    run_manifest(spark, manifest(inbox, *tasks), out.path, CatalogWarehouse(spark))
+    assert_rows(spark.table(name), [("x", 7), ("x", 7)])
+    results = RunFolder(out).task_results.read().select("task_id", "outcome")
+    assert_rows(results, [(1, "write_error"), (2, "ok"), (3, "write_error"), (4, "ok")])
+
+
 def test_a_manifest_without_tasks_completes_and_a_broken_one_is_logged_as_failed(spark, inbox, out):
     assert_rows(run_manifest(spark, manifest(inbox), out.path).drop("execution_id"), [("COMPLETED", 0, 0, 0, 0)])
     with pytest.raises(ValueError, match="not a YAML mapping"):
