@@ -140,3 +140,32 @@ def load_content_verify(site: Site):
 def streamed_rides(site: Site):
     files = site.loadable("rides")
     return [(file.file_path, record.line_no, *record.fields) for file in files for record in file.records[1:]]
+
+
+def primary_key_load(site: Site):
+    held = {row[0] for row in stored(site, "rides")}
+    for file in site.files("rides"):
+        keys = [row[0] for row in file.rows] if file.loadable else []
+        if not keys or None in keys or len(set(keys)) < len(keys):
+            yield file.file_id, "not_loadable" if not keys else "null_key" if None in keys else "repeated_key", 0, 0
+        elif clashes := held.intersection(keys):
+            yield file.file_id, "key_exists", 0, len(clashes)
+        else:
+            held.update(keys)
+            yield file.file_id, "ok", len(keys), 0
+
+
+def member_history_load(site: Site):
+    candidates = [(row, "table") for row in stored(site, "members")]
+    candidates += [(row, "file") for row in site.delivered("members")]
+    moments, changes = defaultdict(list), defaultdict(list)
+    for values, origin in candidates:
+        if values[-1] is not None and fits(values[-1], "timestamp"):
+            moments[convert(values[-1], "timestamp")].append((values, origin))
+    for time in sorted(moments):
+        for key, *values, _, _ in latest_members(moments[time]):
+            if not changes[key] or changes[key][-1][0] != values:
+                changes[key].append((values, time))
+    for key, own in changes.items():
+        for (values, start), (_, end) in zip(own, [*own[1:], (None, None)]):
+            yield key, *values, start, end, end is None

@@ -1,11 +1,13 @@
 """The jobs that load a feed. Each is held against its brute-force version, and then asked for what else it wrote."""
 
-from datetime import timedelta
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from quayside import Column, FolderDrop, StoredTable
 from quayside.feeds import FEEDS, MEMBERS, PAYMENTS, PRODUCTS, RIDES, TICKETS
+from quayside.operators.loading import incremental
 from quayside.operators.loading.delivery import Delivery
 from quayside.operators.loading.quarantine import Triage
 from quayside.plans.loads import jobs
@@ -205,3 +207,54 @@ def test_a_database_table_of_another_width_is_left_alone(spark, check):
         with pytest.raises(ValueError, match="has 1 columns"):
             check(jobs.database_replace, warehouse=database)
         assert_rows(database.table("", "members").read(), [("old",)])
+
+
+@pytest.mark.parametrize("job", [jobs.append_load, jobs.quarantine_load])
+def test_a_load_is_the_same_when_nothing_can_be_broadcast(check, nothing_is_small, job):
+    check(job)
+
+
+def test_a_file_that_changes_during_its_load_is_loaded_again(spark, tmp_path, out, monkeypatch):
+    before, after, load = Files(), Files(), incremental._load
+    before.add("/in/a.csv", delimited(RIDES, "1"), "rides")
+
+    def change_the_file_meanwhile(delivery, *arguments):
+        if delivery.feed == RIDES:
+            after.add("/in/a.csv", delimited(RIDES, "1", "2"), "rides", modified_at=datetime.now())
+        return load(delivery, *arguments)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_load", change_the_file_meanwhile)
+        jobs.incremental_load(spark, write_tables(tmp_path / "before", **before.tables()), out.path)
+    again = jobs.incremental_load(spark, write_tables(tmp_path / "after", **after.tables()), out.path)
+    assert_rows(again, [(1, "rides", "changed", 1, 2)])
+
+
+def test_a_primary_key_refuses_files_in_order_and_a_second_run_adds_nothing(spark, tmp_path, out):
+    dice, files = random.Random(1), Files()
+    chain = [[f"c{number}", f"c{number + 1}"] for number in range(30)]
+    tangle = [[str(key) for key in dice.sample(range(60), 3)] for _ in range(40)]
+    for number, keys in enumerate([*chain, *tangle, ["c0", "c1", "c2"], ["x", "x"], ["x", ""], ["x", '""'], []]):
+        content = delimited(RIDES, *([key] for key in keys))
+        files.add(f"/in/{number}.csv", content, "rides", modified_at=NOON - timedelta(days=number % 50 // 45))
+    data_dir = write_tables(tmp_path, **files.tables(), landed_rides=[{"ride_id": "7"}, {"ride_id": "7"}, {}])
+
+    outcomes = list(plain_loads.primary_key_load(site_of(data_dir)))
+    assert_rows(jobs.primary_key_load(spark, data_dir, out.path), outcomes)
+    assert jobs.primary_key_load(spark, data_dir, out.path).where("outcome = 'ok'").isEmpty()
+    total = 1 + sum(rows for _, _, rows, _ in outcomes)
+    assert_rows(stored(out, "keyed_rides").selectExpr("count(*)", "count(DISTINCT ride_id)"), [(total, total)])
+
+
+def test_the_member_history_is_the_same_after_loading_twice(check):
+    check(jobs.member_history_load)
+    check(jobs.member_history_load)
+
+
+def test_a_late_version_takes_its_place_between_two_equal_ones(spark, tmp_path):
+    files, times = Files(), [f"2025-01-0{day} 00:00:00" for day in (1, 2, 3)]
+    files.add("/in/a.csv", delimited(MEMBERS, ["1", "late", *[""] * 6, times[1]]), "members")
+    landed = [{"member_id": "1", "full_name": "same", "updated_at": time} for time in times[::2]]
+    history = jobs.member_history_load(spark, write_tables(tmp_path, **files.tables(), landed_members=landed))
+    periods = history.selectExpr("full_name", "day(valid_from)", "day(valid_to)")
+    assert_rows(periods, [("same", 1, 2), ("late", 2, 3), ("same", 3, None)])
