@@ -23,7 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, small = measured(table)
-    return rows.join(F.broadcast(table), keys, how) if small else _salted_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table), keys, how) if small else salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` that always shuffles, for a table that grows with the rows."""
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.join(never_broadcast(table), keys, how)
+    copies = never_broadcast(hot.copied(table, "_salt"))
+    return hot.salted(rows, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out(
@@ -88,11 +97,3 @@ class HotKeys:
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.selectExpr("*", self._hash).join(F.broadcast(self._needs), "_key_hash", how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = HotKeys(rows, keys)
-    if not hot:
-        return rows.join(never_broadcast(table), keys, how)
-    copies = never_broadcast(hot.copied(table, "_salt"))
-    return hot.salted(rows, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
