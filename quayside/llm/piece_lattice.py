@@ -84,7 +84,7 @@ class Lattice:
     def __init__(self, words: Ragged, vocabulary: Vocabulary, alpha: float):
         # Nodes are numbered by their distance from the end of their word, so that every edge leads to an earlier one.
         distances = np.repeat(words.offsets[1:], words.lengths) - np.arange(len(words.values))
-        places = np.argsort(distances, kind="stable")
+        places = np.argsort(distances.astype(np.min_scalar_type(distances.max(initial=0))), kind="stable")
         node_at = np.zeros(len(places) + 1, np.int32)
         node_at[places] = np.arange(len(places))
         distances = distances[places]
@@ -141,12 +141,14 @@ def _edges(data: np.ndarray, places: np.ndarray, distances: np.ndarray, vocabula
     nodes, states, found = np.arange(len(places)), np.zeros(len(places), np.int64), []
     for length in count(1):
         states = vocabulary.trie_keys.get_indexer(256 * states + data[places[nodes] + length - 1]) + 1
-        nodes, states = nodes[states > 0], states[states > 0]
+        known = np.flatnonzero(states > 0)
+        nodes, states = nodes[known], states[known]
         pieces = vocabulary.trie_pieces[states - 1]
-        whole = nodes[pieces >= 0]
-        found.append((whole, np.full(len(whole), length), pieces[pieces >= 0]))
+        complete = np.flatnonzero(pieces >= 0)
+        whole = nodes[complete]
+        found.append((whole.astype(np.int32), np.full(len(whole), length, np.int32), pieces[complete]))
         is_unknown[whole[char_lengths[whole] == length]] = False
-        if not (going := distances[nodes] > length).any():
+        if not len(going := np.flatnonzero(distances[nodes] > length)):
             break
         nodes, states = nodes[going], states[going]
 
@@ -175,4 +177,4 @@ def _trie(surfaces: dict[int, bytes]) -> tuple[pd.Index, np.ndarray]:
         for byte in surface:
             node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
         ends[node] = piece
-    return pd.Index(list(nodes)), np.array([ends.get(node, -1) for node in nodes.values()])
+    return pd.Index(list(nodes)), np.array([ends.get(node, -1) for node in nodes.values()], np.int32)

@@ -27,7 +27,7 @@ from quayside.llm.arrays import GOLDEN, SPACE, Ragged, cut_at, from_lists, from_
 from quayside.llm.piece_lattice import SPACE_MARK, WORD_END, Lattice, Vocabulary
 from quayside.runtime.sizes import spread
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _SAMPLE = "sample int, piece_ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
 
@@ -102,12 +102,20 @@ class _Path(NamedTuple):
     onward: np.ndarray
 
 
-class _Paths(NamedTuple):
-    """The paths that follow ``path`` up to ``step`` and take ``edge`` there; without an edge, that leave it later."""
+class _Branch(NamedTuple):
+    """The paths that follow ``path`` up to ``step``, and take ``edge`` there."""
 
     path: _Path
     step: int
-    edge: int | None = None
+    edge: int
+
+
+class _Detours(NamedTuple):
+    """The paths that follow ``path`` up to the step ``start``, and leave it before the step ``end``."""
+
+    path: _Path
+    start: int
+    end: int
 
 
 class _Search:
@@ -119,7 +127,7 @@ class _Search:
 
     def __init__(self, lattice: Lattice, walks: list[Ragged], seed: int):
         self._lattice, self._walks, self._dice = lattice, walks, random.Random(seed)
-        self._agenda: list[tuple[float, int, _Paths]] = []
+        self._agenda: list[tuple[float, int, _Branch | _Detours]] = []
         self._arrivals = count()
         self.found: list[_Path] = []
 
@@ -127,11 +135,11 @@ class _Search:
         """Find a path per walk, as far as there are any. Returns the best perturbed value of those that are left."""
         self._dive(np.empty(0, np.int64), 0, self._gumbel(0.0))
         while self._agenda and len(self.found) < len(self._walks):
-            negated, _, (path, step, edge) = heapq.heappop(self._agenda)
-            if edge is None:
-                self._split(path, step, -negated)
-            else:
-                self._dive(np.concatenate([path.edges[:step], self._rest_of_word(edge)]), step + 1, -negated)
+            match heapq.heappop(self._agenda):
+                case negated, _, _Detours(path, start, end):
+                    self._split(path, start, end, -negated)
+                case negated, _, _Branch(path, step, edge):
+                    self._dive(np.concatenate([path.edges[:step], self._rest_of_word(edge)]), step + 1, -negated)
         return -self._agenda[0][0] if self._agenda else -math.inf
 
     def _dive(self, start: np.ndarray, fixed_steps: int, value: float) -> None:
@@ -142,20 +150,21 @@ class _Search:
         path = _Path(edges, np.zeros(len(edges) + 1))
         path.onward[:-1] = self._lattice.log_chances[edges][::-1].cumsum()[::-1]
         self.found.append(path)
-        if path.onward[fixed_steps] < 0:
-            others = _Paths(path, fixed_steps)
-            self._push(others, self._gumbel_below(self._log_mass(others), value))
-
-    def _split(self, path: _Path, step: int, value: float) -> None:
-        """Set apart the paths that leave at this step. One of the parts inherits the value, and the rest fall below."""
-        taken = path.edges.item(step)
-        parts = [_Paths(path, step, edge) for edge in self._edges_at(self._lattice.sources[taken]) if edge != taken]
-        if path.onward[step + 1] < 0:
-            parts.append(_Paths(path, step + 1))
-        masses = [self._log_mass(part) for part in parts]
-        heir = max(range(len(parts)), key=lambda place: self._gumbel(masses[place]))
-        for place, (part, mass) in enumerate(zip(parts, masses)):
-            self._push(part, value if place == heir else self._gumbel_below(mass, value))
+        self._push_detours(path, fixed_steps, len(edges), value)
+
+    def _split(self, path: _Path, start: int, end: int, value: float) -> None:
+        """Draw where and how the best detour leaves. That branch inherits the value, and all others fall below it."""
+        low, high = path.onward.item(start), path.onward.item(end)
+        reached = low - math.log1p(self._dice.random() * math.expm1(low - high))
+        step = int(path.onward.searchsorted(min(max(reached, math.nextafter(low, 0)), high))) - 1
+        taken, shared = path.edges.item(step), path.onward.item(0) - path.onward.item(step)
+        others = (edge for edge in self._edges_at(self._lattice.sources[taken]) if edge != taken)
+        masses = {edge: shared + self._lattice.log_chances.item(edge) for edge in others}
+        heir = max(masses, key=lambda edge: self._gumbel(masses[edge]))
+        for edge, mass in masses.items():
+            self._push(_Branch(path, step, edge), value if edge == heir else self._gumbel_below(mass, value))
+        self._push_detours(path, start, step, value)
+        self._push_detours(path, step + 1, end, value)
 
     def _rest_of_word(self, edge: int) -> list[int]:
         edges = [edge]
@@ -167,12 +176,12 @@ class _Search:
     def _edges_at(self, node: int) -> range:
         return range(self._lattice.first_edges[node], self._lattice.first_edges[node + 1])
 
-    def _log_mass(self, paths: _Paths) -> float:
-        staying = paths.path.onward.item(paths.step)
-        turning = math.log(-math.expm1(staying)) if paths.edge is None else self._lattice.log_chances.item(paths.edge)
-        return paths.path.onward.item(0) - staying + turning
+    def _push_detours(self, path: _Path, start: int, end: int, bound: float) -> None:
+        if staying := path.onward.item(start) - path.onward.item(end):
+            mass = path.onward.item(0) - path.onward.item(start) + math.log(-math.expm1(staying))
+            self._push(_Detours(path, start, end), self._gumbel_below(mass, bound))
 
-    def _push(self, paths: _Paths, value: float) -> None:
+    def _push(self, paths: _Branch | _Detours, value: float) -> None:
         heapq.heappush(self._agenda, (-value, next(self._arrivals), paths))
 
     def _gumbel(self, location: float) -> float:
