@@ -4,8 +4,8 @@ Order 0 predicts by how often each id has occurred in the block. Orders 1 and 2
 the previous one or two ids. The three are mixed linearly, with weights that follow each one's share in the
 probabilities of the latest ids. All of this starts afresh in every block, so a block can be read without any other.
 
-Arithmetic coding is sequential, so many blocks are coded side by side, one per lane of a NumPy array. Everything is
-computed in integers, which makes the bytes the same on every machine.
+Arithmetic coding is sequential, so many blocks are coded side by side, one per lane of a NumPy array. Only integers and
+correctly rounded divisions are used, which makes the bytes the same on every machine.
 
 A block is a CRC-32 of all that follows, the header ``_HEADER``, its distinct ids as gaps, and the coded words.
 """
@@ -20,9 +20,11 @@ import numpy as np
 
 from quayside.llm.arrays import offsets_of
 
-MOST_BLOCK_IDS = 1 << 16
+# A block's counts, which start at 1, must add up within 16 bits.
+MOST_BLOCK_IDS = (1 << 15) - 1
 
 _LANES = 1024
+_TRANSPOSED_ROWS = 32
 # The ids, the steps that were coded (a short block is padded), the ids' CRC-32, and the bytes of the alphabet.
 _HEADER = "<4I"
 _CHECKSUM_BYTES = 4
@@ -33,7 +35,8 @@ _TOTAL = 1 << _PRECISION
 # Every order keeps some weight, so that any id of the alphabet can be coded and an idle order can recover.
 _LEAST_WEIGHT = _TOTAL // 256
 _SHARED_WEIGHT = _TOTAL - 6 * _LEAST_WEIGHT
-_ADAPTATION_SHIFT = 5
+_STEPS_PER_WEIGHING = 8
+_ADAPTATION_SHIFT = 2
 _ORDER_2_SLOTS = 4096
 _ORDER_2_FACTOR = 2531
 _FIRST_RECOUNT, _LONGEST_RECOUNT = 32, 2048
@@ -52,66 +55,77 @@ class _Block(NamedTuple):
 
 
 class _Mixture:
-    """The model of all lanes. A symbol is a place in the lanes' alphabets, laid end to end.
+    """The model of all lanes. A symbol is a place in its lane's alphabet.
 
-    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it.
+    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it. All that is
+    known of a symbol lies in one row of a table, since the time goes into fetching rows from memory.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
-        self._alphabets = offsets_of(alphabet_sizes)
-        firsts, symbols = self._alphabets[:-1], self._alphabets[-1]
-        self._counts = np.ones(symbols, np.int32)
-        self._uncounted: list[np.ndarray] = []
-        self._recount_after = _FIRST_RECOUNT
-        # What last followed each symbol, and then what last followed each hashed pair of symbols.
-        blank = firsts.astype(np.int32)
-        self._successors = np.concatenate([np.repeat(blank, alphabet_sizes), np.repeat(blank, _ORDER_2_SLOTS)])
-        self._pair_tables = symbols + _ORDER_2_SLOTS * np.arange(len(firsts))
-        self._contexts = np.stack([firsts, firsts])
-        self._weights = np.full(self._contexts.shape, _TOTAL // 16)
+        lanes, self._alphabets = len(alphabet_sizes), offsets_of(alphabet_sizes)
+        self._first_rows = self._latest_rows = self._alphabets[:-1]
+        self._table = np.zeros((self._alphabets[-1], 4), np.uint16)
+        self._starts, self._counts, self._successors, self._new_counts = self._table.T
+        self._new_counts[:] = 1
+        self._pair_successors = np.zeros(lanes * _ORDER_2_SLOTS, np.uint16)
+        self._first_slots = _ORDER_2_SLOTS * np.arange(lanes)
+        self._latest_slots = self._slots(self._first_rows)
+        self._guesses = np.zeros((2, lanes), np.int32)
+        self._weights = np.full((2, lanes), _TOTAL // 16, np.int32)
+        self._shares = np.zeros((2, lanes), np.float32)
+        self._steps, self._next_recount = 0, _FIRST_RECOUNT
         self._recount()
-        self._predict(firsts)
+        self._reweigh()
 
     def take_in(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's next symbol. Returns the start and the width that its interval had."""
+        self._successors[self._latest_rows] = self._pair_successors[self._latest_slots] = symbols
+        symbols, rows = symbols.astype(np.int32), self._first_rows + symbols
+        known = self._table.take(rows, axis=0)
+        self._new_counts[rows] = known[:, 3] + 1
         below, own = self._weights * (self._guesses < symbols), self._weights * (self._guesses == symbols)
-        start = self._unit * self._starts[symbols] + below[0] + below[1]
-        width = self._unit * self._counts[symbols] + own[0] + own[1]
-        earned = own * ((_SHARED_WEIGHT << _PRECISION) // width) >> _PRECISION
-        self._weights += (earned + _LEAST_WEIGHT - self._weights) >> _ADAPTATION_SHIFT
-        self._remember(symbols)
-        self._predict(symbols)
+        start = self._unit * known[:, 0] + below[0] + below[1]
+        width = self._unit * known[:, 1] + own[0] + own[1]
+
+        self._shares += own.astype(np.float32) / width.astype(np.float32)
+        self._latest_slots, self._latest_rows = self._slots(rows), rows
+        self._guesses[0], self._guesses[1] = known[:, 2], self._pair_successors.take(self._latest_slots)
+        self._steps += 1
+        if self._steps == self._next_recount:
+            self._next_recount += min(self._steps, _LONGEST_RECOUNT)
+            self._recount()
+        if self._steps % _STEPS_PER_WEIGHING == 0:
+            self._reweigh()
         return start, width
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points. With the guesses' weights taken out, order 0 tells."""
-        zones = self._unit * self._starts[self._guesses]
+        zones = self._unit * self._table.take(self._first_rows + self._guesses, axis=0)[:, :, 0]
         is_first = self._guesses[0] <= self._guesses[1]
         zones[0] += self._weights[1] * ~is_first
         zones[1] += self._weights[0] * is_first
-        passed = np.minimum(np.maximum(points - zones, 0), self._weights)
+        passed = np.minimum(np.maximum(points, zones) - zones, self._weights)
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        return self._owners[self._first_units + (points - passed[0] - passed[1]) // self._unit].astype(np.int64)
-
-    def _remember(self, symbols: np.ndarray) -> None:
-        self._successors[self._contexts[0]] = self._successors[self._contexts[1]] = symbols.astype(np.int32)
-        self._uncounted.append(symbols)
-        if len(self._uncounted) == self._recount_after:
-            self._counts += np.bincount(np.stack(self._uncounted, axis=1).ravel(), minlength=len(self._counts))
-            self._uncounted, self._recount_after = [], min(2 * self._recount_after, _LONGEST_RECOUNT)
-            self._recount()
+            sizes = np.diff(self._alphabets)
+            symbols = np.concatenate([np.arange(size, dtype=np.uint16) for size in sizes])
+            self._owners = np.repeat(symbols, self._counts)
+        return self._owners.take(self._first_units + ((points - passed[0] - passed[1]) / self._unit).astype(np.int64))
+
+    def _slots(self, rows: np.ndarray) -> np.ndarray:
+        return self._first_slots + ((self._latest_rows * _ORDER_2_FACTOR + rows) & (_ORDER_2_SLOTS - 1))
 
     def _recount(self) -> None:
-        units = offsets_of(self._counts)
-        self._first_units, self._totals = units[self._alphabets[:-1]], np.diff(units[self._alphabets])
-        self._starts = (units[:-1] - np.repeat(self._first_units, np.diff(self._alphabets))).astype(np.int32)
-        self._owners = None
-
-    def _predict(self, latest: np.ndarray) -> None:
-        pairs = (self._contexts[0] * _ORDER_2_FACTOR + latest) & (_ORDER_2_SLOTS - 1)
-        self._contexts[0], self._contexts[1] = latest, self._pair_tables + pairs
-        self._guesses = self._successors.take(self._contexts).astype(np.int64)
+        """Running sums wrap around at 16 bits, but their differences within a lane are right."""
+        self._counts[:] = counts = self._new_counts.copy()
+        starts = np.cumsum(counts, dtype=np.uint16) - counts
+        self._starts[:] = starts - np.repeat(starts[self._first_rows], np.diff(self._alphabets))
+        self._totals = np.add.reduceat(counts, self._first_rows, dtype=np.uint16)
+        self._first_units, self._owners = offsets_of(self._totals)[:-1], None
+
+    def _reweigh(self) -> None:
+        earned = (self._shares * (_SHARED_WEIGHT // _STEPS_PER_WEIGHING)).astype(np.int32)
+        self._weights += (earned + _LEAST_WEIGHT - self._weights) >> _ADAPTATION_SHIFT
+        self._shares[:] = 0
         self._unit = (_TOTAL - self._weights[0] - self._weights[1]) // self._totals
 
 
@@ -132,19 +146,18 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 
 def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lanes, steps = len(blocks), len(blocks[0])
-    columns, alphabets, first = np.empty((lanes, steps), np.int32), [], 0
+    columns, alphabets = np.zeros((lanes, steps), np.uint16), []
     for column, ids in zip(columns, blocks):
-        numbers = np.zeros(ids.max() + 1, np.int32)
+        numbers = np.zeros(ids.max() + 1, np.uint16)
         numbers[ids] = 1
         alphabets.append(np.flatnonzero(numbers > 0))
-        numbers[alphabets[-1]] = np.arange(first, first := first + len(alphabets[-1]))
-        column[: len(ids)], column[len(ids) :] = numbers[ids], first - 1
+        numbers[alphabets[-1]] = np.arange(len(alphabets[-1]))
+        column[: len(ids)] = numbers.take(ids)
 
     mixture = _Mixture([len(alphabet) for alphabet in alphabets])
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WINDOW_BITS)
     words, ends = np.zeros(steps * lanes, np.int64), np.arange(lanes)
-    for symbols in columns.T:
-        symbols = symbols.astype(np.int64)
+    for symbols in _transposed(columns):
         start, width = mixture.take_in(symbols)
         unit = span >> _PRECISION
         low, span = low + unit * start, unit * width
@@ -164,10 +177,10 @@ def _decode(blocks: Sequence[_Block]) -> list[np.ndarray]:
     code = words[places - 2].astype(np.int64) << _WORD_BITS | words[places - 1]
     span = np.full(len(blocks), 1 << _WINDOW_BITS)
     mixture = _Mixture([len(block.alphabet) for block in blocks])
-    rows = np.empty((blocks[0].steps, len(blocks)), np.int32)
+    rows = np.empty((blocks[0].steps, len(blocks)), np.uint16)
     for row in rows:
         unit = span >> _PRECISION
-        row[:] = symbols = mixture.symbols_at(code // unit)
+        row[:] = symbols = mixture.symbols_at((code // unit).astype(np.int32))
         start, width = mixture.take_in(symbols)
         code, span = code - unit * start, unit * width
         (narrow,) = (span < 1 << _LEFT_BITS).nonzero()
@@ -175,13 +188,20 @@ def _decode(blocks: Sequence[_Block]) -> list[np.ndarray]:
         code[narrow], places[narrow] = code[narrow] << _WORD_BITS | words[entering], entering + 1
         span[narrow] <<= _WORD_BITS
 
-    alphabets = np.concatenate([block.alphabet for block in blocks]).astype("<u4")
-    decoded = [alphabets[symbols[: block.length]] for symbols, block in zip(rows.T, blocks)]
+    decoded = [block.alphabet.take(symbols[: block.length]) for symbols, block in zip(_transposed(rows), blocks)]
     if any(zlib.crc32(ids) != block.checksum for ids, block in zip(decoded, blocks)):
         raise ValueError("a block's ids don't match their checksum")
     return decoded
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A few rows at a time, which stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _TRANSPOSED_ROWS):
+        result[:, start : start + _TRANSPOSED_ROWS] = matrix[start : start + _TRANSPOSED_ROWS].T
+    return result
+
+
 def _with_carries(words: np.ndarray, low: int) -> bytes:
     """The code as one big number. A word's 33rd bit is a carry into those before it."""
     digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> _WORD_BITS))
@@ -205,4 +225,4 @@ def _parsed(block: bytes) -> _Block:
     *numbers, gap_bytes = struct.unpack_from(_HEADER, body)
     gaps = np.frombuffer(body, np.uint8, gap_bytes, struct.calcsize(_HEADER))
     words = np.frombuffer(body, ">u4", offset=struct.calcsize(_HEADER) + gap_bytes)
-    return _Block(*numbers, np.cumsum(gaps)[gaps != _LONGEST_GAP], words)
+    return _Block(*numbers, np.cumsum(gaps, dtype="<u4")[gaps != _LONGEST_GAP], words)

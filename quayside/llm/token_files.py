@@ -7,8 +7,6 @@ A file holds whole documents. It is ``_HEADER``, an index of their keys, their n
 block, all as little-endian 64-bit integers, and then the blocks of ``range_coder``.
 """
 
-import json
-import os
 import struct
 import uuid
 import zlib
@@ -20,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from quayside.functions.sql import identifier
-from quayside.llm.arrays import SPACE, Ragged, cut_at, from_lists, from_texts, offsets_of, slices
+from quayside.llm.arrays import Ragged, from_lists, offsets_of, slices
+from quayside.llm.batch_tokenizer import BatchTokenizer
 from quayside.llm.range_coder import MOST_BLOCK_IDS, decode_blocks, encode_blocks
 from quayside.runtime.sizes import task_slots, tasks_for
 from quayside.runtime.staging import staging_scope
@@ -37,10 +35,8 @@ _HEADER = "<8s4Q"
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "name string, documents bigint, tokens bigint"
 
-_STORED_BYTES_PER_TASK = 12 << 20
+_STORED_BYTES_PER_TASK = 40 << 20
 _BATCH_BYTES = 8 << 20
-# The last two bytes of every white space character beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 
 
 def write_token_files(
@@ -63,11 +59,10 @@ def write_token_files(
         raise ValueError(f"a block holds from 1 to {MOST_BLOCK_IDS} ids")
     folder = Folder(docs.sparkSession, path)
     definition, uri = Path(tokenizer_file).read_text(encoding="utf-8"), folder.uri
-    splits_at_spaces = _splits_at_spaces(json.loads(definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, directory = locate(uri)
-        tokenized = _tokenized(batches, definition, splits_at_spaces, end_id)
+        tokenized = _tokenized(batches, BatchTokenizer(definition), end_id)
         for number, (keys, ids) in enumerate(_gathered(tokenized, file_ids)):
             name = f"part-{TaskContext.get().partitionId():06}-{number:06}-{uuid.uuid4().hex}.tok"
             system.create_dir(directory)
@@ -133,50 +128,13 @@ def decode_file(content: bytes) -> tuple[pa.Array, Ragged]:
     return pa.array(keys, mask=np.arange(documents) < without_key), Ragged(ids, offsets_of(lengths))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, which never joins a word to the space after it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
-    )
-
-
-def _tokenized(
-    batches: Iterator[pa.RecordBatch], definition: str, splits_at_spaces: bool, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    """(key, ids). Where the tokenizer allows it, each distinct word of a batch is tokenized only once."""
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], _BATCH_BYTES)):
-        texts = from_texts(rows["text"])
-        words, distinct = cut_at(texts, _spaces_after_words(texts.values) if splits_at_spaces else texts.offsets)
-        encoded = [
-            encoding.ids
-            for part in slices(distinct, _BATCH_BYTES)
-            for encoding in tokenizer.encode_batch_fast(
-                distinct[part].cast(pa.large_string()).to_pylist(), add_special_tokens=False
-            )
-        ]
-        ids = from_lists(pa.array(encoded, pa.list_(pa.uint32())).take(words.values))
-        bounds = ids.offsets[words.offsets]
-        ended = Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        ids, bounds = tokenizer.encode(rows["text"])
+        ended = Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
         yield pa.record_batch({"key": rows["key"], "ids": ended.as_lists()})
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that follow something other than white space."""
-    places = np.flatnonzero((data[1:] == SPACE) & (data[:-1] > SPACE)) + 1
-    ends = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
-    return places[np.isin(ends, _WIDE_SPACE_ENDS, invert=True, kind="table")]
-
-
 def _gathered(batches: Iterator[pa.RecordBatch], file_ids: int) -> Iterator[tuple[pa.Array, Ragged]]:
     """Regroup documents into files, each of which ends with the document that fills it."""
     waiting = pa.record_batch({"key": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.uint32()))})
