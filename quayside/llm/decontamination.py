@@ -34,7 +34,7 @@ from quayside.llm.arrays import (
     word_hashes,
 )
 from quayside.llm.bloom import BloomFilter
-from quayside.runtime.joins import lookup
+from quayside.runtime.joins import lookup, salted_join
 from quayside.runtime.sizes import spread
 from quayside.runtime.staging import stage, stage_result, stage_with_total
 
@@ -95,7 +95,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
     copies = _copies(docs, benchmark, text, matching).select("document")
-    return lookup(_keyed(docs, text), copies, "document", "left_anti").select("original.*")
+    return salted_join(_keyed(docs, text), copies, ["document"], "left_anti").select("original.*")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
