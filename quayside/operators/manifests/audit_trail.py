@@ -10,6 +10,7 @@ from quayside.functions import paths
 from quayside.functions.sql import aggregate, literal
 from quayside.operators.manifests.tasks import FILE_NAMES
 from quayside.runtime.errors import error_text
+from quayside.runtime.joins import lookup
 from quayside.runtime.storage import Folder
 from quayside.runtime.windows import max_before, running, sum_before
 from quayside.sinks.delimited import TIME_FORMAT
@@ -86,7 +87,7 @@ class Trail:
             events = _emit(_per_run(self.runs, results, *totals), *closing, keep=["logged"])
         else:
             found = catalog.selectExpr("task_id", "`exists`", "valid_csv", "error AS catalog_error", "rows_count")
-            tasks = results.join(found, "task_id")
+            tasks = lookup(results, found, "task_id")
             totals += ["count_if(valid_csv) AS files_ok", "coalesce(sum(rows_count), 0) AS cataloged_rows"]
             runs = _per_run(self.runs, tasks, *totals, f"{FILE_NAMES} AS archivos")
             opening = _event("pipeline_init", at=began, status="'success'", cantidad="total_tasks", archivos="archivos")

@@ -17,6 +17,7 @@ from quayside.operators.manifests.tasks import TARGET, active_tasks
 from quayside.runtime.errors import error_text
 from quayside.runtime.frames import local_frame
 from quayside.runtime.parallel import together
+from quayside.runtime.sizes import unsplit_if_tiny
 from quayside.runtime.staging import stage
 from quayside.runtime.storage import Folder
 from quayside.sinks.exports import CsvExport
@@ -193,7 +194,7 @@ def run_manifest(
     records = RunFolder(Folder(spark, out_dir))
     warehouse = warehouse or records.warehouse
     execution_id = str(uuid.uuid4())
-    runs = local_frame(spark, [{"execution_id": execution_id}], "execution_id string")
+    runs = local_frame(spark, [{"execution_id": execution_id}], "execution_id string").coalesce(1)
     with Trail(records.logs, runs).running() as trail:
         manifests, load_tasks = read_manifest_file(
             spark, manifest_path, db_engine or warehouse.engine, default_schema, base_dir, execution_id
@@ -217,5 +218,5 @@ def describe_targets(tasks: DataFrame, warehouse: Warehouse) -> tuple[DataFrame,
     )
     return (
         local_frame(spark, ({"schema_name": name} for name in schemas), SCHEMAS["target_schemas"]),
-        local_frame(spark, columns, SCHEMAS["target_columns"]),
+        unsplit_if_tiny(local_frame(spark, columns, SCHEMAS["target_columns"])),
     )

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
@@ -21,6 +22,7 @@ _MOST_TASKS = 100_000
 _UNKNOWN_SIZE = 2**63 - 1
 # Small rows may take this many times the broadcast threshold once they are unpacked.
 _MOST_EXPANSION = 8
+_TINY_BYTES = 256 << 10
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = StringType | BinaryType | VariantType | ArrayType | MapType | StructType
 
@@ -63,6 +65,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= threshold and _most_unpacked_bytes(rows) <= _MOST_EXPANSION * threshold
 
 
+def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
+    """A table of a few kilobytes as one partition, whose windows and aggregates then need no shuffle."""
+    most = min(_threshold(rows), _TINY_BYTES)
+    is_tiny = input_bytes(rows) <= most and _most_unpacked_bytes(rows) <= _MOST_EXPANSION * most
+    return rows.coalesce(1) if is_tiny else rows
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting rows that it would take for small by their stored size."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -107,14 +116,14 @@ def _contains(rows: DataFrame, pattern: str) -> bool:
     return rows._jdf.queryExecution().analyzed().containsPattern(getattr(patterns, pattern)())
 
 
-def _leaves(rows: DataFrame) -> dict[tuple[int, int], object]:
+def _leaves(rows: DataFrame) -> dict[tuple[int, int], JavaObject]:
     """The tables that the frame reads, by their hash and stored size, so that one read several times counts once."""
     found = rows._jdf.queryExecution().analyzed().collectLeaves()
     leaves = (found.apply(index) for index in range(found.size()))
     return {(leaf.semanticHash(), int(leaf.computeStats().sizeInBytes())): leaf for leaf in leaves}
 
 
-def _extent(spark: SparkSession, key: tuple[int, int], leaf) -> _Extent:
+def _extent(spark: SparkSession, key: tuple[int, int], leaf: JavaObject) -> _Extent:
     """A table that no ``Gauge`` describes is read once, unless it is a list of settings. It is stored small."""
     if leaf.nodeName() == "LocalRelation":
         (_, size), count = key, leaf.data().size()

@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.runtime.sizes import Gauge, is_small
+from quayside.runtime.sizes import Gauge, is_small, unsplit_if_tiny
 from quayside.runtime.storage import Folder, ScratchFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -94,17 +95,22 @@ def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as a scan of files, which gives the same rows in the same order every time. Others are staged."""
     node = rows._jdf.queryExecution().optimizedPlan()
-    while node.nodeName() in ("Project", "Filter") and node.deterministic():
+    while _keeps_order(node):
         node = node.child()
     return rows if node.nodeName() == "LogicalRelation" and rows.inputFiles() else stage(rows)
 
 
+def _keeps_order(node: JavaObject) -> bool:
+    name = node.nodeName()
+    return node.deterministic() and (name in ("Project", "Filter") or (name == "Repartition" and not node.shuffle()))
+
+
 def _written(rows: DataFrame, folder: Folder, reader: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
     gauge = Gauge(rows)
     gauge.rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     staged = reader.read.schema(rows.schema).parquet(folder.pattern)
     gauge.describes(staged)
-    return staged.select(*rows.columns) if partition_by else staged
+    return unsplit_if_tiny(staged.select(*rows.columns) if partition_by else staged)
 
 
 def _scratch(spark: SparkSession) -> ScratchFolder:

@@ -23,7 +23,7 @@ from quayside.functions.sql import aggregate, first_true, literal
 from quayside.runtime.frames import local_frame, union_all
 from quayside.runtime.joins import lookup
 from quayside.runtime.parallel import together
-from quayside.runtime.sizes import spread
+from quayside.runtime.sizes import input_bytes, spread
 from quayside.runtime.staging import stage, stage_with_total
 from quayside.runtime.storage import Folder
 from quayside.sources import byte_columns, byte_ranges
@@ -225,7 +225,7 @@ class FolderDrop(Drop):
         if tasks > self._layout.cores:
             ranges, size = stage_with_total(ranges, "end - start")
             tasks = self._layout.tasks(size)
-        return ranges.repartition(tasks)
+        return ranges.repartition(tasks) if tasks > 1 else ranges.coalesce(1)
 
     @cached_property
     def _first_records(self) -> DataFrame:
@@ -289,5 +289,6 @@ def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]]) -> DataFr
         },
         literal(f"{Folder(spark, '.').uri}/"),
     )
-    distinct = wanted.repartition(spark.sparkContext.defaultParallelism, "file_path").distinct()
+    tasks = min(input_bytes(wanted) // _LISTED_BYTES, spark.sparkContext.defaultParallelism)
+    distinct = (wanted.repartition(tasks, "file_path") if tasks > 1 else wanted.coalesce(1)).distinct()
     return _expand(distinct.selectExpr("file_path", f"concat({prefix}, file_path) AS uri"), look, _LISTING)

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds import LANDED_FEEDS, Feed
+from quayside.runtime.sizes import unsplit_if_tiny
 from quayside.sources.line_drop import LineDrop
 from quayside.sources.manifests import LOAD_TASKS_SCHEMA, MANIFESTS_SCHEMA
 
@@ -45,7 +46,7 @@ class Inputs:
         self.data_dir = str(data_dir).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return unsplit_if_tiny(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet"))
 
     @cached_property
     def drop(self) -> LineDrop:

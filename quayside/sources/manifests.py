@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql import first_label, literal
 from quayside.runtime.frames import local_frame
-from quayside.runtime.sizes import spread
+from quayside.runtime.sizes import spread, unsplit_if_tiny
 from quayside.runtime.storage import Folder
 from quayside.sources import manifest_yaml
 
@@ -105,4 +105,5 @@ def read_manifest_file(
         (task or {}) | {"task_id": place, "manifest_id": 1, "task_seq": place}
         for place, task in enumerate(document["tasks"], 1)
     )
-    return local_frame(spark, [manifest], MANIFESTS_SCHEMA), local_frame(spark, tasks, LOAD_TASKS_SCHEMA)
+    manifests = local_frame(spark, [manifest], MANIFESTS_SCHEMA).coalesce(1)
+    return manifests, unsplit_if_tiny(local_frame(spark, tasks, LOAD_TASKS_SCHEMA))
