@@ -10,7 +10,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,12 +27,14 @@ _BLOCKS = _CONTAINERS | frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words in a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog foot footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "pagination popup promo related replies reply share social sponsor sponsored subscribe toolbar".split()
 )
+# A form or a sidebar is only probably furniture: some sites wrap a whole page in one, or name a wrapper after one.
+_PROBABLY, _SURELY = 1, 2
 # Beginnings of class names that describe a layout or a topic, not the element itself.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -53,7 +55,9 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _MAIN, _ARTICLE = 1, 2
 _UNDECLARED_WEIGHT = 0.1
 _MOST_LINK_SHARE = 0.5
-# A stretch elsewhere on the page joins the heaviest one if it has half its text, and at least this much.
+# The article is the heaviest stretch, and one under a main heading weighs more. A stretch elsewhere on the page joins
+# it with half of that weight, and at least so much text.
+_TITLED_WEIGHT = 5
 _SECOND_PART_CHARS = 400
 
 
@@ -67,7 +71,7 @@ class _Element(NamedTuple):
     # Sibling containers that look alike, such as the sections of one text, are of one family.
     family: tuple = ()
     declared: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_link: bool = False
 
 
@@ -93,7 +97,7 @@ def main_text(page: Column | str, window: int = 3, surge_chars: int = 80) -> Col
 
 
 def _article(page: str, window: int, surge_chars: int) -> str:
-    lines = _laid_out(list(_lines(page)), window)
+    lines = _laid_out(_with_bare_paragraphs(list(_lines(page))), window)
     plainest = max((line.element.declared for line in lines if line and not line.is_links), default=0)
     lengths = [_length(line, plainest) for line in lines]
     stretches = list(_surges(lengths, window, surge_chars))
@@ -102,7 +106,9 @@ def _article(page: str, window: int, surge_chars: int) -> str:
 
     masses = [sum(lengths[start:end]) for start, end in stretches]
     families = [lines[max(range(*stretch), key=lengths.__getitem__)].element.family for stretch in stretches]
-    home, enough = families[masses.index(max(masses))], max(max(masses) / 2, _SECOND_PART_CHARS)
+    is_titled = [any(line and line.element.block == "h1" for line in lines[start:end]) for start, end in stretches]
+    merits = [mass * (_TITLED_WEIGHT if titled else 1) for mass, titled in zip(masses, is_titled)]
+    home, enough = families[merits.index(max(merits))], max(max(merits) / 2, _SECOND_PART_CHARS)
     kept = (stretch for stretch, mass, family in zip(stretches, masses, families) if family == home or mass >= enough)
     return " ".join(line.text for start, end in kept for line in lines[start:end] if line)
 
@@ -131,7 +137,7 @@ def _surges(lengths: list[float], window: int, surge_chars: int) -> Iterator[tup
 def _laid_out(lines: list[_Line], window: int) -> list[_Line | None]:
     """The lines, with the more empty ones between two of them the further apart they lie in the page's structure."""
     layout: list[_Line | None] = lines[:1]
-    for before, line in zip(lines, lines[1:]):
+    for before, line in pairwise(lines):
         left, right = before.element, line.element
         if left.family == right.family:
             gap = 0
@@ -143,6 +149,17 @@ def _laid_out(lines: list[_Line], window: int) -> list[_Line | None]:
     return layout
 
 
+def _with_bare_paragraphs(lines: list[_Line]) -> list[_Line]:
+    """Sibling divisions that hold just one line of their own stand for paragraphs, so they become one family."""
+    lines_in = Counter(part for line in lines for part in (line.element.part, line.element.outer_part))
+
+    def joined(element: _Element) -> _Element:
+        is_bare = element.block == "div" and lines_in[element.part] == 1
+        return element._replace(family=(element.outer_part, "p")) if is_bare else element
+
+    return [line._replace(element=joined(line.element)) for line in lines]
+
+
 def _lines(page: str) -> Iterator[_Line]:
     """The page's blocks of text, without furniture."""
     pieces: list[tuple[str, _Element]] = []
@@ -168,7 +185,7 @@ def _pieces(page: str) -> Iterator[tuple[str, _Element] | None]:
                 break
 
     def text_before(end: int) -> Iterator[tuple[str, _Element]]:
-        if end > place and not stack[-1].is_furniture:
+        if end > place and not stack[-1].furniture:
             yield html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page[place:end])), stack[-1]
 
     for found in _MARKUP.finditer(page):
@@ -183,6 +200,8 @@ def _pieces(page: str) -> Iterator[tuple[str, _Element] | None]:
                 close(tag)
             elif tag in _BLOCKS and stack[-1].block == "p":
                 close("p")
+            if tag == "h1":
+                _reveal_wrappers(stack)
             if tag != "svg" or not found["attributes"].endswith("/"):
                 stack.append(_opened(tag, found["attributes"], stack[-1], place))
                 open_tags[tag] += 1
@@ -190,6 +209,12 @@ def _pieces(page: str) -> Iterator[tuple[str, _Element] | None]:
     yield None
 
 
+def _reveal_wrappers(stack: list[_Element]) -> None:
+    """What holds the page's main heading is no form or sidebar after all."""
+    for depth in takewhile(lambda depth: stack[depth].furniture == _PROBABLY, reversed(range(len(stack)))):
+        stack[depth] = stack[depth]._replace(furniture=0)
+
+
 def _opened(tag: str, source: str, parent: _Element, place: int) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     role, kind = attributes.get("role"), attributes.get("class")
@@ -199,8 +224,7 @@ def _opened(tag: str, source: str, parent: _Element, place: int) -> _Element:
         tag=tag,
         block=tag if tag in _BLOCKS else parent.block,
         declared=max(parent.declared, _ARTICLE * is_article, _MAIN * is_main),
-        # Some sites wrap a whole page in a form, or name a wrapper after the sidebar that it also holds.
-        is_furniture=not is_main and (parent.is_furniture or _is_furniture(tag, attributes, parent)),
+        furniture=0 if is_main else max(parent.furniture, _furniture(tag, attributes, parent)),
         is_link=parent.is_link or (tag == "a" and "href" in attributes),
     )
     if not is_article and (tag not in _CONTAINERS or parent.declared == _ARTICLE):
@@ -209,12 +233,13 @@ def _opened(tag: str, source: str, parent: _Element, place: int) -> _Element:
     return element._replace(part=place, outer_part=parent.part, family=family)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
-    if tag in _FURNITURE_TAGS or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
+def _furniture(tag: str, attributes: dict[str, str], parent: _Element) -> int:
     if tag in ("html", "body"):
-        return False
+        return 0
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = {word.lower() for name in names if not name.startswith(_MODIFIERS) for word in _NAME_PARTS.findall(name)}
-    is_page_header = (tag == "header" or "header" in words) and not parent.declared
-    return is_page_header or bool(words & _FURNITURE_WORDS or _INVISIBLE.search(attributes.get("style", "")))
+    is_named = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or ("header" in {tag, *words} and not parent.declared)
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_named or is_hidden or _INVISIBLE.search(attributes.get("style", "")):
+        return _SURELY
+    return _PROBABLY if tag == "form" or "sidebar" in words else 0

@@ -33,9 +33,14 @@ PAGES = {
         f"{A} {B}",
     ),
     "a div per paragraph": (
-        f"<div class=t>Top</div><div><div class=p>Hi.</div><div class=p>{A}</div><div class=p>Bye.</div></div>Low",
+        f"<div class=t>Top</div><div><div>Hi.</div><div class=x>{A}</div><div>Bye.</div></div>Low",
         f"Hi. {A} Bye.",
     ),
+    "a page inside a form": (
+        f"<form><div class='page sidebar-left'><div><h1>Title</h1><p>{A}</div><div id=sidebar>{B}</div></div></form>",
+        f"Title {A}",
+    ),
+    "more talk than article": (f"<div><h1>Title</h1><p>{A}</div><div>{f'<div>{B}</div>' * 2}</div>", f"Title {A}"),
     "a table layout": (f"<table><tr><td>{MENU}</td><td>{A}<br>{B}</td><td>Weather</td></tr></table>", f"{A} {B}"),
     "inline markup and references": (
         "<article><p>un<b>broken</b>\n\t <a href='a>b'>link</a> &lt;p&gt; &amp;amp; &#x1F600; 1 < 2</p><p>two",
