@@ -55,7 +55,7 @@ PAGES = {
     "empty": ("", ""),
     "only furniture": (f"<nav>{MENU}</nav><footer>{A}</footer>", ""),
     "very long": (f"<p>{A}</p>" * 9000, " ".join([A] * 9000)),
-    "broken": ("<div>" * 50_000 + "</b>" * 50_000 + f"x&#{'9' * 5000};" + "<a <" * 50_000, "x�"),
+    "broken": ("<div>" * 50_000 + "</b>" * 50_000 + f"x&#{'9' * 5000};" + "<a <" * 50_000, "x\ufffd"),
 }
 
 

@@ -78,7 +78,7 @@ def test_samples_depend_on_the_key_and_not_on_the_batch(spark, model_file):
 
 
 def test_odd_ids_are_decoded(spark, model_file):
-    cases = [(None, None), ([], ""), ([1, 2], ""), ([None, -1, 10**6, 272], "the"), ([3 + 0xFF], "�")]
+    cases = [(None, None), ([], ""), ([1, 2], ""), ([None, -1, 10**6, 272], "the"), ([3 + 0xFF], "\ufffd")]
     rows = frame(spark, "ids array<int>, expected string", cases)
     assert_rows(rows.select("ids", decode_pieces("ids", model_file)), cases)
 

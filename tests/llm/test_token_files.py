@@ -68,7 +68,7 @@ def test_any_damage_to_a_file_is_noticed():
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_files_hold_the_tokenizer_s_ids_in_key_order(spark, out, name):
     dice = random.Random(3)
-    parts = [" ", " ", "\n", " ", " ", "\u0085", "\x1c", "it", "'s", "é", "漢", "7", "!", "<|endoftext|>"]
+    parts = [*"  \n\n!,.", "\u00a0", "\u2003", "\u0085", "\x1c", "it", "'s", "é", "漢", "7", "<|endoftext|>"]
     texts = [None, "", prose(dice, 3000), *("".join(dice.choices(parts, k=30)) for _ in range(300))]
     rows = [(None, "no key"), *[(-9, "repeated")] * 40, *enumerate(texts)]
     shuffled = frame(spark, SCHEMA, [(*row, "clash") for row in dice.sample(rows, len(rows))])
