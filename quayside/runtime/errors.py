@@ -1,6 +1,9 @@
 """Errors as text for results and logs."""
 
+from pyspark.errors import PythonException
+
 
 def error_text(error: BaseException) -> str:
-    """The error's message, without the Java stack trace that Spark appends to it."""
-    return str(error).partition("\n\tat ")[0].strip()
+    """The error's message, without the Java or Python stack trace that Spark adds to it."""
+    text = str(error).partition("\n\tat ")[0].strip()
+    return text.rpartition("\n")[2] if isinstance(error, PythonException) else text

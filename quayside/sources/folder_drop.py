@@ -41,6 +41,8 @@ _RANGE_BYTES = (1 << 20, 32 << 20)
 _RANGES_PER_TASK = 8
 # Every listed file costs a request to the file system, so a short list is enough for a task.
 _LISTED_BYTES = 16 << 10
+# A path may be a large folder, so the rows that name a handful are enough for a task.
+_NAMING_BYTES = 1 << 10
 
 _LISTING = (
     "file_path string, uri string, part bigint, is_directory boolean, readable boolean, size bigint,"
@@ -94,7 +96,8 @@ class FolderDrop(Drop):
         listed_at = datetime.now()
         wanted = rows.where("file_path IS NOT NULL").select("file_path")
         look = partial(byte_ranges.source_parts, extensions=paths.DELIMITED_EXTENSIONS)
-        return cls._of_listing(_listed(wanted, look), "string(NULL)", listed_at, range_bytes, long_record_bytes)
+        listing = _listed(wanted, look, input_bytes(wanted) // _NAMING_BYTES)
+        return cls._of_listing(listing, "string(NULL)", listed_at, range_bytes, long_record_bytes)
 
     @classmethod
     def under(
@@ -104,7 +107,8 @@ class FolderDrop(Drop):
         listed_at = datetime.now()
         levels, folders, pending = [], local_frame(spark, [{"file_path": str(root)}], "file_path string"), 1
         while pending:
-            level, pending = stage_with_total(_listed(folders, byte_ranges.children), "int(is_directory AND readable)")
+            listing = _listed(folders, byte_ranges.children, pending)
+            level, pending = stage_with_total(listing, "int(is_directory AND readable)")
             levels.append(level)
             folders = level.where("is_directory AND readable").select("file_path")
         feed = paths.base_name(paths.folder("file_path"))
@@ -279,7 +283,7 @@ def _expand(
     return rows.mapInArrow(expand, nested).selectExpr(*keep, "inline(items)")
 
 
-def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]]) -> DataFrame:
+def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]], most_tasks: int) -> DataFrame:
     """Look at each distinct path on the executors. One without a scheme lies on Hadoop's default file system."""
     spark = wanted.sparkSession
     prefix = first_true(
@@ -289,6 +293,6 @@ def _listed(wanted: DataFrame, look: Callable[[dict], Iterator[dict]]) -> DataFr
         },
         literal(f"{Folder(spark, '.').uri}/"),
     )
-    tasks = min(input_bytes(wanted) // _LISTED_BYTES, spark.sparkContext.defaultParallelism)
+    tasks = min(most_tasks, spark.sparkContext.defaultParallelism)
     distinct = (wanted.repartition(tasks, "file_path") if tasks > 1 else wanted.coalesce(1)).distinct()
     return _expand(distinct.selectExpr("file_path", f"concat({prefix}, file_path) AS uri"), look, _LISTING)
