@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "data_type": "string",
     "rule_id": "bigint",
 }
+_COUNTS = "rule_id bigint, rows_checked bigint, violations bigint"
 _VERDICTS = "array<struct<rule_id: bigint, violated: boolean>>"
 
 
@@ -90,9 +91,13 @@ def with_repeats(landed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def violation_counts(landed: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Per rule_id and group of rows: rows_checked and violations. Without rows there is no group."""
-    verdicts = landed.selectExpr(*by, f"inline({_verdicts(rules)})")
-    return aggregate(verdicts, [*by, "rule_id"], "count(*) AS rows_checked", "count_if(violated) AS violations")
+    """Per group of rows and rule_id: rows_checked and violations. If all rules are spelled out, each is a counter."""
+    if len(_spelled_out(rules)) < len(rules):
+        verdicts = landed.selectExpr(*by, f"inline({_verdicts(rules)})")
+        return aggregate(verdicts, [*by, "rule_id"], "count(*) AS rows_checked", "count_if(violated) AS violations")
+    counters = ", ".join(f"struct({rule.rule_id}L, count(*), count_if({rule.violation()}))" for rule in rules)
+    totals = aggregate(landed, by, f"CAST(array({counters}) AS array<struct<{_COUNTS}>>) AS counts")
+    return totals.selectExpr(*by, "inline(counts)")
 
 
 def report(quality_rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,7 +105,7 @@ def report(quality_rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     rules = read_rules(quality_rules)
     own = {name: applying(rules, name, landed) for name, landed in tables.items()}
     zeros = ({"rule_id": rule.rule_id, "rows_checked": 0, "violations": 0} for each in own.values() for rule in each)
-    counts = [local_frame(quality_rules.sparkSession, zeros, "rule_id bigint, rows_checked bigint, violations bigint")]
+    counts = [local_frame(quality_rules.sparkSession, zeros, _COUNTS)]
     for name, landed in tables.items():
         counts.append(violation_counts(spread(landed), [rule for rule in own[name] if rule.kind != "unique"]))
         counts += [_unique_violations(landed, alike) for alike in _alike(own[name]) if alike[0].kind == "unique"]
