@@ -25,7 +25,7 @@ from quayside.llm.arrays import Ragged, counted, from_lists, mixed, ngram_hashes
 from quayside.llm.groups import with_component_id
 from quayside.llm.signature_screen import TEXT_KEY, suspect_texts
 from quayside.operators.components import connected_components
-from quayside.runtime.joins import lookup
+from quayside.runtime.joins import lookup, salted_join
 from quayside.runtime.sizes import never_broadcast, spread
 from quayside.runtime.staging import stage, stage_result, stage_with_total, stored
 
@@ -71,7 +71,7 @@ def drop_similar_documents(
     exceptions, repeated = stage_with_total(fates.selectExpr("version", "version = winner AS stays"), "int(stays)")
 
     keyed = docs.selectExpr("struct(*) AS original", _version(f"bigint({identifier(key)})", identifier(text)))
-    kept = lookup(keyed, exceptions, "version", "left_anti")
+    kept = salted_join(keyed, exceptions, ["version"], "left_anti")
     if repeated:
         copies = lookup(keyed, exceptions.where("stays"), "version", "left_semi")
         kept = kept.unionByName(aggregate(copies, ["version"], "min_by(original, string(original)) AS original"))
