@@ -4,8 +4,9 @@
 2. Each node keeps its rarest signatures, as many as a partner cannot all spoil. Similar nodes share one of these.
 3. The holders of a signature are compared with one of them, its pivot. A family of near copies is thus joined in time
    linear in its size.
-4. Holders of a signature that are still in different components are compared too, unless a bound on their similarity
-   or the triangle inequality through the pivot rules a link out. So no link that changes a component is missed.
+4. Holders of a signature that are still in different components are compared too, unless their private shingles, the
+   triangle inequality through the pivot, or their bitmaps rule a link out (Sandes, Teodoro and Melo, "Bitmap Filter",
+   2020). All three bounds are exact, so no link that changes a component is missed.
 
 A shingle is known by 64 bits, and a set by 128.
 """
@@ -34,6 +35,7 @@ _SETS_PER_BATCH = 256
 # So many 8-byte keys may be broadcast. Beyond that, the texts are shuffled to meet them.
 _MOST_BROADCAST_KEYS = 2_000_000
 _MEMBERS_PER_LANE = 1024
+_BITMAP_WORDS = 16
 _DIGEST = ["high", "low"]
 
 
@@ -126,24 +128,41 @@ def _described(texts: DataFrame, suspects: DataFrame, sets_of: Callable[[pa.Arra
 
 
 def _with_private_counts(nodes: DataFrame, percent: int) -> DataFrame:
-    """The suspects with their number of ``private`` shingles, which no other has. Too many rule out any link."""
+    """The suspects with their number of ``private`` shingles, which no other has. Too many rule out any link.
+
+    Each shingle also flips one bit of its set's ``bitmap``, so two bitmaps differ in no more bits than their sets do.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap_of(lists: pa.Array) -> pa.Array:
+        sets, words = from_lists(lists), np.zeros(_BITMAP_WORDS * len(lists), np.int64)
+        places = _BITMAP_WORDS * sets.owners + (sets.values >> 6) % _BITMAP_WORDS
+        np.bitwise_xor.at(words, places, 1 << (sets.values & 63))
+        return Ragged(words, _BITMAP_WORDS * np.arange(len(lists) + 1)).as_lists()
+
     suspects = nodes.where("size(shingles) > 0").selectExpr("node", "shingles", "bigint(size(shingles)) AS size")
     shingles = spread(suspects).selectExpr("node", "explode(shingles) AS shingle")
     lone = aggregate(shingles, ["shingle"], "min(node) AS node", "count(*) AS holders").where("holders = 1")
     counted_up = suspects.join(aggregate(lone, ["node"], "count(*) AS private"), "node", "left").fillna({"private": 0})
-    return stage(counted_up.where(f"100 * (size - private) >= {percent} * size"))
+    hopeful = counted_up.where(f"100 * (size - private) >= {percent} * size")
+    return stage(hopeful.withColumn("bitmap", bitmap_of("shingles")))
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     held = stage(_rarest_signatures(sets, percent))
-    to_pivots = stage(_compared(held.where("node != pivot").selectExpr("node AS a", "pivot AS b"), sets, percent))
+    to_pivots = stage(_compared(held.selectExpr("node AS a", "pivot AS b"), sets, percent))
     stars = stage(connected_components(to_pivots.where("is_link")))
 
     # A signature of two holders has been dealt with.
     placed = _placed(held.where("holders > 2"), to_pivots, stars)
     compared = _compared(_open_pairs(placed, percent), sets, percent)
-    bridges, count = stage_with_total(compared.where("is_link").select("a", "b"))
-    return connected_components(bridges.union(stars.select("node", "component"))) if count else stars
+    bridges, count = stage_with_total(compared.where("is_link").selectExpr("component AS a", "other AS b"))
+    if not count:
+        return stars
+    merged = stage(connected_components(bridges))
+    followed = lookup(stars, merged.toDF("component", "final"), "component", "left")
+    relabelled = followed.selectExpr("node", "coalesce(final, component) AS component")
+    return relabelled.union(merged.join(stars, "node", "left_anti"))
 
 
 def _rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +185,7 @@ def _rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
     signatures = signatures.where("signature != 0")
     merit = "shiftleft(least(private, 32767), 48) | shiftrightunsigned(xxhash64(node), 16)"
     census = aggregate(signatures, ["signature"], "count(*) AS holders", f"min_by(node, {merit}) AS pivot")
-    ranked = signatures.join(stage(census.where("holders > 1")), "signature", "left")
+    ranked = signatures.drop("size", "private").join(stage(census.where("holders > 1")), "signature", "left")
 
     # The first signature of a group takes one difference to spoil, the second falls with it, the third takes another.
     rarest_first = "ORDER BY holders, signature"
@@ -174,7 +193,7 @@ def _rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
     costs = ranked.repartition("node").selectExpr("*", f"int({place} != 2) AS cost")
     spent = costs.selectExpr("*", f"sum(cost) OVER (PARTITION BY node, band {rarest_first}) - cost AS spent")
     kept = spent.where("spent <= allowed AND holders > 1")
-    return kept.select("signature", "node", "size", "private", "holders", "pivot")
+    return kept.select("signature", "node", "holders", "pivot")
 
 
 def _signature_rows(nodes: pa.RecordBatch, signed: partenum.Signed) -> pa.RecordBatch:
@@ -187,15 +206,15 @@ def _signature_rows(nodes: pa.RecordBatch, signed: partenum.Signed) -> pa.Record
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) with their exact Jaccard distance, and whether it is_link."""
-    pairs = stage(pairs.distinct())
-    for end in "ba":
-        pairs = pairs.join(never_broadcast(sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}")), end)
-    sizes = pairs.selectExpr(
-        "a", "b", "bigint(size(array_intersect(of_a, of_b))) AS common", "size(of_a) - common + size(of_b) AS either"
+    """The distinct pairs (a, b, ...) with what is known of set a, their exact distance, and whether it is_link."""
+    with_b = stage(pairs.distinct()).join(never_broadcast(sets.selectExpr("node AS b", "shingles AS others")), "b")
+    with_both = with_b.join(never_broadcast(sets.withColumnRenamed("node", "a")), "a")
+    return with_both.selectExpr(
+        "* EXCEPT (shingles, others)",
+        "bigint(size(array_intersect(shingles, others))) AS common",
+        "1 - common / (size + size(others) - common) AS distance",
+        f"100 * common >= {percent} * (size + size(others) - common) AS is_link",
     )
-    link = f"100 * common >= {percent} * either AS is_link"
-    return sizes.selectExpr("a", "b", "1 - common / either AS distance", link)
 
 
 def _placed(held: DataFrame, to_pivots: DataFrame, components: DataFrame) -> DataFrame:
@@ -203,8 +222,8 @@ def _placed(held: DataFrame, to_pivots: DataFrame, components: DataFrame) -> Dat
     located = held.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = aggregate(located, ["signature"], "min(component) != max(component) AS is_split")
     split = located.join(stage(spans.where("is_split")), "signature", "left_semi")
-    distances = to_pivots.selectExpr("a AS node", "b AS pivot", "distance")
-    return stage(split.join(distances, ["node", "pivot"], "left").fillna({"distance": 0.0}).drop("holders", "pivot"))
+    distances = to_pivots.selectExpr("a AS node", "b AS pivot", "distance", "size", "private", "bitmap")
+    return stage(split.join(distances, ["node", "pivot"]).drop("holders", "pivot"))
 
 
 def _open_pairs(holders: DataFrame, percent: int) -> DataFrame:
@@ -241,7 +260,10 @@ def _open_pairs(holders: DataFrame, percent: int) -> DataFrame:
         "component AS other",
         "pmod(xxhash64(node), own_lanes) AS lane",
         "node AS partner",
+        "bitmap AS other_bitmap",
         *(f"{value} AS {name}" for name, (_, value) in summary.items()),
     )
-    pairs = asking.join(asked, ["signature", "other", "lane"]).where(could_link)
-    return pairs.selectExpr("least(node, partner) AS a", "greatest(node, partner) AS b")
+    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    is_close = f"{100 + percent} * ({flipped}) <= {100 - percent} * (size + least_size)"
+    pairs = asking.join(asked, ["signature", "other", "lane"]).where(f"{could_link} AND {is_close}")
+    return pairs.selectExpr("node AS a", "partner AS b", "component", "other")
