@@ -245,15 +245,19 @@ def _open_pairs(holders: DataFrame, percent: int) -> DataFrame:
         f"100 * least(size - private, most_common) >= {percent} * greatest(size + least_private, least_size + private)"
         f" AND distance BETWEEN nearest - {reach}D AND farthest + {reach}D"
     )
+    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    is_close = f"({100 + percent} * ({flipped}) <= {100 - percent} * (size + least_size)) IS NOT FALSE"
 
     overall = stage(aggregate(holders, ["signature"], *summed_up))
     hopeful = stage(holders.join(overall, "signature").where(could_link).select(holders.columns))
-    parts = aggregate(hopeful, ["signature", "component AS other"], "count(*) AS members", *summed_up)
+    lone_bitmap = "IF(count(*) = 1, first(bitmap), NULL) AS other_bitmap"
+    parts = aggregate(hopeful, ["signature", "component AS other"], "count(*) AS members", lone_bitmap, *summed_up)
     parts = stage(parts.selectExpr("*", f"ceil(members / {_MEMBERS_PER_LANE}) AS lanes"))
     own_parts = parts.selectExpr("signature", "other AS component", "members AS own_members", "lanes AS own_lanes")
     sized = hopeful.join(own_parts, ["signature", "component"])
 
-    asking = sized.join(parts, "signature").where(f"(own_members, component) < (members, other) AND {could_link}")
+    is_larger = "(own_members, component) < (members, other)"
+    asking = sized.join(never_broadcast(parts), "signature").where(f"{is_larger} AND {could_link} AND {is_close}")
     asking = asking.selectExpr(*holders.columns, "other", "explode(sequence(0L, lanes - 1)) AS lane")
     asked = sized.selectExpr(
         "signature",
@@ -263,7 +267,5 @@ def _open_pairs(holders: DataFrame, percent: int) -> DataFrame:
         "bitmap AS other_bitmap",
         *(f"{value} AS {name}" for name, (_, value) in summary.items()),
     )
-    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(_BITMAP_WORDS))
-    is_close = f"{100 + percent} * ({flipped}) <= {100 - percent} * (size + least_size)"
-    pairs = asking.join(asked, ["signature", "other", "lane"]).where(f"{could_link} AND {is_close}")
+    pairs = asking.join(never_broadcast(asked), ["signature", "other", "lane"]).where(f"{could_link} AND {is_close}")
     return pairs.selectExpr("node AS a", "partner AS b", "component", "other")
