@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.hashing import fingerprint
 from quayside.functions.sql import aggregate, computed_once, identifier, literal
-from quayside.runtime.joins import lookup
+from quayside.runtime.joins import salted_join
 from quayside.runtime.sizes import spread
 from quayside.runtime.staging import stage, stage_result
 
@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     keyed = named.selectExpr("*", f"{fingerprint(['key', 'text'])} AS document")
     cuts = stage_result(docs.sparkSession, lambda: _merged_spans(_later_windows(keyed.drop("original"), window)))
 
-    joined = lookup(keyed.select("original", "document"), cuts, "document", "left")
+    joined = salted_join(keyed.select("original", "document"), cuts, ["document"], "left")
     source = f"original.{identifier(text)}"
     changes = {
         text: f"IF(spans IS NULL, {source}, {_without_spans(source)})",
@@ -48,7 +48,7 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
     windows = stage(_windows(spread(docs), window))
     place = "struct(key, document, first)"
     kinds = aggregate(windows, ["high", "low"], f"min({place}) AS earliest", "count(*) AS occurrences")
-    repeats = lookup(windows, kinds.where("occurrences > 1").drop("occurrences"), ["high", "low"])
+    repeats = salted_join(windows, stage(kinds.where("occurrences > 1").drop("occurrences")), ["high", "low"])
     return repeats.where(f"{place} != earliest").select("document", "first", "last")
 
 
