@@ -1,16 +1,19 @@
 """Tokenize many texts with the tokenizers library, asking it about each distinct word only once."""
 
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quayside.llm.arrays import SPACE, Ragged, cut_at, from_lists, from_texts, slices
+from quayside.llm.arrays import SPACE, Ragged, cut_at, from_lists, from_texts, offsets_of, slices
 
 _MOST_REMEMBERED_BYTES = 32 << 20
-_CALL_BYTES = 1 << 20
+_CALL_BYTES = 16 << 10
+_PHRASE_WORDS = 48
+_LF, _PERIOD, _COMMA = b"\n.,"
 _IDS = pa.list_(pa.uint32())
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
@@ -19,7 +22,7 @@ _WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, rang
 class BatchTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, without its special tokens around them.
 
-    A plain byte-level tokenizer never joins a word to the space after it, so texts are cut there. For any other
+    A plain byte-level tokenizer splits texts by a known pattern, so they are cut where it is sure to. For any other
     tokenizer, a whole text counts as one word.
     """
 
@@ -29,12 +32,13 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._is_plain = _is_plain(self._tokenizer)
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         raw = from_texts(texts)
-        words, distinct = cut_at(raw, _spaces_after_words(raw.values) if self._splits_at_spaces() else raw.offsets)
+        words, distinct = cut_at(raw, _word_starts(raw.values) if self._is_plain else raw.offsets)
         ids = from_lists(self._ids_of(distinct)).take(words.values)
         return Ragged(ids.values, ids.offsets[words.offsets])
 
@@ -50,22 +54,49 @@ class BatchTokenizer:
         return ids.take(places)
 
     def _asked(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        """Words that are sure to come apart again are joined into phrases, which the library takes faster."""
+        if not self._is_plain:
+            return self._encoded(words)
+        data, bounds = from_texts(words)
+        is_joined = np.isin(bounds, _word_starts(data))
+        is_joined[::_PHRASE_WORDS] = False
+        ids = from_lists(self._encoded(Ragged(data, bounds[~is_joined]).as_binary())).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)).as_lists()
+
+    def _encoded(self, parts: pa.Array) -> pa.Array:
+        texts = parts.cast(pa.large_string()).to_pylist()
         return pa.array([each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
 
-    def _splits_at_spaces(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that follow something other than white space."""
-    places = np.flatnonzero((data[1:] == SPACE) & (data[:-1] > SPACE)) + 1
-    ends = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
-    return places[np.isin(ends, _WIDE_SPACE_ENDS, invert=True, kind="table")]
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelled with one character per byte."""
+        return np.array([len(self._tokenizer.id_to_token(each)) for each in range(self._tokenizer.get_vocab_size())])
+
+
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() and set(token.content).isdisjoint(" \n.,") for token in added)
+    )
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Before a space or LF that follows no white space, after such a lone LF, and before . or , after a letter."""
+    spaces = np.flatnonzero(((data[1:] == SPACE) | (data[1:] == _LF)) & (data[:-1] > SPACE)) + 1
+    wide = np.flatnonzero(data[spaces - 1] > 127)
+    ends = data[spaces[wide] - 2].astype(np.uint16) << 8 | data[spaces[wide] - 1]
+    spaces = np.delete(spaces, wide[np.isin(ends, _WIDE_SPACE_ENDS)])
+
+    lines = spaces[(data[spaces] == _LF) & (spaces + 1 < len(data))] + 1
+    stops = np.flatnonzero((data[1:] == _PERIOD) | (data[1:] == _COMMA)) + 1
+    return np.concatenate([spaces, lines[_is_letter(data[lines])], stops[_is_letter(data[stops - 1])]])
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 32) - ord("a") < 26
