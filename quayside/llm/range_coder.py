@@ -5,15 +5,16 @@ the previous one or two ids. The three are mixed linearly, with weights that fol
 probabilities of the latest ids. All of this starts afresh in every block, so a block can be read without any other.
 
 Arithmetic coding is sequential, so many blocks are coded side by side, one per lane of a NumPy array. Only integers and
-correctly rounded divisions are used, which makes the bytes the same on every machine.
+correctly rounded divisions are used, which makes the bytes the same on every machine. The decoder has to predict id by
+id. The encoder knows a whole block, so it works out the same predictions at once, while the block is in the cache.
 
 A block is a CRC-32 of all that follows, the header ``_HEADER``, its distinct ids as gaps, and the coded words.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,8 @@ _ADAPTATION_SHIFT = 2
 _ORDER_2_SLOTS = 4096
 _ORDER_2_FACTOR = 2531
 _FIRST_RECOUNT, _LONGEST_RECOUNT = 32, 2048
+# Whether the guesses of orders 1 and 2 lie below a symbol, and whether they hit it.
+_OUTCOME_BITS = np.array([[1], [2], [4], [8]], np.uint8)
 
 # The range lives in a window of 62 bits, which moves on by a word whenever no more than 30 of them are left.
 _WINDOW_BITS, _WORD_BITS = 62, 32
@@ -54,79 +57,94 @@ class _Block(NamedTuple):
     words: np.ndarray
 
 
-class _Mixture:
-    """The model of all lanes. A symbol is a place in its lane's alphabet.
+class _Mixer:
+    """The weights of the three orders in all lanes. A symbol is a place in its lane's alphabet.
 
-    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it. All that is
-    known of a symbol lies in one row of a table, since the time goes into fetching rows from memory.
+    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
+        self._alphabet_sizes = np.array(alphabet_sizes, np.int32)
+        self.weights = np.full((2, len(alphabet_sizes)), _TOTAL // 16, np.int32)
+        self._shares = np.zeros(self.weights.shape, np.float32)
+        self.reweigh(0)
+
+    def intervals(
+        self, starts: np.ndarray, counts: np.ndarray, is_below: np.ndarray, is_hit: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and widths for one step or a row of steps, from order 0 and from how the two guesses compare."""
+        below, own = self.weights * is_below, self.weights * is_hit
+        start = self.unit * starts + below[..., 0, :] + below[..., 1, :]
+        width = self.unit * counts + own[..., 0, :] + own[..., 1, :]
+        shares = own.astype(np.float32) / width.astype(np.float32)[..., None, :]
+        # Added step by step, so that both sides round alike.
+        for share in shares.reshape(-1, *self.weights.shape):
+            self._shares += share
+        return start, width
+
+    def reweigh(self, counted_steps: int) -> None:
+        """Move the weights towards their latest shares. Order 0 now knows the symbols of so many steps."""
+        earned = (self._shares * (_SHARED_WEIGHT // _STEPS_PER_WEIGHING)).astype(np.int32)
+        self.weights += (earned + _LEAST_WEIGHT - self.weights) >> _ADAPTATION_SHIFT
+        self._shares[:] = 0
+        self.unit = (_TOTAL - self.weights[0] - self.weights[1]) // (self._alphabet_sizes + counted_steps)
+
+
+class _Predictor:
+    """The decoder's model. All that it knows of a symbol lies in one row, since the time goes into fetching rows."""
+
+    def __init__(self, alphabet_sizes: Sequence[int], steps: int):
         lanes, self._alphabets = len(alphabet_sizes), offsets_of(alphabet_sizes)
+        self._mixer = _Mixer(alphabet_sizes)
         self._first_rows = self._latest_rows = self._alphabets[:-1]
+        self._symbols = np.concatenate([np.arange(size, dtype=np.uint16) for size in alphabet_sizes])
         self._table = np.zeros((self._alphabets[-1], 4), np.uint16)
         self._starts, self._counts, self._successors, self._new_counts = self._table.T
         self._new_counts[:] = 1
         self._pair_successors = np.zeros(lanes * _ORDER_2_SLOTS, np.uint16)
         self._first_slots = _ORDER_2_SLOTS * np.arange(lanes)
         self._latest_slots = self._slots(self._first_rows)
-        self._guesses = np.zeros((2, lanes), np.int32)
-        self._weights = np.full((2, lanes), _TOTAL // 16, np.int32)
-        self._shares = np.zeros((2, lanes), np.float32)
-        self._steps, self._next_recount = 0, _FIRST_RECOUNT
+        self._guesses = np.zeros((2, lanes), np.uint16)
+        self._steps, self._recounts = 0, set(_recounts(steps))
         self._recount()
-        self._reweigh()
 
     def take_in(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's next symbol. Returns the start and the width that its interval had."""
         self._successors[self._latest_rows] = self._pair_successors[self._latest_slots] = symbols
-        symbols, rows = symbols.astype(np.int32), self._first_rows + symbols
-        known = self._table.take(rows, axis=0)
-        self._new_counts[rows] = known[:, 3] + 1
-        below, own = self._weights * (self._guesses < symbols), self._weights * (self._guesses == symbols)
-        start = self._unit * known[:, 0] + below[0] + below[1]
-        width = self._unit * known[:, 1] + own[0] + own[1]
-
-        self._shares += own.astype(np.float32) / width.astype(np.float32)
+        rows = self._first_rows + symbols
+        starts, counts, successors, new_counts = self._table.take(rows, axis=0).T
+        self._new_counts[rows] = new_counts + 1
+        interval = self._mixer.intervals(starts, counts, self._guesses < symbols, self._guesses == symbols)
+
         self._latest_slots, self._latest_rows = self._slots(rows), rows
-        self._guesses[0], self._guesses[1] = known[:, 2], self._pair_successors.take(self._latest_slots)
+        self._guesses[0], self._guesses[1] = successors, self._pair_successors.take(self._latest_slots)
         self._steps += 1
-        if self._steps == self._next_recount:
-            self._next_recount += min(self._steps, _LONGEST_RECOUNT)
+        if self._steps in self._recounts:
             self._recount()
         if self._steps % _STEPS_PER_WEIGHING == 0:
-            self._reweigh()
-        return start, width
+            self._mixer.reweigh(self._counted_steps)
+        return interval
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points. With the guesses' weights taken out, order 0 tells."""
-        zones = self._unit * self._table.take(self._first_rows + self._guesses, axis=0)[:, :, 0]
+        weights, unit = self._mixer.weights, self._mixer.unit
+        zones = unit * self._table.take(self._first_rows + self._guesses, axis=0)[:, :, 0]
         is_first = self._guesses[0] <= self._guesses[1]
-        zones[0] += self._weights[1] * ~is_first
-        zones[1] += self._weights[0] * is_first
-        passed = np.minimum(np.maximum(points, zones) - zones, self._weights)
-        if self._owners is None:
-            sizes = np.diff(self._alphabets)
-            symbols = np.concatenate([np.arange(size, dtype=np.uint16) for size in sizes])
-            self._owners = np.repeat(symbols, self._counts)
-        return self._owners.take(self._first_units + ((points - passed[0] - passed[1]) / self._unit).astype(np.int64))
+        zones[0] += weights[1] * ~is_first
+        zones[1] += weights[0] * is_first
+        passed = np.minimum(np.maximum(points, zones) - zones, weights)
+        return self._owners.take(self._first_units + ((points - passed[0] - passed[1]) / unit).astype(np.int64))
 
     def _slots(self, rows: np.ndarray) -> np.ndarray:
-        return self._first_slots + ((self._latest_rows * _ORDER_2_FACTOR + rows) & (_ORDER_2_SLOTS - 1))
+        return self._first_slots + _pair_slots(self._latest_rows, rows)
 
     def _recount(self) -> None:
         """Running sums wrap around at 16 bits, but their differences within a lane are right."""
         self._counts[:] = counts = self._new_counts.copy()
         starts = np.cumsum(counts, dtype=np.uint16) - counts
         self._starts[:] = starts - np.repeat(starts[self._first_rows], np.diff(self._alphabets))
-        self._totals = np.add.reduceat(counts, self._first_rows, dtype=np.uint16)
-        self._first_units, self._owners = offsets_of(self._totals)[:-1], None
-
-    def _reweigh(self) -> None:
-        earned = (self._shares * (_SHARED_WEIGHT // _STEPS_PER_WEIGHING)).astype(np.int32)
-        self._weights += (earned + _LEAST_WEIGHT - self._weights) >> _ADAPTATION_SHIFT
-        self._shares[:] = 0
-        self._unit = (_TOTAL - self._weights[0] - self._weights[1]) // self._totals
+        self._first_units = self._first_rows + self._steps * np.arange(len(self._first_rows))
+        self._owners, self._counted_steps = np.repeat(self._symbols, counts), self._steps
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
@@ -148,40 +166,102 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lanes, steps = len(blocks), len(blocks[0])
     columns, alphabets = np.zeros((lanes, steps), np.uint16), []
     for column, ids in zip(columns, blocks):
-        numbers = np.zeros(ids.max() + 1, np.uint16)
-        numbers[ids] = 1
+        places, numbers = ids.astype(np.intp), np.zeros(ids.max() + 1, np.uint16)
+        numbers[places] = 1
         alphabets.append(np.flatnonzero(numbers > 0))
         numbers[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        column[: len(ids)] = numbers.take(ids)
+        column[: len(ids)] = numbers.take(places)
 
-    mixture = _Mixture([len(alphabet) for alphabet in alphabets])
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WINDOW_BITS)
-    words, ends = np.zeros(steps * lanes, np.int64), np.arange(lanes)
-    for symbols in _transposed(columns):
-        start, width = mixture.take_in(symbols)
+    words, ends = np.empty(lanes * steps, np.int64), steps * np.arange(lanes)
+    for start, width in _intervals(columns, [len(alphabet) for alphabet in alphabets]):
         unit = span >> _PRECISION
         low, span = low + unit * start, unit * width
         (narrow,) = (span < 1 << _LEFT_BITS).nonzero()
         leaving, places = low[narrow], ends[narrow]
-        words[places], ends[narrow] = leaving >> _LEFT_BITS, places + lanes
+        words[places], ends[narrow] = leaving >> _LEFT_BITS, places + 1
         low[narrow] = (leaving & ((1 << _LEFT_BITS) - 1)) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
 
-    coded = (_with_carries(words[lane : ends[lane] : lanes], int(low[lane])) for lane in range(lanes))
+    coded = (_with_carries(words[lane * steps : ends[lane]], int(low[lane])) for lane in range(lanes))
     return [_framed(ids, steps, alphabet, own) for ids, alphabet, own in zip(blocks, alphabets, coded)]
 
 
+def _intervals(columns: np.ndarray, alphabet_sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step by step, the starts and widths that ``_Predictor`` will find for these lanes of symbols."""
+    steps = columns.shape[1]
+    bounds = [*_recounts(steps), steps]
+    periods = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order_0, outcomes = np.empty(columns.shape, np.uint32), np.empty(columns.shape, np.uint8)
+    for lane, (symbols, size) in enumerate(zip(columns, alphabet_sizes)):
+        order_0[lane], outcomes[lane] = _order_0(symbols, size, periods), _guess_outcomes(symbols)
+    order_0, outcomes = _transposed(order_0), _transposed(outcomes)
+
+    mixer = _Mixer(alphabet_sizes)
+    for counted_steps, end in pairwise(bounds):
+        for step in range(counted_steps, end, _STEPS_PER_WEIGHING):
+            if step:
+                mixer.reweigh(counted_steps)
+            run = slice(step, step + _STEPS_PER_WEIGHING)
+            starts, counts = (order_0[run] >> 16).view(np.int32), (order_0[run] & 0xFFFF).view(np.int32)
+            flags = (outcomes[run, None] & _OUTCOME_BITS) > 0
+            start, width = mixer.intervals(starts, counts, flags[:, :2], flags[:, 2:])
+            yield from zip(start.astype(np.int64), width.astype(np.int64))
+
+
+def _recounts(steps: int) -> list[int]:
+    """The steps before which order 0 takes in the symbols so far. Each begins a period."""
+    recounts, step = [0], _FIRST_RECOUNT
+    while step < steps:
+        recounts.append(step)
+        step += min(step, _LONGEST_RECOUNT)
+    return recounts
+
+
+def _order_0(symbols: np.ndarray, alphabet_size: int, periods: np.ndarray) -> np.ndarray:
+    """Each symbol's start, in the upper 16 bits, and its count, as they were when its period began."""
+    cells = periods * alphabet_size + symbols
+    gains = np.bincount(cells + alphabet_size, minlength=(periods[-1] + 2) * alphabet_size)
+    counts = gains.reshape(-1, alphabet_size)[:-1].astype(np.uint32)
+    counts[0] = 1
+    for earlier, later in pairwise(counts):
+        later += earlier
+    return ((counts.cumsum(axis=1, dtype=np.uint32) - counts) << 16 | counts).take(cells)
+
+
+def _guess_outcomes(symbols: np.ndarray) -> np.ndarray:
+    """Per symbol, the ``_OUTCOME_BITS`` of its two guesses."""
+    padded = np.concatenate([np.zeros(2, np.uint16), symbols])
+    contexts = padded[1:-1], _pair_slots(padded[:-2], padded[1:-1])
+    guesses = np.array([_last_successors(context, symbols) for context in contexts])
+    flags = np.concatenate([guesses < symbols, guesses == symbols])
+    return np.bitwise_or.reduce(flags.view(np.uint8) * _OUTCOME_BITS)
+
+
+def _last_successors(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """What followed each context the time before, or 0. A stable sort makes these times neighbours."""
+    order = np.argsort(contexts, kind="stable")
+    grouped, guesses = contexts.take(order), np.zeros_like(symbols)
+    guesses[order[1:]] = symbols.take(order[:-1]) * (grouped[1:] == grouped[:-1])
+    return guesses
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Which pairs share a slot stays the same if one number is added to all symbols."""
+    return (first * _ORDER_2_FACTOR + second) & (_ORDER_2_SLOTS - 1)
+
+
 def _decode(blocks: Sequence[_Block]) -> list[np.ndarray]:
     words = np.concatenate([block.words for block in blocks], dtype=np.uint32)
     places = offsets_of([len(block.words) for block in blocks])[:-1] + 2
     code = words[places - 2].astype(np.int64) << _WORD_BITS | words[places - 1]
     span = np.full(len(blocks), 1 << _WINDOW_BITS)
-    mixture = _Mixture([len(block.alphabet) for block in blocks])
+    predictor = _Predictor([len(block.alphabet) for block in blocks], blocks[0].steps)
     rows = np.empty((blocks[0].steps, len(blocks)), np.uint16)
     for row in rows:
         unit = span >> _PRECISION
-        row[:] = symbols = mixture.symbols_at((code // unit).astype(np.int32))
-        start, width = mixture.take_in(symbols)
+        row[:] = symbols = predictor.symbols_at((code // unit).astype(np.int32))
+        start, width = predictor.take_in(symbols)
         code, span = code - unit * start, unit * width
         (narrow,) = (span < 1 << _LEFT_BITS).nonzero()
         entering = places[narrow]
@@ -210,10 +290,11 @@ def _with_carries(words: np.ndarray, low: int) -> bytes:
 
 def _framed(ids: np.ndarray, steps: int, alphabet: np.ndarray, coded: bytes) -> bytes:
     """A gap in the alphabet is a sum of bytes, all but the last of which are 255."""
-    whole, rest = np.divmod(np.diff(alphabet, prepend=0), _LONGEST_GAP)
+    distances = np.ediff1d(alphabet, to_begin=alphabet[0])
+    whole = distances // _LONGEST_GAP
     ends = np.cumsum(whole + 1)
     gaps = np.full(ends[-1], _LONGEST_GAP, np.uint8)
-    gaps[ends - 1] = rest
+    gaps[ends - 1] = distances - whole * _LONGEST_GAP
     body = struct.pack(_HEADER, len(ids), steps, zlib.crc32(ids), len(gaps)) + gaps.tobytes() + coded
     return zlib.crc32(body).to_bytes(_CHECKSUM_BYTES, "little") + body
 
