@@ -173,29 +173,32 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         column[: len(ids)] = numbers.take(places)
 
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WINDOW_BITS)
-    words, ends = np.empty(lanes * steps, np.int64), steps * np.arange(lanes)
+    words, ends = np.empty(steps * lanes, np.int64), np.arange(lanes)
     for start, width in _intervals(columns, [len(alphabet) for alphabet in alphabets]):
         unit = span >> _PRECISION
         low, span = low + unit * start, unit * width
         (narrow,) = (span < 1 << _LEFT_BITS).nonzero()
         leaving, places = low[narrow], ends[narrow]
-        words[places], ends[narrow] = leaving >> _LEFT_BITS, places + 1
+        words[places], ends[narrow] = leaving >> _LEFT_BITS, places + lanes
         low[narrow] = (leaving & ((1 << _LEFT_BITS) - 1)) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
 
-    coded = (_with_carries(words[lane * steps : ends[lane]], int(low[lane])) for lane in range(lanes))
+    lengths = ends // lanes
+    by_lane = _transposed(words.reshape(steps, lanes)[: lengths.max()])
+    coded = (_with_carries(own[:length], rest) for own, length, rest in zip(by_lane, lengths, low.tolist()))
     return [_framed(ids, steps, alphabet, own) for ids, alphabet, own in zip(blocks, alphabets, coded)]
 
 
 def _intervals(columns: np.ndarray, alphabet_sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Step by step, the starts and widths that ``_Predictor`` will find for these lanes of symbols."""
-    steps = columns.shape[1]
+    lanes, steps = columns.shape
     bounds = [*_recounts(steps), steps]
     periods = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order_0, outcomes = np.empty(columns.shape, np.uint32), np.empty(columns.shape, np.uint8)
-    for lane, (symbols, size) in enumerate(zip(columns, alphabet_sizes)):
-        order_0[lane], outcomes[lane] = _order_0(symbols, size, periods), _guess_outcomes(symbols)
-    order_0, outcomes = _transposed(order_0), _transposed(outcomes)
+    order_0, outcomes = np.empty((steps, lanes), np.uint32), np.empty((steps, lanes), np.uint8)
+    for first in range(0, lanes, _TRANSPOSED_ROWS):
+        few = slice(first, first + _TRANSPOSED_ROWS)
+        order_0[:, few] = np.transpose([_order_0(*lane, periods) for lane in zip(columns[few], alphabet_sizes[few])])
+        outcomes[:, few] = np.transpose([_guess_outcomes(symbols) for symbols in columns[few]])
 
     mixer = _Mixer(alphabet_sizes)
     for counted_steps, end in pairwise(bounds):
