@@ -39,8 +39,10 @@ class BatchTokenizer:
         """The ids of each text. A null text has none."""
         raw = from_texts(texts)
         words, distinct = cut_at(raw, _word_starts(raw.values) if self._is_plain else raw.offsets)
-        ids = from_lists(self._ids_of(distinct)).take(words.values)
-        return Ragged(ids.values, ids.offsets[words.offsets])
+        ids, bounds = from_lists(self._ids_of(distinct))
+        # As bytes, a word's ids are copied in one piece, without an index for each.
+        copied = from_texts(Ragged(ids.view(np.uint8), ids.itemsize * bounds).as_binary().take(words.values))
+        return Ragged(copied.values.view(ids.dtype), copied.offsets[words.offsets] // ids.itemsize)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
