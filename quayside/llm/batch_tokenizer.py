@@ -13,7 +13,9 @@ from quayside.llm.arrays import SPACE, Ragged, cut_at, from_lists, from_texts, o
 _MOST_REMEMBERED_BYTES = 32 << 20
 _CALL_BYTES = 16 << 10
 _PHRASE_WORDS = 48
-_LF, _PERIOD, _COMMA = b"\n.,"
+_LF = ord("\n")
+# The punctuation marks that end a word. They are neighbours in ASCII, so one comparison finds them all.
+_STOPS = "!\"#$%&'()*+,-."
 _IDS = pa.list_(pa.uint32())
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
@@ -84,19 +86,19 @@ def _is_plain(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and all(token.content.isascii() and set(token.content).isdisjoint(" \n.,") for token in added)
+        and all(token.content.isascii() and set(token.content).isdisjoint(f" \n{_STOPS}") for token in added)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Before a space or LF that follows no white space, after such a lone LF, and before . or , after a letter."""
+    """Before a space or LF that follows no white space, after such a lone LF, and before a stop after a letter."""
     spaces = np.flatnonzero(((data[1:] == SPACE) | (data[1:] == _LF)) & (data[:-1] > SPACE)) + 1
     wide = np.flatnonzero(data[spaces - 1] > 127)
     ends = data[spaces[wide] - 2].astype(np.uint16) << 8 | data[spaces[wide] - 1]
     spaces = np.delete(spaces, wide[np.isin(ends, _WIDE_SPACE_ENDS)])
 
     lines = spaces[(data[spaces] == _LF) & (spaces + 1 < len(data))] + 1
-    stops = np.flatnonzero((data[1:] == _PERIOD) | (data[1:] == _COMMA)) + 1
+    stops = np.flatnonzero(data[1:] - ord(_STOPS[0]) < len(_STOPS)) + 1
     return np.concatenate([spaces, lines[_is_letter(data[lines])], stops[_is_letter(data[stops - 1])]])
 
 

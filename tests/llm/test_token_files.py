@@ -1,8 +1,10 @@
 """The range coder's round trip, and token files against the tokenizer itself."""
 
 import random
+import string
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm.arrays import Ragged
+from quayside.llm.batch_tokenizer import BatchTokenizer
 from quayside.llm.jobs import BYTE_TOKENIZER, export_token_files, read_table, tokenizer_file
-from quayside.llm.range_coder import decode_blocks, encode_blocks
+from quayside.llm.range_coder import MOST_BLOCK_IDS, decode_blocks, encode_blocks
 from quayside.llm.token_files import decode_file, encode_file, read_token_files, write_token_files
 from tests.llm.corpus import prose
 from tests.support.building import frame
@@ -48,6 +51,19 @@ def test_a_block_needs_no_other():
     assert encode_blocks(ids[315_000:315_300], 300) == blocks[1050:1051]
 
 
+def test_the_format_stays_readable():
+    """Files outlive the code that wrote them, so a change to these bytes needs a new magic."""
+    ids = np.arange(20_000) ** 2 // 7 % 1009 % 301
+    blocks = encode_blocks(ids, 7000)
+    assert zlib.crc32(b"".join(blocks)) == 493725458 and np.array_equal(decode_blocks(blocks), ids)
+
+
+@pytest.mark.parametrize("distinct", [1, MOST_BLOCK_IDS])
+def test_the_longest_block_keeps_its_counts_apart(distinct):
+    ids = np.arange(MOST_BLOCK_IDS) % distinct
+    assert np.array_equal(decode_blocks(encode_blocks(ids, MOST_BLOCK_IDS)), ids)
+
+
 def test_each_order_predicts_what_the_lower_ones_cannot():
     dice = np.random.default_rng(2)
     assert bits_per_id(dice.choice(64, 4096, p=[0.9, *[0.1 / 63] * 63])) < 1.6
@@ -65,6 +81,15 @@ def test_any_damage_to_a_file_is_noticed():
                 decode_file(damaged)
 
 
+def test_cutting_into_words_changes_no_id():
+    dice, definition = random.Random(4), Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8")
+    parts = [*string.punctuation, *" \n\ts7é", *["it", "ll", "'", " "] * 8, "<|endoftext|>"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(20))) for _ in range(5000)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert BatchTokenizer(definition).encode(pa.array(texts)).as_lists().to_pylist() == [each.ids for each in expected]
+    assert BatchTokenizer(definition).encode(pa.array([None, ""])).as_lists().to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_files_hold_the_tokenizer_s_ids_in_key_order(spark, out, name):
     dice = random.Random(3)
