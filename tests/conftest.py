@@ -16,6 +16,8 @@ LARGE_INPUT_SETTINGS = {
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Tests of balance count tasks, which must not depend on the cores of the machine.
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
