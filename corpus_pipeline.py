@@ -2,6 +2,7 @@
 
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder that also holds the labels and the benchmark.
 All but the last return the rows that they keep, with the columns that they were given. No rows in give no rows out.
+The stages share their executors, so each that runs Python limits the session's batches, and with them what workers keep.
 """
 
 from functools import partial
@@ -15,12 +16,13 @@ from quayside.llm.jobs import PIECE_MODEL, learn_quality, read_table, tokenizer_
 from quayside.llm.line_dedup import remove_repeated_lines
 from quayside.llm.piece_sampling import sample_segmentations
 from quayside.llm.quality import KEEP_THRESHOLD
-from quayside.runtime.sizes import spread
+from quayside.runtime.sizes import limit_python_batches, spread
 from quayside.runtime.staging import stage_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
+    limit_python_batches(spark)
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
     return spread(docs).where(model.score("text") >= KEEP_THRESHOLD)
 
@@ -40,16 +42,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the least id. Texts without words all stay."""
+    limit_python_batches(spark)
     return drop_similar_documents(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item. Null and empty texts stay."""
+    limit_python_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample three distinct segmentations of each document. A null or empty text has one, without pieces."""
+    limit_python_batches(spark)
     return sample_segmentations(docs, tokenizer_file(PIECE_MODEL))
 
 

@@ -73,9 +73,13 @@ def drop_similar_documents(
     exceptions, repeated = stage_with_total(fates.selectExpr("version", "version = winner AS stays"), "int(stays)")
 
     keyed = docs.selectExpr("struct(*) AS original", _version(f"bigint({identifier(key)})", identifier(text)))
-    kept = salted_join(keyed, exceptions, ["version"], "left_anti")
+    # Versions fall into a fixed number of slots. Only the texts that share one with an exception are shuffled.
+    slot = f"pmod(version.high, {_MOST_BROADCAST_KEYS}) AS slot"
+    slotted, taken = keyed.selectExpr("*", slot), F.broadcast(stage(exceptions.selectExpr(slot).distinct()))
+    clear, doubtful = (slotted.join(taken, "slot", how).drop("slot") for how in ("left_anti", "left_semi"))
+    kept = clear.unionByName(salted_join(doubtful, exceptions, ["version"], "left_anti"))
     if repeated:
-        copies = lookup(keyed, exceptions.where("stays"), "version", "left_semi")
+        copies = lookup(doubtful, exceptions.where("stays"), "version", "left_semi")
         kept = kept.unionByName(aggregate(copies, ["version"], "min_by(original, string(original)) AS original"))
     return kept.select("original.*")
 

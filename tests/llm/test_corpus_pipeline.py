@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from quayside.llm.jobs import PIECE_MODEL, tokenizer_file
 from quayside.llm.piece_sampling import decode_pieces
@@ -55,5 +58,16 @@ def test_cutting_lines_keeps_the_columns_and_corrects_the_length(spark):
     assert_rows(kept, [rows[0], (2, "rest", "en", "web", 4, "clash"), *rows[3:]])
 
 
+@pytest.mark.parametrize(("own_limit", "most_bytes"), [(None, 8 << 20), ("1000000", 1 << 20)])
+def test_long_texts_reach_python_in_small_batches(spark, own_limit, most_bytes):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    docs = session.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    corpus_pipeline.encode_pieces(session, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
+    assert most_bytes / 2 < max(size for (size,) in sizes.collect()) <= most_bytes
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()

@@ -2,13 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm import partenum
+from quayside.llm import jaccard_join, partenum
 from quayside.llm.arrays import Ragged, offsets_of
 from quayside.llm.expected_sql import SIMILAR_DOCUMENTS_SQL
 from quayside.llm.jaccard_join import drop_similar_documents, similar_documents
@@ -80,6 +81,15 @@ def test_one_row_of_each_group_stays_whatever_the_keys(spark):
     assert_rows(kept, [(1, "a", "x"), (1, "b", None), (None, "c", None), *blank])
 
 
+def test_only_texts_that_share_a_slot_with_a_dropped_one_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MOST_BROADCAST_KEYS", 16)
+    texts = [f"text{number}" for number in range(200)]
+    with patch.object(jaccard_join, "salted_join", wraps=jaccard_join.salted_join) as shuffling:
+        kept = drop_similar_documents(numbered(spark, [*texts, "TEXT7"]))
+    assert_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
+    assert 1 < shuffling.call_args.args[0].count() < 40
+
+
 def test_no_rows_give_no_rows(spark):
     assert similar_documents(frame(spark, SCHEMA, [])).isEmpty()
 
