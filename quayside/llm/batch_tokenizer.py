@@ -2,23 +2,33 @@
 
 import os
 from functools import cached_property
+from itertools import pairwise
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quayside.llm.arrays import SPACE, Ragged, cut_at, from_lists, from_texts, offsets_of, slices
 
 _MOST_REMEMBERED_BYTES = 32 << 20
 _CALL_BYTES = 16 << 10
 _PHRASE_WORDS = 48
+_CHAIN_WORDS = 24
 _LF = ord("\n")
 # The punctuation marks that end a word. They are neighbours in ASCII, so one comparison finds them all.
 _STOPS = "!\"#$%&'()*+,-."
 _IDS = pa.list_(pa.uint32())
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
+# Letters both in an early and in a late version of Unicode, and so in the one that the library was built with.
+_IS_LETTER = np.array([char.isalpha() and ucd_3_2_0.category(char)[0] == "L" for char in map(chr, range(0x10000))])
+# A byte-level vocabulary spells a visible byte as itself, and the others as the characters from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != SPACE for byte in range(256)])
+_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+# A byte that UTF-8 never uses.
+_BARRIER = 0xFF
 
 
 class BatchTokenizer:
@@ -35,6 +45,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_plain = _is_plain(self._tokenizer)
+        self._merger = Tokenizer(self._tokenizer.model) if self._is_plain and _takes_chains(self._tokenizer) else None
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -50,13 +61,28 @@ class BatchTokenizer:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *(self._asked(new[part]) for part in slices(new, _CALL_BYTES))])
+        unknown = np.flatnonzero(places < 0)
+        is_run = _is_run_of_letters(words.take(unknown)) if self._merger else np.zeros(len(unknown), bool)
+        unknown = np.concatenate([unknown[is_run], unknown[~is_run]])
+        new, places[unknown] = words.take(unknown), len(self._words) + np.arange(len(unknown))
+        runs, others = new[: is_run.sum()], new[is_run.sum() :]
+        merged = (self._merged(runs[part]) for part in slices(runs, _CALL_BYTES))
+        asked = (self._asked(others[part]) for part in slices(others, _CALL_BYTES))
+        ids = pa.concat_arrays([self._ids, *merged, *asked])
         if self._words.nbytes + new.nbytes + ids.nbytes <= _MOST_REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Words that the pattern leaves whole go straight to the library's model, in chains with barriers between."""
+        data, bounds = from_texts(words)
+        spelled = _SPELLING.take(np.insert(data, bounds[1:], _BARRIER)).tobytes().decode("utf-16-le")
+        starts = (bounds[:-1] + np.arange(len(words)))[::_CHAIN_WORDS].tolist()
+        chains = [spelled[start:end] for start, end in pairwise([*starts, len(spelled)])]
+        ids = from_lists(pa.array([each.ids for each in self._merger.encode_batch_fast(chains)], _IDS)).values
+        is_barrier = ids == self._merger.token_to_id(chr(_BARRIER))
+        return Ragged(ids[~is_barrier], np.append(0, np.flatnonzero(is_barrier) - np.arange(len(words)))).as_lists()
+
     def _asked(self, words: pa.Array) -> pa.Array:
         """Words that are sure to come apart again are joined into phrases, which the library takes faster."""
         if not self._is_plain:
@@ -90,16 +116,37 @@ def _is_plain(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _takes_chains(tokenizer: Tokenizer) -> bool:
+    """Whether a run of letters gets the same ids between two barriers as it does alone."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(model, models.BPE)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.content.isalpha() for token in added)
+        and "".join(tokenizer.get_vocab()).count(chr(_BARRIER)) == 1
+    )
+
+
+def _is_run_of_letters(words: pa.Array) -> np.ndarray:
+    """Per word: whether it has nothing but letters, after a space at most."""
+    points = np.frombuffer(from_texts(words).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    chars = Ragged(points, offsets_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy()))
+    fits, firsts = _IS_LETTER.take(points, mode="clip"), chars.offsets[:-1]
+    fits[firsts] |= points[firsts] == SPACE
+    return chars.reduce(fits, np.logical_and)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Before a space or LF that follows no white space, after such a lone LF, and before a stop after a letter."""
-    spaces = np.flatnonzero(((data[1:] == SPACE) | (data[1:] == _LF)) & (data[:-1] > SPACE)) + 1
-    wide = np.flatnonzero(data[spaces - 1] > 127)
-    ends = data[spaces[wide] - 2].astype(np.uint16) << 8 | data[spaces[wide] - 1]
-    spaces = np.delete(spaces, wide[np.isin(ends, _WIDE_SPACE_ENDS)])
-
-    lines = spaces[(data[spaces] == _LF) & (spaces + 1 < len(data))] + 1
-    stops = np.flatnonzero(data[1:] - ord(_STOPS[0]) < len(_STOPS)) + 1
-    return np.concatenate([spaces, lines[_is_letter(data[lines])], stops[_is_letter(data[stops - 1])]])
+    before, here, letters = data[:-1], data[1:], _is_letter(data)
+    is_lf = here == _LF
+    is_start = ((here == SPACE) | is_lf) & (before > SPACE)
+    wide = np.flatnonzero((before > 127) & is_start)
+    is_start[wide[np.isin(data[wide - 1].astype(np.uint16) << 8 | data[wide], _WIDE_SPACE_ENDS)]] = False
+
+    is_start[1:] |= is_start[:-1] & is_lf[:-1] & letters[2:]
+    is_start |= (here - ord(_STOPS[0]) < len(_STOPS)) & letters[:-1]
+    return np.flatnonzero(is_start) + 1
 
 
 def _is_letter(data: np.ndarray) -> np.ndarray:

@@ -13,18 +13,20 @@ A block is a CRC-32 of all that follows, the header ``_HEADER``, its distinct id
 
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from quayside.llm.arrays import offsets_of
+from quayside.llm.arrays import offsets_of, runs
 
 # A block's counts, which start at 1, must add up within 16 bits.
 MOST_BLOCK_IDS = (1 << 15) - 1
 
-_LANES = 1024
+_ENCODED_LANES, _DECODED_LANES = 1024, 4096
+_RECOUNTED_LANES = 16
 _TRANSPOSED_ROWS = 32
 # The ids, the steps that were coded (a short block is padded), the ids' CRC-32, and the bytes of the alphabet.
 _HEADER = "<4I"
@@ -47,6 +49,8 @@ _OUTCOME_BITS = np.array([[1], [2], [4], [8]], np.uint8)
 # The range lives in a window of 62 bits, which moves on by a word whenever no more than 30 of them are left.
 _WINDOW_BITS, _WORD_BITS = 62, 32
 _LEFT_BITS = _WINDOW_BITS - _WORD_BITS
+# A step reads one word at most. The decoder keeps so many of each lane close together.
+_WORDS_AHEAD = 32
 
 
 class _Block(NamedTuple):
@@ -60,91 +64,117 @@ class _Block(NamedTuple):
 class _Mixer:
     """The weights of the three orders in all lanes. A symbol is a place in its lane's alphabet.
 
-    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it.
+    A symbol's interval is its order-0 count in units, plus the weight of each higher order that guesses it. These
+    whole numbers stay within 24 bits, so 32-bit floats hold them exactly, and needn't be converted for a division.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
-        self._alphabet_sizes = np.array(alphabet_sizes, np.int32)
-        self.weights = np.full((2, len(alphabet_sizes)), _TOTAL // 16, np.int32)
-        self._shares = np.zeros(self.weights.shape, np.float32)
+        self._alphabet_sizes = np.array(alphabet_sizes, np.float32)
+        self._weights = np.full((2, len(alphabet_sizes)), _TOTAL // 16, np.int32)
+        self._shares = np.zeros(self._weights.shape, np.float32)
         self.reweigh(0)
 
     def intervals(
         self, starts: np.ndarray, counts: np.ndarray, is_below: np.ndarray, is_hit: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Starts and widths for one step or a row of steps, from order 0 and from how the two guesses compare."""
-        below, own = self.weights * is_below, self.weights * is_hit
-        start = self.unit * starts + below[..., 0, :] + below[..., 1, :]
-        width = self.unit * counts + own[..., 0, :] + own[..., 1, :]
-        shares = own.astype(np.float32) / width.astype(np.float32)[..., None, :]
+        below, own = is_below.view(np.uint8).astype(np.float32), is_hit.view(np.uint8).astype(np.float32)
+        below *= self.weights
+        own *= self.weights
+        start = self.unit * starts.astype(np.float32) + below[..., 0, :] + below[..., 1, :]
+        width = self.unit * counts.astype(np.float32) + own[..., 0, :] + own[..., 1, :]
+        own /= width[..., None, :]
         # Added step by step, so that both sides round alike.
-        for share in shares.reshape(-1, *self.weights.shape):
+        for share in own if own.ndim > 2 else [own]:
             self._shares += share
-        return start, width
+        return start.astype(np.int32).astype(np.uint64), width.astype(np.int32).astype(np.uint64)
 
     def reweigh(self, counted_steps: int) -> None:
         """Move the weights towards their latest shares. Order 0 now knows the symbols of so many steps."""
         earned = (self._shares * (_SHARED_WEIGHT // _STEPS_PER_WEIGHING)).astype(np.int32)
-        self.weights += (earned + _LEAST_WEIGHT - self.weights) >> _ADAPTATION_SHIFT
+        self._weights += (earned + _LEAST_WEIGHT - self._weights) >> _ADAPTATION_SHIFT
         self._shares[:] = 0
-        self.unit = (_TOTAL - self.weights[0] - self.weights[1]) // (self._alphabet_sizes + counted_steps)
+        self.weights = self._weights.astype(np.float32)
+        self.unit = np.floor((_TOTAL - self.weights[0] - self.weights[1]) / (self._alphabet_sizes + counted_steps))
 
 
 class _Predictor:
-    """The decoder's model. All that it knows of a symbol lies in one row, since the time goes into fetching rows."""
+    """The decoder's model. All that it knows of a symbol lies in one row, since the time goes into fetching rows.
+
+    For the same reason a successor is kept as its order-0 start, which sorts as the symbol does.
+    """
 
     def __init__(self, alphabet_sizes: Sequence[int], steps: int):
         lanes, self._alphabets = len(alphabet_sizes), offsets_of(alphabet_sizes)
         self._mixer = _Mixer(alphabet_sizes)
-        self._first_rows = self._latest_rows = self._alphabets[:-1]
-        self._symbols = np.concatenate([np.arange(size, dtype=np.uint16) for size in alphabet_sizes])
+        self._first_rows = self._latest_rows = self._first_units = self._alphabets[:-1]
         self._table = np.zeros((self._alphabets[-1], 4), np.uint16)
-        self._starts, self._counts, self._successors, self._new_counts = self._table.T
-        self._new_counts[:] = 1
+        self._starts, self._counts, self._successors, self._symbols = self._table.T
+        self._owners = np.empty(len(self._table) + lanes * _recounts(steps)[-1], np.uint16)
+        symbols = np.concatenate([np.arange(size, dtype=np.uint16) for size in alphabet_sizes])
+        self._symbols[:] = self._starts[:] = self._owners[: len(symbols)] = symbols
+        self._counts[:] = 1
         self._pair_successors = np.zeros(lanes * _ORDER_2_SLOTS, np.uint16)
-        self._first_slots = _ORDER_2_SLOTS * np.arange(lanes)
-        self._latest_slots = self._slots(self._first_rows)
-        self._guesses = np.zeros((2, lanes), np.uint16)
-        self._steps, self._recounts = 0, set(_recounts(steps))
-        self._recount()
+        self._first_slots = self._latest_slots = _ORDER_2_SLOTS * np.arange(lanes)
+        self._latest, self._guesses = np.zeros(lanes, np.uint16), np.zeros((2, lanes), np.uint16)
+        self.taken = np.empty((steps, lanes), np.uint16)
+        self._steps, self._counted_steps, self._recounts = 0, 0, set(_recounts(steps))
 
     def take_in(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's next symbol. Returns the start and the width that its interval had."""
-        self._successors[self._latest_rows] = self._pair_successors[self._latest_slots] = symbols
-        rows = self._first_rows + symbols
-        starts, counts, successors, new_counts = self._table.take(rows, axis=0).T
-        self._new_counts[rows] = new_counts + 1
-        interval = self._mixer.intervals(starts, counts, self._guesses < symbols, self._guesses == symbols)
-
-        self._latest_slots, self._latest_rows = self._slots(rows), rows
-        self._guesses[0], self._guesses[1] = successors, self._pair_successors.take(self._latest_slots)
+        rows = self._first_rows + symbols.astype(np.intp)
+        known = self._table.take(rows, axis=0)
+        starts = known[:, 0].copy()
+        self._successors[self._latest_rows] = self._pair_successors[self._latest_slots] = starts
+        slots = self._first_slots + _pair_slots(self._latest, symbols).astype(np.intp)
+        is_below, is_hit = self._guesses < starts, self._guesses == starts
+        self._guesses[1], self._guesses[0] = self._pair_successors.take(slots), known[:, 2]
+        # A repeated symbol has become its own successor since its row was fetched.
+        np.copyto(self._guesses[0], starts, where=symbols == self._latest)
+        interval = self._mixer.intervals(starts, known[:, 1], is_below, is_hit)
+
+        self._latest_slots, self._latest_rows = slots, rows
+        self.taken[self._steps] = self._latest = symbols
         self._steps += 1
         if self._steps in self._recounts:
-            self._recount()
+            for first in range(0, len(symbols), _RECOUNTED_LANES):
+                self._recount(slice(first, first + _RECOUNTED_LANES))
+            self._first_units = self._first_rows + self._steps * np.arange(len(symbols))
+            self._counted_steps = self._steps
         if self._steps % _STEPS_PER_WEIGHING == 0:
             self._mixer.reweigh(self._counted_steps)
         return interval
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points. With the guesses' weights taken out, order 0 tells."""
-        weights, unit = self._mixer.weights, self._mixer.unit
-        zones = unit * self._table.take(self._first_rows + self._guesses, axis=0)[:, :, 0]
-        is_first = self._guesses[0] <= self._guesses[1]
-        zones[0] += weights[1] * ~is_first
-        zones[1] += weights[0] * is_first
-        passed = np.minimum(np.maximum(points, zones) - zones, weights)
-        return self._owners.take(self._first_units + ((points - passed[0] - passed[1]) / unit).astype(np.int64))
-
-    def _slots(self, rows: np.ndarray) -> np.ndarray:
-        return self._first_slots + _pair_slots(self._latest_rows, rows)
-
-    def _recount(self) -> None:
-        """Running sums wrap around at 16 bits, but their differences within a lane are right."""
-        self._counts[:] = counts = self._new_counts.copy()
-        starts = np.cumsum(counts, dtype=np.uint16) - counts
-        self._starts[:] = starts - np.repeat(starts[self._first_rows], np.diff(self._alphabets))
-        self._first_units = self._first_rows + self._steps * np.arange(len(self._first_rows))
-        self._owners, self._counted_steps = np.repeat(self._symbols, counts), self._steps
+        weights, unit, starts = self._mixer.weights, self._mixer.unit, self._guesses.astype(np.float32)
+        first, second = unit * starts[0], unit * starts[1]
+        # A point moves down by the weights that lie below it, but never beyond the start of their guesses.
+        less_first = points - weights[0]
+        past_one = np.minimum(np.maximum(less_first, first), np.maximum(points - weights[1], second))
+        past_both = np.maximum(less_first - weights[1], np.maximum(first, second))
+        units = np.minimum(np.minimum(past_one, past_both), points) / unit
+        return self._owners.take(self._first_units + units.astype(np.intp))
+
+    def _recount(self, lanes: slice) -> None:
+        """Let order 0 take in the latest symbols of these lanes, and move their successors to the new starts."""
+        bounds = self._alphabets[lanes.start : lanes.stop + 1]
+        rows, firsts, sizes = slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0], np.diff(bounds)
+        seen = self.taken[self._counted_steps : self._steps, lanes].copy() + firsts
+        counts = np.bincount(seen.ravel(), minlength=sizes.sum()) + self._counts[rows]
+        sums = np.cumsum(counts) - counts
+        starts = sums - np.repeat(sums[firsts], sizes)
+
+        old_units = offsets_of(sizes + self._counted_steps)
+        moved, row_units = np.empty(old_units[-1], np.uint16), np.repeat(old_units[:-1], sizes)
+        moved[row_units + self._starts[rows]] = starts
+        self._successors[rows] = moved.take(row_units + self._successors[rows])
+        for successors in (self._pair_successors.reshape(-1, _ORDER_2_SLOTS), self._guesses.T):
+            successors[lanes] = moved.take(successors[lanes] + old_units[:-1, None])
+
+        self._starts[rows], self._counts[rows] = starts, counts
+        owners = np.repeat(self._symbols[rows], counts)
+        self._owners[bounds[0] + lanes.start * self._steps :][: len(owners)] = owners
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
@@ -152,28 +182,31 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     if not len(ids):
         return []
     blocks = np.array_split(ids.astype("<u4", copy=False), -(-len(ids) // block_ids))
-    return [coded for lanes in batched(blocks, _LANES) for coded in _encode(lanes)]
+    return [coded for lanes in batched(blocks, _ENCODED_LANES) for coded in _encode(lanes)]
 
 
-def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
+def decode_blocks(blocks: Iterable[bytes]) -> np.ndarray:
     """The ids of any blocks, in order. A block that fails one of its checksums raises a ValueError."""
-    alike = (group for _, group in groupby(map(_parsed, blocks), lambda block: block.steps))
-    decoded = [ids for group in alike for lanes in batched(group, _LANES) for ids in _decode(lanes)]
-    return np.concatenate([np.empty(0, "<u4"), *decoded])
+    return np.concatenate([np.empty(0, "<u4"), *decode_each(blocks)])
+
+
+def decode_each(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The ids of each block. The more blocks come at once, whatever their lengths, the less time each takes."""
+    return (ids for lanes in batched(map(_parsed, blocks), _DECODED_LANES) for ids in _decode(lanes))
 
 
 def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lanes, steps = len(blocks), len(blocks[0])
     columns, alphabets = np.zeros((lanes, steps), np.uint16), []
     for column, ids in zip(columns, blocks):
-        places, numbers = ids.astype(np.intp), np.zeros(ids.max() + 1, np.uint16)
-        numbers[places] = 1
-        alphabets.append(np.flatnonzero(numbers > 0))
-        numbers[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        column[: len(ids)] = numbers.take(places)
-
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WINDOW_BITS)
-    words, ends = np.empty(steps * lanes, np.int64), np.arange(lanes)
+        ordered, firsts = runs(np.sort(ids))
+        alphabets.append(ordered[firsts[:-1]].astype(np.intp))
+        numbers = np.empty(alphabets[-1][-1] + 1, np.uint16)
+        numbers[alphabets[-1]] = np.arange(len(alphabets[-1]), dtype=np.uint16)
+        column[: len(ids)] = numbers.take(ids)
+
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << _WINDOW_BITS, np.uint64)
+    words, ends = np.empty(steps * lanes, np.uint64), np.arange(lanes)
     for start, width in _intervals(columns, [len(alphabet) for alphabet in alphabets]):
         unit = span >> _PRECISION
         low, span = low + unit * start, unit * width
@@ -184,7 +217,7 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         span[narrow] <<= _WORD_BITS
 
     lengths = ends // lanes
-    by_lane = _transposed(words.reshape(steps, lanes)[: lengths.max()])
+    by_lane = _columns(words.reshape(steps, lanes)[: lengths.max()])
     coded = (_with_carries(own[:length], rest) for own, length, rest in zip(by_lane, lengths, low.tolist()))
     return [_framed(ids, steps, alphabet, own) for ids, alphabet, own in zip(blocks, alphabets, coded)]
 
@@ -208,8 +241,7 @@ def _intervals(columns: np.ndarray, alphabet_sizes: Sequence[int]) -> Iterator[t
             run = slice(step, step + _STEPS_PER_WEIGHING)
             starts, counts = (order_0[run] >> 16).view(np.int32), (order_0[run] & 0xFFFF).view(np.int32)
             flags = (outcomes[run, None] & _OUTCOME_BITS) > 0
-            start, width = mixer.intervals(starts, counts, flags[:, :2], flags[:, 2:])
-            yield from zip(start.astype(np.int64), width.astype(np.int64))
+            yield from zip(*mixer.intervals(starts, counts, flags[:, :2], flags[:, 2:]))
 
 
 def _recounts(steps: int) -> list[int]:
@@ -242,9 +274,9 @@ def _guess_outcomes(symbols: np.ndarray) -> np.ndarray:
 
 
 def _last_successors(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """What followed each context the time before, or 0. A stable sort makes these times neighbours."""
-    order = np.argsort(contexts, kind="stable")
-    grouped, guesses = contexts.take(order), np.zeros_like(symbols)
+    """What followed each context the time before, or 0. Sorting by context and step makes these times neighbours."""
+    keys = np.sort(contexts.astype(np.uint32) << 16 | np.arange(len(contexts), dtype=np.uint32))
+    grouped, order, guesses = keys >> 16, (keys & 0xFFFF).astype(np.intp), np.zeros(len(symbols), symbols.dtype)
     guesses[order[1:]] = symbols.take(order[:-1]) * (grouped[1:] == grouped[:-1])
     return guesses
 
@@ -254,46 +286,66 @@ def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first * _ORDER_2_FACTOR + second) & (_ORDER_2_SLOTS - 1)
 
 
-def _decode(blocks: Sequence[_Block]) -> list[np.ndarray]:
-    words = np.concatenate([block.words for block in blocks], dtype=np.uint32)
+def _decode(blocks: Sequence[_Block]) -> Iterator[np.ndarray]:
+    for symbols, block in zip(_columns(_decoded_symbols(blocks)), blocks):
+        ids = block.alphabet.take(symbols[: block.length])
+        if zlib.crc32(ids) != block.checksum:
+            raise ValueError("a block's ids don't match their checksum")
+        yield ids
+
+
+def _decoded_symbols(blocks: Sequence[_Block]) -> np.ndarray:
+    """A column of symbols per block. A lane whose block is over idles on the code 0, which always gives symbol 0."""
+    own_steps = np.array([block.steps for block in blocks])
+    fewest_steps, steps = int(own_steps.min()), int(own_steps.max())
+    padding = np.zeros(steps + _WORDS_AHEAD, np.uint32)
+    words = np.concatenate([*(block.words for block in blocks), padding], dtype=np.uint32)
     places = offsets_of([len(block.words) for block in blocks])[:-1] + 2
-    code = words[places - 2].astype(np.int64) << _WORD_BITS | words[places - 1]
-    span = np.full(len(blocks), 1 << _WINDOW_BITS)
-    predictor = _Predictor([len(block.alphabet) for block in blocks], blocks[0].steps)
-    rows = np.empty((blocks[0].steps, len(blocks)), np.uint16)
-    for row in rows:
+    code = words[places - 2].astype(np.uint64) << _WORD_BITS | words[places - 1]
+    span = np.full(len(blocks), 1 << _WINDOW_BITS, np.uint64)
+    predictor = _Predictor([len(block.alphabet) for block in blocks], steps)
+    windows = sliding_window_view(words, _WORDS_AHEAD)
+    cursors = firsts = _WORDS_AHEAD * np.arange(len(blocks))
+    for step in range(steps):
+        if step % _WORDS_AHEAD == 0:
+            places += cursors - firsts
+            ahead, cursors = windows[places].ravel(), firsts.copy()
+        if step >= fewest_steps:
+            code[own_steps <= step] = 0
         unit = span >> _PRECISION
-        row[:] = symbols = predictor.symbols_at((code // unit).astype(np.int32))
-        start, width = predictor.take_in(symbols)
-        code, span = code - unit * start, unit * width
+        start, width = predictor.take_in(predictor.symbols_at((code // unit).astype(np.int32).astype(np.float32)))
+        code -= unit * start
+        span = unit * width
         (narrow,) = (span < 1 << _LEFT_BITS).nonzero()
-        entering = places[narrow]
-        code[narrow], places[narrow] = code[narrow] << _WORD_BITS | words[entering], entering + 1
+        entering = cursors[narrow]
+        code[narrow] = code[narrow] << _WORD_BITS | ahead.take(entering).astype(np.uint64)
+        cursors[narrow] = entering + 1
         span[narrow] <<= _WORD_BITS
-
-    decoded = [block.alphabet.take(symbols[: block.length]) for symbols, block in zip(_transposed(rows), blocks)]
-    if any(zlib.crc32(ids) != block.checksum for ids, block in zip(decoded, blocks)):
-        raise ValueError("a block's ids don't match their checksum")
-    return decoded
+    return predictor.taken
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A few rows at a time, which stay in the processor's cache."""
-    result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for start in range(0, len(matrix), _TRANSPOSED_ROWS):
-        result[:, start : start + _TRANSPOSED_ROWS] = matrix[start : start + _TRANSPOSED_ROWS].T
-    return result
+def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """A few columns are copied at a time, and stay in the processor's cache."""
+    for first in range(0, matrix.shape[1], _TRANSPOSED_ROWS):
+        yield from matrix[:, first : first + _TRANSPOSED_ROWS].copy().T
 
 
 def _with_carries(words: np.ndarray, low: int) -> bytes:
     """The code as one big number. A word's 33rd bit is a carry into those before it."""
-    digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> _WORD_BITS))
-    return (((digits + (carries << _WORD_BITS)) << _WINDOW_BITS) + low).to_bytes(4 * (len(words) + 2))
+    digits = np.concatenate([np.zeros(1, np.uint64), words])
+    digits[-1:] += low >> _WINDOW_BITS
+    while (carries := digits >> _WORD_BITS).any():
+        digits &= (1 << _WORD_BITS) - 1
+        digits[:-1] += carries[1:]
+    # The window is a little short of two words, which moves all words before it down by as much.
+    aligned = digits[:-1] << _LEFT_BITS | digits[1:] >> (_WORD_BITS - _LEFT_BITS)
+    tail = (digits.item(-1) << _WINDOW_BITS | low % (1 << _WINDOW_BITS)) % (1 << 2 * _WORD_BITS)
+    return aligned.astype(">u4").tobytes() + tail.to_bytes(8)
 
 
 def _framed(ids: np.ndarray, steps: int, alphabet: np.ndarray, coded: bytes) -> bytes:
     """A gap in the alphabet is a sum of bytes, all but the last of which are 255."""
-    distances = np.ediff1d(alphabet, to_begin=alphabet[0])
+    distances = np.concatenate([alphabet[:1], alphabet[1:] - alphabet[:-1]])
     whole = distances // _LONGEST_GAP
     ends = np.cumsum(whole + 1)
     gaps = np.full(ends[-1], _LONGEST_GAP, np.uint8)

@@ -10,8 +10,8 @@ block, all as little-endian 64-bit integers, and then the blocks of ``range_code
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql import identifier
-from quayside.llm.arrays import Ragged, from_lists, offsets_of, slices
+from quayside.llm.arrays import Ragged, from_lists, from_texts, offsets_of, slices
 from quayside.llm.batch_tokenizer import BatchTokenizer
-from quayside.llm.range_coder import MOST_BLOCK_IDS, decode_blocks, encode_blocks
+from quayside.llm.range_coder import MOST_BLOCK_IDS, decode_each, encode_blocks
 from quayside.runtime.sizes import task_slots, tasks_for
 from quayside.runtime.staging import staging_scope
 from quayside.runtime.storage import Folder
@@ -37,6 +37,9 @@ _MANIFEST_SCHEMA = "name string, documents bigint, tokens bigint"
 
 _STORED_BYTES_PER_TASK = 40 << 20
 _BATCH_BYTES = 8 << 20
+# Files are decoded together up to so many ids, which bounds a task's memory.
+_IDS_PER_PASS = 1 << 25
+_FILES_PER_TASK = 4
 
 
 def write_token_files(
@@ -66,6 +69,8 @@ def write_token_files(
         for number, (keys, ids) in enumerate(_gathered(tokenized, file_ids)):
             name = f"part-{TaskContext.get().partitionId():06}-{number:06}-{uuid.uuid4().hex}.tok"
             system.create_dir(directory)
+            # Arrow would hold on to what tokenizing has freed, and the coder can't use that.
+            pa.default_memory_pool().release_unused()
             with system.open_output_stream(f"{directory}/{name}") as sink:
                 sink.write(encode_file(keys, ids, block_ids))
             yield pa.record_batch({"name": [name], "documents": [len(keys)], "tokens": [len(ids.values)]})
@@ -89,16 +94,20 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, directory = locate(uri)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        pa.default_memory_pool().release_unused()
+
+        def content(entry: dict) -> bytes:
             with system.open_input_stream(f"{directory}/{entry['name']}") as source:
-                keys, ids = decode_file(source.readall())
-            data = Ragged(ids.values.view(np.uint8), ids.values.itemsize * ids.offsets).as_binary()
-            rows = pa.record_batch({"key": keys, "start": entry["start"] + ids.offsets[:-1], "n_tokens": ids.lengths})
-            for part in slices(data, _BATCH_BYTES):
-                yield rows[part].append_column("token_ids", pa.array(data[part].to_pylist(), pa.binary()))
+                return source.readall()
+
+        for entries in _passes(entry for batch in batches for entry in batch.to_pylist()):
+            for (keys, ids), entry in zip(decode_files(map(content, entries)), entries):
+                yield from _document_rows(keys, ids, entry["start"])
 
     manifest = spark.read.schema(f"{_MANIFEST_SCHEMA}, start bigint").parquet((folder / _MANIFEST).pattern)
-    tasks = max(min(manifest.count(), 16 * task_slots(spark)), 1)
+    files = manifest.count()
+    wanted = max(-(-files // _FILES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(min(files, wanted, 16 * task_slots(spark)), 1)
     schema = "key bigint, start bigint, n_tokens bigint, token_ids binary"
     return manifest.repartitionByRange(tasks, "name").mapInArrow(read, schema).withColumnRenamed("key", key)
 
@@ -114,6 +123,19 @@ def encode_file(keys: pa.Array, ids: Ragged, block_ids: int) -> bytes:
 
 def decode_file(content: bytes) -> tuple[pa.Array, Ragged]:
     """The keys and the ids of a file's documents. Raises a ValueError if the file is damaged."""
+    return next(decode_files([content]))
+
+
+def decode_files(contents: Iterable[bytes]) -> Iterator[tuple[pa.Array, Ragged]]:
+    """``decode_file`` for several files. Their blocks are decoded side by side, which is faster than file by file."""
+    files = [_unpacked(content) for content in contents]
+    decoded = decode_each(block for _, _, blocks in files for block in blocks)
+    for keys, lengths, blocks in files:
+        yield keys, Ragged(np.concatenate([np.empty(0, "<u4"), *islice(decoded, len(blocks))]), offsets_of(lengths))
+
+
+def _unpacked(content: bytes) -> tuple[pa.Array, np.ndarray, list[memoryview]]:
+    """A file's keys, their numbers of ids, and its blocks."""
     header_bytes = struct.calcsize(_HEADER)
     if len(content) < header_bytes or not content.startswith(_MAGIC):
         raise ValueError("not a token file")
@@ -124,8 +146,28 @@ def decode_file(content: bytes) -> tuple[pa.Array, Ragged]:
         raise ValueError("a file's index doesn't match its checksum")
     keys, lengths, sizes = np.split(np.frombuffer(index_bytes, "<i8"), [documents, 2 * documents])
     bounds = (header_bytes + len(index_bytes) + offsets_of(sizes)).tolist()
-    ids = decode_blocks([content[start:end] for start, end in pairwise(bounds)])
-    return pa.array(keys, mask=np.arange(documents) < without_key), Ragged(ids, offsets_of(lengths))
+    coded = [memoryview(content)[start:end] for start, end in pairwise(bounds)]
+    return pa.array(keys, mask=np.arange(documents) < without_key), lengths, coded
+
+
+def _passes(entries: Iterable[dict]) -> Iterator[list[dict]]:
+    """Group a manifest's entries. A file beyond ``_IDS_PER_PASS`` is a group of its own."""
+    group, ids = [], 0
+    for entry in entries:
+        if group and ids + entry["tokens"] > _IDS_PER_PASS:
+            yield group
+            group, ids = [], 0
+        group.append(entry)
+        ids += entry["tokens"]
+    if group:
+        yield group
+
+
+def _document_rows(keys: pa.Array, ids: Ragged, start: int) -> Iterator[pa.RecordBatch]:
+    data = Ragged(ids.values.view(np.uint8), ids.values.itemsize * ids.offsets).as_binary()
+    rows = pa.record_batch({"key": keys, "start": start + ids.offsets[:-1], "n_tokens": ids.lengths})
+    for part in slices(data, _BATCH_BYTES):
+        yield rows[part].append_column("token_ids", from_texts(data[part]).as_binary().cast(pa.binary()))
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:

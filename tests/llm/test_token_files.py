@@ -5,6 +5,7 @@ import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quayside.llm.arrays import Ragged
+from quayside.llm import range_coder
+from quayside.llm.arrays import Ragged, from_lists
 from quayside.llm.batch_tokenizer import BatchTokenizer
 from quayside.llm.jobs import BYTE_TOKENIZER, export_token_files, read_table, tokenizer_file
 from quayside.llm.range_coder import MOST_BLOCK_IDS, decode_blocks, encode_blocks
-from quayside.llm.token_files import decode_file, encode_file, read_token_files, write_token_files
+from quayside.llm.token_files import decode_file, decode_files, encode_file, read_token_files, write_token_files
 from tests.llm.corpus import prose
 from tests.support.building import frame
 from tests.support.compare import assert_rows
@@ -51,6 +53,22 @@ def test_a_block_needs_no_other():
     assert encode_blocks(ids[315_000:315_300], 300) == blocks[1050:1051]
 
 
+def test_blocks_of_any_lengths_are_decoded_in_one_pass():
+    dice = np.random.default_rng(5)
+    parts = [dice.zipf(1.3, count) % 50_000 for count in (150_000, 1, 70, 299, 1000)]
+    blocks = [block for ids in parts for block in encode_blocks(ids, 100)]
+    with patch.object(range_coder, "_Predictor", wraps=range_coder._Predictor) as predictor:
+        assert np.array_equal(decode_blocks(blocks), np.concatenate(parts))
+    assert predictor.call_count == 1
+
+
+def test_files_that_are_decoded_together_stay_apart():
+    files = [([None, 1], [[7] * 500, [3, 0]]), ([2], [[0]]), ([3], [list(range(90))])]
+    rows = [(pa.array(keys), from_lists(pa.array(ids, pa.list_(pa.uint32())))) for keys, ids in files]
+    decoded = decode_files(encode_file(keys, ids, 200) for keys, ids in rows)
+    assert [(keys.to_pylist(), ids.as_lists().to_pylist()) for keys, ids in decoded] == files
+
+
 def test_the_format_stays_readable():
     """Files outlive the code that wrote them, so a change to these bytes needs a new magic."""
     ids = np.arange(20_000) ** 2 // 7 % 1009 % 301
@@ -90,6 +108,24 @@ def test_cutting_into_words_changes_no_id():
     assert BatchTokenizer(definition).encode(pa.array([None, ""])).as_lists().to_pylist() == [[], []]
 
 
+def test_runs_of_letters_are_not_split_a_second_time():
+    definition = Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8")
+    text = " ".join(["Größe", "привет", "漢字", *(f"word{letter}" for letter in string.ascii_letters)])
+    with patch.object(BatchTokenizer, "_encoded", side_effect=AssertionError):
+        ids = BatchTokenizer(definition).encode(pa.array([text])).values
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("added", [[], ["ell"]])
+def test_no_character_or_added_token_changes_the_ids_of_a_word(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.add_tokens(added)
+    points = [*range(0xD800), *range(0xE000, 0x10100)]
+    text = "hello" + "".join(f" a{chr(point)}s" for point in points)
+    ids = BatchTokenizer(tokenizer.to_str()).encode(pa.array([text])).values
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_files_hold_the_tokenizer_s_ids_in_key_order(spark, out, name):
     dice = random.Random(3)
